@@ -1,0 +1,31 @@
+"""A Spark ML stage for classifiers that cannot take missing values."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame
+
+from wardlight.functions.sql import double
+from wardlight.operators.imputation.means import column_means
+
+
+class MeanFiller(Estimator):
+    """Learns each column's mean and adds a copy of the column with its gaps filled by it.
+
+    Unlike Spark's own imputer it accepts a column that the training rows never observe, which becomes 0.
+    """
+
+    def __init__(self, columns: Sequence[str]):
+        super().__init__()
+        self._columns = tuple(columns)
+
+    @staticmethod
+    def output_of(column: str) -> str:
+        """The name of a column's filled copy."""
+        return f"{column}_filled"
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        means = column_means(dataset, self._columns).first().asDict()
+        copies = (f"coalesce({c}, {double(mean or 0.0)}) AS {self.output_of(c)}" for c, mean in means.items())
+        return SQLTransformer(statement=f"SELECT *, {', '.join(copies)} FROM __THIS__")
