@@ -28,3 +28,6 @@ BROADCAST_ROWS = Limit("spark.wardlight.broadcastRows", 1_000_000)
 
 # The most rows of one patient that a nearest-neighbour search holds in one task.
 SEARCH_ROWS = Limit("spark.wardlight.searchRows", 20_000)
+
+# Training rows get a partition for every so many, until each core has one.
+TRAINING_ROWS = Limit("spark.wardlight.trainingRows", 20_000)

@@ -26,7 +26,7 @@ class TreeSettings:
         checks = {
             "trees must be at least 1": self.trees >= 1,
             "learning_rate must be positive": self.learning_rate > 0,
-            "max_depth must be from 1 to 12": 1 <= self.max_depth <= 12,
+            "max_depth must be from 1 to 8": 1 <= self.max_depth <= 8,
             "max_leaves must be at least 2": self.max_leaves is None or self.max_leaves >= 2,
             "min_leaf_rows must be at least 1": self.min_leaf_rows >= 1,
             "row_share must be above 0 and at most 1": 0 < self.row_share <= 1,

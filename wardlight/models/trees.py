@@ -48,63 +48,82 @@ class Tree:
         return self.width.bit_length() - 1
 
     def route(self, codes: np.ndarray) -> np.ndarray:
-        """Each row's place on the deepest level, from 0."""
-        rows = np.arange(codes.shape[1])
-        starts = self.feature * len(rows)
-        node = np.ones(1, np.intp)
-        for _ in range(self.depth):
-            code = codes.take(starts.take(node) + rows)
-            node = node + node + ((code > self.cut.take(node)) | ((code == 0) & self.missing_right.take(node)))
-        return np.broadcast_to(node - self.width, rows.shape)
+        """Each row's place on the deepest level, from 0.
+
+        Every node's test is made for every row, and the outcomes are folded from the leaves up. On bytes
+        that is several times faster than following each row's own path.
+        """
+        # Subtracting one turns the code of a missing value into the highest of all.
+        shift = self.missing_right.view(np.uint8)[:, None]
+        goes_right = (codes[self.feature] - shift > self.cut[:, None] - shift).view(np.uint8)
+        place = np.arange(self.width, dtype=np.uint8)[:, None]
+        while nodes := len(place) // 2:
+            left, right = place[0::2], place[1::2]
+            place = left + goes_right[nodes : 2 * nodes] * (right - left)
+        return np.full(codes.shape[1], place[0], np.intp)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """What this tree adds to each row's log-odds."""
         return self.value.take(self.route(codes))
 
-    def histogram(self, codes: np.ndarray, features: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Sums of slope, curvature and rows, indexed by those three, feature, deepest node and code."""
+    def histogram(
+        self,
+        codes: np.ndarray,
+        features: np.ndarray,
+        slope: np.ndarray,
+        curvature: np.ndarray,
+        rows: np.ndarray | slice = slice(None),
+    ) -> np.ndarray:
+        """Sums of slope, curvature and count over ``rows``, indexed by those three, feature, deepest node and code."""
         # One complex addition makes all three sums. The imaginary part counts rows in its whole number
         # and holds the curvature, scaled to stay below one half in total, in its fraction.
         scale = 2 * curvature.sum() + 1
-        packed = slope + 1j * (1 + curvature / scale)
-        offsets = self.route(codes) * SLOTS
+        packed = np.empty(len(slope), complex)
+        packed.real, packed.imag = slope, 1 + curvature / scale
+        offsets = self.route(codes)[rows] * SLOTS
         sums = np.zeros((len(features), self.width * SLOTS), complex)
         for target, feature in zip(sums, features):
-            np.add.at(target, offsets + codes[feature], packed)
-        rows = np.floor(sums.imag)
-        return np.array([sums.real, (sums.imag - rows) * scale, rows]).reshape(3, len(features), self.width, SLOTS)
+            np.add.at(target, offsets + codes[feature][rows], packed)
+        count = np.floor(sums.imag)
+        return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(features), self.width, SLOTS)
 
     def split(self, histogram: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> None:
         """Add a level, giving each deepest node the split that lowers the loss most."""
         below = histogram.cumsum(axis=-1)
-        total = below[..., -1:]
-        left = np.concatenate([below, below - histogram[..., :1]], axis=-1)
+        total = below[:, :1, :, -1:]
+        # Missing values go left; features that have any are tried a second time with them on the right.
+        gappy = np.flatnonzero(histogram[2, :, :, 0].any(axis=1))
+        tried = np.append(np.arange(len(features)), gappy)
+        left = np.concatenate([below, below[:, gappy] - histogram[:, gappy, :, :1]], axis=1)
         right = total - left
-        gains = _fit(left) + _fit(right) - _fit(total)
-        gains[np.minimum(left[2], right[2]) < min_leaf_rows] = 0
+        fits = np.where(np.minimum(left[2], right[2]) >= min_leaf_rows, _fit(left) + _fit(right), 0)
 
-        per_node = gains.transpose(1, 0, 2).reshape(self.width, -1)
-        drawn, option = np.divmod(per_node.argmax(axis=1), 2 * SLOTS)
-        gain, chosen = per_node.max(axis=1), (drawn, np.arange(self.width), option)
-        # Where training saw no missing value, later ones follow the majority.
-        missing_right = np.where(histogram[2][chosen[:2]][:, 0] > 0, option >= SLOTS, right[2][chosen] > left[2][chosen])
+        nodes = np.arange(self.width)
+        trial, cut = np.divmod(fits.transpose(1, 0, 2).reshape(self.width, -1).argmax(axis=1), SLOTS)
+        gain = fits[trial, nodes, cut] - _fit(total).ravel()
         useful = gain > 1e-9
-        self.feature = np.append(self.feature, features[drawn])
-        self.cut = np.append(self.cut, np.where(useful, option % SLOTS, _NO_SPLIT).astype(np.uint8))
+        # Where training saw no missing value, later ones follow the majority.
+        saw_missing = histogram[2, tried[trial], nodes, 0] > 0
+        missing_right = np.where(saw_missing, trial >= len(features), right[2, trial, nodes, cut] > left[2, trial, nodes, cut])
+        self.feature = np.append(self.feature, features[tried[trial]])
+        self.cut = np.append(self.cut, np.where(useful, cut, _NO_SPLIT).astype(np.uint8))
         self.missing_right = np.append(self.missing_right, missing_right & useful)
-        self.gain = np.append(self.gain, gain * useful)
+        self.gain = np.append(self.gain, np.where(useful, gain, 0))
 
     def prune(self, leaves: int) -> None:
         """Keep the splits that growing the best leaf first would have made before reaching ``leaves`` leaves."""
         if np.count_nonzero(self.gain) < leaves:
             return
+        gain = self.gain.tolist()
         kept = np.zeros(self.width, bool)
-        frontier = [1]
-        while np.count_nonzero(self.gain[kept]) < leaves - 1:
-            node = max(frontier, key=lambda candidate: self.gain[candidate] or np.inf)
+        frontier, splits_left = [1], leaves - 1
+        while splits_left:
+            # A node without a split costs no leaf, so it is passed through first.
+            node = max(frontier, key=lambda candidate: gain[candidate] or np.inf)
             frontier.remove(node)
+            frontier += [child for child in (2 * node, 2 * node + 1) if child < len(gain)]
             kept[node] = True
-            frontier += [child for child in (2 * node, 2 * node + 1) if child < self.width]
+            splits_left -= gain[node] > 0
         self.cut[~kept], self.missing_right[~kept], self.gain[~kept] = _NO_SPLIT, False, 0
 
     def close(self, histogram: np.ndarray, learning_rate: float) -> None:
