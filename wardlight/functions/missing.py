@@ -10,7 +10,7 @@ from wardlight.schema import OPTIONAL_COLUMNS, SENTINEL
 
 def observed(column: str) -> str:
     """SQL for the value of ``column``, or null where it is missing."""
-    return f"CASE WHEN {column} != {SENTINEL} AND NOT isnan({column}) THEN {column} END"
+    return f"if({column} = {SENTINEL} OR isnan({column}), NULL, {column})"
 
 
 def markers_to_null(frame: DataFrame, columns: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:

@@ -1,18 +1,23 @@
 """Nearest-donor search within the bounded share of one patient's rows that a task holds.
 
 Rows are vectors with NaN for missing values. The distance of two rows is the root mean squared difference
-over the columns that both observe, rounded to six decimals; rows that share none are infinitely far apart.
+over the columns that both observe, rounded to six decimals; rows that share none have no distance.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 NO_DONOR = -1
 
-# Up to this many donors are compared directly; more are sorted into boxes of at most ``_BOX_ROWS``.
-_DIRECT_ROWS = 256
-_BOX_ROWS = 48
+# The limit of a cell that wants no donors: no distance is below it.
+CLOSED = 0.0
+
+# So many donors are measured one by one. The others are screened in lots that grow up to the second number.
+_MEASURED_DONORS = 192
+_SCREENED_DONORS = 4096
+_RECEIVERS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -26,102 +31,135 @@ class Slack:
 EXACT = Slack()
 
 
-def _rounded(distances: np.ndarray) -> np.ndarray:
-    return np.floor(distances * 1e6 + 0.5) / 1e6
-
-
-def _distances(receivers: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    receiver_has, donor_has = ~np.isnan(receivers), ~np.isnan(donors)
-    squares = np.zeros((len(receivers), len(donors)))
-    for column in np.flatnonzero(receiver_has.any(axis=0) & donor_has.any(axis=0)):
-        difference = receivers[:, column, None] - donors[:, column]
-        difference *= difference
-        squares += np.fmax(difference, 0.0, out=difference)
-    shared = np.bitwise_count(_patterns(receiver_has)[:, None] & _patterns(donor_has))
-    means = np.divide(squares, shared, out=np.full_like(squares, np.inf), where=shared > 0)
-    return _rounded(np.sqrt(means, out=means))
-
-
-def _patterns(has: np.ndarray) -> np.ndarray:
-    return has @ (1 << np.arange(has.shape[1]))
-
-
-class _Search:
-    """The best donors found so far for each cell, as rows of ``distance`` and ``donor``, nearest first."""
-
-    def __init__(self, receivers: np.ndarray, targets: np.ndarray, donors: np.ndarray, known: np.ndarray, slack: Slack):
-        self.receivers, self.targets, self.donors, self.slack = receivers, targets, donors, slack
-        self.patterns = _patterns(~np.isnan(receivers))
-        self.distance = known.copy()
-        self.donor = np.full(known.shape, NO_DONOR)
-
-    def compare(self, cells: np.ndarray, rows: np.ndarray) -> None:
-        """Measure ``cells`` against the donors ``rows``, which are in ascending order, and keep the best."""
-        donors = self.donors[rows]
-        distances = _distances(self.receivers[cells], donors)
-        distances[np.isnan(donors.T)[self.targets[cells]]] = np.inf
-        improved = distances.min(axis=1) <= self.distance[cells, -1]
-        cells, distances = cells[improved], distances[improved]
-
-        k = self.distance.shape[1]
-        each = np.arange(len(cells))
-        distance, donor = np.tile(self.distance[cells], 2), np.tile(self.donor[cells], 2)
-        for slot in range(k, 2 * k):
-            nearest = distances.argmin(axis=1)
-            distance[:, slot], donor[:, slot] = distances[each, nearest], rows[nearest]
-            distances[each, nearest] = np.inf
-        best = each[:, None], np.lexsort((donor, distance))[:, :k]
-        self.distance[cells], self.donor[cells] = distance[best], donor[best]
-
-    def descend(self, cells: np.ndarray, rows: np.ndarray) -> None:
-        """Like :meth:`compare`, but halve the donors and skip each half for the cells that it cannot improve."""
-        donors = self.donors[rows]
-        has = ~np.isnan(donors)
-        cells = cells[has.any(axis=0)[self.targets[cells]]]
-        low, high = donors.min(axis=0), donors.max(axis=0)
-
-        # A column that some donor lacks has NaN bounds and so adds nothing to the least possible distance.
-        receivers = self.receivers[cells]
-        outside = np.fmax(np.maximum(low - receivers, receivers - high), 0.0)
-        shared = np.bitwise_count(self.patterns[cells] & _patterns(has.any(axis=0, keepdims=True)))
-        least = _rounded(np.sqrt(np.einsum("ij,ij->i", outside, outside) / np.maximum(shared, 1)) * (1 - 1e-12))
-        least, worst = self.slack.offset + self.slack.factor * least, self.distance[cells, -1]
-        cells = cells[(shared > 0) & ((least < worst) | ((least == worst) & (rows[0] < self.donor[cells, -1])))]
-        if len(cells) == 0:
-            return
-        if len(rows) <= _BOX_ROWS:
-            self.compare(cells, rows)
-            return
-        first = _first_half(donors, has, high - low)
-        self.descend(cells, rows[first])
-        self.descend(cells, rows[~first])
-
-
-def _first_half(donors: np.ndarray, has: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """Divide donors by a column that only some observe, or else at the median of the widest column."""
-    observing = has.sum(axis=0)
-    balance = np.minimum(observing, len(donors) - observing)
-    if balance.any():
-        return ~has[:, balance.argmax()]
-    first = np.zeros(len(donors), dtype=bool)
-    first[np.argsort(donors[:, np.nanargmax(widths)], kind="stable")[: len(donors) // 2]] = True
-    return first
-
-
 def nearest_donors(
-    receivers: np.ndarray, targets: np.ndarray, donors: np.ndarray, known: np.ndarray, slack: Slack = EXACT
+    receivers: np.ndarray, limits: np.ndarray, donors: np.ndarray, k: int, slack: Slack = EXACT
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell, a row of ``receivers`` and a column in ``targets``, the k nearest donors observing that column.
+    """For each cell of ``receivers``, the ``k`` nearest ``donors`` that observe its column, the earlier on ties.
 
-    ``known`` has k ascending distances per cell: those of donors found elsewhere, padded with infinity.
-    Returns the new k distances and the donors' row numbers, :data:`NO_DONOR` where an entry of ``known``
-    kept its place. Ties go to known entries, then to the earlier row.
+    Only donors nearer than the cell's entry in ``limits`` count. Returns their distances and row numbers,
+    indexed by receiver, column and rank, with :data:`NO_DONOR` in the places that stay empty.
+    """
+    distance = np.repeat(limits[:, :, None], k, axis=2)
+    best = _Best(distance, np.full(distance.shape, NO_DONOR))
+    for start in range(0, len(receivers), _RECEIVERS_AT_ONCE):
+        _measure_all(best, start, receivers[start : start + _RECEIVERS_AT_ONCE], donors[:_MEASURED_DONORS])
+    if len(donors) > _MEASURED_DONORS:
+        patterns, donor_patterns = _patterns(receivers), _patterns(donors)
+        for pattern in np.unique(patterns):
+            useful = np.flatnonzero((donor_patterns & pattern != 0) & (donor_patterns & ~pattern != 0))
+            takers = np.flatnonzero(patterns == pattern)
+            _screen(best, receivers, takers, donors, useful[useful >= _MEASURED_DONORS], slack)
+    return best
+
+
+class _Best(NamedTuple):
+    """The nearest donors so far, indexed by receiver, column and rank."""
+
+    distance: np.ndarray
+    donor: np.ndarray
+
+    def merge(self, cells: tuple[np.ndarray, np.ndarray], distance: np.ndarray, donor: np.ndarray) -> None:
+        """Take in a ranked row of later donors for each of ``cells``; those already held win ties."""
+        distance, donor = np.hstack([self.distance[cells], distance]), np.hstack([self.donor[cells], donor])
+        kept = np.arange(len(distance))[:, None], distance.argsort(axis=1, kind="stable")[:, : self.donor.shape[2]]
+        self.distance[cells], self.donor[cells] = distance[kept], donor[kept]
+
+
+def _patterns(rows: np.ndarray) -> np.ndarray:
+    """Each row's observed columns as bits."""
+    return ~np.isnan(rows) @ (1 << np.arange(rows.shape[1]))
+
+
+def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Distances of arrays with the columns on their first axis, which broadcast otherwise; infinite for none."""
+    squares = (first - second) ** 2
+    shared, total = (squares >= 0).sum(axis=0, dtype=np.uint8), np.fmax(squares, 0.0, out=squares).sum(axis=0)
+    means = np.divide(total, shared, out=np.full_like(total, np.inf), where=shared > 0)
+    return np.floor(np.sqrt(means) * 1e6 + 0.5) / 1e6
+
+
+def _measure_all(best: _Best, start: int, receivers: np.ndarray, donors: np.ndarray) -> None:
+    """Rank a few donors for every open cell of the receivers numbered from ``start``."""
+    lacking = np.isnan(donors.T)
+    rows, columns = np.nonzero((best.distance[start : start + len(receivers), :, -1] > CLOSED) & ~lacking.all(axis=1))
+    distances = _distances(receivers.T.copy()[:, :, None], donors.T.copy()[:, None, :])[rows]
+    distances[lacking[columns]] = np.inf
+    each = np.arange(len(rows))
+    ranked = _Best(np.empty((len(rows), best.donor.shape[2])), np.empty((len(rows), best.donor.shape[2]), int))
+    for distance, donor in zip(ranked.distance.T, ranked.donor.T):
+        donor[:] = distances.argmin(axis=1)
+        distance[:], distances[each, donor] = distances[each, donor], np.inf
+    best.merge((start + rows, columns), *ranked)
+
+
+def _screen(
+    best: _Best, receivers: np.ndarray, takers: np.ndarray, donors: np.ndarray, givers: np.ndarray, slack: Slack
+) -> None:
+    """Offer the donors ``givers`` to the receivers ``takers``, which all observe the same columns.
+
+    One matrix product gives slightly low estimates of all squared distances, and only the pairs that could
+    improve a cell are measured. Equal receivers are searched once, and one with perfect matches drops out.
     """
-    search = _Search(receivers, targets, donors, known, slack)
-    cells, rows = np.arange(len(receivers)), np.arange(len(donors))
-    # An even sample goes first, so that every cell has a distance to beat before any box is opened.
-    sampled = rows % -(-len(rows) // _DIRECT_ROWS) == 0
-    search.compare(cells, rows[sampled])
-    if not sampled.all():
-        search.descend(cells, rows[~sampled])
-    return search.distance, search.donor
+    seen = ~np.isnan(receivers[takers[0]])
+    gaps = np.flatnonzero(~seen)
+    state = np.ascontiguousarray(np.hstack([receivers[takers][:, seen], best.distance[takers, :, -1]]))
+    _, firsts, twins = np.unique(state.view(f"V{state[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+    searching = takers[firsts]
+
+    start = 0
+    while start < len(givers) and len(searching):
+        lot = givers[start : start + min(3 * start + 64, _SCREENED_DONORS)]
+        start += len(lot)
+        y, gifts = donors[lot[:, None], np.flatnonzero(seen)], donors[lot[:, None], gaps]
+        offers = ~np.isnan(gifts)
+        # Donors of a kind can fill the same gaps, so a receiver wants them up to the same distance.
+        _, kinds, kind_of = np.unique(_patterns(gifts), return_index=True, return_inverse=True)
+        y_terms = _donor_terms(y)
+        searching = searching[_reach(best, searching, gaps, slack).any(axis=1)]
+        for at in range(0, len(searching), _RECEIVERS_AT_ONCE):
+            rows = searching[at : at + _RECEIVERS_AT_ONCE]
+            x, reach = receivers[rows][:, seen], _reach(best, rows, gaps, slack)
+            wanted = (offers[kinds][:, :, None] * reach.T.copy() ** 2).max(axis=1)
+            giver, taker = _below(y_terms, np.vstack([x.T * x.T, x.T, np.ones(len(x))]), wanted, kind_of)
+            if len(giver):
+                _enter(best, rows[taker], lot[giver], _distances(x.T[:, taker], y.T[:, giver]), gaps, offers[giver])
+    best.distance[takers], best.donor[takers] = best.distance[takers[firsts[twins]]], best.donor[takers[firsts[twins]]]
+
+
+def _below(left: np.ndarray, right: np.ndarray, bounds: np.ndarray, bound_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows and columns where ``left @ right < bounds[bound_of]``, in strips that fit the processor's cache."""
+    height, width = 32_768 // right.shape[1], right.shape[1]
+    strips = (slice(top, top + height) for top in range(0, len(left), height))
+    found = [np.flatnonzero(left[rows] @ right < bounds[bound_of[rows]]) + rows.start * width for rows in strips]
+    return np.divmod(np.concatenate(found), width)
+
+
+def _donor_terms(y: np.ndarray) -> np.ndarray:
+    """What multiplies ``(x * x, x, 1)`` to give the mean of ``(x - y) ** 2``, less a margin for rounding errors."""
+    has, low = ~np.isnan(y), 1 - 1e-13
+    values = np.where(has, y, 0.0)
+    terms = np.hstack([low * has, -2 * values, low * (values * values).sum(axis=1, keepdims=True)])
+    return terms / has.sum(axis=1, keepdims=True)
+
+
+def _reach(best: _Best, rows: np.ndarray, gaps: np.ndarray, slack: Slack) -> np.ndarray:
+    """For each gap of ``rows``, the unrounded distance from which on a later donor is of no use."""
+    unrounded = best.distance[rows[:, None], gaps, -1] * (1 + 1e-12) - 0.49e-6
+    return np.clip((unrounded - slack.offset) / slack.factor, 0, 1e150)
+
+
+def _enter(
+    best: _Best, takers: np.ndarray, givers: np.ndarray, distances: np.ndarray, gaps: np.ndarray, offers: np.ndarray
+) -> None:
+    """Enter measured pairs, which come in the order of their donors, into the gaps that they improve."""
+    _, width, k = best.donor.shape
+    nearest_first = distances.argsort(kind="stable")
+    improves = offers & (distances[:, None] < best.distance[takers[:, None], gaps, -1])
+    place, gap = np.nonzero(improves[nearest_first])
+    cell, place = np.divmod(np.sort((takers[nearest_first[place]] * width + gaps[gap]) * len(takers) + place), len(takers))
+
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    entries = starts[:, None] + np.arange(k)
+    filled = entries < np.append(starts[1:], len(cell))[: len(starts), None]
+    pairs = nearest_first[place[entries * filled]]
+    best.merge(np.divmod(cell[starts], width), np.where(filled, distances[pairs], np.inf), givers[pairs])

@@ -6,7 +6,7 @@ task that receives it, after one shuffle. A longer one is spread over many tasks
 :mod:`wardlight.operators.imputation.tiled_search`, with the same result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -14,11 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import to_matrix, whole_groups, with_matrix
-from wardlight.functions.nearest import EXACT, NO_DONOR, Slack, nearest_donors
+from wardlight.functions.arrow import Batches, to_matrix, whole_groups, with_matrix
+from wardlight.functions.nearest import CLOSED, EXACT, NO_DONOR, Slack, nearest_donors
 from wardlight.functions.sql import array, named, with_columns
 from wardlight.limits import SEARCH_ROWS
-from wardlight.operators.imputation.tiled_search import DONOR_SCHEMA, Family, donor_table, search_long_series
+from wardlight.operators.imputation.tiled_search import (
+    DONOR_SCHEMA,
+    Family,
+    donor_table,
+    first_measures,
+    search_long_series,
+)
 from wardlight.operators.joins import attach
 from wardlight.operators.reshape import MEASURE_NO, name_measures
 from wardlight.runtime import settle, ship_package
@@ -96,62 +102,48 @@ def _blend(donors: DataFrame, families: Sequence[Family]) -> DataFrame:
     fill = f"""CASE WHEN NOT {by_distance}[{MEASURE_NO}] THEN avg(donor_value)
                     WHEN min(distance) = 0 THEN avg(if(distance = 0, donor_value, NULL))
                     ELSE sum(try_divide(donor_value, distance)) / sum(try_divide(1, distance)) END"""
-    summary = {
-        "n_donors": "int(count(*))",
-        "donor_row_ids": "array_compact({})".format(
-            array(f"max(if(donor_rank = {rank + 1}, donor_row_id, NULL))" for rank in range(max(f.neighbours for f in families)))
-        ),
-        "fill_value": fill,
-    }
+    ranks = range(1, max(family.neighbours for family in families) + 1)
+    ranked_ids = array(f"max(if(donor_rank = {rank}, donor_row_id, NULL))" for rank in ranks)
+    summary = {"n_donors": "int(count(*))", "donor_row_ids": f"slice({ranked_ids}, 1, int(count(*)))", "fill_value": fill}
     return donors.groupBy("row_id", MEASURE_NO, "paciente").agg(*named(summary))
 
 
-def _search_batch(values: np.ndarray, patients: list[slice], family: Family, slack: Slack):
-    """Search every patient of a batch. Returns each cell's row and column, and its donors' distances and rows."""
+def _search_batch(values: np.ndarray, patients: list[slice], k: int, slack: Slack) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`nearest_donors` of all rows of a batch, each among the rows of its own patient."""
     missing = np.isnan(values)
-    starts = [rows.start for rows in patients]
-    patient_of = np.repeat(np.arange(len(patients)), [rows.stop - rows.start for rows in patients])
-    patient_has = np.logical_or.reduceat(~missing, starts)[patient_of]
-    usable = ~missing.all(axis=1)
-    cell_rows, targets = np.nonzero(missing & patient_has & usable[:, None])
-
-    distance = np.full((len(cell_rows), family.neighbours), np.inf)
-    donor = np.full(distance.shape, NO_DONOR)
-    bounds = np.searchsorted(cell_rows, [*starts, len(values)])
-    for rows, cells in zip(patients, map(slice, bounds, bounds[1:])):
-        if cells.start < cells.stop:
-            pool = rows.start + np.flatnonzero(usable[rows])
-            distance[cells], found = nearest_donors(values[cell_rows[cells]], targets[cells], values[pool], distance[cells], slack)
-            donor[cells] = np.where(found == NO_DONOR, NO_DONOR, pool[found])
-    return cell_rows, targets, distance, donor
-
-
-def _list_donors(families: Sequence[Family], slack: Slack, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    limits, usable = np.where(missing, np.inf, CLOSED), ~missing.all(axis=1)
+    distance, donor = np.full((*values.shape, k), np.inf), np.full((*values.shape, k), NO_DONOR, np.int32)
+    for patient in patients:
+        rows = patient.start + np.flatnonzero(usable[patient])
+        if len(rows) > 1:
+            distance[rows], found = nearest_donors(values[rows], limits[rows], values[rows], k, slack)
+            donor[rows] = np.where(found == NO_DONOR, NO_DONOR, rows[found])
+    return distance, donor
+
+
+def _list_donors(families: Sequence[Family], slack: Slack, batches: Batches) -> Batches:
     for batch, patients in whole_groups(batches, "paciente"):
-        ids, patient_ids = batch["row_id"].to_numpy(), batch["paciente"].to_numpy()
-        first_measure = 0
-        for family in families:
+        for family, first_measure in zip(families, first_measures(families)):
             values = to_matrix(batch, family.columns)
-            rows, targets, distance, donor = _search_batch(values, patients, family, slack)
-            cells = {"row_id": ids[rows], MEASURE_NO: first_measure + targets, "paciente": patient_ids[rows]}
-            yield from donor_table(cells, targets, distance, donor, ids, values).to_batches()
-            first_measure += len(family.columns)
+            nearest = _search_batch(values, patients, family.neighbours, slack)
+            yield from donor_table(batch, first_measure, nearest, batch["row_id"].to_numpy(), values).to_batches()
 
 
-def _fill_batches(families: Sequence[Family], slack: Slack, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_batches(families: Sequence[Family], slack: Slack, batches: Batches) -> Batches:
     for batch, patients in whole_groups(batches, "paciente"):
         for family in families:
             values = to_matrix(batch, family.columns)
-            rows, targets, distance, donor = _search_batch(values, patients, family, slack)
-            filled = np.where(np.isnan(values), _patient_means(values, patients), values)
+            distance, donor = _search_batch(values, patients, family.neighbours, slack)
+            rows, columns = np.nonzero(donor[:, :, 0] != NO_DONOR)
+            distance, donor = distance[rows, columns], donor[rows, columns]
 
             weights = (donor != NO_DONOR).astype(float)
             if family.by_distance:
                 touching = distance == 0
                 weights = np.where(touching[:, :1], touching, 1 / np.where(touching, 1, distance))
-            given = np.where(donor == NO_DONOR, 0.0, values[donor, targets[:, None]])
-            found = donor[:, 0] != NO_DONOR
-            filled[rows[found], targets[found]] = (weights * given).sum(axis=1)[found] / weights.sum(axis=1)[found]
+            given = np.where(donor == NO_DONOR, 0.0, values[donor, columns[:, None]])
+            filled = np.where(np.isnan(values), _patient_means(values, patients), values)
+            filled[rows, columns] = (weights * given).sum(axis=1) / weights.sum(axis=1)
             batch = with_matrix(batch, family.columns, filled)
         yield batch
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.sql import double, with_columns
+from wardlight.functions.sql import double, first_of, with_columns
 from wardlight.operators import ordering
 from wardlight.operators.series import CARRY_LIMIT, fill_series
 from wardlight.runtime import settle
@@ -18,7 +18,7 @@ def column_means(frame: DataFrame, columns: Sequence[str] = MEASURES) -> DataFra
 
 def fill_constants(frame: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Fill the gaps of each named column with one value."""
-    return with_columns(frame, {c: f"coalesce({c}, {double(value)})" for c, value in values.items()})
+    return with_columns(frame, {c: f"if({c} IS NULL, {double(value)}, {c})" for c, value in values.items()})
 
 
 def fill_means(frame: DataFrame, columns: Sequence[str] = MEASURES, learn_from: DataFrame | None = None) -> DataFrame:
@@ -48,14 +48,15 @@ def impute_patient_day(
     ``90, 0, 50, 100``. A lab takes the mean of the day. Rows without a day form one more day.
     """
     default = double(fill_value)
-    scans, fills = {}, {}
+    row_vitals = f"struct({', '.join(['row_id', *vitals])})"
+    scans = {"_previous": ordering.previous_row(row_vitals), "_next": ordering.next_row(row_vitals)}
+    fills = {}
     for c in vitals:
-        scans[f"{c}_previous"] = ordering.previous_row(f"coalesce({c}, {default})")
-        scans[f"{c}_next"] = ordering.next_row(c)
-        fills[c] = f"coalesce({c}, ({c}_previous + {c}_next) / 2, {default})"
+        adjacent = f"(if(_previous.{c} IS NULL, {default}, _previous.{c}) + _next.{c}) / 2"
+        fills[c] = first_of((f"{c} IS NOT NULL", c), (f"_previous IS NULL OR _next.{c} IS NULL", default), otherwise=adjacent)
     for c in labs:
         scans[f"{c}_sum"] = ordering.group_sum(c)
         scans[f"{c}_count"] = ordering.group_sum(f"int({c} IS NOT NULL)")
-        fills[c] = f"coalesce({c}, try_divide({c}_sum, {c}_count), {default})"
+        fills[c] = first_of((f"{c} IS NOT NULL", c), (f"{c}_count = 0", default), otherwise=f"{c}_sum / {c}_count")
     days = ordering.scan(hours, ["paciente", "icu_day"], SERIES_ORDER, scans)
     return with_columns(days, fills).select(hours.columns)

@@ -1,23 +1,23 @@
 """Exact nearest-donor search in series too long for one task, without comparing all pairs of rows.
 
 A series' donors are taken in *waves* by ``row_id``, each many times larger than the last. Within a wave
-they are sorted by the columns they observe and by value, and cut into *tiles* of bounded size. A missing
-cell travels only to the tiles whose value ranges leave room for a donor strictly nearer than those it has
-from earlier waves. So its reach shrinks as the waves grow, and a cell with perfect matches stops
-travelling at all. A tile that draws many cells is copied to several tasks.
+they are sorted by the columns they observe and by value, and cut into *tiles* of bounded size. A row with
+gaps travels only to the tiles whose value ranges leave room for a donor strictly nearer than those it has
+from earlier waves. So its reach shrinks as the waves grow, and a row with perfect matches stops
+travelling at all. A tile that draws many rows is copied to several tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import lists_to_matrix
-from wardlight.functions.nearest import NO_DONOR, Slack, nearest_donors
+from wardlight.functions.arrow import lists_to_matrix, to_matrix
+from wardlight.functions.nearest import CLOSED, NO_DONOR, Slack, nearest_donors
 from wardlight.functions.sql import array, double, named, with_columns
 from wardlight.limits import SEARCH_ROWS
 from wardlight.operators.joins import attach
@@ -30,7 +30,11 @@ DONOR_SCHEMA = (
     "donor_row_id bigint, distance double, donor_value double"
 )
 
-_WAVE_GROWTH = 32
+_WAVE_GROWTH = 16
+
+# A task holds this many donors for each row that it searches for.
+_DONORS_PER_VISITOR = 5
+
 _SERIES = ("paciente", "family")
 _TILE = (*_SERIES, "tile")
 
@@ -45,49 +49,50 @@ class Family:
 
 
 def donor_table(
-    cells: Mapping[str, np.ndarray],
-    targets: np.ndarray,
-    distance: np.ndarray,
-    donor: np.ndarray,
+    receivers: pa.Table | pa.RecordBatch,
+    first_measure: int,
+    nearest: tuple[np.ndarray, np.ndarray],
     donor_ids: np.ndarray,
     donor_values: np.ndarray,
 ) -> pa.Table:
-    """The outcome of a search in one task as rows of :data:`DONOR_SCHEMA`."""
-    cell, place = np.nonzero(donor != NO_DONOR)
-    rows = donor[cell, place]
+    """The ``nearest`` donors that one task found for one family, as rows of :data:`DONOR_SCHEMA`."""
+    distance, donor = nearest
+    row, column, place = found = np.nonzero(donor != NO_DONOR)
     return pa.table(
         {
-            "row_id": cells["row_id"][cell],
-            MEASURE_NO: cells[MEASURE_NO][cell].astype(np.int32),
+            "row_id": receivers["row_id"].take(row),
+            MEASURE_NO: (first_measure + column).astype(np.int32),
             "donor_rank": (place + 1).astype(np.int32),
-            "paciente": cells["paciente"][cell],
-            "donor_row_id": donor_ids[rows],
-            "distance": distance[cell, place],
-            "donor_value": donor_values[rows, targets[cell]],
+            "paciente": receivers["paciente"].take(row),
+            "donor_row_id": donor_ids[donor[found]],
+            "distance": distance[found],
+            "donor_value": donor_values[donor[found], column],
         }
     )
 
 
+def first_measures(families: Sequence[Family]) -> list[int]:
+    """The number of each family's first column, when all columns are numbered in a row."""
+    return list(accumulate((len(family.columns) for family in families[:-1]), initial=0))
+
+
 def search_long_series(hours: DataFrame, families: Sequence[Family], slack: Slack) -> DataFrame:
     """The nearest donors of every missing cell of ``hours``, as rows of :data:`DONOR_SCHEMA`."""
-    spark = hours.sparkSession
-    ship_package(spark)
-    points = settle(_tiled_points(hours, families))
+    ship_package(hours.sparkSession)
+    points = _tiled_points(hours, families)
     boxes = settle(_boxes(points, _width(families)))
-    cells = _missing_cells(points, families)
     wanted = f"{array(family.neighbours for family in families for _ in family.columns)}[{MEASURE_NO}]"
     rank = f"row_number() OVER (PARTITION BY row_id, {MEASURE_NO} ORDER BY distance, donor_row_id)"
 
-    donors = spark.createDataFrame([], DONOR_SCHEMA).limit(0)
-    for wave in range(boxes.selectExpr("coalesce(max(wave) + 1, 0)").first()[0]):
+    def search(wave: int, farthest: DataFrame | None) -> DataFrame:
         in_wave = f"wave = {wave}"
-        known = donors.groupBy("row_id", MEASURE_NO).agg(*named({"known": "sort_array(collect_list(distance))"}))
-        reach = f"(coalesce(get(known, {wanted} - 1), double('inf')) - {double(slack.offset)}) / {double(slack.factor)}"
-        open_cells = with_columns(cells.join(known, ["row_id", MEASURE_NO], "left"), {"reach": reach}).where("reach > 0")
-        found = _search_wave(settle(open_cells), points.where(in_wave), boxes.where(in_wave), families, slack)
-        ranked = with_columns(donors.unionByName(found), {"donor_rank": rank})
-        # The constant bound lets Spark discard surplus donors before the shuffle.
-        donors = settle(ranked.where(f"donor_rank <= {max(f.neighbours for f in families)} AND donor_rank <= {wanted}"))
+        return _search_wave(_with_limits(points, farthest, families), points.where(in_wave), boxes.where(in_wave), families, slack)
+
+    donors = search(0, None)
+    for wave in range(1, boxes.selectExpr("coalesce(max(wave), 0) + 1").first()[0]):
+        donors = settle(donors)
+        ranked = with_columns(donors.unionByName(search(wave, donors.where(f"donor_rank = {wanted}"))), {"donor_rank": rank})
+        donors = ranked.where(f"donor_rank <= {wanted}")
     return donors
 
 
@@ -102,13 +107,16 @@ def _tiled_points(hours: DataFrame, families: Sequence[Family]) -> DataFrame:
         pattern = " + ".join(f"if({c} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(family.columns))
         return f"struct({number} AS family, {pattern} AS pattern, {array(family.columns)} AS point)"
 
-    tile_rows = SEARCH_ROWS.of(hours.sparkSession)
+    tile_rows = _DONORS_PER_VISITOR * SEARCH_ROWS.of(hours.sparkSession)
     each_family = f"inline({array(point(number, family) for number, family in enumerate(families))})"
     points = hours.selectExpr("paciente", "row_id", each_family).where("pattern != 0")
     wave = f"int(ceil(log({_WAVE_GROWTH}, ceil(nth / {tile_rows}))))"
     waves = settle(with_columns(with_rank(points, _SERIES, ["row_id"], "nth"), {"wave": wave}).drop("nth"))
-    by_value = with_rank(waves, [*_SERIES, "wave"], ["pattern", "point", "row_id"], "nth")
-    return with_columns(by_value, {"tile": f"(nth - 1) DIV {tile_rows}"}).drop("nth")
+    first_wave, later = waves.where("wave = 0").withColumn("tile", F.lit(0).cast("bigint")), waves.where("wave > 0")
+    if later.isEmpty():
+        return first_wave
+    by_value = with_rank(later, [*_SERIES, "wave"], ["pattern", "point", "row_id"], "nth")
+    return settle(first_wave.unionByName(with_columns(by_value, {"tile": f"(nth - 1) DIV {tile_rows}"}).drop("nth")))
 
 
 def _boxes(points: DataFrame, width: int) -> DataFrame:
@@ -121,30 +129,45 @@ def _boxes(points: DataFrame, width: int) -> DataFrame:
     return points.groupBy(*_TILE, "wave").agg(*named(box))
 
 
-def _missing_cells(points: DataFrame, families: Sequence[Family]) -> DataFrame:
-    first_measure = array(accumulate((len(family.columns) for family in families), initial=0))
-    every_cell = points.selectExpr(*_SERIES, "row_id", "pattern", "point", "posexplode(point) AS (target, value)")
-    return with_columns(every_cell.where("value IS NULL").drop("value"), {MEASURE_NO: f"{first_measure}[family] + target"})
+def _with_limits(points: DataFrame, farthest: DataFrame | None, families: Sequence[Family]) -> DataFrame:
+    """Give each point, in ``limit_0`` and so on, the distance that a new donor must beat for each column.
+
+    ``farthest`` holds the last-ranked donor of every cell that has its full number.
+    """
+    points, columns = points.drop("wave", "tile"), range(_width(families))
+    gap = {j: f"{j} < size(point) AND bit_get(pattern, {j}) = 0" for j in columns}
+    if farthest is None:
+        return with_columns(points, {f"limit_{j}": f"if({gap[j]}, double('inf'), {double(CLOSED)})" for j in columns})
+
+    family = f"{array(number for number, family in enumerate(families) for _ in family.columns)}[{MEASURE_NO}]"
+    column = f"{array(j for family in families for j in range(len(family.columns)))}[{MEASURE_NO}]"
+    reached = farthest.groupBy("row_id", F.expr(f"{family} AS family")).agg(
+        *named({f"limit_{j}": f"max(if({column} = {j}, distance, NULL))" for j in columns})
+    )
+    limits = {f"limit_{j}": f"if({gap[j]}, coalesce(limit_{j}, double('inf')), {double(CLOSED)})" for j in columns}
+    return settle(with_columns(points.join(reached, ["row_id", "family"], "left"), limits))
 
 
-def _route(cells: DataFrame, boxes: DataFrame, width: int) -> DataFrame:
-    """Pair each cell with the tiles that may hold a donor within its reach, allowing for rounded distances."""
+def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) -> DataFrame:
+    """Pair each receiver with the tiles that may hold a donor within its limits."""
+    limit = f"greatest(0D, {', '.join(f'if(offered & {1 << j}L = 0, 0D, limit_{j})' for j in range(width))})"
+    reach = f"({limit} - {double(slack.offset)}) / {double(slack.factor)}"
     outside = (f"greatest(low[{j}] - get(point, {j}), get(point, {j}) - high[{j}], 0D)" for j in range(width))
-    least_squares = " + ".join(f"pow({gap}, 2)" for gap in outside)
-    within_reach = f"{least_squares} <= pow(reach + 1e-6, 2) * bit_count(pattern & offered)"
-    return attach(cells, boxes, _SERIES, "inner", row_weight=8).where(
-        f"bit_get(offered, target) = 1 AND (pattern & offered) != 0 AND {within_reach}"
+    least_squares = " + ".join(f"if(low[{j}] IS NULL, 0D, pow({gap}, 2))" for j, gap in enumerate(outside))
+    return attach(receivers, boxes, _SERIES, "inner", row_weight=8).where(
+        f"pattern & offered != 0 AND sqrt(({least_squares}) / greatest(bit_count(pattern & offered), 1)) < {reach}"
     )
 
 
 def _search_wave(
-    cells: DataFrame, donors: DataFrame, boxes: DataFrame, families: Sequence[Family], slack: Slack
+    receivers: DataFrame, donors: DataFrame, boxes: DataFrame, families: Sequence[Family], slack: Slack
 ) -> DataFrame:
-    spark = cells.sparkSession
-    demand = _route(cells, boxes, _width(families)).groupBy(*_TILE).count()
+    spark, width = receivers.sparkSession, _width(families)
+    limits = [f"limit_{j}" for j in range(width)]
+    demand = _route(receivers, boxes, width, slack).groupBy(*_TILE).count()
     copies = settle(demand.selectExpr(*_TILE, f"ceil(count / {SEARCH_ROWS.of(spark)}) AS copies"))
-    visitors = _route(cells, boxes.join(copies, list(_TILE)), _width(families)).selectExpr(
-        *_TILE, "pmod(xxhash64('copy', row_id), copies) AS copy", "row_id", MEASURE_NO, "target", "point", "known"
+    visitors = _route(receivers, boxes.join(copies, list(_TILE)), width, slack).selectExpr(
+        *_TILE, "pmod(xxhash64('copy', row_id), copies) AS copy", "row_id", "point", *limits
     )
     hosts = attach(donors, copies, _TILE, "inner").selectExpr(
         *(f"{key} AS host_{key}" for key in _TILE),
@@ -156,18 +179,15 @@ def _search_wave(
     def search(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
         if visiting.num_rows == 0:
             return pa.table({})
-        k = families[visiting["family"][0].as_py()].neighbours
+        family = visiting["family"][0].as_py()
         hosting = hosting.sort_by("donor_row_id")
-        values, targets = lists_to_matrix(hosting["donor_point"]), visiting["target"].to_numpy()
-        known = lists_to_matrix(visiting["known"])[:, :k]
-        distance, donor = nearest_donors(lists_to_matrix(visiting["point"]), targets, values, known, slack)
-        keys = {name: visiting[name].to_numpy() for name in ("row_id", MEASURE_NO, "paciente")}
-        return donor_table(keys, targets, distance, donor, hosting["donor_row_id"].to_numpy(), values)
+        values, points = lists_to_matrix(hosting["donor_point"]), lists_to_matrix(visiting["point"])
+        to_beat = to_matrix(visiting, limits[: points.shape[1]])
+        nearest = nearest_donors(points, to_beat, values, families[family].neighbours, slack)
+        return donor_table(visiting, first_measures(families)[family], nearest, hosting["donor_row_id"].to_numpy(), values)
 
-    def by_copy(frame: DataFrame):
+    def by_copy(frame: DataFrame) -> GroupedData:
         keys = frame.columns[: len(_TILE) + 1]
-        return frame.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+        return frame.repartition(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
 
-    places = range(max(family.neighbours for family in families))
-    padded = visitors.withColumn("known", F.expr(array(f"coalesce(get(known, {i}), double('inf'))" for i in places)))
-    return by_copy(padded).cogroup(by_copy(hosts)).applyInArrow(search, DONOR_SCHEMA)
+    return by_copy(visitors).cogroup(by_copy(hosts)).applyInArrow(search, DONOR_SCHEMA)

@@ -21,6 +21,7 @@ POSITION = "_position"
 
 _BLOCK = "_block"
 _SAMPLES_PER_BLOCK = 32
+_OWN_OR_RECEIVED = "if({own} IS NULL, {received}, {own})"
 
 # Blocks grow rather than multiply beyond about this many, which bounds all that is collected or broadcast.
 _MAX_BLOCKS = 32_768
@@ -59,7 +60,8 @@ def running_max(value: str) -> Scan:
 
 def group_sum(value: str) -> Scan:
     """The sum of ``value`` over the whole group."""
-    return Scan(value, "sum({value}) {whole}", "sum({value})", "sum({summary}) {whole}", "coalesce({received}, {own})")
+    received_or_own = "if({received} IS NULL, {own}, {received})"
+    return Scan(value, "sum({value}) {whole}", "sum({value})", "sum({summary}) {whole}", received_or_own)
 
 
 def last_known(value: str) -> Scan:
@@ -69,7 +71,7 @@ def last_known(value: str) -> Scan:
         "last({value}, true) {up_to_here}",
         "max_by({value}, if(({value}) IS NULL, NULL, {rank}))",
         "last({summary}, true) {before}",
-        "coalesce({own}, {received})",
+        _OWN_OR_RECEIVED,
     )
 
 
@@ -80,7 +82,7 @@ def next_known(value: str) -> Scan:
         "last({value}, true) {back_to_here}",
         "min_by({value}, if(({value}) IS NULL, NULL, {rank}))",
         "last({summary}, true) {after}",
-        "coalesce({own}, {received})",
+        _OWN_OR_RECEIVED,
     )
 
 
@@ -91,7 +93,7 @@ def previous_row(value: str) -> Scan:
         "lag({value}) {ordered}",
         "max_by({value}, {rank})",
         "lag({summary}) {ordered}",
-        "coalesce({own}, {received})",
+        _OWN_OR_RECEIVED,
         "({}).held",
     )
 
@@ -103,7 +105,7 @@ def next_row(value: str) -> Scan:
         "lead({value}) {ordered}",
         "min_by({value}, {rank})",
         "lead({summary}) {ordered}",
-        "coalesce({own}, {received})",
+        _OWN_OR_RECEIVED,
         "({}).held",
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.sql import named, with_columns
+from wardlight.functions.sql import first_of, named, with_columns
 from wardlight.operators import ordering
 from wardlight.operators.ordering import POSITION, Scan
 from wardlight.operators.reshape import MEASURE_NO, cells, for_every_measure, name_measures
@@ -37,7 +37,12 @@ def _with_neighbours(hours: DataFrame, columns: Sequence[str], **more: Scan) ->
 
 def _interpolated(c: str) -> str:
     rise = f"({c}_after - {c}_before) * ({POSITION} - {c}_before_at)"
-    return f"coalesce({c}, {c}_before + try_divide({rise}, {c}_after_at - {c}_before_at), {c}_before, {c}_after)"
+    return first_of(
+        (f"{c} IS NOT NULL", c),
+        (f"{c}_before IS NULL", f"{c}_after"),
+        (f"{c}_after IS NULL", f"{c}_before"),
+        otherwise=f"{c}_before + {rise} / ({c}_after_at - {c}_before_at)",
+    )
 
 
 def _reaches_forward(c: str, limit: int) -> str:
@@ -49,9 +54,9 @@ def _reaches_backward(c: str, limit: int) -> str:
 
 
 def _carried(c: str, forward: int, backward: int) -> str:
-    earlier = f"WHEN {_reaches_forward(c, forward)} THEN {c}_before" if forward else ""
-    later = f"WHEN {_reaches_backward(c, backward)} THEN {c}_after" if backward else ""
-    return f"CASE WHEN {c} IS NOT NULL THEN {c} {earlier} {later} END"
+    earlier = [(_reaches_forward(c, forward), f"{c}_before")] if forward else []
+    later = [(_reaches_backward(c, backward), f"{c}_after")] if backward else []
+    return first_of(*earlier, *later, otherwise=c)
 
 
 def fill_series(
@@ -111,8 +116,8 @@ def gap_lengths(hours: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     """Count runs of missing values, and their patients, by measure, place in the series and length in rows."""
 
     def gap_starting_here(c: str) -> str:
-        kind = f"""CASE WHEN {c}_before_at IS NULL THEN if({c}_after_at IS NULL, 'whole', 'leading')
-                        ELSE if({c}_after_at IS NULL, 'trailing', 'inner') END"""
+        opens, closes = f"{c}_before_at IS NULL", f"{c}_after_at IS NULL"
+        kind = f"if({opens}, if({closes}, 'whole', 'leading'), if({closes}, 'trailing', 'inner'))"
         length = f"coalesce({c}_after_at, _series_rows + 1) - {POSITION}"
         starts = f"{POSITION} = coalesce({c}_before_at, 0) + 1"
         return f"if({starts}, named_struct('gap_kind', {kind}, 'gap_rows', {length}), NULL)"
@@ -137,7 +142,7 @@ def fill_sources(
             tests = (f"{c} IS NOT NULL", f"{before} AND {after}", before, after)
         else:
             tests = (f"{c} IS NOT NULL", "false", _reaches_forward(c, limit), _reaches_backward(c, limit))
-        return f"CASE {' '.join(f'WHEN {test} THEN {stage}' for stage, test in enumerate(tests))} END"
+        return first_of(*zip(tests, range(len(stages))))
 
     measures = (*vitals, *labs)
     counts = {name: f"count_if(cell = {stage})" for stage, name in enumerate(stages)}
