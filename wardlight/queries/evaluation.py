@@ -7,7 +7,7 @@ from wardlight.operators import curves, metrics
 from wardlight.operators.cohort import patient_strata
 from wardlight.operators.splits import with_held_out
 from wardlight.plans.results import RUN_SETTINGS, Results
-from wardlight.queries.shared_sql import CONFUSION, F1, HELD_OUT, HOURS, strata
+from wardlight.queries.shared_sql import CONFUSION, F1, HELD_OUT, HOURS, is_nan, strata
 from wardlight.runtime import scratch_folder
 from wardlight.sources.tables import read_hours, read_table
 
@@ -15,7 +15,7 @@ _RUN = ["run_id"]
 
 _BOTH_BINARY = "true_label IN (0, 1) AND prediction IN (0, 1)"
 _RUN_COUNTS = f"(SELECT run_id, {CONFUSION}, tn + fp + fn + tp AS n_rows, {F1} AS f1 FROM test_predictions GROUP BY run_id)"
-_SCORED = "(FROM test_predictions WHERE true_label IN (0, 1) AND NOT isnan(score))"
+_SCORED = f"(FROM test_predictions WHERE true_label IN (0, 1) AND NOT {is_nan('score')})"
 
 
 def _thresholds(table: str) -> str:

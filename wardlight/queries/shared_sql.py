@@ -13,9 +13,15 @@ def each(template: str, columns: Sequence[str] = MEASURES, separator: str = ", "
     return separator.join(template.format(c=column) for column in columns)
 
 
+def is_nan(column: str) -> str:
+    """A test for NaN. DuckDB may fold ``isnan`` to false from Parquet statistics, which leave NaN out."""
+    return f"({column}::VARCHAR LIKE '%nan')"
+
+
 def cleaned(table: str, columns: Sequence[str] = OPTIONAL_COLUMNS) -> str:
     """``table`` with NaN and the sentinel as null."""
-    return f"""(SELECT * REPLACE ({each("if(isnan({c}::DOUBLE) OR {c} = -9999, NULL, {c}) AS {c}", columns)}) FROM {table})"""
+    without_markers = each(f"if({is_nan('{c}')} OR {{c}} = -9999, NULL, {{c}}) AS {{c}}", columns)
+    return f"(SELECT * REPLACE ({without_markers}) FROM {table})"
 
 
 def long_form(table: str, keep: str, columns: Sequence[str] = MEASURES) -> str:

@@ -118,11 +118,13 @@ class Table:
         self._own_commits.append(folder)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits and not self._schema:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        reader = self.spark.read.format(self._format).option("basePath", self.path)
+        reader = self.spark.read.format(self._format)
         if self._schema:
             reader = reader.schema(f"{self._schema}, {_COMMIT} string")
+        if commits:
+            reader = reader.option("basePath", self.path)
+        elif not self._schema:
+            raise FileNotFoundError(f"no finished write in {self.path}")
         return reader.load([files.escape_glob(commit.path) for commit in commits])
 
 
