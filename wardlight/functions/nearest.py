@@ -16,7 +16,7 @@ CLOSED = 0.0
 
 # So many donors are measured one by one. The others are screened in lots that grow up to the second number.
 _MEASURED_DONORS = 192
-_SCREENED_DONORS = 4096
+_SCREENED_DONORS = 8192
 _RECEIVERS_AT_ONCE = 512
 
 
@@ -44,11 +44,9 @@ def nearest_donors(
     for start in range(0, len(receivers), _RECEIVERS_AT_ONCE):
         _measure_all(best, start, receivers[start : start + _RECEIVERS_AT_ONCE], donors[:_MEASURED_DONORS])
     if len(donors) > _MEASURED_DONORS:
-        patterns, donor_patterns = _patterns(receivers), _patterns(donors)
+        patterns, later = _patterns(receivers), _Donors.of(donors)
         for pattern in np.unique(patterns):
-            useful = np.flatnonzero((donor_patterns & pattern != 0) & (donor_patterns & ~pattern != 0))
-            takers = np.flatnonzero(patterns == pattern)
-            _screen(best, receivers, takers, donors, useful[useful >= _MEASURED_DONORS], slack)
+            _screen(best, receivers, np.flatnonzero(patterns == pattern), later, slack)
     return best
 
 
@@ -65,6 +63,20 @@ class _Best(NamedTuple):
         self.distance[cells], self.donor[cells] = distance[kept], donor[kept]
 
 
+class _Donors(NamedTuple):
+    """Donors by column. ``patterns`` lists the sets of observed columns that occur, and ``pattern_of`` each donor's."""
+
+    values: np.ndarray
+    zero_filled: np.ndarray
+    patterns: np.ndarray
+    pattern_of: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "_Donors":
+        _, examples, pattern_of = np.unique(_patterns(rows), return_index=True, return_inverse=True)
+        return cls(rows.T.copy(), np.nan_to_num(rows.T.copy()), ~np.isnan(rows[examples]), pattern_of)
+
+
 def _patterns(rows: np.ndarray) -> np.ndarray:
     """Each row's observed columns as bits."""
     return ~np.isnan(rows) @ (1 << np.arange(rows.shape[1]))
@@ -92,37 +104,36 @@ def _measure_all(best: _Best, start: int, receivers: np.ndarray, donors: np.ndar
     best.merge((start + rows, columns), *ranked)
 
 
-def _screen(
-    best: _Best, receivers: np.ndarray, takers: np.ndarray, donors: np.ndarray, givers: np.ndarray, slack: Slack
-) -> None:
-    """Offer the donors ``givers`` to the receivers ``takers``, which all observe the same columns.
+def _screen(best: _Best, receivers: np.ndarray, takers: np.ndarray, donors: _Donors, slack: Slack) -> None:
+    """Offer the donors that were not measured yet to the receivers ``takers``, which observe the same columns.
 
     One matrix product gives slightly low estimates of all squared distances, and only the pairs that could
     improve a cell are measured. Equal receivers are searched once, and one with perfect matches drops out.
     """
-    seen = ~np.isnan(receivers[takers[0]])
-    gaps = np.flatnonzero(~seen)
-    state = np.ascontiguousarray(np.hstack([receivers[takers][:, seen], best.distance[takers, :, -1]]))
+    seen, gaps = (np.flatnonzero(np.isnan(receivers[takers[0]]) == missing) for missing in (False, True))
+    state = np.ascontiguousarray(np.hstack([receivers[takers[:, None], seen], best.distance[takers, :, -1]]))
     _, firsts, twins = np.unique(state.view(f"V{state[0].nbytes}").ravel(), return_index=True, return_inverse=True)
     searching = takers[firsts]
 
-    start = 0
-    while start < len(givers) and len(searching):
-        lot = givers[start : start + min(3 * start + 64, _SCREENED_DONORS)]
-        start += len(lot)
-        y, gifts = donors[lot[:, None], np.flatnonzero(seen)], donors[lot[:, None], gaps]
-        offers = ~np.isnan(gifts)
-        # Donors of a kind can fill the same gaps, so a receiver wants them up to the same distance.
-        _, kinds, kind_of = np.unique(_patterns(gifts), return_index=True, return_inverse=True)
-        y_terms = _donor_terms(y)
-        searching = searching[_reach(best, searching, gaps, slack).any(axis=1)]
+    shares, offers = donors.patterns[:, seen], donors.patterns[:, gaps]
+    weights = (shares / np.maximum(shares.sum(axis=1, keepdims=True), 1)).T.copy()
+    # Donors of a kind can fill the same gaps, so a receiver wants them up to the same distance.
+    _, kinds, kind_of = np.unique(offers @ (1 << gaps), return_index=True, return_inverse=True)
+    givers = np.flatnonzero((shares.any(axis=1) & offers.any(axis=1))[donors.pattern_of])
+    givers, size = givers[givers >= _MEASURED_DONORS], _MEASURED_DONORS
+
+    while len(givers) and len(searching := searching[_reach(best, searching, gaps, slack).any(axis=1)]):
+        lot, givers, size = givers[:size], givers[size:], min(4 * size, _SCREENED_DONORS)
+        pattern = donors.pattern_of[lot]
+        y_terms = _donor_terms(np.array([donors.zero_filled[j].take(lot) for j in seen]), weights.take(pattern, axis=1))
         for at in range(0, len(searching), _RECEIVERS_AT_ONCE):
             rows = searching[at : at + _RECEIVERS_AT_ONCE]
-            x, reach = receivers[rows][:, seen], _reach(best, rows, gaps, slack)
+            x, reach = receivers[rows, seen[:, None]], _reach(best, rows, gaps, slack)
             wanted = (offers[kinds][:, :, None] * reach.T.copy() ** 2).max(axis=1)
-            giver, taker = _below(y_terms, np.vstack([x.T * x.T, x.T, np.ones(len(x))]), wanted, kind_of)
+            giver, taker = _below(y_terms.T, np.vstack([x * x, x, np.ones(len(rows))]), wanted, kind_of[pattern])
             if len(giver):
-                _enter(best, rows[taker], lot[giver], _distances(x.T[:, taker], y.T[:, giver]), gaps, offers[giver])
+                distances = _distances(x.take(taker, axis=1), donors.values[seen[:, None], lot[giver]])
+                _enter(best, rows[taker], lot[giver], distances, gaps, offers[pattern[giver]])
     best.distance[takers], best.donor[takers] = best.distance[takers[firsts[twins]]], best.donor[takers[firsts[twins]]]
 
 
@@ -134,12 +145,10 @@ def _below(left: np.ndarray, right: np.ndarray, bounds: np.ndarray, bound_of: np
     return np.divmod(np.concatenate(found), width)
 
 
-def _donor_terms(y: np.ndarray) -> np.ndarray:
-    """What multiplies ``(x * x, x, 1)`` to give the mean of ``(x - y) ** 2``, less a margin for rounding errors."""
-    has, low = ~np.isnan(y), 1 - 1e-13
-    values = np.where(has, y, 0.0)
-    terms = np.hstack([low * has, -2 * values, low * (values * values).sum(axis=1, keepdims=True)])
-    return terms / has.sum(axis=1, keepdims=True)
+def _donor_terms(y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What multiplies ``(x * x, x, 1)`` to give the weighted sum of ``(x - y) ** 2``, less a margin for rounding."""
+    low, weighted = 1 - 1e-13, weights * y
+    return np.vstack([low * weights, -2 * weighted, low * (weighted * y).sum(axis=0)])
 
 
 def _reach(best: _Best, rows: np.ndarray, gaps: np.ndarray, slack: Slack) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Size limits at which operators switch from their simple plan to their split plan.
 
-Each is a session setting. They decide how work is divided and never change a result.
+Each is a session setting. They decide how work is divided and change no result beyond rounding.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A group with more rows is cut into blocks before a window runs over it, and salted in a shuffled join.
+# The size of the pieces into which a crowded group is cut for a window, or salted for a shuffled join.
 BLOCK_ROWS = Limit("spark.wardlight.blockRows", 50_000)
 
 # A lookup table with more rows is shuffled instead of broadcast.

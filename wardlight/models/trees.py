@@ -19,8 +19,12 @@ _LEAF_PENALTY = 1.0
 
 def encode(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The codes of a rows-by-features matrix, given each feature's upper bin edges."""
-    bins = [np.where(np.isnan(column), 0, np.searchsorted(cuts, column) + 1) for column, cuts in zip(values.T, edges)]
-    return np.array(bins, dtype=np.uint8)
+    codes = np.empty(values.T.shape, np.uint8)
+    for code, column, cuts in zip(codes, values.T, edges):
+        # With so few edges, counting those below a value is faster than searching among them.
+        below = np.append(-np.inf, cuts)[:, None] < np.ascontiguousarray(column)
+        below.view(np.uint8).sum(axis=0, dtype=np.uint8, out=code)
+    return codes
 
 
 @dataclass
@@ -87,8 +91,8 @@ class Tree:
         count = np.floor(sums.imag)
         return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(features), self.width, SLOTS)
 
-    def split(self, histogram: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> None:
-        """Add a level, giving each deepest node the split that lowers the loss most."""
+    def split(self, histogram: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+        """Add a level, giving each deepest node the split that lowers the loss most. Returns the new nodes' sums."""
         below = histogram.cumsum(axis=-1)
         total = below[:, :1, :, -1:]
         # Missing values go left; features that have any are tried a second time with them on the right.
@@ -109,6 +113,8 @@ class Tree:
         self.cut = np.append(self.cut, np.where(useful, cut, _NO_SPLIT).astype(np.uint8))
         self.missing_right = np.append(self.missing_right, missing_right & useful)
         self.gain = np.append(self.gain, np.where(useful, gain, 0))
+        moved = right[:, trial, nodes, cut] * useful
+        return np.stack([total.reshape(moved.shape) - moved, moved], axis=-1).reshape(3, -1)
 
     def prune(self, leaves: int) -> None:
         """Keep the splits that growing the best leaf first would have made before reaching ``leaves`` leaves."""
@@ -126,9 +132,9 @@ class Tree:
             splits_left -= gain[node] > 0
         self.cut[~kept], self.missing_right[~kept], self.gain[~kept] = _NO_SPLIT, False, 0
 
-    def close(self, histogram: np.ndarray, learning_rate: float) -> None:
+    def close(self, leaf_sums: np.ndarray, learning_rate: float) -> None:
         """Give each leaf its Newton step."""
-        slope, curvature, _ = histogram[:, 0].sum(axis=-1)
+        slope, curvature, _ = leaf_sums
         self.value = -learning_rate * slope / (curvature + _LEAF_PENALTY)
 
     def to_lists(self) -> dict[str, list]:

@@ -1,65 +1,15 @@
 """Chained equations with ridge regressions: repeatable, and much cheaper than forests.
 
-A regression needs only the cross-products of its columns. Each visit is therefore one scan, in which tasks
-replay the regressions so far on their rows and add up a small matrix. The families share these scans, and
-no row is ever shuffled or rewritten between them.
+A regression needs only the cross-products of its columns, so each visit is a single pass.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlight.functions.arrow import to_matrix, with_matrix
-from wardlight.operators.imputation.chained import FAMILIES, ITERATIONS, ColumnSummary, summarise, visits
-from wardlight.runtime import ship_package
-
-
-class _Chain:
-    """The regressions of one family, on standardised columns whose gaps start at 0."""
-
-    def __init__(self, columns: Sequence[str], summaries: Mapping[str, ColumnSummary], iterations: int):
-        self.columns = list(columns)
-        self.targets = [self.columns.index(column) for column in visits(columns, summaries, iterations)]
-        _, _, self.mean, spread, low, high = np.array([summaries[column] for column in columns]).T
-        self.scale = np.where(low < high, spread, 1.0)
-        self.low, self.high = (low - self.mean) / self.scale, (high - self.mean) / self.scale
-        self.fitted: list[np.ndarray] = []
-
-    @property
-    def next_target(self) -> int | None:
-        """The column to regress next; None once all visits are made."""
-        return self.targets[len(self.fitted)] if len(self.fitted) < len(self.targets) else None
-
-    def _replay(self, values: np.ndarray) -> np.ndarray:
-        """The standardised rows after all regressions so far, with a last column of ones for the intercept."""
-        missing = np.isnan(values)
-        current = np.ones((len(values), len(self.columns) + 1), order="F")
-        current[:, :-1] = np.where(missing, 0.0, (values - self.mean) / self.scale)
-        for target, coefficients in zip(self.targets, self.fitted):
-            predicted = np.einsum("ij,j->i", current, coefficients).clip(self.low[target], self.high[target])
-            np.copyto(current[:, target], predicted, where=missing[:, target])
-        return current
-
-    def cross_products(self, values: np.ndarray) -> np.ndarray:
-        """What the next regression needs from these rows."""
-        current = self._replay(values[~np.isnan(values[:, self.next_target])])
-        return np.einsum("ij,ik->jk", current, current)
-
-    def fit_next(self, products: np.ndarray, penalty: float) -> None:
-        """Solve the next regression from the cross-products of the whole table. The intercept is not penalised."""
-        target = self.next_target
-        others = np.arange(len(products)) != target
-        ridge = np.diag([penalty] * (len(self.columns) - 1) + [0.0])
-        coefficients = np.zeros(len(products))
-        coefficients[others] = np.linalg.solve(products[np.ix_(others, others)] + ridge, products[others, target])
-        self.fitted.append(coefficients)
-
-    def fill(self, values: np.ndarray) -> np.ndarray:
-        """The rows with their gaps filled, on the original scale and to nine decimals."""
-        return np.where(np.isnan(values), (self._replay(values)[:, :-1] * self.scale + self.mean).round(9), values)
+from wardlight.operators.imputation.chained import FAMILIES, ITERATIONS, ColumnSummary, Rows, Step, impute_chained
+from wardlight.operators.passes import Passes
 
 
 def impute_chained_linear(
@@ -69,41 +19,40 @@ def impute_chained_linear(
     iterations: int = ITERATIONS,
     penalty: float = 1.0,
 ) -> DataFrame:
-    """Fill each gap with its linear prediction from the rest of its family, clipped to the observed range."""
-    ship_package(hours.sparkSession)
-    summaries = summarise(hours, [column for family in families for column in family])
-    present = ([column for column in family if column in summaries] for family in families)
-    chains = [_Chain(columns, summaries, iterations) for columns in present if columns]
+    """Fill each gap with its linear prediction from the rest of its family, clipped to the observed range.
+
+    Columns are standardised once, gaps start at the mean, and fills are given to nine decimals.
+    """
+    return impute_chained(hours, families, lambda _, columns: _Ridge(columns, penalty), iterations, decimals=9)
 
-    measures = hours.select(*summaries).persist()
-    try:
-        while unfinished := [chain for chain in chains if chain.next_target is not None]:
-            for chain, products in zip(unfinished, _cross_products(measures, unfinished)):
-                chain.fit_next(products, penalty)
-    finally:
-        measures.unpersist()
-    return hours.mapInArrow(partial(_fill_batches, chains), hours.schema)
 
+class _Ridge:
+    def __init__(self, columns: Sequence[ColumnSummary], penalty: float):
+        self.columns, self.penalty = columns, penalty
+        self.mean, self.scale = np.array([(column.mean, column.scale) for column in columns]).T
 
-def _cross_products(measures: DataFrame, chains: list[_Chain]) -> list[np.ndarray]:
-    sides = [len(chain.columns) + 1 for chain in chains]
+    def start(self, target: int) -> Step:
+        return Step(target, lambda values, ids: self.mean[target])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(sum(side * side for side in sides))
-        for batch in batches:
-            totals += np.concatenate([chain.cross_products(to_matrix(batch, chain.columns)).ravel() for chain in chains])
-        yield pa.record_batch({"entry": np.arange(len(totals)), "product": totals})
+    def fit(self, rows: Passes, target: int, visit: int) -> Step:
+        def cross_products(block: Rows) -> np.ndarray:
+            design = self._design(block.values[~block.gaps[:, target]])
+            return design.T @ design
+
+        products = rows.total(cross_products, np.add)
+        others = np.arange(len(products)) != target
+        ridge = np.diag([self.penalty] * (len(self.columns) - 1) + [0.0])
+        coefficients = np.zeros(len(products))
+        coefficients[others] = np.linalg.solve(products[np.ix_(others, others)] + ridge, products[others, target])
+        column = self.columns[target]
 
-    needed = " OR ".join(f"{chain.columns[chain.next_target]} IS NOT NULL" for chain in chains)
-    rows = measures.where(needed).selectExpr(*(column for chain in chains for column in chain.columns))
-    sums = rows.mapInArrow(add_up, "entry bigint, product double").groupBy("entry").sum("product")
-    entries = np.array([total for _, total in sorted(sums.collect())])
-    ends = np.cumsum([side * side for side in sides])
-    return [part.reshape(side, side) for part, side in zip(np.split(entries, ends), sides)]
+        def predict(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+            return (self._design(values) @ coefficients * column.scale + column.mean).clip(column.low, column.high)
 
+        return Step(target, predict)
 
-def _fill_batches(chains: list[_Chain], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chain in chains:
-            batch = with_matrix(batch, chain.columns, chain.fill(to_matrix(batch, chain.columns)))
-        yield batch
+    def _design(self, values: np.ndarray) -> np.ndarray:
+        """Standardised rows, with a last column of ones for the intercept, which is not penalised."""
+        design = np.ones((len(values), len(self.columns) + 1), order="F")
+        design[:, :-1] = (values - self.mean) / self.scale
+        return design

@@ -23,6 +23,9 @@ _BLOCK = "_block"
 _SAMPLES_PER_BLOCK = 32
 _OWN_OR_RECEIVED = "if({own} IS NULL, {received}, {own})"
 
+# Cutting takes extra stages, which pay only once some group fills this many blocks.
+_MIN_BLOCKS = 4
+
 # Blocks grow rather than multiply beyond about this many, which bounds all that is collected or broadcast.
 _MAX_BLOCKS = 32_768
 
@@ -194,8 +197,8 @@ def _find_cuts(frame: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     one_in = block_rows // per_block
     sizes = sampled(one_in).groupBy(*group).count()
-    blocks = sizes.selectExpr(f"sum(count DIV {per_block})").first()[0]
-    if not blocks:
+    blocks, most = sizes.selectExpr(f"sum(count DIV {per_block})", f"max(count DIV {per_block})").first()
+    if not blocks or most < _MIN_BLOCKS:
         return []
     ranked = sampled(one_in * math.ceil(blocks / _MAX_BLOCKS)).selectExpr(
         "*", f"row_number() {_windows(group, order)['ordered']} AS _nth"
