@@ -20,7 +20,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding noise in doubles cannot pair the wrong rows."""
-    exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)}
+    exact = {
+        f.name: table[f.name]
+        for f in table.schema
+        if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)
+    }
     rounded = {f.name: pc.round(table[f.name], 5) for f in table.schema if pa.types.is_floating(f.type)}
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

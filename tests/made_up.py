@@ -9,7 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.schema import CHART_TYPES, DELIVERY_TYPES, HOUR_TYPES, LABS, MEASURES, PREDICTION_TYPES, UPDATE_TYPES, ddl
+from wardlight.schema import (
+    CHART_TYPES,
+    DELIVERY_TYPES,
+    HOUR_TYPES,
+    LABS,
+    MEASURES,
+    PREDICTION_TYPES,
+    UPDATE_TYPES,
+    ddl,
+)
 
 NAN = float("nan")
 CROWDED_PATIENT = 9_999_999_999
@@ -48,7 +57,9 @@ def to_frame(spark: SparkSession, rows: Sequence[Mapping], types: Mapping[str, s
 def series(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """Consecutive hours of one patient-day, unless ``columns`` says otherwise."""
     rows = [dict(zip(columns, values)) for values in zip(*columns.values())]
-    return to_frame(spark, [{"row_id": n, "paciente": 1, "iculos": n, "icu_day": 1} | row for n, row in enumerate(rows, 1)])
+    return to_frame(
+        spark, [{"row_id": n, "paciente": 1, "iculos": n, "icu_day": 1} | row for n, row in enumerate(rows, 1)]
+    )
 
 
 def column(frame: DataFrame, name: str) -> list:
@@ -98,8 +109,9 @@ def awkward_deliveries() -> list[dict]:
         "",
         full,
         f"{full}\n" + ",".join(["1"] * len(CHART_TYPES)) + f"\n{full}\n\n",
-        '﻿"Paciente", ICULOS ,HR,hr,Remark\r\n7,1,80,oops,"a, ""quoted"" b"\r\n\r\n7,2," 81.5 ",,\r\n7,2,NA,1,x',
-        "iculos,paciente,gender,age\n1,5,-9999.0,1e2\n2,5,1.0,3\n3,5,1,1e999\n+4,5,NaN,.5\n5,5,0,5.\n6,5,0,1d\n7,5,0,0x1",
+        '\ufeff"Paciente", ICULOS ,HR,hr,Remark\r\n7,1,80,oops,"a, ""quoted"" b"\r\n\r\n7,2," 81.5 ",,\r\n7,2,NA,1,x',
+        "iculos,paciente,gender,age\n1,5,-9999.0,1e2\n2,5,1.0,3\n3,5,1,1e999",
+        "iculos,paciente,gender,age\n+4,5,NaN,.5\n5,5,0,5.\n6,5,0,1d\n7,5,0,0x1",
         "paciente,iculos\n-9999,1\n1,\n1,2147483648\n9223372036854775807,1\n9223372036854775808,1\n1\n1,2,3\n \n,",
         "iculos,hr\n1,80\n2,Infinity\n",
     ]
@@ -147,7 +159,11 @@ def write_awkward_tables(folder: Path) -> None:
         for update_id in draw.sample(range(500), 40)
     ]
     fills = [
-        draw.choice(hours) | _measures(draw, 0.9) | {"doc_id": str(n), "fill_method": method, "row_id": draw.choice(row_ids)}
+        draw.choice(hours) | _measures(draw, 0.9) | {
+            "doc_id": str(n),
+            "fill_method": method,
+            "row_id": draw.choice(row_ids),
+        }
         for n, method in enumerate(["hot-deck"] * 90 + ["a/b=c%"] * 40 + ["Hot-Deck"] * 3 + [""])
     ]
     folds = [
@@ -168,19 +184,32 @@ def write_awkward_tables(folder: Path) -> None:
         "holdout_patients": ([{"paciente": p} for p in (1, 1, 4, 7, 8, 13, -3, None, 404)], {"paciente": "bigint"}),
         "saved_splits": (
             [
-                {"row_id": draw.choice(row_ids), "side": draw.choice(("train", "train", "test", "TEST", " train", None))}
+                {
+                    "row_id": draw.choice(row_ids),
+                    "side": draw.choice(("train", "train", "test", "TEST", " train", None)),
+                }
                 for _ in range(600)
             ],
             {"row_id": "bigint", "side": "string"},
         ),
         "stored_fills": (
             fills,
-            {"doc_id": "string", "fill_method": "string"} | {c: HOUR_TYPES[c] for c in ("row_id", "paciente", "iculos", *MEASURES)},
+            {"doc_id": "string", "fill_method": "string"} | {
+                c: HOUR_TYPES[c] for c in ("row_id", "paciente", "iculos", *MEASURES)
+            },
         ),
         "test_predictions": (_predictions(draw, hours), PREDICTION_TYPES),
-        "fold_predictions": (folds, {"run_id": "bigint", "row_id": "bigint"} | dict.fromkeys(("candidate_no", "fold_no", "true_label", "prediction"), "int")),
+        "fold_predictions": (
+            folds,
+            {"run_id": "bigint", "row_id": "bigint"} | dict.fromkeys(
+                ("candidate_no", "fold_no", "true_label", "prediction"), "int"
+            ),
+        ),
         "hospitals": (
-            [{"hospital_id": n, "hospital_name": "Same Name", "wbc_factor": f} for n, f in enumerate((1, 1000, None), 1)],
+            [
+                {"hospital_id": n, "hospital_name": "Same Name", "wbc_factor": f}
+                for n, f in enumerate((1, 1000, None), 1)
+            ],
             {"hospital_id": "bigint", "hospital_name": "string", "wbc_factor": "int"},
         ),
         "experiment_runs": (

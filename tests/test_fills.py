@@ -65,7 +65,12 @@ def test_grid_merges_resent_rows_and_inserts_skipped_hours(spark):
 
 def test_sirs_limits_are_strict_and_qsofa_limits_inclusive(spark):
     hours = series(
-        spark, temp_c=[38, 35.9, None], hr=[90, 91, None], resp=[20, 22, None], wbc=[12000, 3999, None], sbp=[101, 100, None]
+        spark,
+        temp_c=[38, 35.9, None],
+        hr=[90, 91, None],
+        resp=[20, 22, None],
+        wbc=[12000, 3999, None],
+        sbp=[101, 100, None],
     )
     scored = with_scores(hours)
     assert column(scored, "sirs_score") == [0, 4, 0]

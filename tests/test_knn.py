@@ -70,7 +70,9 @@ def test_tiled_search_over_three_waves_is_exact(spark):
     session.conf.set(limits.SEARCH_ROWS.setting, 4)
     names = ["hr", "sbp", "dbp", "resp"]
     values = _random_rows(1, 420, 60, 0.25)
-    hours = series(session, **{name: [None if np.isnan(v) else v for v in cells] for name, cells in zip(names, values.T)})
+    hours = series(
+        session, **{name: [None if np.isnan(v) else v for v in cells] for name, cells in zip(names, values.T)}
+    )
     found = knn_donors(hours, [Family(names, 3, False)]).select("row_id", "measure", "donor_rank", "donor_row_id")
     expected = [
         (row + 1, names[gap], rank, donor + 1)

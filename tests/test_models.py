@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.compare import run_sql
+from tests.made_up import column
 from wardlight.models.boosting import fit_ensembles
 from wardlight.models.classifier import BoostedTrees, BoostedTreesModel, NotFittedError
 from wardlight.models.settings import GRIDS, TreeSettings
@@ -32,7 +33,9 @@ def planted():
     rows = pd.DataFrame(random.integers(0, 9, (500, 3)).astype(float), columns=_FEATURES)
     rows.loc[random.random(500) < 0.2, "c"] = np.nan
     odds = np.exp(3 * ((rows.a > 5) & (rows.b > 2)) + 2 * rows.c.isna() - 3)
-    return rows.assign(row_id=range(500), sepsislabel=1 * (random.random(500) < odds / (1 + odds)), w=random.uniform(1, 3, 500))
+    return rows.assign(
+        row_id=range(500), sepsislabel=1 * (random.random(500) < odds / (1 + odds)), w=random.uniform(1, 3, 500)
+    )
 
 
 def _best_split(values, rows, slope, curvature, min_leaf_rows):
@@ -46,7 +49,9 @@ def _best_split(values, rows, slope, curvature, min_leaf_rows):
         for missing_left in (True, False)
     )
     allowed = [left for left in lefts if min(left.sum(), (rows & ~left).sum()) >= min_leaf_rows]
-    return max(((fit(left) + fit(rows & ~left) - fit(rows), left) for left in allowed), key=lambda s: s[0], default=(0, None))
+    return max(
+        ((fit(left) + fit(rows & ~left) - fit(rows), left) for left in allowed), key=lambda s: s[0], default=(0, None)
+    )
 
 
 def _brute_force_margins(values, label, weight, settings):
@@ -59,7 +64,7 @@ def _brute_force_margins(values, label, weight, settings):
         leaves = [(np.ones(len(label), bool), 0)]
         while len(leaves) < settings.leaves:
             splits = [
-                _best_split(values, rows, slope, curvature, settings.min_leaf_rows) if depth < settings.max_depth else (0, None)
+                _best_split(values, rows & (depth < settings.max_depth), slope, curvature, settings.min_leaf_rows)
                 for rows, depth in leaves
             ]
             best = int(np.argmax([gain for gain, _ in splits]))
@@ -108,7 +113,9 @@ def test_candidates_that_share_passes_equal_separate_fits(splitting_spark, plant
     values = planted[_FEATURES].to_numpy()
     candidates = [_SHORT, replace(_SHORT, trees=2), replace(_SHORT, max_depth=2, row_share=0.8, feature_share=0.7)]
     for settings, together in zip(candidates, _fit(splitting_spark, planted, *candidates)):
-        np.testing.assert_allclose(together.margins(values), _fit(splitting_spark, planted, settings)[0].margins(values), atol=1e-6)
+        np.testing.assert_allclose(
+            together.margins(values), _fit(splitting_spark, planted, settings)[0].margins(values), atol=1e-6
+        )
 
 
 def test_trees_keep_their_limits(spark, planted):
@@ -141,13 +148,15 @@ def test_the_model_can_be_saved_as_a_stage_of_a_spark_pipeline(spark, planted, t
     model = BoostedTrees(_SHORT, _FEATURES).fit(rows)
     PipelineModel([model]).save(f"{tmp_path}/model")
     loaded = PipelineModel.load(f"{tmp_path}/model")
-    assert sorted(loaded.transform(rows).select("row_id", "score").collect()) == sorted(model.transform(rows).select("row_id", "score").collect())
+    assert column(loaded.transform(rows), "score") == column(model.transform(rows), "score")
 
 
 @pytest.mark.parametrize("query", [queries.gbdt_fit, queries.leaf_limited_fit])
 def test_fits_predict_held_out_patients(spark, small_dir, query):
     rows = query(spark, small_dir).toPandas()
-    assert sorted(rows.row_id) == sorted(run_sql(small_dir, f"SELECT row_id FROM icu_hours WHERE {HELD_OUT}")[0].to_pylist())
+    assert sorted(rows.row_id) == sorted(
+        run_sql(small_dir, f"SELECT row_id FROM icu_hours WHERE {HELD_OUT}")[0].to_pylist()
+    )
     assert rows.score.between(0, 1).all() and (rows.prediction == (rows.score > 0.5)).all()
     assert roc_area(rows.sepsislabel, rows.score) > 0.75
 

@@ -96,7 +96,9 @@ def test_group_folds_equal_dealing_one_by_one(either_spark, count):
 
 
 def test_group_folds_leave_out_held_out_patients(spark, awkward_dir):
-    sizes = run_sql(awkward_dir, "SELECT paciente, count(*) FROM icu_hours ANTI JOIN holdout_patients USING (paciente) GROUP BY 1")
+    sizes = run_sql(
+        awkward_dir, "SELECT paciente, count(*) FROM icu_hours ANTI JOIN holdout_patients USING (paciente) GROUP BY 1"
+    )
     expected = greedy_folds(dict(zip(*sizes.to_pydict().values())))
     assert {row.paciente: row.fold_no for row in queries.group_kfold(spark, awkward_dir).collect()} == expected
 

@@ -38,7 +38,10 @@ def test_box_statistics(spark):
 
 def test_correlation_is_pairwise_and_null_for_a_constant(spark):
     hours = series(spark, ast=[0.1] * 4, bun=[1, 2, 3, 9], ph=[1, 3, 2, None])
-    found = {(r.column_a, r.column_b): (r.n_pairs, r.pearson_r) for r in correlations(hours, ["ph", "bun", "ast", "wbc"]).collect()}
+    found = {
+        (r.column_a, r.column_b): (r.n_pairs, r.pearson_r)
+        for r in correlations(hours, ["ph", "bun", "ast", "wbc"]).collect()
+    }
     assert found["ast", "bun"] == (4, None)
     assert found["bun", "ph"] == pytest.approx((3, 0.5))
     assert found["ph", "wbc"] == (0, None)
@@ -60,9 +63,13 @@ def test_estimated_areas_on_awkward_runs(either_spark, awkward_dir):
 
 
 def test_estimated_areas_hold_for_crowded_scores_and_rare_positives(spark):
-    rows = spark.range(300_000).selectExpr("id % 3 AS run_id", "int(pmod(hash(id), if(id % 3 = 0, 5000, 10)) = 0) AS true_label", "id")
+    rows = spark.range(300_000).selectExpr(
+        "id % 3 AS run_id", "int(pmod(hash(id), if(id % 3 = 0, 5000, 10)) = 0) AS true_label", "id"
+    )
     uniform = "(pmod(xxhash64(id), 1000000) / 1e6 + true_label / 2)"
-    scored = rows.selectExpr("*", f"array({uniform}, 0.5 + {uniform} * 1e-9, round({uniform}, 1))[int(run_id)] AS score")
+    scored = rows.selectExpr(
+        "*", f"array({uniform}, 0.5 + {uniform} * 1e-9, round({uniform}, 1))[int(run_id)] AS score"
+    )
     _assert_areas_close(curves.estimate_curve_areas(scored, ["run_id"]), scored)
 
 
@@ -76,8 +83,12 @@ def _assert_density_close(curve, values):
 
 
 def test_binned_densities_of_all_measures(spark, awkward_dir):
-    curves_by_name = dict(iter(diagnostics.kde_all_measures_approx(spark, awkward_dir).toPandas().groupby(["variant", "measure"])))
-    values = run_sql(awkward_dir, f"FROM {long_form(f'({diagnostics.STACK_VARIANTS_SQL})', 'variant')} WHERE v NOT NULL")
+    curves_by_name = dict(
+        iter(diagnostics.kde_all_measures_approx(spark, awkward_dir).toPandas().groupby(["variant", "measure"]))
+    )
+    values = run_sql(
+        awkward_dir, f"FROM {long_form(f'({diagnostics.STACK_VARIANTS_SQL})', 'variant')} WHERE v NOT NULL"
+    )
     for name, group in values.to_pandas().groupby(["variant", "measure"]):
         if group.v.nunique() > 1:
             _assert_density_close(curves_by_name.pop(name), group.v.to_numpy())
@@ -91,7 +102,10 @@ def test_binned_density_holds_when_an_outlier_stretches_the_grid(spark):
 
 
 def test_sketched_quartiles_are_values_near_their_rank(spark, small_dir):
-    statement = f"SELECT hospital_id, measure, list(v ORDER BY v) v FROM {long_form(HOURS, 'hospital_id')} WHERE v NOT NULL GROUP BY ALL"
+    statement = f"""
+        SELECT hospital_id, measure, list(v ORDER BY v) AS v
+        FROM {long_form(HOURS, "hospital_id")} WHERE v NOT NULL GROUP BY ALL
+    """
     groups = {(row["hospital_id"], row["measure"]): row["v"] for row in run_sql(small_dir, statement).to_pylist()}
     for row in diagnostics.quartiles_approx(spark, small_dir).collect():
         values = groups.pop((row.hospital_id, row.measure))
@@ -110,4 +124,4 @@ def test_the_report_stores_its_plot_tables(spark, tiny_dir, tmp_path):
 
     assert rows_per_variant("densities") == {"original": 200, "mean": 200, "custom-mean": 200}
     assert rows_per_variant("boxes") == {"mean": 1, "custom-mean": 1}
-    assert rows_per_variant("correlation_differences") == {"original": 231, "custom-mean": 231}
+    assert rows_per_variant("correlation_differences") == {"custom-mean": 231}

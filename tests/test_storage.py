@@ -85,7 +85,9 @@ def test_a_collection_is_computed_only_once(spark, tmp_path):
 
 def test_a_stored_imputation_is_reused_only_for_the_same_version_and_settings(spark, tmp_path):
     def first_pulses(pulse, version, fill_value=None):
-        return column(stored_imputation(series(spark, hr=[pulse, None]), "custom-mean", tmp_path, version, fill_value), "hr")
+        return column(
+            stored_imputation(series(spark, hr=[pulse, None]), "custom-mean", tmp_path, version, fill_value), "hr"
+        )
 
     assert first_pulses(70, "monday") == first_pulses(99, "monday") == [70, 0]
     assert first_pulses(99, "tuesday") == [99, 0]

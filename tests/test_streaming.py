@@ -64,7 +64,9 @@ def test_deliveries_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
 
 def test_each_held_out_row_is_scored_once_and_as_in_batch(spark, awkward_dir, tmp_path):
     rows = _feed_in_pieces(spark, streams.stream_model_scoring, "icu_hours", awkward_dir, tmp_path).toPandas()
-    assert sorted(rows.row_id) == sorted(run_sql(awkward_dir, f"SELECT row_id FROM icu_hours WHERE {HELD_OUT}")[0].to_pylist())
+    assert sorted(rows.row_id) == sorted(
+        run_sql(awkward_dir, f"SELECT row_id FROM icu_hours WHERE {HELD_OUT}")[0].to_pylist()
+    )
     assert (rows.score == rows.batch_score).all() and rows.score.nunique() > 1
 
 

@@ -41,6 +41,15 @@ def in_tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(gathered)
 
 
+def group_rows(table: pa.Table, by: Sequence[str]) -> list[np.ndarray]:
+    """The row numbers of each group of ``by``; without any columns, all rows are one group."""
+    if not by:
+        return [np.arange(len(table))]
+    numbered = table.select(list(by)).append_column("_row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])
+    return [rows.values.to_numpy() for rows in groups["_row_list"]]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Cut batches that are sorted by ``key`` anew, so that no group straddles two of them.
 

@@ -165,7 +165,8 @@ def _enter(
     nearest_first = distances.argsort(kind="stable")
     improves = offers & (distances[:, None] < best.distance[takers[:, None], gaps, -1])
     place, gap = np.nonzero(improves[nearest_first])
-    cell, place = np.divmod(np.sort((takers[nearest_first[place]] * width + gaps[gap]) * len(takers) + place), len(takers))
+    cell = takers[nearest_first[place]] * width + gaps[gap]
+    cell, place = np.divmod(np.sort(cell * len(takers) + place), len(takers))
 
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     entries = starts[:, None] + np.arange(k)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count that the session may override."""
+    """A size that the session may override."""
 
     setting: str
     default: int
@@ -23,8 +23,8 @@ class Limit:
 # The size of the pieces into which a crowded group is cut for a window, or salted for a shuffled join.
 BLOCK_ROWS = Limit("spark.wardlight.blockRows", 50_000)
 
-# A lookup table with more rows is shuffled instead of broadcast.
-BROADCAST_ROWS = Limit("spark.wardlight.broadcastRows", 1_000_000)
+# A larger lookup table is shuffled instead of broadcast.
+BROADCAST_BYTES = Limit("spark.wardlight.broadcastBytes", 32 << 20)
 
 # The most rows of one patient that a nearest-neighbour search holds in one task.
 SEARCH_ROWS = Limit("spark.wardlight.searchRows", 20_000)

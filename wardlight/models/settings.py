@@ -54,8 +54,12 @@ def grid(base: TreeSettings, **choices: tuple) -> tuple[TreeSettings, ...]:
     return tuple(replace(base, **dict(zip(choices, values))) for values in product(*choices.values()))
 
 
-DEPTH_LIMITED = TreeSettings(trees=200, learning_rate=0.03, max_depth=3, min_leaf_rows=5, row_share=0.8, feature_share="sqrt")
-LEAF_LIMITED = TreeSettings(trees=200, learning_rate=0.05, max_depth=5, max_leaves=15, min_leaf_rows=20, feature_share=0.8)
+DEPTH_LIMITED = TreeSettings(
+    trees=200, learning_rate=0.03, max_depth=3, min_leaf_rows=5, row_share=0.8, feature_share="sqrt"
+)
+LEAF_LIMITED = TreeSettings(
+    trees=200, learning_rate=0.05, max_depth=5, max_leaves=15, min_leaf_rows=20, feature_share=0.8
+)
 
 # A short ensemble for jobs that need a fair model rather than the best one.
 QUICK = TreeSettings(trees=30, learning_rate=0.15, max_depth=3, min_leaf_rows=20, feature_share=0.5)

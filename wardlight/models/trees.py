@@ -108,7 +108,8 @@ class Tree:
         useful = gain > 1e-9
         # Where training saw no missing value, later ones follow the majority.
         saw_missing = histogram[2, tried[trial], nodes, 0] > 0
-        missing_right = np.where(saw_missing, trial >= len(features), right[2, trial, nodes, cut] > left[2, trial, nodes, cut])
+        majority_right = right[2, trial, nodes, cut] > left[2, trial, nodes, cut]
+        missing_right = np.where(saw_missing, trial >= len(features), majority_right)
         self.feature = np.append(self.feature, features[tried[trial]])
         self.cut = np.append(self.cut, np.where(useful, cut, _NO_SPLIT).astype(np.uint8))
         self.missing_right = np.append(self.missing_right, missing_right & useful)

@@ -2,46 +2,103 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrow import Batches, group_rows, in_tables_of, to_matrix
 from wardlight.functions.sql import array, name_at, named
-from wardlight.operators.joins import join_on
-from wardlight.runtime import settle, spread
+from wardlight.operators.joins import attach, join_on
+from wardlight.runtime import settle, ship_package
+
+_ROWS_AT_ONCE = 100_000
+_MOMENTS = ("mean", "squares", "low", "high")
 
 
 def correlations(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and pair of ``columns``, in name order, with ``n_pairs`` and ``pearson_r``.
 
-    The correlation is null where either column is constant over the shared rows. A row feeds only the
-    pairs it observes, which for sparse data is far fewer than all, and sums are merged before the shuffle.
+    The correlation is null where either column is constant over the shared rows. One scan condenses the rows
+    to centred moments per pair, which Spark then pools; plain sums of squares would cancel badly.
     """
     columns = sorted(columns)
-    width = len(columns)
-    # The array is spelled out twice. Exploding it as a column makes Spark infer a filter over all of its
-    # elements, and planning then takes time exponential in their number.
-    each_cell = f"posexplode({array(f'cell_{position}' for position in range(width))})"
-    rows = frame.selectExpr(*by, *(f"double({c}) AS cell_{position}" for position, c in enumerate(columns)))
-    firsts = spread(rows).selectExpr("*", f"{each_cell} AS (a, x)").where("x IS NOT NULL")
-    pairs = firsts.selectExpr(*by, "a", "x", f"{each_cell} AS (b, y)").where("b > a AND y IS NOT NULL")
-    varies = "min(x) < max(x) AND min(y) < max(y)"
+    firsts, seconds = ([columns[at] for at in side] for side in np.triu_indices(len(columns), 1))
+    pair = [*by, "pair"]
+    parts = settle(_partial_moments(frame, columns, by))
+    means = parts.groupBy(*pair).agg(*named({f"pooled_{s}": f"sum(n * mean_{s}) / sum(n)" for s in "ab"}))
+
+    def pooled(within: str, first: str, second: str) -> str:
+        return f"sum({within} + n * (mean_{first} - pooled_{first}) * (mean_{second} - pooled_{second}))"
+
+    spreads = f"sqrt({pooled('squares_a', 'a', 'a')} * {pooled('squares_b', 'b', 'b')})"
+    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
     statistics = {
-        "n_pairs": "count(*)",
-        "pearson_r": f"if({varies}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)",
+        "n_pairs": "sum(n)",
+        "pearson_r": f"if({varies}, try_divide({pooled('products', 'a', 'b')}, {spreads}), NULL)",
     }
-    observed = pairs.groupBy(*by, F.expr(f"a * {width} + b AS pair")).agg(*named(statistics))
-
-    every_pair = array(a * width + b for a in range(width) for b in range(a + 1, width))
-    expected = frame.groupBy(*by).count().selectExpr(*by, f"explode({every_pair}) AS pair")
-    return join_on(expected, observed, [*by, "pair"], "left").selectExpr(
+    observed = attach(parts, means, pair, spread_by=["products"]).groupBy(*pair).agg(*named(statistics))
+    expected = frame.groupBy(*by).count().selectExpr(*by, f"explode({array(range(len(firsts)))}) AS pair")
+    return join_on(expected, observed, pair, "left").selectExpr(
         *by,
-        f"{name_at(columns, f'int(pair DIV {width})')} AS column_a",
-        f"{name_at(columns, f'pair % {width}')} AS column_b",
+        f"{name_at(firsts, 'pair')} AS column_a",
+        f"{name_at(seconds, 'pair')} AS column_b",
         "coalesce(n_pairs, 0) AS n_pairs",
         "pearson_r",
     )
 
 
+def _partial_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The moments of each pair over each run of rows. Matrix products do this far faster than an aggregate per pair."""
+
+    def condense(batches: Batches) -> Batches:
+        for table in in_tables_of(batches, _ROWS_AT_ONCE):
+            values = to_matrix(table, columns)
+            for rows in group_rows(table, by):
+                moments = _pair_moments(values[rows])
+                keys = {name: table[name].take(np.full(len(moments["pair"]), rows[0])) for name in by}
+                yield from pa.table(keys | moments).to_batches()
+
+    ship_package(frame.sparkSession)
+    fields = [f"{name} {kind}" for name, kind in frame.select(*by).dtypes] + ["pair int", "n bigint", "products double"]
+    fields += [f"{moment}_{side} double" for side in "ab" for moment in _MOMENTS]
+    return frame.select(*by, *columns).mapInArrow(condense, ", ".join(fields))
+
+
+def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For each pair of columns that some row observes together, its moments over those rows.
+
+    Rows that observe the same columns are centred on their own means, and these sets are then pooled.
+    """
+    patterns = np.packbits(np.isnan(values), axis=1)
+    order = np.lexsort(patterns.T)
+    values, patterns = values[order], patterns[order]
+    starts = np.flatnonzero(np.append(True, (patterns[1:] != patterns[:-1]).any(axis=1)))
+    sizes, seen = np.diff(starts, append=len(values)), ~np.isnan(values[starts])
+    values = np.where(np.isnan(values), 0.0, values)
+    means = np.add.reduceat(values, starts) / sizes[:, None]
+    centred = values - means.repeat(sizes, axis=0)
+    squares = np.add.reduceat(centred * centred, starts)
+    lows, highs = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+
+    a, b = np.triu_indices(values.shape[1], 1)
+    shared = seen[:, a] & seen[:, b]
+    weights = shared * sizes[:, None]
+    n, deviations, sides = weights.sum(axis=0), [], {}
+    for side, column in (("a", a), ("b", b)):
+        mean = (weights * means[:, column]).sum(axis=0) / np.maximum(n, 1)
+        deviations.append(means[:, column] - mean)
+        sides |= {
+            f"mean_{side}": mean,
+            f"squares_{side}": (shared * squares[:, column] + weights * deviations[-1] ** 2).sum(axis=0),
+            f"low_{side}": lows[:, column].min(axis=0, where=shared, initial=np.inf),
+            f"high_{side}": highs[:, column].max(axis=0, where=shared, initial=-np.inf),
+        }
+    products = (centred.T @ centred)[a, b] + (weights * deviations[0] * deviations[1]).sum(axis=0)
+    moments = {"pair": np.arange(len(a), dtype=np.int32), "n": n, "products": products} | sides
+    return {name: entries[n > 0] for name, entries in moments.items()}
+
+
 def correlation_differences(variants: DataFrame, columns: Sequence[str], name_column: str, base: str) -> DataFrame:
     """For every variant but ``base``, its correlations, those of the base and the difference, to nine decimals."""
     matrices = settle(correlations(variants, columns, [name_column]))

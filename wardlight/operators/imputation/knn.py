@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from wardlight.operators.imputation.tiled_search import (
 )
 from wardlight.operators.joins import attach
 from wardlight.operators.reshape import MEASURE_NO, name_measures
-from wardlight.runtime import settle, ship_package
+from wardlight.runtime import settle, ship_package, shuffle_partitions
 from wardlight.schema import LABS, VITALS
 
 VITAL_FAMILY = Family(VITALS, neighbours=3, by_distance=False)
@@ -86,8 +85,7 @@ def _by_patient(hours: DataFrame) -> DataFrame:
     # The search costs far more than the bytes suggest, so partitions are fixed rather than left to coalesce.
     spark = hours.sparkSession
     ship_package(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return hours.repartition(partitions, "paciente").sortWithinPartitions("paciente", "row_id")
+    return hours.repartition(shuffle_partitions(spark), "paciente").sortWithinPartitions("paciente", "row_id")
 
 
 def _donors(hours: DataFrame, families: Sequence[Family], slack: Slack) -> DataFrame:
@@ -104,7 +102,11 @@ def _blend(donors: DataFrame, families: Sequence[Family]) -> DataFrame:
                     ELSE sum(try_divide(donor_value, distance)) / sum(try_divide(1, distance)) END"""
     ranks = range(1, max(family.neighbours for family in families) + 1)
     ranked_ids = array(f"max(if(donor_rank = {rank}, donor_row_id, NULL))" for rank in ranks)
-    summary = {"n_donors": "int(count(*))", "donor_row_ids": f"slice({ranked_ids}, 1, int(count(*)))", "fill_value": fill}
+    summary = {
+        "n_donors": "int(count(*))",
+        "donor_row_ids": f"slice({ranked_ids}, 1, int(count(*)))",
+        "fill_value": fill,
+    }
     return donors.groupBy("row_id", MEASURE_NO, "paciente").agg(*named(summary))
 
 

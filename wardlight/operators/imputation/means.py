@@ -48,15 +48,14 @@ def impute_patient_day(
     ``90, 0, 50, 100``. A lab takes the mean of the day. Rows without a day form one more day.
     """
     default = double(fill_value)
-    row_vitals = f"struct({', '.join(['row_id', *vitals])})"
-    scans = {"_previous": ordering.previous_row(row_vitals), "_next": ordering.next_row(row_vitals)}
-    fills = {}
+    scans, fills = {"_previous_id": ordering.previous_row("row_id")}, {}
     for c in vitals:
-        adjacent = f"(if(_previous.{c} IS NULL, {default}, _previous.{c}) + _next.{c}) / 2"
-        fills[c] = first_of((f"{c} IS NOT NULL", c), (f"_previous IS NULL OR _next.{c} IS NULL", default), otherwise=adjacent)
+        scans |= {f"{c}_previous": ordering.previous_row(c), f"{c}_next": ordering.next_row(c)}
+        lacks_neighbour = f"_previous_id IS NULL OR {c}_next IS NULL"
+        adjacent = f"(if({c}_previous IS NULL, {default}, {c}_previous) + {c}_next) * 0.5D"
+        fills[c] = first_of((f"{c} IS NOT NULL", c), (lacks_neighbour, default), otherwise=adjacent)
     for c in labs:
-        scans[f"{c}_sum"] = ordering.group_sum(c)
-        scans[f"{c}_count"] = ordering.group_sum(f"int({c} IS NOT NULL)")
-        fills[c] = first_of((f"{c} IS NOT NULL", c), (f"{c}_count = 0", default), otherwise=f"{c}_sum / {c}_count")
+        scans[f"{c}_mean"] = ordering.group_mean(c)
+        fills[c] = first_of((f"{c} IS NOT NULL", c), (f"{c}_mean IS NULL", default), otherwise=f"{c}_mean")
     days = ordering.scan(hours, ["paciente", "icu_day"], SERIES_ORDER, scans)
     return with_columns(days, fills).select(hours.columns)

@@ -23,7 +23,7 @@ from wardlight.limits import SEARCH_ROWS
 from wardlight.operators.joins import attach
 from wardlight.operators.ordering import with_rank
 from wardlight.operators.reshape import MEASURE_NO
-from wardlight.runtime import settle, ship_package
+from wardlight.runtime import settle, ship_package, shuffle_partitions
 
 DONOR_SCHEMA = (
     f"row_id bigint, {MEASURE_NO} int, donor_rank int, paciente bigint, "
@@ -85,14 +85,14 @@ def search_long_series(hours: DataFrame, families: Sequence[Family], slack: Slac
     rank = f"row_number() OVER (PARTITION BY row_id, {MEASURE_NO} ORDER BY distance, donor_row_id)"
 
     def search(wave: int, farthest: DataFrame | None) -> DataFrame:
-        in_wave = f"wave = {wave}"
-        return _search_wave(_with_limits(points, farthest, families), points.where(in_wave), boxes.where(in_wave), families, slack)
+        receivers, in_wave = _with_limits(points, farthest, families), f"wave = {wave}"
+        return _search_wave(receivers, points.where(in_wave), boxes.where(in_wave), families, slack)
 
     donors = search(0, None)
     for wave in range(1, boxes.selectExpr("coalesce(max(wave), 0) + 1").first()[0]):
         donors = settle(donors)
-        ranked = with_columns(donors.unionByName(search(wave, donors.where(f"donor_rank = {wanted}"))), {"donor_rank": rank})
-        donors = ranked.where(f"donor_rank <= {wanted}")
+        nearer = search(wave, donors.where(f"donor_rank = {wanted}"))
+        donors = with_columns(donors.unionByName(nearer), {"donor_rank": rank}).where(f"donor_rank <= {wanted}")
     return donors
 
 
@@ -154,7 +154,7 @@ def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) ->
     reach = f"({limit} - {double(slack.offset)}) / {double(slack.factor)}"
     outside = (f"greatest(low[{j}] - get(point, {j}), get(point, {j}) - high[{j}], 0D)" for j in range(width))
     least_squares = " + ".join(f"if(low[{j}] IS NULL, 0D, pow({gap}, 2))" for j, gap in enumerate(outside))
-    return attach(receivers, boxes, _SERIES, "inner", row_weight=8).where(
+    return attach(receivers, boxes, _SERIES, "inner", row_bytes=16 * (width + 4)).where(
         f"pattern & offered != 0 AND sqrt(({least_squares}) / greatest(bit_count(pattern & offered), 1)) < {reach}"
     )
 
@@ -184,10 +184,12 @@ def _search_wave(
         values, points = lists_to_matrix(hosting["donor_point"]), lists_to_matrix(visiting["point"])
         to_beat = to_matrix(visiting, limits[: points.shape[1]])
         nearest = nearest_donors(points, to_beat, values, families[family].neighbours, slack)
-        return donor_table(visiting, first_measures(families)[family], nearest, hosting["donor_row_id"].to_numpy(), values)
+        return donor_table(
+            visiting, first_measures(families)[family], nearest, hosting["donor_row_id"].to_numpy(), values
+        )
 
     def by_copy(frame: DataFrame) -> GroupedData:
         keys = frame.columns[: len(_TILE) + 1]
-        return frame.repartition(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+        return frame.repartition(4 * shuffle_partitions(spark), *keys).groupBy(*keys)
 
     return by_copy(visitors).cogroup(by_copy(hosts)).applyInArrow(search, DONOR_SCHEMA)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.limits import BLOCK_ROWS, BROADCAST_ROWS
+from wardlight.functions.sql import with_columns
+from wardlight.limits import BLOCK_ROWS, BROADCAST_BYTES
+from wardlight.runtime import shuffle_partitions
 
 # Only the heaviest keys are salted. Any other key holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
@@ -26,16 +28,16 @@ def attach(
     how: str = "left",
     *,
     spread_by: Sequence[str] = ("row_id",),
-    row_weight: int = 1,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Give ``rows`` the columns of ``lookup``, by an inner, left, semi or anti join.
 
-    The lookup is counted first, so it should be cheap to read twice. A small one is broadcast; a lookup
-    with large rows says in ``row_weight`` how many ordinary rows each is worth. Otherwise both sides are
-    shuffled, and the rows of heavy keys are dealt over many tasks by their ``spread_by`` columns.
+    The lookup is counted first, so it should be cheap to read twice. A small one is broadcast; its size is
+    taken as eight bytes per column unless ``row_bytes`` says otherwise. Beyond that both sides are shuffled,
+    and the rows of heavy keys are dealt over many tasks by their ``spread_by`` columns.
     """
     spark = rows.sparkSession
-    if lookup.count() * row_weight <= BROADCAST_ROWS.of(spark):
+    if lookup.count() * (row_bytes or 8 * len(lookup.columns)) <= BROADCAST_BYTES.of(spark):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     task_rows = BLOCK_ROWS.of(spark)
@@ -48,3 +50,21 @@ def attach(
     )
     copied = join_on(lookup, salts, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_top, 0)))"))
     return join_on(dealt.drop("_top"), copied.drop("_top"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_copies(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow ``rows`` of which a great many may be exact copies, so that no salt could tell them apart.
+
+    Copies are counted before the shuffle and written out again after it, a huge number of them in many tasks.
+    """
+    task_rows = BLOCK_ROWS.of(rows.sparkSession)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    joined = counted.where(f"_copies <= {task_rows}").join(lookup, key, how)
+    heavy = counted.where(f"_copies > {task_rows}")
+    if heavy.count():
+        starts = {"_done": f"explode(sequence(0, _copies - 1, {task_rows}))"}
+        shares = with_columns(heavy.join(lookup, key, how), starts)
+        dealt = shares.repartition(shuffle_partitions(rows.sparkSession), key, "_done")
+        sized = with_columns(dealt, {"_copies": f"least(_copies - _done, {task_rows})"})
+        joined = joined.unionByName(sized.drop("_done"))
+    return joined.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")

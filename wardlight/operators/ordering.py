@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.sql import array, named, with_columns
@@ -22,6 +22,7 @@ POSITION = "_position"
 _BLOCK = "_block"
 _SAMPLES_PER_BLOCK = 32
 _OWN_OR_RECEIVED = "if({own} IS NULL, {received}, {own})"
+_RECEIVED_OR_OWN = "if({received} IS NULL, {own}, {received})"
 
 # Cutting takes extra stages, which pay only once some group fills this many blocks.
 _MIN_BLOCKS = 4
@@ -36,7 +37,6 @@ class Scan:
 
     ``within`` computes it inside a block and ``summary`` condenses a block to one value. ``across`` turns
     the summaries into what each block receives, and ``combine`` merges that with the block's own result.
-    ``finish`` is applied last.
     """
 
     value: str
@@ -44,7 +44,6 @@ class Scan:
     summary: str
     across: str
     combine: str
-    finish: str = "{}"
 
 
 def running_sum(value: str) -> Scan:
@@ -63,8 +62,18 @@ def running_max(value: str) -> Scan:
 
 def group_sum(value: str) -> Scan:
     """The sum of ``value`` over the whole group."""
-    received_or_own = "if({received} IS NULL, {own}, {received})"
-    return Scan(value, "sum({value}) {whole}", "sum({value})", "sum({summary}) {whole}", received_or_own)
+    return Scan(value, "sum({value}) {whole}", "sum({value})", "sum({summary}) {whole}", _RECEIVED_OR_OWN)
+
+
+def group_mean(value: str) -> Scan:
+    """The mean of ``value`` over the whole group."""
+    return Scan(
+        value,
+        "avg({value}) {whole}",
+        "struct(sum({value}) AS total, count({value}) AS n)",
+        "try_divide(sum({summary}.total) {whole}, sum({summary}.n) {whole})",
+        _RECEIVED_OR_OWN,
+    )
 
 
 def last_known(value: str) -> Scan:
@@ -89,28 +98,16 @@ def next_known(value: str) -> Scan:
     )
 
 
-def previous_row(value: str) -> Scan:
-    """``value`` in the row before. The struct tells a null value from the absence of such a row."""
-    return Scan(
-        f"named_struct('held', {value})",
-        "lag({value}) {ordered}",
-        "max_by({value}, {rank})",
-        "lag({summary}) {ordered}",
-        _OWN_OR_RECEIVED,
-        "({}).held",
-    )
+def previous_row(column: str) -> Scan:
+    """The value of a ``column`` in the row before."""
+    at_edge = "if(_starts_block, {received}, {own})"
+    return Scan(column, "lag({value}) {ordered}", "({last_row}).{value}", "lag({summary}) {ordered}", at_edge)
 
 
-def next_row(value: str) -> Scan:
-    """``value`` in the row after."""
-    return Scan(
-        f"named_struct('held', {value})",
-        "lead({value}) {ordered}",
-        "min_by({value}, {rank})",
-        "lead({summary}) {ordered}",
-        _OWN_OR_RECEIVED,
-        "({}).held",
-    )
+def next_row(column: str) -> Scan:
+    """The value of a ``column`` in the row after."""
+    at_edge = "if(_ends_block, {received}, {own})"
+    return Scan(column, "lead({value}) {ordered}", "({first_row}).{value}", "lead({summary}) {ordered}", at_edge)
 
 
 def scan(
@@ -164,18 +161,22 @@ def _apply(
     inside, between = _windows(block, order), _windows(group, [_BLOCK])
     within = {name: s.within.format(value=s.value, **inside) for name, s in scans.items()}
     if not is_cut:
-        return with_columns(frame, {name: s.finish.format(within[name]) for name, s in scans.items()})
+        return with_columns(frame, within)
 
-    summaries = {name: s.summary.format(value=s.value, rank=rank) for name, s in scans.items()}
+    row = f"struct({', '.join(sorted({s.value for s in scans.values() if s.value in frame.columns}))})"
+    terms = {"rank": rank, "first_row": f"min_by({row}, {rank})", "last_row": f"max_by({row}, {rank})"}
+    summaries = {name: s.summary.format(value=s.value, **terms) for name, s in scans.items()}
     received = {f"{name}_received": s.across.format(summary=name, **between) for name, s in scans.items()}
-    combined = {
-        name: s.finish.format(s.combine.format(own=name, received=f"{name}_received")) for name, s in scans.items()
+    per_block = frame.where(f"{_BLOCK} IS NOT NULL").groupBy(*block).agg(*named(summaries))
+
+    edges = {
+        "_starts_block": f"lag(1) {inside['ordered']} IS NULL",
+        "_ends_block": f"lead(1) {inside['ordered']} IS NULL",
     }
-    per_block = (
-        frame.where(f"{_BLOCK} IS NOT NULL").groupBy(*block).agg(*named(summaries)).select(*block, *named(received))
-    )
-    joined = join_on(with_columns(frame, within), F.broadcast(per_block), block, "left")
-    return with_columns(joined, combined).drop(*received)
+    own = with_columns(frame, within | edges)
+    joined = join_on(own, F.broadcast(per_block.select(*block, *named(received))), block, "left")
+    combined = {name: s.combine.format(own=name, received=f"{name}_received") for name, s in scans.items()}
+    return with_columns(joined, combined).drop(*received, *edges)
 
 
 def _group_hash(group: Sequence[str]) -> str:
@@ -207,14 +208,18 @@ def _find_cuts(frame: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return [tuple(cut) for cut in cuts.selectExpr(_group_hash(group), f"to_json(struct({key}))").collect()]
 
 
-def _with_blocks(frame: DataFrame, group: Sequence[str], order: Sequence[str], cuts: list[tuple[int, str]]) -> DataFrame:
+def _with_blocks(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], cuts: list[tuple[int, str]]
+) -> DataFrame:
     """Number the blocks of the groups that are cut, by binary search; other groups get null."""
     key = F.struct(*group, *order)
     key_type = frame.select(key).schema[0].dataType.simpleString()
     bounds = F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), f"array<{key_type}>")
     steps = F.expr(array(1 << bit for bit in reversed(range(len(cuts).bit_length()))))
-    passed = F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(bounds, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    block = F.aggregate(steps, F.lit(0), advance)
     hashes = ", ".join(sorted({f"{group_hash}L" for group_hash, _ in cuts}))
-    return frame.withColumn(_BLOCK, F.when(F.expr(f"{_group_hash(group)} IN ({hashes})"), passed))
+    return frame.withColumn(_BLOCK, F.when(F.expr(f"{_group_hash(group)} IN ({hashes})"), block))

@@ -6,9 +6,8 @@ All operators expect missing values as null, keep other columns, and shuffle the
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlight.functions.sql import first_of, named, with_columns
+from wardlight.functions.sql import first_of, name_at, named, with_columns
 from wardlight.operators import ordering
 from wardlight.operators.ordering import POSITION, Scan
 from wardlight.operators.reshape import MEASURE_NO, cells, for_every_measure, name_measures
@@ -114,20 +113,20 @@ def hourly_grid(hours: DataFrame, columns: Sequence[str] = (*MEASURES, LABEL)) -
 
 def gap_lengths(hours: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count runs of missing values, and their patients, by measure, place in the series and length in rows."""
+    kinds = ("inner", "trailing", "leading", "whole")
 
     def gap_starting_here(c: str) -> str:
-        opens, closes = f"{c}_before_at IS NULL", f"{c}_after_at IS NULL"
-        kind = f"if({opens}, if({closes}, 'whole', 'leading'), if({closes}, 'trailing', 'inner'))"
-        length = f"coalesce({c}_after_at, _series_rows + 1) - {POSITION}"
-        starts = f"{POSITION} = coalesce({c}_before_at, 0) + 1"
-        return f"if({starts}, named_struct('gap_kind', {kind}, 'gap_rows', {length}), NULL)"
+        """The gap's length and kind in one number, which keeps the wide projection small."""
+        kind = f"if({c}_before_at IS NULL, 2, 0) | if({c}_after_at IS NULL, 1, 0)"
+        length = f"if({c}_after_at IS NULL, _series_rows + 1, {c}_after_at) - {POSITION}"
+        return f"if({c}_before_at <=> nullif({POSITION} - 1, 0), shiftleft({length}, 2) | {kind}, NULL)"
 
     known = _with_neighbours(hours, measures, _series_rows=ordering.group_sum("1L"))
     gaps = cells(known, ["paciente"], measures, gap_starting_here).where("cell IS NOT NULL")
-    counts = gaps.groupBy(MEASURE_NO, "cell.gap_kind", "cell.gap_rows").agg(
-        F.count("*").alias("gaps"), F.count_distinct("paciente").alias("patients")
+    counts = gaps.groupBy(MEASURE_NO, "cell").agg(*named({"gaps": "count(*)", "patients": "count(DISTINCT paciente)"}))
+    return name_measures(counts, measures).selectExpr(
+        "measure", f"{name_at(kinds, 'int(cell % 4)')} AS gap_kind", "cell DIV 4 AS gap_rows", "gaps", "patients"
     )
-    return name_measures(counts, measures)
 
 
 def fill_sources(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.confusion import is_binary
 from wardlight.functions.sql import double, named, with_columns
 from wardlight.operators.draws import deal, lot
-from wardlight.operators.joins import attach
+from wardlight.operators.joins import attach, join_copies
 from wardlight.runtime import settle
 from wardlight.schema import LABEL
 
@@ -52,7 +52,9 @@ def stratified_split(
 
     part, sizes = deal(frame, stratum, lot(seed, key), size_parts)
     quota = F.coalesce(*(F.when(F.col(stratum) == name, parts[0]) for name, parts in sizes.items()), F.lit(0))
-    return frame.withColumns({"train_quota": quota.cast("bigint"), "side": F.when(part == 0, "train").otherwise("test")})
+    return frame.withColumns(
+        {"train_quota": quota.cast("bigint"), "side": F.when(part == 0, "train").otherwise("test")}
+    )
 
 
 def split_patients(patients: DataFrame, **options) -> DataFrame:
@@ -105,12 +107,14 @@ def with_class_weights(training: DataFrame) -> DataFrame:
 
 def apply_manifest(hours: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per usable entry of a saved ``(row_id, side)`` assignment, with that row's columns."""
-    return hours.join(manifest.where(_KNOWN_SIDE).select("row_id", "side"), "row_id")
+    return join_copies(manifest.where(_KNOWN_SIDE).select("row_id", "side"), hours, "row_id")
 
 
 def unusable_entries(hours: DataFrame, manifest: DataFrame) -> DataFrame:
     """The entries that :func:`apply_manifest` leaves out, each with its ``reason``."""
-    looked_up = manifest.join(hours.selectExpr("row_id", "true AS present"), "row_id", "left")
+    looked_up = join_copies(
+        manifest.select("row_id", "side"), hours.selectExpr("row_id", "true AS present"), "row_id", "left"
+    )
     reason = f"CASE WHEN ({_KNOWN_SIDE}) IS NOT TRUE THEN 'unknown_side' WHEN present IS NULL THEN 'row_gone' END"
     return looked_up.selectExpr("row_id", "side", f"{reason} AS reason").where("reason IS NOT NULL")
 

@@ -36,7 +36,8 @@ class ObservationTable:
         """Merge updates, in any order and however often they are delivered."""
         stored = self._rows.read()
         applied = stored.where("update_id IS NOT NULL").selectExpr("row_id AS applied_to", "update_id AS applied_id")
-        news = winning_updates(updates).join(applied, F.expr("row_id = applied_to AND update_id <= applied_id"), "left_anti")
+        outdated = F.expr("row_id = applied_to AND update_id <= applied_id")
+        news = winning_updates(updates).join(applied, outdated, "left_anti")
         self._rows.merge(news.select(stored.columns))
 
     def read(self) -> DataFrame:
@@ -83,9 +84,13 @@ class FilledSeriesTable:
         """The rows with their series fills; cells that those do not reach are null."""
         return self._rows.read().where("NOT withdrawn").select(*ROW_KEYS, *MEASURES)
 
-    def read_with_means(self) -> DataFrame:
-        """The rows as the mean strategy fills them. Stored means older than the rows are brought up to date."""
-        rows, state = self.read(), f"rows-{self._rows.commits()[-1].number}"
+    def update_means(self) -> None:
+        """Store the table means anew if the rows have changed since they were taken."""
+        state = f"rows-{self._rows.commits()[-1].number}"
         if not self._means.holds(state):
-            self._means.replace(column_means(rows), state)
-        return fill_constants(rows, self._means.read().first().asDict())
+            self._means.replace(column_means(self.read()), state)
+
+    def read_with_means(self) -> DataFrame:
+        """The rows as the mean strategy fills them, with table means that are up to date."""
+        self.update_means()
+        return fill_constants(self.read(), self._means.read().first().asDict())

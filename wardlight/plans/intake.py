@@ -6,7 +6,7 @@ from wardlight.operators.quality import require_columns, rule_counts, with_faile
 from wardlight.runtime import concurrently, settle
 from wardlight.schema import CHART_COLUMNS, HOUR_TYPES
 from wardlight.sources import deliveries
-from wardlight.sources.store import Table
+from wardlight.sources.store import Table, replace_tables
 
 
 class DeliveryTables:
@@ -43,11 +43,6 @@ def validate(raw_hours: DataFrame, hospitals: DataFrame, folder: str) -> DataFra
     require_columns(raw_hours, {name: HOUR_TYPES[name] for name in (*CHART_COLUMNS, "hospital_id")})
     require_columns(hospitals, {"hospital_id": "bigint"})
     judged = settle(with_failed_rules(raw_hours, hospitals))
-    concurrently(
-        spark,
-        [
-            lambda: Table(spark, f"{folder}/quarantine").replace(judged.where("size(failed_rules) > 0")),
-            lambda: Table(spark, f"{folder}/clean").replace(judged.where("size(failed_rules) = 0").drop("failed_rules")),
-        ],
-    )
+    clean = judged.where("size(failed_rules) = 0").drop("failed_rules")
+    replace_tables(spark, folder, {"clean": clean, "quarantine": judged.where("size(failed_rules) > 0")})
     return rule_counts(judged)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wardlight.operators.correlation import correlation_differences
 from wardlight.operators.distributions import box_statistics, density_curves, describe
 from wardlight.operators.imputation.strategies import impute_each
-from wardlight.operators.reshape import for_every_measure, readings, stack
+from wardlight.operators.reshape import MEASURE_NO, for_every_measure, readings, stack
 from wardlight.runtime import concurrently, settle
 from wardlight.schema import MEASURES, ROW_KEYS
 from wardlight.sources.store import Table
 
 ORIGINAL = "original"
 
+_VARIANT = ("variant",)
+
 
 def stack_stored(hours: DataFrame, fills: DataFrame) -> DataFrame:
     """The original rows and those of every stored imputation in one table, told apart by ``variant``."""
@@ -35,19 +37,17 @@ def imputation_report(
     hours = hours.select(*ROW_KEYS, "icu_day", *MEASURES)
     tables = {ORIGINAL: hours} | impute_each(hours, strategies)
     variants = settle(stack(tables, "variant").select("variant", *MEASURES))
-    chosen = readings(variants, ["variant"], [measure])
+    filled = variants.where(F.col("variant") != ORIGINAL)
 
     def store(name: str, frame: DataFrame) -> None:
         Table(spark, f"{folder}/{name}").replace(frame)
 
-    summary, *_ = concurrently(
-        spark,
-        [
-            lambda: settle(describe(readings(variants, ["variant"]), ["variant", "measure_no"])),
-            lambda: store("densities", density_curves(chosen, ["variant"])),
-            lambda: store("boxes", box_statistics(chosen.where(F.col("variant") != ORIGINAL), ["variant"])),
-            lambda: store("correlation_differences", correlation_differences(variants, MEASURES, "variant", strategies[0])),
-        ],
-    )
+    steps = [
+        lambda: settle(describe(readings(variants, _VARIANT), [*_VARIANT, MEASURE_NO])),
+        lambda: store("densities", density_curves(readings(variants, _VARIANT, [measure]), _VARIANT)),
+        lambda: store("boxes", box_statistics(readings(filled, _VARIANT, [measure]), _VARIANT)),
+        lambda: store("correlation_differences", correlation_differences(filled, MEASURES, "variant", strategies[0])),
+    ]
+    summary, *_ = concurrently(spark, steps)
     complete = {name: for_every_measure(summary.where(F.col("variant") == name).drop("variant")) for name in tables}
     return stack(complete, "variant").withColumn("stddev_value", F.round("stddev_value", 9))

@@ -20,7 +20,9 @@ _SCORE_INPUTS = {"vitals": ("temp_c", "hr", "resp", "sbp"), "labs": ("wbc",)}
 
 
 def _score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_hours(spark, data_dir).select(*ROW_KEYS, "icu_day", LABEL, *_SCORE_INPUTS["vitals"], *_SCORE_INPUTS["labs"])
+    return read_hours(spark, data_dir).select(
+        *ROW_KEYS, "icu_day", LABEL, *_SCORE_INPUTS["vitals"], *_SCORE_INPUTS["labs"]
+    )
 
 
 def _scored_after_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def stratum_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.patient_strata(_scored_after_mean_fill(spark, data_dir)).select("paciente", "stratum")
 
 
-ATTACH_STRATUM_SQL = f"SELECT row_id, paciente, iculos, stratum FROM icu_hours LEFT JOIN {strata(HOURS)} USING (paciente)"
+ATTACH_STRATUM_SQL = f"""
+    SELECT row_id, paciente, iculos, stratum FROM icu_hours LEFT JOIN {strata(HOURS)} USING (paciente)
+"""
 
 
 def attach_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,8 @@ STRATUM_COUNTS_SQL = f"""
         SELECT stratum, count(*) AS patients, sum(count(*)) OVER () AS n, 7 * n // 10 AS t
         FROM {strata(mean_filled(HOURS), 1e-9)} GROUP BY stratum
     ), quotas AS (
-        SELECT *, row_number() OVER (ORDER BY patients * t % n DESC, stratum) <= t - sum(patients * t // n) OVER () AS extra
+        SELECT *, t - sum(patients * t // n) OVER () AS left_over,
+               row_number() OVER (ORDER BY patients * t % n DESC, stratum) <= left_over AS extra
         FROM sizes
     )
     SELECT stratum, patients, (patients * t // n + extra::INT)::BIGINT AS train_patients,
@@ -104,7 +109,9 @@ def stratum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratum_counts(splits.split_patients(patients))
 
 
-_IN_ONE_UNIT = f"(SELECT * REPLACE (wbc * coalesce(wbc_factor, 1) AS wbc) FROM {HOURS} LEFT JOIN hospitals USING (hospital_id))"
+_IN_ONE_UNIT = f"""
+    (SELECT * REPLACE (wbc * coalesce(wbc_factor, 1) AS wbc) FROM {HOURS} LEFT JOIN hospitals USING (hospital_id))
+"""
 
 HOSPITAL_STRATA_SQL = f"""
     SELECT hospital_id, stratum, hospital_name, count(*) AS patients,

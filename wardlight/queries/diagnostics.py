@@ -39,10 +39,12 @@ def stack_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KDE_COMPARISON_SQL = f"""
     WITH readings AS (SELECT variant, lactate AS v FROM ({STACK_VARIANTS_SQL}) WHERE lactate IS NOT NULL), curves AS (
-        SELECT variant, count(*) AS n_values, stddev_samp(v) * pow(count(*), -0.2) AS bandwidth, min(v) AS low, max(v) AS high,
-               unnest(range(200))::INT AS point_no
+        SELECT variant, count(*) AS n_values, stddev_samp(v) * pow(count(*), -0.2) AS bandwidth,
+               min(v) AS low, max(v) AS high, unnest(range(200))::INT AS point_no
         FROM readings GROUP BY variant HAVING low < high
-    ), points AS (SELECT *, low - 3 * bandwidth + point_no * (high - low + 6 * bandwidth) / 199 AS x FROM curves), sums AS (
+    ), points AS (
+        SELECT *, low - 3 * bandwidth + point_no * (high - low + 6 * bandwidth) / 199 AS x FROM curves
+    ), sums AS (
         SELECT variant, point_no, n_values, bandwidth, x,
                sum(exp(-pow((x - v) / bandwidth, 2) / 2) / (n_values * bandwidth * sqrt(2 * pi()))) AS density
         FROM points JOIN readings USING (variant) GROUP BY ALL
@@ -53,7 +55,9 @@ KDE_COMPARISON_SQL = f"""
 
 def kde_comparison(spark: SparkSession, data_dir: str, measure: str = "lactate") -> DataFrame:
     """The exact density of one measure in the original and under each stored imputation."""
-    curves = distributions.density_curves(readings(stack_variants(spark, data_dir), ["variant"], [measure]), ["variant"])
+    curves = distributions.density_curves(
+        readings(stack_variants(spark, data_dir), ["variant"], [measure]), ["variant"]
+    )
     return curves.withColumn("density", F.expr("if(density < 1e-12, 0D, density)"))
 
 
@@ -101,7 +105,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRELATION_DIFF_SQL = f"""
     WITH cells AS {long_form(FILLS, "doc_id, fill_method")}, matrices AS (
-        SELECT a.fill_method, {_PEARSON} FROM cells a JOIN cells b ON a.doc_id = b.doc_id AND a.measure < b.measure GROUP BY ALL
+        SELECT a.fill_method, {_PEARSON}
+        FROM cells a JOIN cells b ON a.doc_id = b.doc_id AND a.measure < b.measure GROUP BY ALL
     )
     SELECT m.fill_method, column_a, column_b, round(m.r, 9) AS method_r, round(base.r, 9) AS base_r,
            round(m.r - base.r, 9) AS diff_r

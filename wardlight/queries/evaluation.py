@@ -14,7 +14,9 @@ from wardlight.sources.tables import read_hours, read_table
 _RUN = ["run_id"]
 
 _BOTH_BINARY = "true_label IN (0, 1) AND prediction IN (0, 1)"
-_RUN_COUNTS = f"(SELECT run_id, {CONFUSION}, tn + fp + fn + tp AS n_rows, {F1} AS f1 FROM test_predictions GROUP BY run_id)"
+_RUN_COUNTS = f"""
+    (SELECT run_id, {CONFUSION}, tn + fp + fn + tp AS n_rows, {F1} AS f1 FROM test_predictions GROUP BY run_id)
+"""
 _SCORED = f"(FROM test_predictions WHERE true_label IN (0, 1) AND NOT {is_nan('score')})"
 
 
@@ -56,7 +58,8 @@ def f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFUSION_MATRIX_SQL = f"""
-    SELECT run_id, unnest([0, 0, 1, 1]) AS true_label, unnest([0, 1, 0, 1]) AS prediction, unnest([tn, fp, fn, tp]) AS n_rows
+    SELECT run_id, unnest([0, 0, 1, 1]) AS true_label, unnest([0, 1, 0, 1]) AS prediction,
+           unnest([tn, fp, fn, tp]) AS n_rows
     FROM {_RUN_COUNTS}
 """
 
@@ -68,10 +71,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROC_AUC_SQL = f"""
     WITH ranked AS (
-        SELECT *, rank() OVER (PARTITION BY run_id ORDER BY score) + (count(*) OVER (PARTITION BY run_id, score) - 1) / 2 AS r
+        SELECT *, count(*) OVER (PARTITION BY run_id, score) AS tied,
+               rank() OVER (PARTITION BY run_id ORDER BY score) + (tied - 1) / 2 AS r
         FROM {_SCORED}
     ), sums AS (
-        SELECT run_id, sum(true_label) AS p, sum(1 - true_label) AS n, sum(r * true_label) AS ranks FROM ranked GROUP BY run_id
+        SELECT run_id, sum(true_label) AS p, sum(1 - true_label) AS n, sum(r * true_label) AS ranks
+        FROM ranked GROUP BY run_id
     )
     SELECT run_id, (ranks - p * (p + 1) / 2) / nullif(p * n, 0) AS roc_auc FROM sums
 """
@@ -98,7 +103,8 @@ ROC_CURVE_SQL = f"""
     WITH points AS {_thresholds(_SCORED)}, kept AS (
         SELECT run_id, fp, tp, threshold, positives, negatives FROM points
         WINDOW w AS (PARTITION BY run_id ORDER BY threshold DESC)
-        QUALIFY NOT coalesce(2 * fp = lag(fp) OVER w + lead(fp) OVER w AND 2 * tp = lag(tp) OVER w + lead(tp) OVER w, false)
+        QUALIFY 2 * fp IS DISTINCT FROM lag(fp) OVER w + lead(fp) OVER w
+             OR 2 * tp IS DISTINCT FROM lag(tp) OVER w + lead(tp) OVER w
         UNION SELECT run_id, 0, 0, NULL, positives, negatives FROM points
     )
     SELECT run_id, fp, tp, threshold, fp / nullif(negatives, 0) AS fpr, tp / nullif(positives, 0) AS tpr FROM kept
@@ -138,7 +144,9 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_areas_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close estimates of each run's ROC area and average precision, without ordering its scores."""
-    return curves.estimate_curve_areas(_predictions(spark, data_dir).select("run_id", "row_id", "true_label", "score"), _RUN)
+    return curves.estimate_curve_areas(
+        _predictions(spark, data_dir).select("run_id", "row_id", "true_label", "score"), _RUN
+    )
 
 
 BEST_F1_THRESHOLD_SQL = f"SELECT * FROM {_best_threshold(_SCORED)}"
@@ -180,7 +188,9 @@ RUN_LEADERBOARD_SQL = f"""
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of each experiment ranked by test F1, to choose an algorithm and a strategy."""
-    runs = read_table(spark, data_dir, "experiment_runs").select("run_id", "experiment", "training_algorithm", "strategy")
+    runs = read_table(spark, data_dir, "experiment_runs").select(
+        "run_id", "experiment", "training_algorithm", "strategy"
+    )
     return metrics.leaderboard(_predictions(spark, data_dir), runs)
 
 
@@ -202,7 +212,8 @@ def patient_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRICS_BY_STRATUM_SQL = f"""
-    SELECT run_id, coalesce(s.stratum, 'unknown') AS stratum, count(DISTINCT paciente) AS patients, {CONFUSION}, {F1} AS f1
+    SELECT run_id, coalesce(s.stratum, 'unknown') AS stratum, count(DISTINCT paciente) AS patients, {CONFUSION},
+           {F1} AS f1
     FROM test_predictions LEFT JOIN {strata(HOURS)} s USING (paciente) WHERE {_BOTH_BINARY} GROUP BY 1, 2
 """
 
@@ -222,7 +233,8 @@ BEST_CANDIDATE_SQL = f"""
         FROM folds WINDOW c AS (PARTITION BY run_id, candidate_no)
     ), candidates AS (
         SELECT run_id, candidate_no, count(*)::INT AS n_folds,
-               avg(if(tp = 0, 0, 2 * w * tp / (2 * w * tp + fp + w * fn))) AS cv_f1, n_folds = max(run_folds) AS is_complete
+               avg(if(tp = 0, 0, 2 * w * tp / (2 * w * tp + fp + w * fn))) AS cv_f1,
+               n_folds = max(run_folds) AS is_complete
         FROM weighed GROUP BY run_id, candidate_no
     )
     SELECT *, is_complete AND row_number() OVER (

@@ -27,7 +27,8 @@ _KEYS_AND_LABS = ", ".join(ROW_KEYS + LABS)
 
 HOURLY_GRID_SQL = f"""
     WITH grid AS (
-        SELECT paciente, unnest(generate_series(min(iculos), max(iculos)))::INT AS iculos FROM icu_hours GROUP BY paciente
+        SELECT paciente, unnest(generate_series(min(iculos), max(iculos)))::INT AS iculos
+        FROM icu_hours GROUP BY paciente
     )
     SELECT paciente, iculos, count(row_id) AS source_rows,
            {each("arg_max({c}, row_id) FILTER ({c} IS NOT NULL) AS {c}", (*MEASURES, LABEL))}

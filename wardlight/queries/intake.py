@@ -27,7 +27,9 @@ _LINES = r"""
 _INTEGER = "'[+-]?[0-9]+'"
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _FIELD = "fields[list_position([lower(n) FOR n IN names], '{c}')]"
-_IS_MARKER = f"{{c}} IN ('', 'NA', 'NaN') OR (regexp_full_match({{c}}, {_DECIMAL}) AND try_cast({{c}} AS DOUBLE) = -9999)"
+_IS_MARKER = f"""
+    {{c}} IN ('', 'NA', 'NaN') OR (regexp_full_match({{c}}, {_DECIMAL}) AND try_cast({{c}} AS DOUBLE) = -9999)
+"""
 _IS_INVALID = " OR ".join(
     f"NOT regexp_full_match({c}, {_DECIMAL if kind == 'double' else _INTEGER})"
     f" OR ({c} IS NOT NULL AND NOT coalesce(isfinite(try_cast({c} AS {kind})::DOUBLE), false))"
@@ -64,7 +66,9 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.observations.read()
 
 
-CSV_QUARANTINE_SQL = f"SELECT file_id, line_no, hospital_id, reason, raw_line FROM {JUDGED_LINES_SQL} WHERE reason NOT NULL"
+CSV_QUARANTINE_SQL = f"""
+    SELECT file_id, line_no, hospital_id, reason, raw_line FROM {JUDGED_LINES_SQL} WHERE reason NOT NULL
+"""
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,9 @@ CSV_SCHEMA_INFERENCE_SQL = f"""
     WITH {_LINES}, cells AS (
         SELECT file_id, unnest(fields) AS v, generate_subscripts(fields, 1)::INT AS column_no
         FROM split JOIN headers USING (file_id) WHERE line_no > 1 AND len(fields) = len(names)
-    ), named AS (SELECT file_id, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_no FROM headers)
+    ), named AS (
+        SELECT file_id, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_no FROM headers
+    )
     SELECT file_id, column_no, column_name, count(v) AS n_values,
            CASE WHEN count(v) = 0 THEN 'empty'
                 WHEN bool_and(regexp_full_match(v, {_INTEGER}) AND try_cast(v AS BIGINT) IS NOT NULL) THEN 'bigint'
@@ -102,7 +108,8 @@ VALIDATE_OBSERVATIONS_SQL = f"""
                coalesce(hospital_id NOT IN (SELECT hospital_id FROM hospitals), true) AS unknown_hospital
         FROM {HOURS}
     ), summed AS (
-        SELECT *, bad_label OR bad_gender OR no_age OR bad_day OR no_measures OR repeated_hour OR unknown_hospital AS "any"
+        SELECT *, bad_label OR bad_gender OR no_age OR bad_day OR no_measures OR repeated_hour
+               OR unknown_hospital AS "any"
         FROM judged
     )
     SELECT rule_name, count(*) FILTER (fails) AS failed_rows, count(DISTINCT paciente) FILTER (fails) AS failed_patients

@@ -58,7 +58,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or f"{scratch_folder(spark, 'model')}/model"
     model.save(path)
     both = BoostedTreesModel.load(path).transform(model.transform(rows).withColumnRenamed("score", "fitted_score"))
-    return both.selectExpr("row_id", "paciente", "held_out", "fitted_score AS score", "score AS reloaded_score", "prediction")
+    return both.selectExpr(
+        "row_id", "paciente", "held_out", "fitted_score AS score", "score AS reloaded_score", "prediction"
+    )
 
 
 def margin_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,11 @@ def series_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSINGNESS_PROFILE_SQL = f"""
     SELECT measure, {MEASURE_KIND} AS measure_kind, count(*) FILTER (v IS NULL) AS n_null,
-           count(*) FILTER ({is_nan("v")}) AS n_nan, count(*) FILTER (v = -9999) AS n_sentinel, count(seen) AS n_observed,
-           avg(seen) AS mean_value, min(seen) AS min_value, max(seen) AS max_value,
+           count(*) FILTER ({is_nan("v")}) AS n_nan, count(*) FILTER (v = -9999) AS n_sentinel,
+           count(seen) AS n_observed, avg(seen) AS mean_value, min(seen) AS min_value, max(seen) AS max_value,
            count(DISTINCT paciente) - count(DISTINCT paciente) FILTER (seen IS NOT NULL) AS patients_without
-    FROM (SELECT *, if({is_nan("v")} OR v = -9999, NULL, v) AS seen FROM {long_form("icu_hours", "paciente")}) GROUP BY measure
+    FROM (SELECT *, if({is_nan("v")} OR v = -9999, NULL, v) AS seen FROM {long_form("icu_hours", "paciente")})
+    GROUP BY measure
 """
 
 

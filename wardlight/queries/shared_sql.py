@@ -44,8 +44,10 @@ LAST_12 = f"OVER ({SERIES} ROWS 12 PRECEDING)"
 NEXT_12 = f"OVER ({SERIES} ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)"
 
 CONFUSION = """
-    count(*) FILTER (true_label = 0 AND prediction = 0) AS tn, count(*) FILTER (true_label = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (true_label = 1 AND prediction = 0) AS fn, count(*) FILTER (true_label = 1 AND prediction = 1) AS tp
+    count(*) FILTER (true_label = 0 AND prediction = 0) AS tn,
+    count(*) FILTER (true_label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (true_label = 1 AND prediction = 0) AS fn,
+    count(*) FILTER (true_label = 1 AND prediction = 1) AS tp
 """
 F1 = "if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn))"
 
@@ -64,8 +66,10 @@ def series_filled(table: str) -> str:
     start, end = f"max(if({{c}} IS NULL, NULL, nth)) {UP_TO_HERE}", f"min(if({{c}} IS NULL, NULL, nth)) {FROM_HERE}"
     line = f"{before} + ({after} - {before}) * (nth - {start}) / ({end} - {start})"
     vitals = each(f"coalesce({{c}}, {line}, {before}, {after}) AS {{c}}", VITALS)
-    labs = each(f"coalesce(last_value({{c}} IGNORE NULLS) {LAST_12}, first_value({{c}} IGNORE NULLS) {NEXT_12}) AS {{c}}", LABS)
-    return f"(SELECT * EXCLUDE (nth) REPLACE ({vitals}, {labs}) FROM (SELECT *, row_number() OVER ({SERIES}) AS nth FROM {table}))"
+    earlier, later = f"last_value({{c}} IGNORE NULLS) {LAST_12}", f"first_value({{c}} IGNORE NULLS) {NEXT_12}"
+    labs = each(f"coalesce({earlier}, {later}) AS {{c}}", LABS)
+    numbered = f"(SELECT *, row_number() OVER ({SERIES}) AS nth FROM {table})"
+    return f"(SELECT * EXCLUDE (nth) REPLACE ({vitals}, {labs}) FROM {numbered})"
 
 
 def mean_filled(table: str) -> str:
@@ -99,7 +103,8 @@ def nearest_donors(table: str) -> str:
             SELECT row_id, measure,
                    row_number() OVER (PARTITION BY row_id, measure ORDER BY distance, donor_row_id)::INT AS donor_rank,
                    paciente, donor_row_id, distance, donor_value
-            FROM {pairs} UNPIVOT (donor_value FOR measure IN ({each("{c}", columns)})) QUALIFY donor_rank <= {neighbours}
+            FROM {pairs} UNPIVOT (donor_value FOR measure IN ({each("{c}", columns)}))
+            QUALIFY donor_rank <= {neighbours}
         """
 
     return f"(WITH compared AS (FROM {table}) {of_family(VITALS, 3)} UNION ALL {of_family(LABS, 5)})"

@@ -84,8 +84,8 @@ SPLIT_LEAKAGE_AUDIT_SQL = """
         SELECT paciente, iculos, bool_or(side = 'train') AS train, bool_or(side = 'test') AS test
         FROM icu_hours JOIN saved_splits USING (row_id) GROUP BY row_id, paciente, iculos
     ), judged AS (
-        SELECT *, bool_or(train) OVER (PARTITION BY paciente ORDER BY iculos RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS near
-        FROM listed
+        SELECT *, bool_or(train) OVER around AS near FROM listed
+        WINDOW around AS (PARTITION BY paciente ORDER BY iculos RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)
     )
     SELECT paciente, count(*) FILTER (train) AS train_rows, count(*) FILTER (test) AS test_rows,
            count(*) FILTER (train AND test) AS rows_on_both, count(*) FILTER (test AND near) AS near_test_rows
@@ -101,7 +101,8 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients that are not held out, dealt into three folds of nearly equal row count."""
     sizes = read_table(spark, data_dir, "icu_hours").groupBy("paciente").count().withColumnRenamed("count", "n_rows")
-    return folds.group_kfold(settle(sizes.join(read_table(spark, data_dir, "holdout_patients"), "paciente", "left_anti")))
+    holdout = read_table(spark, data_dir, "holdout_patients").select("paciente").distinct()
+    return folds.group_kfold(settle(sizes.join(holdout, "paciente", "left_anti")))
 
 
 def repeated_stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:

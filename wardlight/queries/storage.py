@@ -8,7 +8,15 @@ from wardlight.operators.imputation.means import impute_patient_day
 from wardlight.operators.joins import attach
 from wardlight.plans.corrections import FilledSeriesTable, ObservationTable, winning_updates
 from wardlight.plans.imputations import fill_collections, serve
-from wardlight.queries.shared_sql import CHART, HOURS, KEYS_AND_MEASURES, UPDATED_HOURS, cleaned, day_filled, mean_filled
+from wardlight.queries.shared_sql import (
+    CHART,
+    HOURS,
+    KEYS_AND_MEASURES,
+    UPDATED_HOURS,
+    cleaned,
+    day_filled,
+    mean_filled,
+)
 from wardlight.runtime import scratch_folder, settle
 from wardlight.schema import CHART_COLUMNS
 from wardlight.sources.store import Table
@@ -74,6 +82,7 @@ def refresh_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean imputation, then bring it up to date; ``refreshed`` marks the patients that were redone."""
     table = FilledSeriesTable(spark, scratch_folder(spark, "filled"))
     table.apply(read_hours(spark, data_dir))
+    table.update_means()
     redone = table.apply(settle(markers_to_null(winning_updates(read_table(spark, data_dir, "hour_updates")))))
     marked = attach(table.read_with_means(), redone.withColumn("refreshed", F.lit(True)), ["paciente"])
     return marked.fillna({"refreshed": False})

@@ -89,7 +89,8 @@ _LATEST_READINGS = f"""(
 )"""
 
 STREAM_BEDSIDE_BOARD_SQL = f"""
-    SELECT paciente, last_hour, temp_c, hr, resp, sbp, wbc, sirs_score, qsofa_score_partial FROM {scored(_LATEST_READINGS)}
+    SELECT paciente, last_hour, temp_c, hr, resp, sbp, wbc, sirs_score, qsofa_score_partial
+    FROM {scored(_LATEST_READINGS)}
 """
 
 
@@ -111,7 +112,8 @@ def stream_day_means(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 STREAM_HOSPITAL_ALERTS_SQL = f"""
-    SELECT hospital_id, charted_at::DATE AS chart_date, count(*) AS n_rows, count(*) FILTER (sirs_score >= 2) AS sirs_rows,
+    SELECT hospital_id, charted_at::DATE AS chart_date, count(*) AS n_rows,
+           count(*) FILTER (sirs_score >= 2) AS sirs_rows,
            count(*) FILTER (qsofa_score_partial >= 2) AS qsofa_rows,
            count(DISTINCT paciente) FILTER (sirs_score >= 2 OR qsofa_score_partial >= 2) AS alerted_patients
     FROM {scored(HOURS)} WHERE charted_at IS NOT NULL GROUP BY ALL
@@ -124,7 +126,8 @@ def stream_hospital_alerts(spark: SparkSession, data_dir: str, folder: str | Non
 
 
 STREAM_RUN_METRICS_SQL = f"""
-    SELECT run_id, date_trunc('week', scored_at)::DATE AS week_start, {CONFUSION}, (tp + tn) / count(*) AS accuracy, {F1} AS f1
+    SELECT run_id, date_trunc('week', scored_at)::DATE AS week_start, {CONFUSION}, (tp + tn) / count(*) AS accuracy,
+           {F1} AS f1
     FROM (SELECT DISTINCT * FROM test_predictions)
     WHERE scored_at IS NOT NULL AND true_label IN (0, 1) AND prediction IN (0, 1) GROUP BY run_id, week_start
 """
@@ -145,5 +148,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, folder: str | None
     path = fit_once(BoostedTrees(QUICK), rows.where("NOT held_out"), home)
     holdout = read_table(spark, data_dir, "holdout_patients")
     streamed = loaders.score_hours(_hours(spark, data_dir), path, home, holdout).catch_up()
-    in_batch = BoostedTreesModel.load(path).transform(rows.where("held_out")).selectExpr("row_id", "score AS batch_score")
-    return streamed.join(in_batch, "row_id", "left").select(*ROW_KEYS, "score", "batch_score", "prediction")
+    in_batch = BoostedTreesModel.load(path).transform(rows.where("held_out"))
+    compared = streamed.join(in_batch.selectExpr("row_id", "score AS batch_score"), "row_id", "left")
+    return compared.select(*ROW_KEYS, "score", "batch_score", "prediction")

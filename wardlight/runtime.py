@@ -32,6 +32,8 @@ def build_session(name: str = "wardlight", settings: dict[str, str] | None = Non
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # The JVM never compiles a larger method, and generated code for wide rows can exceed this.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -75,8 +77,13 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from coalescing them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of ``frame`` ahead of heavy row work. Large inputs are not shuffled."""
+    """Give every core a share of a scan ahead of heavy row work. A scan with enough partitions is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, *by)
 
@@ -108,6 +115,5 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
         path = f"{scratch_folder(spark, 'package')}/wardlight-{uuid.uuid4().hex}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
         _shipped_to.add(context.applicationId)

@@ -1,6 +1,5 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -23,25 +22,23 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short tag that changes whenever a file at or below ``path`` is added, removed or rewritten."""
-    system, location = _locate(spark, path)
-    listing = system.listFiles(location, True)
-    combined = 0
-    while listing.hasNext():
-        status = listing.next()
-        entry = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
-        combined ^= int.from_bytes(hashlib.sha256(entry.encode()).digest()[:12])
-    return f"{combined:024x}"
+    """A short tag that changes whenever a file at or below ``path`` is added, removed or rewritten.
+
+    Only names, sizes and times are read.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("lower(hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)))").first()[0]
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file, failing if it exists, and return its full address."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return system.makeQualified(location).toUri().toString()
 
 
 def make_temporary(spark: SparkSession, folder: str) -> None:

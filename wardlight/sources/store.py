@@ -9,12 +9,14 @@ A table expects one writer at a time.
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.runtime import concurrently
 from wardlight.sources import files
 
 _COMMIT = "commit"
@@ -128,6 +130,11 @@ class Table:
         return reader.load([files.escape_glob(commit.path) for commit in commits])
 
 
+def replace_tables(spark: SparkSession, folder: str, frames: Mapping[str, DataFrame]) -> None:
+    """Store several frames side by side, each as the :class:`Table` of its name in ``folder``."""
+    concurrently(spark, [partial(Table(spark, f"{folder}/{name}").replace, frame) for name, frame in frames.items()])
+
+
 class KeyedTable(Table):
     """A table in which newly merged rows take the place of all stored rows with the same key.
 

@@ -30,7 +30,7 @@ def data_version(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str], files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str], files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a table as a stream under a declared schema; files that land later become later batches."""
     # The file source insists on a folder unless it is given a pattern, which may match a single file too.

@@ -50,11 +50,16 @@ def hospital_alerts(hours: DataFrame, folder: str) -> StreamJob:
     """Rows, SIRS and qSOFA alerts, and the exact number of alerted patients, per hospital and calendar day."""
     day = ["hospital_id", "chart_date"]
     rows = with_scores(markers_to_null(hours.where("charted_at IS NOT NULL"))).selectExpr(
-        "hospital_id", "date(charted_at) AS chart_date", "paciente", f"{RISK_SIGNS['sirs']} AS sirs", f"{RISK_SIGNS['qsofa']} AS qsofa"
+        "hospital_id",
+        "date(charted_at) AS chart_date",
+        "paciente",
+        f"{RISK_SIGNS['sirs']} AS sirs",
+        f"{RISK_SIGNS['qsofa']} AS qsofa",
     )
     # Streams have no distinct count. A patient's first alert of the day joins the rows as an event of its
     # own, which keeps one small state entry per patient instead of a growing set per hospital.
-    first_alerts = rows.where("sirs OR qsofa").select(*day, "paciente").dropDuplicates().withColumn("first_alert", F.lit(True))
+    alerted = rows.where("sirs OR qsofa").select(*day, "paciente")
+    first_alerts = alerted.dropDuplicates().withColumn("first_alert", F.lit(True))
     counts = {
         "n_rows": "count_if(first_alert IS NULL)",
         "sirs_rows": "count_if(sirs)",
