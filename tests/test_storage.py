@@ -126,9 +126,11 @@ def _write_csv(path, **fields):
 
 def test_csv_with_other_column_names_and_no_row_id(spark, tmp_path):
     renamed = {"temp_c": None, "temp": "37.5", "map_bp": None, "map": "NA", "icu_day": None, "note": "x"}
-    path = _write_csv(tmp_path / "a.csv", iculos="25", gender="1.0", hr="", sepsislabel="-9999.0", **renamed)
-    rows = read_hours_csv(spark, path).select("row_id", "icu_day", "temp_c", "map_bp", "hr", "gender", "sepsislabel")
-    assert list(map(tuple, rows.collect())) == [(n, 2, 37.5, None, None, 1, None) for n in range(2)]
+    path = _write_csv(tmp_path / "a.csv", iculos="25", gender="1.0", hr="", ph="nan", sepsislabel="-9999.0", **renamed)
+    rows = read_hours_csv(spark, path).select(
+        "row_id", "icu_day", "temp_c", "map_bp", "hr", "ph", "gender", "sepsislabel"
+    )
+    assert list(map(tuple, rows.collect())) == [(n, 2, 37.5, None, None, None, 1, None) for n in range(2)]
 
 
 def test_csv_that_does_not_fit_the_schema_fails(spark, tmp_path):
