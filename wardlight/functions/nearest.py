@@ -4,6 +4,7 @@ Rows are vectors with NaN for missing values. The distance of two rows is the ro
 over the columns that both observe, rounded to six decimals; rows that share none have no distance.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,10 @@ CLOSED = 0.0
 # So many donors are measured one by one. The others are screened in lots that grow up to the second number.
 _MEASURED_DONORS = 192
 _SCREENED_DONORS = 8192
+
+# These bound the memory of one step.
 _RECEIVERS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -126,8 +130,7 @@ def _screen(best: _Best, receivers: np.ndarray, takers: np.ndarray, donors: _Don
         lot, givers, size = givers[:size], givers[size:], min(4 * size, _SCREENED_DONORS)
         pattern = donors.pattern_of[lot]
         y_terms = _donor_terms(np.array([donors.zero_filled[j].take(lot) for j in seen]), weights.take(pattern, axis=1))
-        for at in range(0, len(searching), _RECEIVERS_AT_ONCE):
-            rows = searching[at : at + _RECEIVERS_AT_ONCE]
+        for rows in np.array_split(searching, math.ceil(len(searching) * max(len(lot), 1024) / _PAIRS_AT_ONCE)):
             x, reach = receivers[rows, seen[:, None]], _reach(best, rows, gaps, slack)
             wanted = (offers[kinds][:, :, None] * reach.T.copy() ** 2).max(axis=1)
             giver, taker = _below(y_terms.T, np.vstack([x * x, x, np.ones(len(rows))]), wanted, kind_of[pattern])

@@ -12,7 +12,7 @@ from wardlight.functions.sql import array, name_at, named
 from wardlight.operators.joins import attach, join_on
 from wardlight.runtime import settle, ship_package
 
-_ROWS_AT_ONCE = 100_000
+_ROWS_AT_ONCE = 50_000
 _MOMENTS = ("mean", "squares", "low", "high")
 
 

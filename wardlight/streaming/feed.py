@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlight.functions.arrow import Batches
 from wardlight.sources.store import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -58,6 +60,20 @@ def keep_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> Str
     return StreamJob(aggregate, folder, store_batch, table.read, "update")
 
 
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each row of a stream the first time it arrives.
+
+    Spark shuffles every copy of a row to the one task that holds its state, so copies that were read
+    together are merged first.
+    """
+
+    def merge_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start a stream with its state in RocksDB, unless the session has chosen a store.

@@ -15,7 +15,7 @@ from wardlight.operators.cohort import RISK_SIGNS, first_hours_at_risk
 from wardlight.operators.metrics import confusion
 from wardlight.operators.series import CARRY_LIMIT
 from wardlight.schema import LABS
-from wardlight.streaming.feed import StreamJob, keep_aggregate
+from wardlight.streaming.feed import StreamJob, distinct_rows, keep_aggregate
 
 _BOARD_READINGS = ("temp_c", "hr", "resp", "sbp", "wbc")
 
@@ -59,7 +59,7 @@ def hospital_alerts(hours: DataFrame, folder: str) -> StreamJob:
     # Streams have no distinct count. A patient's first alert of the day joins the rows as an event of its
     # own, which keeps one small state entry per patient instead of a growing set per hospital.
     alerted = rows.where("sirs OR qsofa").select(*day, "paciente")
-    first_alerts = alerted.dropDuplicates().withColumn("first_alert", F.lit(True))
+    first_alerts = distinct_rows(alerted).withColumn("first_alert", F.lit(True))
     counts = {
         "n_rows": "count_if(first_alert IS NULL)",
         "sirs_rows": "count_if(sirs)",
@@ -74,6 +74,6 @@ def weekly_run_metrics(predictions: DataFrame, folder: str) -> StreamJob:
     """Confusion counts, accuracy and F1 per run and week. A row delivered again counts once, however late."""
     counting = predictions.where(f"scored_at IS NOT NULL AND {is_binary('true_label', 'prediction')}")
     # State compares bytes, so scores that are equal must be made identical: one NaN, and no negative zero.
-    once = with_columns(counting, {"score": "nanvl(score + 0D, double('NaN'))"}).dropDuplicates()
+    once = distinct_rows(with_columns(counting, {"score": "nanvl(score + 0D, double('NaN'))"}))
     weeks = with_columns(once, {"week_start": "trunc(date(scored_at), 'week')"})
     return keep_aggregate(confusion(weeks, ["run_id", "week_start"]), ["run_id", "week_start"], folder)
