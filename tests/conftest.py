@@ -10,7 +10,13 @@ from wardlight import limits
 from wardlight.runtime import build_session
 
 # So low that a few hundred rows already take the plans meant for huge groups and huge lookups.
-_TINY_LIMITS = {limits.BLOCK_ROWS: 8, limits.BROADCAST_BYTES: 0, limits.SEARCH_ROWS: 25, limits.TRAINING_ROWS: 100}
+_TINY_LIMITS = {
+    limits.BLOCK_ROWS: 8,
+    limits.BROADCAST_BYTES: 0,
+    limits.SEARCH_ROWS: 25,
+    limits.TRAINING_ROWS: 100,
+    limits.MERGES_PER_REWRITE: 1,
+}
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.made_up import column, series, to_frame
+from wardlight.limits import MERGES_PER_REWRITE
 from wardlight.operators.quality import SchemaError
 from wardlight.plans.imputations import FILLED_COLUMNS, fill_collections, serve, stored_imputation
 from wardlight.plans.intake import validate
@@ -57,7 +58,9 @@ def test_a_failed_replace_keeps_the_old_rows(spark, tmp_path):
 
 
 def test_merges_replace_whole_keys_across_rewrites_and_repeats(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"], rewrite_after=2), {}
+    spark = spark.newSession()
+    spark.conf.set(MERGES_PER_REWRITE.setting, 2)
+    table, expected = KeyedTable(spark, tmp_path, ["key"]), {}
     for step, keys in enumerate([[1, 1, 2, None], [1], [None, 3], [2, 2], [3], []]):
         rows = [{"key": key, "step": step} for key in keys]
         for _ in range(2):

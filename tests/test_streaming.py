@@ -54,6 +54,12 @@ def test_a_restarted_stream_ends_at_the_batch_result(spark, awkward_dir, tmp_pat
     assert_same_rows(result, run_sql(awkward_dir, getattr(streams, f"{query.__name__.upper()}_SQL")))
 
 
+@pytest.mark.parametrize("query", [streams.stream_fill_series, streams.stream_upsert_hours, streams.stream_run_metrics])
+def test_streams_stay_right_when_their_table_is_rewritten(splitting_spark, awkward_dir, tmp_path, query):
+    result = _feed_in_pieces(splitting_spark, query, _STREAMED_TABLES[query], awkward_dir, tmp_path)
+    assert_same_rows(result, run_sql(awkward_dir, getattr(streams, f"{query.__name__.upper()}_SQL")))
+
+
 def test_deliveries_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     ledger = _feed_in_pieces(spark, streams.stream_ingest_exports, "export_files", awkward_dir, tmp_path)
     tables = DeliveryTables(spark, tmp_path / "job")

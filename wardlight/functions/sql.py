@@ -22,6 +22,15 @@ def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return frame.selectExpr(*projection.values())
 
 
+def where_wide(frame: DataFrame, condition: str) -> DataFrame:
+    """Filter on a ``condition`` that reads many computed columns.
+
+    Spark would restate an ordinary filter for every subset of those columns when it infers constraints,
+    which takes time exponential in their number. A generator drops the same rows and leaves no constraint.
+    """
+    return frame.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

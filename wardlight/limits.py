@@ -31,3 +31,6 @@ SEARCH_ROWS = Limit("spark.wardlight.searchRows", 20_000)
 
 # Training rows get a partition for every so many, until each core has one.
 TRAINING_ROWS = Limit("spark.wardlight.trainingRows", 20_000)
+
+# A stored table with a key takes so many merges as small additions before it is written whole again.
+MERGES_PER_REWRITE = Limit("spark.wardlight.mergesPerRewrite", 16)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import lists_to_matrix, to_matrix
 from wardlight.functions.nearest import CLOSED, NO_DONOR, Slack, nearest_donors
-from wardlight.functions.sql import array, double, named, with_columns
+from wardlight.functions.sql import array, double, named, where_wide, with_columns
 from wardlight.limits import SEARCH_ROWS
 from wardlight.operators.joins import attach
 from wardlight.operators.ordering import with_rank
@@ -85,7 +85,7 @@ def search_long_series(hours: DataFrame, families: Sequence[Family], slack: Slac
     rank = f"row_number() OVER (PARTITION BY row_id, {MEASURE_NO} ORDER BY distance, donor_row_id)"
 
     def search(wave: int, farthest: DataFrame | None) -> DataFrame:
-        receivers, in_wave = _with_limits(points, farthest, families), f"wave = {wave}"
+        receivers, in_wave = _unfinished(points, farthest, families, slack), f"wave = {wave}"
         return _search_wave(receivers, points.where(in_wave), boxes.where(in_wave), families, slack)
 
     donors = search(0, None)
@@ -129,23 +129,25 @@ def _boxes(points: DataFrame, width: int) -> DataFrame:
     return points.groupBy(*_TILE, "wave").agg(*named(box))
 
 
-def _with_limits(points: DataFrame, farthest: DataFrame | None, families: Sequence[Family]) -> DataFrame:
-    """Give each point, in ``limit_0`` and so on, the distance that a new donor must beat for each column.
+def _unfinished(points: DataFrame, farthest: DataFrame | None, families: Sequence[Family], slack: Slack) -> DataFrame:
+    """The points that a donor could still improve, with the distance to beat per column in ``limit_0`` and so on.
 
-    ``farthest`` holds the last-ranked donor of every cell that has its full number.
+    ``farthest`` holds the last-ranked donor of every cell that has its full number; None before the first wave.
     """
-    points, columns = points.drop("wave", "tile"), range(_width(families))
-    gap = {j: f"{j} < size(point) AND bit_get(pattern, {j}) = 0" for j in columns}
-    if farthest is None:
-        return with_columns(points, {f"limit_{j}": f"if({gap[j]}, double('inf'), {double(CLOSED)})" for j in columns})
-
-    family = f"{array(number for number, family in enumerate(families) for _ in family.columns)}[{MEASURE_NO}]"
-    column = f"{array(j for family in families for j in range(len(family.columns)))}[{MEASURE_NO}]"
-    reached = farthest.groupBy("row_id", F.expr(f"{family} AS family")).agg(
-        *named({f"limit_{j}": f"max(if({column} = {j}, distance, NULL))" for j in columns})
-    )
-    limits = {f"limit_{j}": f"if({gap[j]}, coalesce(limit_{j}, double('inf')), {double(CLOSED)})" for j in columns}
-    return settle(with_columns(points.join(reached, ["row_id", "family"], "left"), limits))
+    columns = range(_width(families))
+    to_beat = dict.fromkeys(columns, "double('inf')")
+    if farthest is not None:
+        family = f"{array(number for number, family in enumerate(families) for _ in family.columns)}[{MEASURE_NO}]"
+        column = f"{array(j for family in families for j in range(len(family.columns)))}[{MEASURE_NO}]"
+        distances = {f"limit_{j}": f"max(if({column} = {j}, distance, NULL))" for j in columns}
+        reached = farthest.groupBy("row_id", F.expr(f"{family} AS family")).agg(*named(distances))
+        points = points.join(reached, ["row_id", "family"], "left")
+        to_beat = {j: f"coalesce(limit_{j}, {to_beat[j]})" for j in columns}
+
+    is_gap = {j: f"{j} < size(point) AND bit_get(pattern, {j}) = 0" for j in columns}
+    limits = {f"limit_{j}": f"if({is_gap[j]}, {to_beat[j]}, {double(CLOSED)})" for j in columns}
+    limited = with_columns(points.drop("wave", "tile"), limits)
+    return settle(where_wide(limited, f"array_max({array(limits)}) > {double(slack.offset)}"))
 
 
 def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) -> DataFrame:
@@ -162,6 +164,7 @@ def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) ->
 def _search_wave(
     receivers: DataFrame, donors: DataFrame, boxes: DataFrame, families: Sequence[Family], slack: Slack
 ) -> DataFrame:
+    """Bring receivers and tiles together, and return the donors that beat the receivers' limits."""
     spark, width = receivers.sparkSession, _width(families)
     limits = [f"limit_{j}" for j in range(width)]
     demand = _route(receivers, boxes, width, slack).groupBy(*_TILE).count()
@@ -189,6 +192,7 @@ def _search_wave(
         )
 
     def by_copy(frame: DataFrame) -> GroupedData:
+        # Searches are few and long, so extra partitions keep two of them from queuing in one task.
         keys = frame.columns[: len(_TILE) + 1]
         return frame.repartition(4 * shuffle_partitions(spark), *keys).groupBy(*keys)
 

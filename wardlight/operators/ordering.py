@@ -121,7 +121,7 @@ def scan(
     cuts = _find_cuts(frame, group, order)
     if cuts:
         frame = _with_blocks(frame, group, order, cuts)
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    rank = f"struct({', '.join(order)})"
     if numbered:
         frame = _apply(frame, group, order, rank, {POSITION: running_sum("1L")})
         rank = POSITION
@@ -156,6 +156,7 @@ def _windows(group: Sequence[str], order: Sequence[str]) -> dict[str, str]:
 def _apply(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], rank: str, scans: Mapping[str, Scan]
 ) -> DataFrame:
+    """Compute ``scans`` per block and, if there are blocks, complete them. ``rank`` is the order as one value."""
     is_cut = _BLOCK in frame.columns
     block = [*group, _BLOCK] if is_cut else group
     inside, between = _windows(block, order), _windows(group, [_BLOCK])
@@ -163,6 +164,7 @@ def _apply(
     if not is_cut:
         return with_columns(frame, within)
 
+    # Scans that want a block's first or last row all name the same aggregate, which Spark computes once.
     row = f"struct({', '.join(sorted({s.value for s in scans.values() if s.value in frame.columns}))})"
     terms = {"rank": rank, "first_row": f"min_by({row}, {rank})", "last_row": f"max_by({row}, {rank})"}
     summaries = {name: s.summary.format(value=s.value, **terms) for name, s in scans.items()}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.sql import array, with_columns
+from wardlight.functions.sql import array, where_wide, with_columns
 from wardlight.operators.imputation.means import column_means, fill_constants
 from wardlight.operators.joins import attach
 from wardlight.operators.series import fill_series
@@ -76,7 +76,7 @@ class FilledSeriesTable:
         staying = attach(stored, patients, ["paciente"], "left_semi").join(changes, "row_id", "left_anti")
         unfilled = {c: f"if(bit_get(observed, {bit}) = 1, {c}, NULL)" for bit, c in enumerate(MEASURES)}
         series = with_columns(staying, unfilled | {"_stored": array(MEASURES)}).unionByName(arriving, True)
-        revised = fill_series(settle(series)).where(f"NOT _stored <=> {array(MEASURES)}").drop("_stored")
+        revised = where_wide(fill_series(settle(series)), f"NOT _stored <=> {array(MEASURES)}").drop("_stored")
         self._rows.merge(revised.unionByName(changes.where("withdrawn")))
         return patients
 

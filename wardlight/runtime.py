@@ -32,6 +32,9 @@ def build_session(name: str = "wardlight", settings: dict[str, str] | None = Non
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # Sparse rows compress well, so a small shuffle can still be worth every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # The JVM never compiles a larger method, and generated code for wide rows can exceed this.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -16,7 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.runtime import concurrently
+from wardlight.limits import MERGES_PER_REWRITE
+from wardlight.runtime import concurrently, settle
 from wardlight.sources import files
 
 _COMMIT = "commit"
@@ -138,14 +139,13 @@ def replace_tables(spark: SparkSession, folder: str, frames: Mapping[str, DataFr
 class KeyedTable(Table):
     """A table in which newly merged rows take the place of all stored rows with the same key.
 
-    A merge writes only the new rows, and reading hides the rows they replace. After ``rewrite_after``
-    merges the table is written whole again, which keeps reads cheap.
+    A merge writes only the new rows, and reading hides the rows they replace. Every so many merges
+    the table is written whole again, which keeps reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, rewrite_after: int = 16, **options):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options):
         super().__init__(spark, path, **options)
         self._key = tuple(key)
-        self._rewrite_after = rewrite_after
 
     def read(self) -> DataFrame:
         """For each key, the rows of the last merge that had it."""
@@ -158,10 +158,11 @@ class KeyedTable(Table):
 
     def merge(self, frame: DataFrame, tag: str = "") -> None:
         """Insert or replace the keys of ``frame``. A ``tag`` that was just written changes nothing."""
-        if len(self.commits()) <= self._rewrite_after:
+        if len(self.commits()) <= MERGES_PER_REWRITE.of(self.spark):
             self.append(frame, tag)
         elif not self.holds(tag):
-            self.replace(self._without(self.read(), frame).unionByName(frame), tag)
+            new = settle(frame)
+            self.replace(self._without(self.read(), new).unionByName(new), tag)
 
     def _without(self, stored: DataFrame, newer: DataFrame, *conditions: str) -> DataFrame:
         same_key = [f"stored.{name} <=> newer.{name}" for name in self._key]
