@@ -94,15 +94,16 @@ def with_held_out(rows: DataFrame, holdout: DataFrame) -> DataFrame:
     return attach(rows, listed, ["paciente"]).fillna({"held_out": False})
 
 
-def positive_weight(training: DataFrame) -> float | None:
-    """The weight at which the positive rows count as much as the negative ones; None without positives."""
-    return training.selectExpr(f"try_divide(count_if({LABEL} = 0), count_if({LABEL} = 1))").first()[0]
+def with_class_weights(training: DataFrame, *, need_both: bool = False) -> DataFrame:
+    """Keep the labelled rows and add ``sample_weight``: 1 for negatives, negatives over positives for positives.
 
-
-def with_class_weights(training: DataFrame) -> DataFrame:
-    """Keep the labelled rows and add ``sample_weight``: 1 for negatives, :func:`positive_weight` for positives."""
-    labelled = training.where(is_binary(LABEL))
-    return with_columns(labelled, {"sample_weight": f"if({LABEL} = 1, {double(positive_weight(labelled))}, 1D)"})
+    With ``need_both``, as for fitting a classifier, an absent class is an error.
+    """
+    negatives, positives = training.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
+    if need_both and not (negatives and positives):
+        raise ValueError(f"training needs both classes, but has {negatives} negative and {positives} positive rows")
+    weight = f"if({LABEL} = 1, {double(negatives / max(positives, 1))}, 1D)"
+    return with_columns(training.where(is_binary(LABEL)), {"sample_weight": weight})
 
 
 def apply_manifest(hours: DataFrame, manifest: DataFrame) -> DataFrame:
