@@ -11,6 +11,7 @@ from tests.compare import run_sql
 from tests.made_up import column
 from wardlight.models.boosting import fit_ensembles
 from wardlight.models.classifier import BoostedTrees, BoostedTreesModel, NotFittedError
+from wardlight.models.search import PositiveF1
 from wardlight.models.settings import GRIDS, TreeSettings
 from wardlight.models.trees import encode
 from wardlight.queries import models as queries
@@ -131,6 +132,13 @@ def test_grids_and_settings():
         TreeSettings(row_share=0)
 
 
+def test_f1_is_weighted_and_zero_on_a_fold_without_positives(spark):
+    rows = spark.createDataFrame([(1, 1, 4), (1, 0, 4), (0, 1, 1)], "sepsislabel int, prediction int, w int")
+    assert PositiveF1().evaluate(rows) == 0.5
+    assert PositiveF1("w").evaluate(rows) == pytest.approx(8 / 13)
+    assert PositiveF1("w").evaluate(rows.where("sepsislabel = 0")) == 0
+
+
 def test_one_class_cannot_be_fitted(spark, planted):
     with pytest.raises(ValueError, match="both classes"):
         BoostedTrees(_SHORT, _FEATURES).fit(spark.createDataFrame(planted.assign(sepsislabel=0)))
