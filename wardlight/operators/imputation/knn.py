@@ -85,7 +85,9 @@ def _by_patient(hours: DataFrame) -> DataFrame:
     # The search costs far more than the bytes suggest, so partitions are fixed rather than left to coalesce.
     spark = hours.sparkSession
     ship_package(spark)
-    return hours.repartition(shuffle_partitions(spark), "paciente").sortWithinPartitions("paciente", "row_id")
+    worthwhile = min(shuffle_partitions(spark), hours.count() // SEARCH_ROWS.of(spark))
+    partitions = max(spark.sparkContext.defaultParallelism, worthwhile)
+    return hours.repartition(partitions, "paciente").sortWithinPartitions("paciente", "row_id")
 
 
 def _donors(hours: DataFrame, families: Sequence[Family], slack: Slack) -> DataFrame:

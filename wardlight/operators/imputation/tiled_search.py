@@ -191,9 +191,12 @@ def _search_wave(
             visiting, first_measures(families)[family], nearest, hosting["donor_row_id"].to_numpy(), values
         )
 
+    # Searches are few and long, so spare partitions keep two of them from queuing in one task.
+    searches = copies.selectExpr("coalesce(sum(copies), 1)").first()[0]
+    partitions = 4 * min(searches, shuffle_partitions(spark))
+
     def by_copy(frame: DataFrame) -> GroupedData:
-        # Searches are few and long, so extra partitions keep two of them from queuing in one task.
         keys = frame.columns[: len(_TILE) + 1]
-        return frame.repartition(4 * shuffle_partitions(spark), *keys).groupBy(*keys)
+        return frame.repartition(partitions, *keys).groupBy(*keys)
 
     return by_copy(visitors).cogroup(by_copy(hosts)).applyInArrow(search, DONOR_SCHEMA)
