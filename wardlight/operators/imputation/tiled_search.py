@@ -156,7 +156,7 @@ def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) ->
     reach = f"({limit} - {double(slack.offset)}) / {double(slack.factor)}"
     outside = (f"greatest(low[{j}] - get(point, {j}), get(point, {j}) - high[{j}], 0D)" for j in range(width))
     least_squares = " + ".join(f"if(low[{j}] IS NULL, 0D, pow({gap}, 2))" for j, gap in enumerate(outside))
-    return attach(receivers, boxes, _SERIES, "inner", row_bytes=16 * (width + 4)).where(
+    return attach(receivers, boxes, _SERIES, "inner").where(
         f"pattern & offered != 0 AND sqrt(({least_squares}) / greatest(bit_count(pattern & offered), 1)) < {reach}"
     )
 

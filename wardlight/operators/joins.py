@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wardlight.functions.sql import with_columns
 from wardlight.limits import BLOCK_ROWS, BROADCAST_BYTES
@@ -21,6 +22,27 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in a row: a word, and whatever that word points to."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value) + 8
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(16).cast("long"), lambda so_far, x: so_far + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_of(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)).cast("long") + 8
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """Measure the memory that the rows of ``frame`` take, strings and nested values included."""
+    return frame.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()[0] or 0
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -28,16 +50,14 @@ def attach(
     how: str = "left",
     *,
     spread_by: Sequence[str] = ("row_id",),
-    row_bytes: int | None = None,
 ) -> DataFrame:
     """Give ``rows`` the columns of ``lookup``, by an inner, left, semi or anti join.
 
-    The lookup is counted first, so it should be cheap to read twice. A small one is broadcast; its size is
-    taken as eight bytes per column unless ``row_bytes`` says otherwise. Beyond that both sides are shuffled,
-    and the rows of heavy keys are dealt over many tasks by their ``spread_by`` columns.
+    The lookup is measured first, so it should be cheap to read twice. A small one is broadcast. Beyond that both
+    sides are shuffled, and the rows of heavy keys are dealt over many tasks by their ``spread_by`` columns.
     """
     spark = rows.sparkSession
-    if lookup.count() * (row_bytes or 8 * len(lookup.columns)) <= BROADCAST_BYTES.of(spark):
+    if size_in_bytes(lookup) <= BROADCAST_BYTES.of(spark):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     task_rows = BLOCK_ROWS.of(spark)
