@@ -41,6 +41,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name on the same file system; fail if that name is taken."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location):
+        raise FileExistsError(new_path)
+    if not system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes away with the application; fail if it exists."""
     system, location = _locate(spark, folder)
