@@ -48,7 +48,7 @@ class _WindowSet:
         return np.repeat(positions, counts), self._starts[ranges(self._bounds[entries[positions]], counts)]
 
 
-class _BenchmarkIndex:
+class BenchmarkIndex:
     """The words and windows of some benchmark items."""
 
     def __init__(self, items: pa.Table, width: int):
@@ -120,7 +120,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, l
         slices = math.ceil(size / BENCHMARK_BYTES.of(spark))
         for number in range(slices):
             part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow()
-            index = spark.sparkContext.broadcast(_BenchmarkIndex(part, width))
+            index = spark.sparkContext.broadcast(BenchmarkIndex(part, width))
             scan = piecewise(spark, lambda *columns, index=index: index.value.scan(*columns), _SCAN)
             if number == 0:
                 docs = docs.withColumn(found, scan("text"))

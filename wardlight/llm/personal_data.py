@@ -193,7 +193,8 @@ def _anchors() -> ahocorasick.Automaton:
     return automaton
 
 
-def _spans_of(text: str, lowered: str) -> list[tuple[str, int, int]]:
+def spans_of(text: str, lowered: str) -> list[tuple[str, int, int]]:
+    """The kind, start and end of every find in one text. Anchors are sought in its copy with A-Z ``lowered``."""
     passed, found = [0] * len(KINDS), []
     for last, (length, parsers) in _anchors().iter(lowered):
         for kind, parse in parsers:
@@ -206,7 +207,7 @@ def _spans_of(text: str, lowered: str) -> list[tuple[str, int, int]]:
 
 def _find(texts: pa.Array) -> pa.Array:
     texts = texts.fill_null("")
-    return pa.array(map(_spans_of, texts.to_pylist(), pc.ascii_lower(texts).to_pylist()), _SPANS)
+    return pa.array(map(spans_of, texts.to_pylist(), pc.ascii_lower(texts).to_pylist()), _SPANS)
 
 
 def _mask(texts: pa.Array) -> pa.Array:
