@@ -1,7 +1,6 @@
 """The session and what jobs need from the cluster: shared folders, checkpoints and concurrency."""
 
 import io
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -45,19 +44,20 @@ def build_session(name: str = "wardlight", settings: dict[str, str] | None = Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``. It is the same in every run.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Without the setting it is the folder given to ``setCheckpointDir``. Only a single-machine session may have
+    neither, and then uses a folder in its warehouse.
     """
     context = spark.sparkContext
     with _lock:
-        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
+        # Spark keeps an application's checkpoints in a sub-folder with a random name.
+        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or (context.getCheckpointDir() or "").rpartition("/")[0]
+        if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
-            folder = context.getCheckpointDir()
-        elif context.getCheckpointDir() is None:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/wardlight-shared"
+        if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

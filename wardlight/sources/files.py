@@ -41,6 +41,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name on the same file system; fail if that name is taken."""
     (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
@@ -68,6 +78,6 @@ class OwnFolder:
         if self._system.exists(self._location):
             raise FileExistsError(path)
 
-    def remove(self) -> None:
-        """Delete the folder with whatever this run wrote into it."""
-        self._system.delete(self._location, True)
+    def remove(self, inner: str | None = None) -> None:
+        """Delete the folder, or just its sub-folder ``inner``, with whatever this run wrote into it."""
+        self._system.delete(self._location.suffix(f"/{inner}") if inner else self._location, True)

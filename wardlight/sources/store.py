@@ -3,7 +3,7 @@
 Every write is an ordinary Spark write into a new numbered sub-folder, a *commit*, which counts only once
 Spark has left its ``_SUCCESS`` marker there. So readers never see half a result, a table can be rewritten
 from its own content, and a write that carries a ``tag`` can be repeated without doubling rows.
-A table expects one writer at a time.
+A table expects one writer at a time. Only commits that the running application wrote are ever deleted.
 """
 
 import hashlib
@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,15 @@ from wardlight.limits import MERGES_PER_REWRITE
 from wardlight.runtime import concurrently, settle
 from wardlight.sources import files
 
-_COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)_(whole|added)_([\w-]*)_[0-9a-f]+)/_SUCCESS")
+COMMIT = "commit"
+_COMMIT_FOLDER = re.compile(rf"(.*/{COMMIT}=(\d+)_(whole|added)_([\w-]*)_[0-9a-f]+)/_SUCCESS")
 _UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9]+"
 
+# The commits that this run wrote, through whichever table object, by their unique folder names.
+_own_commits: dict[str, files.OwnFolder] = {}
+
+Write = TypeVar("Write")
+
 
 def folder_name(name: str) -> str:
     """A readable folder name for free text. Different texts differ in it even where case is ignored."""
@@ -46,6 +51,31 @@ class Commit(NamedTuple):
     tag: str
 
 
+def generations(writes: Sequence[Write]) -> list[list[Write]]:
+    """Cut writes, oldest first, before each ``whole`` one. The last run is what counts now."""
+    starts = [0, *(number for number, write in enumerate(writes) if number and write.whole)]
+    return [list(writes[start:end]) for start, end in zip(starts, [*starts[1:], len(writes)])]
+
+
+def remove_own(commit_path: str, inner: str | None = None) -> None:
+    """Delete a commit, or its sub-folder ``inner``, provided that this run wrote it."""
+    name = commit_path.rpartition("/")[2]
+    if name in _own_commits:
+        (_own_commits[name] if inner else _own_commits.pop(name)).remove(inner)
+
+
+def without_keys(stored: DataFrame, newer: DataFrame, key: Sequence[str], *conditions: str) -> DataFrame:
+    """The ``stored`` rows whose key no ``newer`` row has that also meets the ``conditions``."""
+    superseded = F.expr(" AND ".join([*(f"stored.{name} <=> newer.{name}" for name in key), *conditions]))
+    return stored.alias("stored").join(newer.alias("newer"), superseded, "left_anti")
+
+
+def newest_rows(rows: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of ``rows``, those whose key no later commit among the ``added`` ones has."""
+    newest = added.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
+    return without_keys(rows, newest, key, f"stored.{COMMIT} < newer.{COMMIT}")
+
+
 class Table:
     """A table in a folder, in any file format of Spark's, that can be replaced or appended to.
 
@@ -66,16 +96,19 @@ class Table:
         self._partition_by = tuple(partition_by)
         self._schema = schema
         self._format = file_format
-        self._own_commits: list[files.OwnFolder] = []
+
+    def _generations(self) -> list[list[Commit]]:
+        markers = files.matching(self.spark, self.path, f"{COMMIT}=*/_SUCCESS")
+        named = (_COMMIT_FOLDER.fullmatch(marker).groups() for marker in markers)
+        return generations([Commit(path, int(number), kind == "whole", tag) for path, number, kind, tag in named])
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        current: list[Commit] = []
-        for marker in files.matching(self.spark, self.path, f"{_COMMIT}=*/_SUCCESS"):
-            path, number, kind, tag = _COMMIT_FOLDER.fullmatch(marker).groups()
-            commit = Commit(path, int(number), kind == "whole", tag)
-            current = [commit] if commit.whole else [*current, commit]
-        return current
+        return self._generations()[-1]
+
+    def superseded(self, spared: int = 0) -> list[str]:
+        """The folders of commits that are no longer read, except those of the last ``spared`` generations."""
+        return [commit.path for generation in self._generations()[: -1 - spared] for commit in generation]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -87,17 +120,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._load(self.commits()).drop(_COMMIT)
+        return self._load(self.commits()).drop(COMMIT)
 
-    def replace(self, frame: DataFrame, tag: str = "") -> None:
+    def replace(self, frame: DataFrame, tag: str = "", *, spared: int = 0) -> None:
         """Make ``frame`` the table's only content, rows and columns alike.
 
-        Superseded commits are deleted if this object wrote them. Those of earlier runs are never read
-        again, but are left for the owner of the folder to expire.
+        What this run wrote before is deleted, except the last ``spared`` generations, which open readers may still
+        need. What earlier runs wrote is never read again; :meth:`superseded` lists it for its owner to expire.
         """
         self._write(frame, "whole", tag)
-        while len(self._own_commits) > 1:
-            self._own_commits.pop(0).remove()
+        for path in self.superseded(spared):
+            remove_own(path)
 
     def append(self, frame: DataFrame, tag: str = "") -> None:
         """Add ``frame`` without touching stored rows. A ``tag`` that was already written adds nothing."""
@@ -114,16 +147,16 @@ class Table:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
         number = max((commit.number for commit in self.commits()), default=0) + 1
-        name = f"{_COMMIT}={number:010d}_{kind}_{tag}_{uuid.uuid4().hex[:12]}"
+        name = f"{COMMIT}={number:010d}_{kind}_{tag}_{uuid.uuid4().hex[:12]}"
         folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
         writer = frame.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._partition_by).save(folder.path)
-        self._own_commits.append(folder)
+        _own_commits[name] = folder
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self._format)
         if self._schema:
-            reader = reader.schema(f"{self._schema}, {_COMMIT} string")
+            reader = reader.schema(f"{self._schema}, {COMMIT} string")
         if commits:
             reader = reader.option("basePath", self.path)
         elif not self._schema:
@@ -140,7 +173,8 @@ class KeyedTable(Table):
     """A table in which newly merged rows take the place of all stored rows with the same key.
 
     A merge writes only the new rows, and reading hides the rows they replace. Every so many merges
-    the table is written whole again, which keeps reads cheap.
+    the table is written whole again, which keeps reads cheap. A frame that was read before stays valid
+    until the rewrite after that.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options):
@@ -152,9 +186,8 @@ class KeyedTable(Table):
         commits = self.commits()
         rows = self._load(commits)
         if len(commits) > 1:
-            newest = self._load(commits[1:]).groupBy(*self._key).agg(F.max(_COMMIT).alias(_COMMIT))
-            rows = self._without(rows, newest, f"stored.{_COMMIT} < newer.{_COMMIT}")
-        return rows.drop(_COMMIT)
+            rows = newest_rows(rows, self._load(commits[1:]), self._key)
+        return rows.drop(COMMIT)
 
     def merge(self, frame: DataFrame, tag: str = "") -> None:
         """Insert or replace the keys of ``frame``. A ``tag`` that was just written changes nothing."""
@@ -162,12 +195,7 @@ class KeyedTable(Table):
             self.append(frame, tag)
         elif not self.holds(tag):
             new = settle(frame)
-            self.replace(self._without(self.read(), new).unionByName(new), tag)
-
-    def _without(self, stored: DataFrame, newer: DataFrame, *conditions: str) -> DataFrame:
-        same_key = [f"stored.{name} <=> newer.{name}" for name in self._key]
-        superseded = F.expr(" AND ".join([*same_key, *conditions]))
-        return stored.alias("stored").join(newer.alias("newer"), superseded, "left_anti")
+            self.replace(without_keys(self.read(), new, self._key).unionByName(new), tag, spared=1)
 
 
 class Collections:
