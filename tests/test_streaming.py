@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batch cuts, restarts and repeated batches."""
 
+import random
 import shutil
 from pathlib import Path
 
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import column, series
+from tests.made_up import column, series, to_frame
+from wardlight.operators.series import fill_series
 from wardlight.plans.corrections import FilledSeriesTable
 from wardlight.plans.intake import DeliveryTables
 from wardlight.queries import intake, streams
 from wardlight.queries.shared_sql import HELD_OUT
+from wardlight.schema import MEASURES, UPDATE_TYPES
 from wardlight.sources.store import Table
 
 _STREAMED_TABLES = {
@@ -82,4 +85,40 @@ def test_a_late_row_rewrites_only_the_fills_that_it_changes(spark, tmp_path):
     table.apply(series(spark, row_id=[9], iculos=[3], hr=[80]))
     assert column(table.read(), "hr") == [60, 70, 90, None, 80]
     assert column(table.read_with_means(), "hr")[3] == 75
-    assert column(spark.read.parquet(Table(spark, tmp_path / "rows").commits()[-1].path), "hr") == [70, 80]
+    assert column(spark.read.parquet(Table(spark, tmp_path / "rows/buckets").commits()[-1].path), "hr") == [70, 80]
+
+
+def test_a_late_row_of_a_long_series_reads_and_writes_only_the_stretches_around_it(spark, tmp_path):
+    hours = range(2, 1_200, 2)
+    pulses, acids = ([None if hour % step else hour for hour in hours] for step in (6, 80))
+    early = series(spark, iculos=hours, hr=pulses, ph=acids)
+    late = series(spark, row_id=[999], iculos=[639], hr=[5], ph=[6])
+    table = FilledSeriesTable(spark, tmp_path, stretch_bits=6)
+    table.apply(early)
+
+    far = {path: path.read_bytes() for path in tmp_path.glob("rows/buckets/*/bucket=[!45]/*/*.parquet")}
+    for path in far:
+        path.write_bytes(b"made unreadable for the test")
+    table.apply(late)
+    for path, content in far.items():
+        path.write_bytes(content)
+    assert len(far) == 8
+    assert {path.name[7:] for path in tmp_path.glob("rows/buckets/commit=0000000002*/bucket=*")} == {"4", "5", "15"}
+    assert_same_rows(table.read(), fill_series(early.union(late)).select(table.read().columns))
+
+
+def test_moved_and_withdrawn_rows_leave_the_fills_of_a_full_recomputation(spark, tmp_path):
+    draw, table, rows = random.Random(3), FilledSeriesTable(spark, tmp_path, stretch_bits=7), {}
+
+    def change(row_id: int) -> dict:
+        values = {c: draw.random() for c in MEASURES if draw.random() < {"hr": 0.01, "ph": 0.03}.get(c, 0.5)}
+        keys = {"row_id": row_id, "paciente": draw.choice((1, 1, 1, 2)), "iculos": draw.randrange(200)}
+        return keys | values | {"withdrawn": draw.random() < 0.2}
+
+    for _ in range(3):
+        rare = [row_id for row_id, row in rows.items() if "hr" in row or "ph" in row]
+        changes = {i: change(i) for i in (*draw.sample(range(1_000), 4 if rows else 900), *rare[:3])}
+        rows |= changes
+        table.apply(to_frame(spark, changes.values(), UPDATE_TYPES))
+    expected = fill_series(to_frame(spark, rows.values(), UPDATE_TYPES).where("NOT withdrawn"))
+    assert_same_rows(table.read(), expected.select(table.read().columns))

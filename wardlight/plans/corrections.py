@@ -1,15 +1,29 @@
-"""Stored tables that follow corrections, late rows and withdrawals by writing only what changed."""
+"""Stored tables that follow corrections, late rows and withdrawals by reading and writing only what these reach.
+
+Rows are filed by their *stretch*, a range of row ids. Ids count up with the feed, so a batch touches few stretches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.sql import array, where_wide, with_columns
+from wardlight.functions.sql import array, named, where_wide, with_columns
+from wardlight.operators import ordering
 from wardlight.operators.imputation.means import column_means, fill_constants
 from wardlight.operators.joins import attach
-from wardlight.operators.series import fill_series
+from wardlight.operators.series import CARRY_LIMIT, fill_series
 from wardlight.runtime import settle
-from wardlight.schema import MEASURES, ROW_KEYS
-from wardlight.sources.store import KeyedTable, Table
+from wardlight.schema import MEASURES, ROW_KEYS, VITALS
+from wardlight.sources.buckets import BucketedTable
+from wardlight.sources.store import Table
+
+# A stretch has 2 ** 20 ids, unless a table was made with another number of bits.
+STRETCH_BITS = 20
+
+_BUCKETS = 4096
+_PATIENT_BITS = 16
+
+# The rows of one patient, hour and stretch are neighbours in their series.
+_SEGMENT = ["paciente", "iculos", "stretch"]
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -24,21 +38,21 @@ class ObservationTable:
     A withdrawn row stays behind as a hidden marker, so that an older update cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._rows = KeyedTable(spark, folder, ["row_id"])
+    def __init__(self, spark: SparkSession, folder: str, stretch_bits: int = STRETCH_BITS):
+        self._rows = BucketedTable(spark, folder, ["row_id"], f"pmod(shiftright(row_id, {stretch_bits}), {_BUCKETS})")
 
     def start_with(self, hours: DataFrame) -> None:
         """Load the first rows, unless the table has been loaded already."""
-        if not self._rows.exists():
-            self._rows.replace(hours.selectExpr("*", "bigint(NULL) AS update_id", "false AS withdrawn"))
+        if not self._rows.version():
+            self._rows.merge(hours.selectExpr("*", "bigint(NULL) AS update_id", "false AS withdrawn"))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge updates, in any order and however often they are delivered."""
-        stored = self._rows.read()
+        winners = settle(winning_updates(updates))
+        stored = self._rows.read(self._rows.buckets_of(winners))
         applied = stored.where("update_id IS NOT NULL").selectExpr("row_id AS applied_to", "update_id AS applied_id")
         outdated = F.expr("row_id = applied_to AND update_id <= applied_id")
-        news = winning_updates(updates).join(applied, outdated, "left_anti")
-        self._rows.merge(news.select(stored.columns))
+        self._rows.merge(winners.join(applied, outdated, "left_anti").select(stored.columns))
 
     def read(self) -> DataFrame:
         """The rows that remain, with their values as given."""
@@ -46,47 +60,63 @@ class ObservationTable:
 
 
 class FilledSeriesTable:
-    """Interpolated vitals and carried labs, kept current by redoing only the series that changed.
+    """Interpolated vitals and carried labs, kept current by redoing only the parts of series that a change can reach.
 
-    Each stored row remembers which of its cells were observed, so its series can be filled again from the
-    table alone. The table means, which move with every change, are stored apart and applied on reading.
+    Each stored row remembers which of its cells were observed, so it can be filled again from the table alone. A
+    narrow table of *segments*, filed by patient, tells how far a change reaches and in which stretches those rows
+    lie. The table means, which move with every change, are stored apart and applied on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._rows = KeyedTable(spark, f"{folder}/rows", ["row_id"])
+    def __init__(self, spark: SparkSession, folder: str, stretch_bits: int = STRETCH_BITS):
+        by_patient = f"pmod(shiftright(paciente, {_PATIENT_BITS}), {_BUCKETS})"
+        self._stretch = f"shiftright(row_id, {stretch_bits}) AS stretch"
+        self._rows = BucketedTable(spark, f"{folder}/rows", ["row_id"], f"pmod(stretch, {_BUCKETS})")
+        self._segments = BucketedTable(spark, f"{folder}/segments", _SEGMENT, by_patient)
         self._means = Table(spark, f"{folder}/means")
 
     def apply(self, changes: DataFrame) -> DataFrame:
-        """Insert or replace rows, or remove those marked ``withdrawn``; return the patients that were redone.
+        """Insert or replace rows, or remove those marked ``withdrawn``; return the patients that were touched.
 
-        ``changes`` has one row per ``row_id``, with missing values as null. Applying it twice does no harm.
+        ``changes`` has one row per ``row_id``, with missing values as null. Applying it twice does no harm. The
+        segments are written before the rows, so after a stop between the two the same changes must be applied again.
         """
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))
         observed = " + ".join(f"if({c} IS NULL, 0, {1 << bit})" for bit, c in enumerate(MEASURES))
-        changes = changes.selectExpr(*ROW_KEYS, *MEASURES, f"{observed} AS observed", "withdrawn")
+        changes = changes.selectExpr(*ROW_KEYS, self._stretch, *MEASURES, f"{observed} AS observed", "withdrawn")
         arriving = changes.where("NOT withdrawn")
-        if not self._rows.exists():
-            self._rows.replace(fill_series(arriving))
+        if not self._rows.version():
+            self._segments.merge(_segments_of(arriving))
+            self._rows.merge(fill_series(arriving))
             return arriving.select("paciente").distinct()
 
-        stored = self._rows.read().where("NOT withdrawn")
-        replaced = stored.join(changes, "row_id", "left_semi")
-        patients = settle(replaced.select("paciente").union(arriving.select("paciente")).distinct())
-        staying = attach(stored, patients, ["paciente"], "left_semi").join(changes, "row_id", "left_anti")
+        beside = self._stored_near(changes)
+        touched = settle(_segments_of(beside.join(changes, "row_id", "left_semi").unionByName(arriving)))
+        afterwards = _segments_of(beside.join(changes, "row_id", "left_anti").unionByName(arriving))
+        self._segments.merge(touched.select(_SEGMENT).join(afterwards, _SEGMENT, "left").fillna(0))
+
+        patients = touched.select("paciente").distinct()
+        segments = self._segments.read(self._segments.buckets_of(patients))
+        segments = attach(segments, patients, ["paciente"], "left_semi", spread_by=_SEGMENT)
+        needed = settle(_surroundings(segments, touched))
+        staying = attach(self._stored_near(needed), needed, _SEGMENT, "inner").join(changes, "row_id", "left_anti")
         unfilled = {c: f"if(bit_get(observed, {bit}) = 1, {c}, NULL)" for bit, c in enumerate(MEASURES)}
         series = with_columns(staying, unfilled | {"_stored": array(MEASURES)}).unionByName(arriving, True)
-        revised = where_wide(fill_series(settle(series)), f"NOT _stored <=> {array(MEASURES)}").drop("_stored")
+        differs = f"coalesce(affected, true) AND NOT _stored <=> {array(MEASURES)}"
+        revised = where_wide(fill_series(settle(series)), differs).drop("_stored", "affected")
         self._rows.merge(revised.unionByName(changes.where("withdrawn")))
         return patients
 
+    def _stored_near(self, places: DataFrame) -> DataFrame:
+        return self._rows.read(self._rows.buckets_of(places)).where("NOT withdrawn")
+
     def read(self) -> DataFrame:
         """The rows with their series fills; cells that those do not reach are null."""
         return self._rows.read().where("NOT withdrawn").select(*ROW_KEYS, *MEASURES)
 
     def update_means(self) -> None:
         """Store the table means anew if the rows have changed since they were taken."""
-        state = f"rows-{self._rows.commits()[-1].number}"
+        state = f"rows-{self._rows.version()}"
         if not self._means.holds(state):
             self._means.replace(column_means(self.read()), state)
 
@@ -94,3 +124,36 @@ class FilledSeriesTable:
         """The rows as the mean strategy fills them, with table means that are up to date."""
         self.update_means()
         return fill_constants(self.read(), self._means.read().first().asDict())
+
+
+def _segments_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_SEGMENT).agg(*named({"n_rows": "count(*)", "observed": "bit_or(observed)"}))
+
+
+def _surroundings(segments: DataFrame, touched: DataFrame) -> DataFrame:
+    """The segments whose fills the ``touched`` ones have ``affected``, and those that these fills draw on.
+
+    Influence passes between two segments unless all vitals and a lab's reach in rows lie between them. A vital that
+    the patient neither has nor had passes nothing on.
+    """
+    order = _SEGMENT[1:]
+    amounts = [*(f"bigint(bit_get(observed, {bit}))" for bit in range(len(VITALS))), "n_rows"]
+    totals = {f"through_{at}": ordering.running_sum(amount) for at, amount in enumerate(amounts)}
+    for bit in range(len(VITALS)):
+        totals[f"ever_{bit}"] = ordering.group_sum(f"bit_get(observed | coalesce(changed, 0), {bit})")
+    barriers = [*(f"sign(ever_{bit})" for bit in range(len(VITALS))), CARRY_LIMIT]
+    through = [f"through_{at}" for at in range(len(amounts))]
+    until = [f"{total} - {amount}" for total, amount in zip(through, amounts)]
+
+    def spread(counted: DataFrame, source: str, name: str) -> DataFrame:
+        nearest = {
+            "behind": ordering.last_known(f"if({source}, {array(through)}, NULL)"),
+            "ahead": ordering.next_known(f"if({source}, {array(until)}, NULL)"),
+        }
+        passes = (f"least({until[j]} - behind[{j}], ahead[{j}] - {through[j]}) < {b}" for j, b in enumerate(barriers))
+        reached = {name: f"coalesce({source} OR {' OR '.join(passes)}, false)"}
+        return with_columns(ordering.scan(settle(counted), ["paciente"], order, nearest), reached).drop(*nearest)
+
+    marked = settle(segments.join(touched.selectExpr(*_SEGMENT, "observed AS changed"), _SEGMENT, "left"))
+    affected = spread(ordering.scan(marked, ["paciente"], order, totals), "changed IS NOT NULL", "affected")
+    return where_wide(spread(affected, "affected", "needed"), "needed").select(*_SEGMENT, "affected")
