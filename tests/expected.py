@@ -1,7 +1,9 @@
-"""Rules of splits and folds that several tests check."""
+"""Rules of splits, folds and scores that several tests check."""
 
 from collections import Counter
 
+import pandas as pd
+
 from wardlight.operators.splits import train_quotas
 
 
@@ -18,3 +20,9 @@ def assert_quotas_met(rows, stratum: str) -> None:
     """Exactly the quota of each stratum is on the training side."""
     trained = Counter(row[stratum] for row in rows if row["side"] == "train")
     assert trained == +Counter(train_quotas(Counter(row[stratum] for row in rows)))
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The share of positive-negative pairs that the scores put in the right order."""
+    positives, negatives = scores[labels == 1].to_numpy()[:, None], scores[labels == 0].to_numpy()
+    return (positives > negatives).mean() + (positives == negatives).mean() / 2

@@ -4,29 +4,26 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.compare import run_sql
+from tests.expected import roc_area
 from tests.made_up import column
-from wardlight.models.boosting import fit_ensembles
+from wardlight.models.boosting import fit_ensembles, fit_folds
 from wardlight.models.classifier import BoostedTrees, BoostedTreesModel, NotFittedError
-from wardlight.models.search import PositiveF1
+from wardlight.models.search import cross_validate, grid_search
 from wardlight.models.settings import GRIDS, TreeSettings
 from wardlight.models.trees import encode
 from wardlight.queries import models as queries
 from wardlight.queries.shared_sql import HELD_OUT
+from wardlight.queries.streams import stream_model_scoring
 
 _FEATURES = ["a", "b", "c"]
 _SHORT = TreeSettings(trees=4, learning_rate=0.3, max_depth=4, max_leaves=6, min_leaf_rows=12)
 
 
-def roc_area(labels: pd.Series, scores: pd.Series) -> float:
-    """The share of positive-negative pairs that the scores put in the right order."""
-    positives, negatives = scores[labels == 1].to_numpy()[:, None], scores[labels == 0].to_numpy()
-    return (positives > negatives).mean() + (positives == negatives).mean() / 2
-
-
 @pytest.fixture(scope="module")
 def planted():
     """Rows whose label depends on two features and on whether the third is missing."""
@@ -34,9 +31,8 @@ def planted():
     rows = pd.DataFrame(random.integers(0, 9, (500, 3)).astype(float), columns=_FEATURES)
     rows.loc[random.random(500) < 0.2, "c"] = np.nan
     odds = np.exp(3 * ((rows.a > 5) & (rows.b > 2)) + 2 * rows.c.isna() - 3)
-    return rows.assign(
-        row_id=range(500), sepsislabel=1 * (random.random(500) < odds / (1 + odds)), w=random.uniform(1, 3, 500)
-    )
+    label = 1 * (random.random(500) < odds / (1 + odds))
+    return rows.assign(row_id=range(500), sepsislabel=label, w=random.uniform(1, 3, 500), fold_no=np.arange(500) % 3)
 
 
 def _best_split(values, rows, slope, curvature, min_leaf_rows):
@@ -78,28 +74,35 @@ def _brute_force_margins(values, label, weight, settings):
     return margin
 
 
-def _fit(spark, rows, *candidates, **options):
-    return fit_ensembles(spark.createDataFrame(rows), _FEATURES, "sepsislabel", "w", candidates, **options)
+def _fit(spark, rows, *candidates):
+    return fit_ensembles(spark.createDataFrame(rows), _FEATURES, "sepsislabel", "w", candidates)
 
 
-def test_without_overlap_boosting_equals_a_brute_force_learner(either_spark, planted):
-    values = planted[_FEATURES].to_numpy()
-    (ensemble,) = _fit(either_spark, planted, _SHORT, overlap=False)
-    expected = _brute_force_margins(values, planted.sepsislabel.to_numpy(), planted.w.to_numpy(), _SHORT)
+def _assert_brute_force(ensemble, rows, settings):
+    values = rows[_FEATURES].to_numpy()
+    expected = _brute_force_margins(values, rows.sepsislabel.to_numpy(), rows.w.to_numpy(), settings)
     np.testing.assert_allclose(ensemble.margins(values), expected, atol=1e-4)
 
 
-def test_overlapping_trees_fit_as_well_as_sequential_ones(spark, planted):
-    def loss(overlap):
-        (ensemble,) = _fit(spark, planted, TreeSettings(), overlap=overlap)
-        margin = ensemble.margins(planted[_FEATURES].to_numpy())
-        return np.average(np.logaddexp(0, margin) - planted.sepsislabel * margin, weights=planted.w)
+def test_boosting_equals_a_brute_force_learner_on_one_partition_and_on_several(either_spark, planted):
+    settings = replace(_SHORT, trees=9)
+    _assert_brute_force(*_fit(either_spark, planted, settings), planted, settings)
+
 
-    assert loss(True) == pytest.approx(loss(False), rel=0.03)
+def test_folds_that_share_passes_equal_a_brute_force_learner_on_the_other_rows(splitting_spark, planted):
+    rows, candidates = splitting_spark.createDataFrame(planted), [_SHORT, replace(_SHORT, max_depth=2)]
+    for fold, ensembles in enumerate(fit_folds(rows, _FEATURES, "sepsislabel", "w", candidates, "fold_no", range(3))):
+        for ensemble, settings in zip(ensembles, candidates, strict=True):
+            _assert_brute_force(ensemble, planted[planted.fold_no != fold], settings)
+
+
+def test_bin_edges_are_quantiles_of_all_rows(either_spark, planted):
+    (ensemble,) = _fit(either_spark, planted.assign(a=np.arange(500.0)), replace(_SHORT, trees=1))
+    assert ensemble.edges[0] == list(np.quantile(np.arange(500.0), np.arange(1, 32) / 32, method="inverted_cdf"))
 
 
 def test_partitioned_leaf_values_are_newton_steps_on_all_rows(splitting_spark, planted):
-    settings = TreeSettings(trees=125, max_depth=2, feature_share="sqrt")
+    settings = TreeSettings(trees=85, max_depth=2, feature_share="sqrt")
     (ensemble,) = _fit(splitting_spark, planted, settings)
     codes, margin = encode(planted[_FEATURES].to_numpy(), ensemble.edges), np.full(len(planted), ensemble.prior)
     assert len(ensemble.trees) == settings.trees
@@ -132,11 +135,30 @@ def test_grids_and_settings():
         TreeSettings(row_share=0)
 
 
-def test_f1_is_weighted_and_zero_on_a_fold_without_positives(spark):
-    rows = spark.createDataFrame([(1, 1, 4), (1, 0, 4), (0, 1, 1)], "sepsislabel int, prediction int, w int")
-    assert PositiveF1().evaluate(rows) == 0.5
-    assert PositiveF1("w").evaluate(rows) == pytest.approx(8 / 13)
-    assert PositiveF1("w").evaluate(rows.where("sepsislabel = 0")) == 0
+def _tree_search(rows, **options):
+    useless, good = replace(_SHORT, min_leaf_rows=140), _SHORT
+    return grid_search(rows, [useless, good, good], features=_FEATURES, **options)
+
+
+def _stock_search(rows, **options):
+    tree = DecisionTreeClassifier(maxDepth=3)
+    grid = [{tree.minInstancesPerNode: least} for least in (140, 12, 12)]
+    return cross_validate(rows, tree, grid, features=_FEATURES, **options)
+
+
+@pytest.mark.parametrize(("run", "weighted"), [(_tree_search, True), (_tree_search, False), (_stock_search, True)])
+def test_a_search_scores_each_fold_left_out_and_the_first_better_candidate_wins(spark, planted, run, weighted):
+    planted = planted.assign(fold_no=planted.fold_no.mask((planted.row_id < 30) & (planted.sepsislabel == 0), 3))
+    rows = spark.createDataFrame(planted)
+    search = run(rows, folds=4, weighted_score=weighted)
+    assert search.best is search.trials[1] and search.best.cv_f1 > search.trials[0].cv_f1
+
+    weight = (planted.sepsislabel == 0).sum() / planted.sepsislabel.sum() if weighted else 1
+    expected = []
+    for _, fold in search.out_of_fold(rows).toPandas().groupby("fold_no"):
+        tp, fp, fn = (np.sum((fold.sepsislabel == a) & (fold.prediction == b)) for a, b in ((1, 1), (0, 1), (1, 0)))
+        expected.append(2 * weight * tp / max(2 * weight * tp + fp + weight * fn, 1))
+    assert search.best.fold_f1 == pytest.approx(expected) and min(expected[:3]) > 0.4 and expected[3] == 0
 
 
 def test_one_class_cannot_be_fitted(spark, planted):
@@ -151,14 +173,30 @@ def test_an_unfitted_model_refuses_to_predict_or_save(spark, planted, tmp_path):
         BoostedTreesModel().save(f"{tmp_path}/model")
 
 
-def test_the_model_can_be_saved_as_a_stage_of_a_spark_pipeline(spark, planted, tmp_path):
+def test_a_saved_model_scores_the_same(spark, planted, tmp_path):
     rows = spark.createDataFrame(planted)
     model = BoostedTrees(_SHORT, _FEATURES).fit(rows)
-    PipelineModel([model]).save(f"{tmp_path}/model")
-    loaded = PipelineModel.load(f"{tmp_path}/model")
+    loaded = BoostedTreesModel.load(model.save_in(tmp_path))
     assert column(loaded.transform(rows), "score") == column(model.transform(rows), "score")
 
 
+@pytest.mark.parametrize("query", [queries.margin_roc, queries.model_roundtrip, stream_model_scoring])
+def test_short_ensembles_still_rank_held_out_patients(spark, small_dir, query):
+    labels = run_sql(small_dir, f"SELECT row_id, sepsislabel FROM icu_hours WHERE {HELD_OUT}").to_pandas()
+    rows = query(spark, small_dir).select("row_id", "score").toPandas().merge(labels)
+    assert roc_area(rows.sepsislabel, rows.score) > 0.75
+
+
+def test_held_out_labels_never_affect_a_score(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "DEPTH_LIMITED", _SHORT)
+    flipped = f"SELECT * REPLACE (if({HELD_OUT}, (sepsislabel = 0)::INT, sepsislabel) AS sepsislabel) FROM icu_hours"
+    for name, statement in {"icu_hours": flipped, "holdout_patients": "FROM holdout_patients"}.items():
+        pq.write_table(run_sql(tiny_dir, statement), tmp_path / f"{name}.parquet")
+    before, after = (queries.gbdt_fit(spark, folder) for folder in (tiny_dir, tmp_path))
+    assert column(before, "sepsislabel") != column(after, "sepsislabel")
+    assert column(before, "score") == pytest.approx(column(after, "score"), abs=1e-12)
+
+
 @pytest.mark.parametrize("query", [queries.gbdt_fit, queries.leaf_limited_fit])
 def test_fits_predict_held_out_patients(spark, small_dir, query):
     rows = query(spark, small_dir).toPandas()

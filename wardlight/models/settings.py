@@ -9,8 +9,8 @@ from itertools import product
 class TreeSettings:
     """How one ensemble is grown.
 
-    ``row_share`` of the rows are drawn for each tree, and ``feature_share`` of the features (a fraction or
-    ``"sqrt"``) for each level of a tree.
+    ``row_share`` of the rows and ``feature_share`` of the features are drawn for each tree. The few features of
+    ``"sqrt"`` are drawn anew for each level, as are those of a forest.
     """
 
     trees: int = 200

@@ -27,6 +27,20 @@ def encode(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     return codes
 
 
+def histogram(codes: np.ndarray, node: np.ndarray, nodes: int, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Sums of slope, curvature and count over rows, indexed by those three, feature, the rows' ``node`` and code."""
+    # One complex addition makes all three sums. The imaginary part counts rows in its whole number
+    # and holds the curvature, scaled to stay below one half in total, in its fraction.
+    scale = 2 * curvature.sum() + 1
+    packed = np.empty(len(slope), complex)
+    packed.real, packed.imag = slope, 1 + curvature / scale
+    offsets, sums = node * SLOTS, np.zeros((len(codes), nodes * SLOTS), complex)
+    for target, code in zip(sums, codes):
+        np.add.at(target, offsets + code, packed)
+    count = np.floor(sums.imag)
+    return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(codes), nodes, SLOTS)
+
+
 @dataclass
 class Tree:
     """A complete binary tree in which node ``i`` has the children ``2i`` and ``2i + 1`` and the root is 1.
@@ -70,35 +84,14 @@ class Tree:
         """What this tree adds to each row's log-odds."""
         return self.value.take(self.route(codes))
 
-    def histogram(
-        self,
-        codes: np.ndarray,
-        features: np.ndarray,
-        slope: np.ndarray,
-        curvature: np.ndarray,
-        rows: np.ndarray | slice = slice(None),
-    ) -> np.ndarray:
-        """Sums of slope, curvature and count over ``rows``, indexed by those three, feature, deepest node and code."""
-        # One complex addition makes all three sums. The imaginary part counts rows in its whole number
-        # and holds the curvature, scaled to stay below one half in total, in its fraction.
-        scale = 2 * curvature.sum() + 1
-        packed = np.empty(len(slope), complex)
-        packed.real, packed.imag = slope, 1 + curvature / scale
-        offsets = self.route(codes)[rows] * SLOTS
-        sums = np.zeros((len(features), self.width * SLOTS), complex)
-        for target, feature in zip(sums, features):
-            np.add.at(target, offsets + codes[feature][rows], packed)
-        count = np.floor(sums.imag)
-        return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(features), self.width, SLOTS)
-
-    def split(self, histogram: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    def split(self, sums: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> np.ndarray:
         """Add a level, giving each deepest node the split that lowers the loss most. Returns the new nodes' sums."""
-        below = histogram.cumsum(axis=-1)
+        below = sums.cumsum(axis=-1)
         total = below[:, :1, :, -1:]
         # Missing values go left; features that have any are tried a second time with them on the right.
-        gappy = np.flatnonzero(histogram[2, :, :, 0].any(axis=1))
+        gappy = np.flatnonzero(sums[2, :, :, 0].any(axis=1))
         tried = np.append(np.arange(len(features)), gappy)
-        left = np.concatenate([below, below[:, gappy] - histogram[:, gappy, :, :1]], axis=1)
+        left = np.concatenate([below, below[:, gappy] - sums[:, gappy, :, :1]], axis=1)
         right = total - left
         fits = np.where(np.minimum(left[2], right[2]) >= min_leaf_rows, _fit(left) + _fit(right), 0)
 
@@ -107,7 +100,7 @@ class Tree:
         gain = fits[trial, nodes, cut] - _fit(total).ravel()
         useful = gain > 1e-9
         # Where training saw no missing value, later ones follow the majority.
-        saw_missing = histogram[2, tried[trial], nodes, 0] > 0
+        saw_missing = sums[2, tried[trial], nodes, 0] > 0
         majority_right = right[2, trial, nodes, cut] > left[2, trial, nodes, cut]
         missing_right = np.where(saw_missing, trial >= len(features), majority_right)
         self.feature = np.append(self.feature, features[tried[trial]])
@@ -117,10 +110,13 @@ class Tree:
         moved = right[:, trial, nodes, cut] * useful
         return np.stack([total.reshape(moved.shape) - moved, moved], axis=-1).reshape(3, -1)
 
-    def prune(self, leaves: int) -> None:
-        """Keep the splits that growing the best leaf first would have made before reaching ``leaves`` leaves."""
+    def prune(self, leaves: int, leaf_sums: np.ndarray) -> np.ndarray:
+        """Keep the splits that growing the best leaf first would have made before reaching ``leaves`` leaves.
+
+        Returns ``leaf_sums`` moved to the leaves that their rows reach now.
+        """
         if np.count_nonzero(self.gain) < leaves:
-            return
+            return leaf_sums
         gain = self.gain.tolist()
         kept = np.zeros(self.width, bool)
         frontier, splits_left = [1], leaves - 1
@@ -132,6 +128,10 @@ class Tree:
             kept[node] = True
             splits_left -= gain[node] > 0
         self.cut[~kept], self.missing_right[~kept], self.gain[~kept] = _NO_SPLIT, False, 0
+        reached = np.ones(self.width, np.intp)
+        for turn in reversed(range(self.depth)):
+            reached = 2 * reached + (np.arange(self.width) >> turn & kept[reached])
+        return np.array([np.bincount(reached - self.width, sums, self.width) for sums in leaf_sums])
 
     def close(self, leaf_sums: np.ndarray, learning_rate: float) -> None:
         """Give each leaf its Newton step."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.sql import double, named, with_columns
-from wardlight.operators import ordering
+from wardlight.operators import ordering, reshape
 from wardlight.operators.joins import attach, join_on
 from wardlight.runtime import settle
 
@@ -65,6 +65,17 @@ def describe(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     return _describe(settle(_value_counts(readings, by)), by)
 
 
+def quantile_edges(frame: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
+    """For each of the ``columns`` of a wide table, the exact quantiles that cut all its values into even ``bins``."""
+    by = [reshape.MEASURE_NO]
+    counts = settle(_value_counts(reshape.readings(frame, [], columns), by))
+    scans = {"seen": ordering.running_sum("times"), "n": ordering.group_sum("times")}
+    ranked = ordering.scan(counts, by, ["reading"], scans)
+    crossing = ranked.where(f"(seen - times) * {bins} DIV n < least(seen * {bins} DIV n, {bins - 1})")
+    edges = sorted(crossing.select(*by, "reading").collect())
+    return [[edge for of, edge in edges if of == number] for number in range(len(columns))]
+
+
 def box_statistics(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts. A whisker never ends inside the box."""
     counts = settle(_value_counts(readings, by))

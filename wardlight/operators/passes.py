@@ -12,7 +12,7 @@ from typing import Any, Self, TypeVar
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.arrow import Batches, in_tables_of
 from wardlight.limits import TRAINING_ROWS
@@ -26,11 +26,14 @@ _UPDATES_PER_CHECKPOINT = 10
 _MERGE_FAN_IN = 32
 
 
-def partitions_for(frame: DataFrame, rows: int, cores: int | None = None) -> int:
-    """How many partitions ``rows`` training rows get: one per core if they fill it, and more if they must."""
-    spark = frame.sparkSession
-    busy = min(cores or spark.sparkContext.defaultParallelism, math.ceil(rows / TRAINING_ROWS.of(spark)))
-    return max(1, busy, math.ceil(rows / _MOST_PARTITION_ROWS))
+def partitions_for(frame: DataFrame, rows: int, models: int = 1) -> int:
+    """How many partitions ``rows`` training rows get: one per core if they fill it, and more if they must.
+
+    Fitting several ``models`` at once is more work and takes more memory per row, but also has more sums to merge.
+    """
+    spark, load = frame.sparkSession, rows * math.sqrt(models)
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(load / TRAINING_ROWS.of(spark)))
+    return max(1, busy, math.ceil(load / _MOST_PARTITION_ROWS))
 
 
 def to_blocks(frame: DataFrame, convert: Callable[[pa.Table], Any]) -> RDD:
@@ -45,6 +48,16 @@ def to_blocks(frame: DataFrame, convert: Callable[[pa.Table], Any]) -> RDD:
     return frame.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def from_blocks(spark: SparkSession, batches: RDD, schema: str) -> DataFrame:
+    """The rows of an RDD of Arrow batches."""
+
+    def unpack(packed: Batches) -> Batches:
+        return (pickle.loads(block.as_buffer()) for blocks in packed for block in blocks["block"])
+
+    blocks = spark.createDataFrame(batches.map(lambda batch: (pickle.dumps(batch),)), "block binary")
+    return blocks.mapInArrow(unpack, schema)
+
+
 class Passes:
     """Blocks that stay cached for the length of a ``with`` statement.
 
@@ -63,8 +76,12 @@ class Passes:
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace each block by ``change`` of it, in the course of the next pass."""
+        self.replace(self.blocks.map(change))
+
+    def replace(self, blocks: RDD) -> None:
+        """Go on with ``blocks``, which derive from the present ones."""
         self._release(keep=1)
-        self._cached.append(self.blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self.blocks.checkpoint()
