@@ -1,3 +1,3 @@
 """Sepsis-prediction data preparation, training and evaluation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

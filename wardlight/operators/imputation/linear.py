@@ -1,15 +1,31 @@
 """Chained equations with ridge regressions: repeatable, and much cheaper than forests.
 
-A regression needs only the cross-products of its columns, so each visit is a single pass.
+A regression needs only the cross-products of its columns, so each visit is a single pass over the rows that observe
+something. Fitting yields a list of small steps, each of which refills the gaps of one column from the row alone.
+One scan then replays the steps on all rows, so the table itself is never shuffled, joined or rewritten on the way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wardlight.operators.imputation.chained import FAMILIES, ITERATIONS, ColumnSummary, Rows, Step, impute_chained
-from wardlight.operators.passes import Passes
+from wardlight.functions.arrow import Batches, with_matrix
+from wardlight.functions.sql import where_wide
+from wardlight.operators.imputation.chained import FAMILIES, ITERATIONS, ColumnSummary, Rows, summarise, visits
+from wardlight.operators.passes import Passes, partitions_for, to_blocks
+from wardlight.runtime import concurrently, ship_package, spread
+
+_DECIMALS = 9
+
+
+class _Step(NamedTuple):
+    """Refills the column ``target``: ``fills`` gives its new values from the rows' current ones."""
+
+    target: int
+    fills: Callable[[np.ndarray], np.ndarray]
 
 
 def impute_chained_linear(
@@ -21,9 +37,50 @@ def impute_chained_linear(
 ) -> DataFrame:
     """Fill each gap with its linear prediction from the rest of its family, clipped to the observed range.
 
-    Columns are standardised once, gaps start at the mean, and fills are given to nine decimals.
+    Columns are standardised once, gaps start at the mean, and fills are given to nine decimals. A column that is
+    observed nowhere takes no part and stays null.
     """
-    return impute_chained(hours, families, lambda _, columns: _Ridge(columns, penalty), iterations, decimals=9)
+    spark = hours.sparkSession
+    ship_package(spark)
+    chains = concurrently(spark, [partial(_fit_chain, hours, family, iterations, penalty) for family in families])
+
+    def fill(batches: Batches) -> Batches:
+        for batch in batches:
+            for names, steps in chains:
+                values, gaps, _ = _replay(steps, Rows.of(names, batch))
+                batch = with_matrix(batch, names, np.where(gaps, values.round(_DECIMALS), values))
+            yield batch
+
+    return spread(hours, "row_id").mapInArrow(fill, hours.schema)
+
+
+def _fit_chain(hours: DataFrame, family: Sequence[str], iterations: int, penalty: float) -> tuple[list, list[_Step]]:
+    columns = summarise(hours, family)
+    if not columns:
+        return [], []
+    names, ridge = [column.name for column in columns], _Ridge(columns, penalty)
+    steps = [ridge.start(target) for target in range(len(columns))]
+    if len(columns) == 1:
+        return names, steps
+
+    observing = where_wide(hours.select("row_id", *names), f"coalesce({', '.join(names)}) IS NOT NULL")
+    partitions = partitions_for(hours, max(column.observed for column in columns))
+    arranged = observing.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    with Passes(to_blocks(arranged, partial(Rows.of, names))) as rows:
+        pending = list(steps)
+        for target in visits(columns, iterations):
+            rows.update(partial(_replay, pending))
+            pending = [ridge.fit(rows, target)]
+            steps += pending
+    return names, steps
+
+
+def _replay(steps: Sequence[_Step], rows: Rows) -> Rows:
+    values = rows.values.copy(order="F")
+    for target, fills in steps:
+        gaps = np.flatnonzero(rows.gaps[:, target])
+        values[gaps, target] = fills(values.T.take(gaps, axis=1).T)
+    return rows._replace(values=values)
 
 
 class _Ridge:
@@ -31,10 +88,10 @@ class _Ridge:
         self.columns, self.penalty = columns, penalty
         self.mean, self.scale = np.array([(column.mean, column.scale) for column in columns]).T
 
-    def start(self, target: int) -> Step:
-        return Step(target, lambda values, ids: self.mean[target])
+    def start(self, target: int) -> _Step:
+        return _Step(target, lambda values: self.mean[target])
 
-    def fit(self, rows: Passes, target: int, visit: int) -> Step:
+    def fit(self, rows: Passes, target: int) -> _Step:
         def cross_products(block: Rows) -> np.ndarray:
             design = self._design(block.values[~block.gaps[:, target]])
             return design.T @ design
@@ -46,10 +103,10 @@ class _Ridge:
         coefficients[others] = np.linalg.solve(products[np.ix_(others, others)] + ridge, products[others, target])
         column = self.columns[target]
 
-        def predict(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        def predict(values: np.ndarray) -> np.ndarray:
             return (self._design(values) @ coefficients * column.scale + column.mean).clip(column.low, column.high)
 
-        return Step(target, predict)
+        return _Step(target, predict)
 
     def _design(self, values: np.ndarray) -> np.ndarray:
         """Standardised rows, with a last column of ones for the intercept, which is not penalised."""
