@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.compare import run_sql
 from tests.made_up import column, series
 from wardlight import limits
+from wardlight.functions import nearest
 from wardlight.functions.arrow import to_matrix
 from wardlight.functions.nearest import CLOSED, NO_DONOR, nearest_donors
 from wardlight.operators.imputation.knn import NEARLY, Family, impute_knn, knn_donors
@@ -54,6 +55,21 @@ def test_search_finds_exactly_the_nearest_donors(seed, rows, levels, missing, of
             assert got <= 0.1 + 1.5 * true
 
 
+def test_the_work_grows_far_slower_than_the_pairs_and_slack_saves_much_of_it(monkeypatch):
+    measured, distances = [], nearest._distances
+    monkeypatch.setattr(nearest, "_distances", lambda *rows: measured.append(distances(*rows)) or measured[-1])
+
+    def evaluations(rows, slack):
+        values = _random_rows(0, rows, 4000, 0.25)
+        measured.clear()
+        nearest_donors(values, np.where(np.isnan(values), np.inf, CLOSED), values, 3, slack)
+        return sum(lot.size for lot in measured if lot.ndim == 1)
+
+    exact = evaluations(24_000, nearest.EXACT)
+    assert exact < 6 * evaluations(6_000, nearest.EXACT) and exact < 24_000**2 / 100
+    assert evaluations(24_000, NEARLY) < 0.8 * exact
+
+
 def test_uniform_and_weighted_fills(spark):
     a, b = [1, 2, 3, 5, 9, None], [None, 10, 20, 40, 80, None]
     rows = impute_knn(series(spark, hr=a, sbp=b, ph=a, bun=b)).orderBy("row_id").collect()

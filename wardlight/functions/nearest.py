@@ -4,24 +4,29 @@ Rows are vectors with NaN for missing values. The distance of two rows is the ro
 over the columns that both observe, rounded to six decimals; rows that share none have no distance.
 """
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from wardlight.functions.boxes import BoxTree
+
 NO_DONOR = -1
 
 # The limit of a cell that wants no donors: no distance is below it.
 CLOSED = 0.0
 
-# So many donors are measured one by one. The others are screened in lots that grow up to the second number.
+# So many donors are measured one by one. The others follow in waves, each with so many times all donors before it.
 _MEASURED_DONORS = 192
-_SCREENED_DONORS = 8192
+_WAVE_GROWTH = 4
+
+# Receivers get a tree of their own once the square of their number is so many times the donors.
+_TREE_COST = 16
 
 # These bound the memory of one step.
 _RECEIVERS_AT_ONCE = 512
-_PAIRS_AT_ONCE = 1_000_000
+_PAIRS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,11 @@ class Slack:
     offset: float = 0.0
     factor: float = 1.0
 
+    def reach(self, to_beat: np.ndarray) -> np.ndarray:
+        """The unrounded distance from which on a donor is of no use to a cell whose farthest one is at ``to_beat``."""
+        unrounded = to_beat * (1 + 1e-12) - 0.49e-6
+        return np.clip((unrounded - self.offset) / self.factor, 0, 1e150)
+
 
 EXACT = Slack()
 
@@ -47,10 +57,14 @@ def nearest_donors(
     best = _Best(distance, np.full(distance.shape, NO_DONOR))
     for start in range(0, len(receivers), _RECEIVERS_AT_ONCE):
         _measure_all(best, start, receivers[start : start + _RECEIVERS_AT_ONCE], donors[:_MEASURED_DONORS])
-    if len(donors) > _MEASURED_DONORS:
-        patterns, later = _patterns(receivers), _Donors.of(donors)
-        for pattern in np.unique(patterns):
-            _screen(best, receivers, np.flatnonzero(patterns == pattern), later, slack)
+    start = _MEASURED_DONORS
+    while start < len(donors):
+        wave, searching = donors[start : start * _WAVE_GROWTH], slack.reach(best.distance[:, :, -1]).any(axis=1)
+        for takers in _sharing_a_tree(receivers, np.flatnonzero(searching), len(wave)):
+            own = _Best(best.distance[takers], best.donor[takers])
+            _search_wave(own, receivers[takers], wave, start, slack)
+            best.distance[takers], best.donor[takers] = own
+        start *= _WAVE_GROWTH
     return best
 
 
@@ -61,31 +75,12 @@ class _Best(NamedTuple):
     donor: np.ndarray
 
     def merge(self, cells: tuple[np.ndarray, np.ndarray], distance: np.ndarray, donor: np.ndarray) -> None:
-        """Take in a ranked row of later donors for each of ``cells``; those already held win ties."""
+        """Take in a row of other donors for each of ``cells``; the earlier donor wins a tie."""
         distance, donor = np.hstack([self.distance[cells], distance]), np.hstack([self.donor[cells], donor])
-        kept = np.arange(len(distance))[:, None], distance.argsort(axis=1, kind="stable")[:, : self.donor.shape[2]]
+        kept = np.arange(len(distance))[:, None], np.lexsort((donor, distance))[:, : self.donor.shape[2]]
         self.distance[cells], self.donor[cells] = distance[kept], donor[kept]
 
 
-class _Donors(NamedTuple):
-    """Donors by column. ``patterns`` lists the sets of observed columns that occur, and ``pattern_of`` each donor's."""
-
-    values: np.ndarray
-    zero_filled: np.ndarray
-    patterns: np.ndarray
-    pattern_of: np.ndarray
-
-    @classmethod
-    def of(cls, rows: np.ndarray) -> "_Donors":
-        _, examples, pattern_of = np.unique(_patterns(rows), return_index=True, return_inverse=True)
-        return cls(rows.T.copy(), np.nan_to_num(rows.T.copy()), ~np.isnan(rows[examples]), pattern_of)
-
-
-def _patterns(rows: np.ndarray) -> np.ndarray:
-    """Each row's observed columns as bits."""
-    return ~np.isnan(rows) @ (1 << np.arange(rows.shape[1]))
-
-
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Distances of arrays with the columns on their first axis, which broadcast otherwise; infinite for none."""
     squares = (first - second) ** 2
@@ -108,71 +103,64 @@ def _measure_all(best: _Best, start: int, receivers: np.ndarray, donors: np.ndar
     best.merge((start + rows, columns), *ranked)
 
 
-def _screen(best: _Best, receivers: np.ndarray, takers: np.ndarray, donors: _Donors, slack: Slack) -> None:
-    """Offer the donors that were not measured yet to the receivers ``takers``, which observe the same columns.
+def _sharing_a_tree(receivers: np.ndarray, searching: np.ndarray, donors: int) -> list[np.ndarray]:
+    """Groups of the ``searching`` receivers: by the columns that they observe if enough do alike, and all others.
 
-    One matrix product gives slightly low estimates of all squared distances, and only the pairs that could
-    improve a cell are measured. Equal receivers are searched once, and one with perfect matches drops out.
+    A receiver must follow both sides of every cut in a column that it lacks, so a tree without those soon pays.
     """
-    seen, gaps = (np.flatnonzero(np.isnan(receivers[takers[0]]) == missing) for missing in (False, True))
-    state = np.ascontiguousarray(np.hstack([receivers[takers[:, None], seen], best.distance[takers, :, -1]]))
-    _, firsts, twins = np.unique(state.view(f"V{state[0].nbytes}").ravel(), return_index=True, return_inverse=True)
-    searching = takers[firsts]
-
-    shares, offers = donors.patterns[:, seen], donors.patterns[:, gaps]
-    weights = (shares / np.maximum(shares.sum(axis=1, keepdims=True), 1)).T.copy()
-    # Donors of a kind can fill the same gaps, so a receiver wants them up to the same distance.
-    _, kinds, kind_of = np.unique(offers @ (1 << gaps), return_index=True, return_inverse=True)
-    givers = np.flatnonzero((shares.any(axis=1) & offers.any(axis=1))[donors.pattern_of])
-    givers, size = givers[givers >= _MEASURED_DONORS], _MEASURED_DONORS
-
-    while len(givers) and len(searching := searching[_reach(best, searching, gaps, slack).any(axis=1)]):
-        lot, givers, size = givers[:size], givers[size:], min(4 * size, _SCREENED_DONORS)
-        pattern = donors.pattern_of[lot]
-        y_terms = _donor_terms(np.array([donors.zero_filled[j].take(lot) for j in seen]), weights.take(pattern, axis=1))
-        for rows in np.array_split(searching, math.ceil(len(searching) * max(len(lot), 1024) / _PAIRS_AT_ONCE)):
-            x, reach = receivers[rows, seen[:, None]], _reach(best, rows, gaps, slack)
-            wanted = (offers[kinds][:, :, None] * reach.T.copy() ** 2).max(axis=1)
-            giver, taker = _below(y_terms.T, np.vstack([x * x, x, np.ones(len(rows))]), wanted, kind_of[pattern])
-            if len(giver):
-                distances = _distances(x.take(taker, axis=1), donors.values[seen[:, None], lot[giver]])
-                _enter(best, rows[taker], lot[giver], distances, gaps, offers[pattern[giver]])
-    best.distance[takers], best.donor[takers] = best.distance[takers[firsts[twins]]], best.donor[takers[firsts[twins]]]
-
-
-def _below(left: np.ndarray, right: np.ndarray, bounds: np.ndarray, bound_of: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows and columns where ``left @ right < bounds[bound_of]``, in strips that fit the processor's cache."""
-    height, width = 32_768 // right.shape[1], right.shape[1]
-    strips = (slice(top, top + height) for top in range(0, len(left), height))
-    found = [np.flatnonzero(left[rows] @ right < bounds[bound_of[rows]]) + rows.start * width for rows in strips]
-    return np.divmod(np.concatenate(found), width)
-
-
-def _donor_terms(y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What multiplies ``(x * x, x, 1)`` to give the weighted sum of ``(x - y) ** 2``, less a margin for rounding."""
-    low, weighted = 1 - 1e-13, weights * y
-    return np.vstack([low * weights, -2 * weighted, low * (weighted * y).sum(axis=0)])
-
-
-def _reach(best: _Best, rows: np.ndarray, gaps: np.ndarray, slack: Slack) -> np.ndarray:
-    """For each gap of ``rows``, the unrounded distance from which on a later donor is of no use."""
-    unrounded = best.distance[rows[:, None], gaps, -1] * (1 + 1e-12) - 0.49e-6
-    return np.clip((unrounded - slack.offset) / slack.factor, 0, 1e150)
+    patterns = ~np.isnan(receivers[searching]) @ (1 << np.arange(receivers.shape[1]))
+    _, alike, counts = np.unique(patterns, return_inverse=True, return_counts=True)
+    groups = np.where(counts[alike] ** 2 >= _TREE_COST * donors, alike, -1)
+    return [searching[groups == group] for group in np.unique(groups)]
+
+
+def _search_wave(best: _Best, receivers: np.ndarray, wave: np.ndarray, first_donor: int, slack: Slack) -> None:
+    """Offer every receiver the donors of ``wave`` that are nearer than those it has from earlier waves.
+
+    Few are, however large the wave, and a tree finds them without touching the others. Of equal donors only the
+    earliest can be wanted, and a receiver with perfect matches has no reach left.
+    """
+    points, values, to_beat = receivers.T.copy(), wave.T.copy(), best.distance[:, :, -1].T.copy()
+    reach = slack.reach(to_beat)
+    tree, k = BoxTree(wave * ~np.isnan(receivers).all(axis=0)), best.donor.shape[2]
+    by_leaf = np.argsort(tree.leaf_of, kind="stable")
+    leaf_bounds = np.searchsorted(tree.leaf_of[by_leaf], np.arange(tree.leaf_of.max() + 2))
+
+    for takers, leaves in _in_lots(tree.rows_near(points, reach)):
+        entries = leaf_bounds[leaves, None] + np.arange(k)
+        pair, rank = np.nonzero(entries < leaf_bounds[leaves + 1, None])
+        takers, givers = takers[pair], by_leaf[entries[pair, rank]]
+        given = values.take(givers, axis=1)
+        distances = _distances(points.take(takers, axis=1), given)
+        column, pair = np.nonzero((distances <= to_beat.take(takers, axis=1)) & ~np.isnan(given))
+        rows, columns = _enter(best, takers[pair], column, first_donor + givers[pair], distances[pair])
+        # The wave's other donors may be earlier, so an equal distance is still of use.
+        to_beat[columns, rows] = farthest = best.distance[rows, columns, -1]
+        reach[columns, rows] = np.minimum(reach[columns, rows], slack.reach(farthest + 1e-6))
+
+
+def _in_lots(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Gather runs of pairs until they are worth a step."""
+    held, count = [], 0
+    for run in pairs:
+        held.append(run)
+        if (count := count + len(run[0])) >= _PAIRS_AT_ONCE:
+            yield np.hstack(held)
+            held, count = [], 0
+    if count:
+        yield np.hstack(held)
 
 
 def _enter(
-    best: _Best, takers: np.ndarray, givers: np.ndarray, distances: np.ndarray, gaps: np.ndarray, offers: np.ndarray
-) -> None:
-    """Enter measured pairs, which come in the order of their donors, into the gaps that they improve."""
+    best: _Best, takers: np.ndarray, columns: np.ndarray, givers: np.ndarray, distances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Offer each donor to one cell, and return the distinct cells."""
     _, width, k = best.donor.shape
-    nearest_first = distances.argsort(kind="stable")
-    improves = offers & (distances[:, None] < best.distance[takers[:, None], gaps, -1])
-    place, gap = np.nonzero(improves[nearest_first])
-    cell = takers[nearest_first[place]] * width + gaps[gap]
-    cell, place = np.divmod(np.sort(cell * len(takers) + place), len(takers))
-
+    pair = np.lexsort((givers, distances, takers * width + columns))
+    cell = takers[pair] * width + columns[pair]
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     entries = starts[:, None] + np.arange(k)
     filled = entries < np.append(starts[1:], len(cell))[: len(starts), None]
-    pairs = nearest_first[place[entries * filled]]
-    best.merge(np.divmod(cell[starts], width), np.where(filled, distances[pairs], np.inf), givers[pairs])
+    ranked, cells = pair[entries * filled], np.divmod(cell[starts], width)
+    best.merge(cells, np.where(filled, distances[ranked], np.inf), givers[ranked])
+    return cells

@@ -1,10 +1,10 @@
 """Exact nearest-donor search in series too long for one task, without comparing all pairs of rows.
 
-A series' donors are taken in *waves* by ``row_id``, each many times larger than the last. Within a wave
-they are sorted by the columns they observe and by value, and cut into *tiles* of bounded size. A row with
-gaps travels only to the tiles whose value ranges leave room for a donor strictly nearer than those it has
-from earlier waves. So its reach shrinks as the waves grow, and a row with perfect matches stops
-travelling at all. A tile that draws many rows is copied to several tasks.
+A series' donors are taken in *waves* by ``row_id``, each many times larger than the last, and a wave is cut into
+:mod:`~wardlight.operators.imputation.tiles` of bounded size. A row with gaps travels only to the tiles whose boxes
+leave room for a donor strictly nearer than those it has from earlier waves. So its reach shrinks as the waves grow,
+and a row with perfect matches stops travelling at all. A tile that draws many rows is copied to several tasks, each
+of which indexes it for its visitors.
 """
 
 from collections.abc import Sequence
@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import lists_to_matrix, to_matrix
+from wardlight.functions.arrow import lists_to_matrix
 from wardlight.functions.nearest import CLOSED, NO_DONOR, Slack, nearest_donors
 from wardlight.functions.sql import array, double, named, where_wide, with_columns
 from wardlight.limits import SEARCH_ROWS
+from wardlight.operators.imputation.tiles import SERIES, Tiles
 from wardlight.operators.joins import attach
 from wardlight.operators.ordering import with_rank
 from wardlight.operators.reshape import MEASURE_NO
-from wardlight.runtime import settle, ship_package, shuffle_partitions
+from wardlight.runtime import settle, ship_package, shuffle_partitions, spread
 
 DONOR_SCHEMA = (
     f"row_id bigint, {MEASURE_NO} int, donor_rank int, paciente bigint, "
@@ -35,8 +36,7 @@ _WAVE_GROWTH = 16
 # A task holds this many donors for each row that it searches for.
 _DONORS_PER_VISITOR = 5
 
-_SERIES = ("paciente", "family")
-_TILE = (*_SERIES, "tile")
+_TILE = (*SERIES, "tile")
 
 
 @dataclass(frozen=True)
@@ -79,17 +79,17 @@ def first_measures(families: Sequence[Family]) -> list[int]:
 def search_long_series(hours: DataFrame, families: Sequence[Family], slack: Slack) -> DataFrame:
     """The nearest donors of every missing cell of ``hours``, as rows of :data:`DONOR_SCHEMA`."""
     ship_package(hours.sparkSession)
-    points = _tiled_points(hours, families)
-    boxes = settle(_boxes(points, _width(families)))
+    tile_rows = _DONORS_PER_VISITOR * SEARCH_ROWS.of(hours.sparkSession)
+    points = _points_in_waves(hours, families, tile_rows)
     wanted = f"{array(family.neighbours for family in families for _ in family.columns)}[{MEASURE_NO}]"
     rank = f"row_number() OVER (PARTITION BY row_id, {MEASURE_NO} ORDER BY distance, donor_row_id)"
 
     def search(wave: int, farthest: DataFrame | None) -> DataFrame:
-        receivers, in_wave = _unfinished(points, farthest, families, slack), f"wave = {wave}"
-        return _search_wave(receivers, points.where(in_wave), boxes.where(in_wave), families, slack)
+        tiles = Tiles(_earliest_of_equals(points.where(f"wave = {wave}"), families), tile_rows, _width(families))
+        return _search_wave(_unfinished(points, farthest, families, slack), tiles, families, slack)
 
     donors = search(0, None)
-    for wave in range(1, boxes.selectExpr("coalesce(max(wave), 0) + 1").first()[0]):
+    for wave in range(1, points.selectExpr("coalesce(max(wave), 0) + 1").first()[0]):
         donors = settle(donors)
         nearer = search(wave, donors.where(f"donor_rank = {wanted}"))
         donors = with_columns(donors.unionByName(nearer), {"donor_rank": rank}).where(f"donor_rank <= {wanted}")
@@ -100,37 +100,23 @@ def _width(families: Sequence[Family]) -> int:
     return max(len(family.columns) for family in families)
 
 
-def _tiled_points(hours: DataFrame, families: Sequence[Family]) -> DataFrame:
-    """One row per hour and family with any value: the ``point``, its ``pattern`` of observed columns, wave and tile."""
-
-    def point(number: int, family: Family) -> str:
-        pattern = " + ".join(f"if({c} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(family.columns))
-        return f"struct({number} AS family, {pattern} AS pattern, {array(family.columns)} AS point)"
-
-    tile_rows = _DONORS_PER_VISITOR * SEARCH_ROWS.of(hours.sparkSession)
-    each_family = f"inline({array(point(number, family) for number, family in enumerate(families))})"
-    points = hours.selectExpr("paciente", "row_id", each_family).where("pattern != 0")
-    wave = f"int(ceil(log({_WAVE_GROWTH}, ceil(nth / {tile_rows}))))"
-    waves = settle(with_columns(with_rank(points, _SERIES, ["row_id"], "nth"), {"wave": wave}).drop("nth"))
-    first_wave, later = waves.where("wave = 0").withColumn("tile", F.lit(0).cast("bigint")), waves.where("wave > 0")
-    if later.isEmpty():
-        return first_wave
-    by_value = with_rank(later, [*_SERIES, "wave"], ["pattern", "point", "row_id"], "nth")
-    return settle(first_wave.unionByName(with_columns(by_value, {"tile": f"(nth - 1) DIV {tile_rows}"}).drop("nth")))
-
+def _points_in_waves(hours: DataFrame, families: Sequence[Family], first_wave: int) -> DataFrame:
+    """One row per hour and family with any value, with that ``point`` and its ``wave``."""
+    points = (f"struct({number} AS family, {array(each.columns)} AS point)" for number, each in enumerate(families))
+    usable = hours.selectExpr("paciente", "row_id", f"inline({array(points)})").where("array_max(point) IS NOT NULL")
+    wave = f"int(ceil(log({_WAVE_GROWTH}, ceil(nth / {first_wave}))))"
+    return settle(with_columns(with_rank(usable, SERIES, ["row_id"], "nth"), {"wave": wave}).drop("nth"))
 
-def _boxes(points: DataFrame, width: int) -> DataFrame:
-    """Per tile, the columns that any of its rows observes, and the range of each column that all of them do."""
 
-    def bounds(extreme: str) -> str:
-        return array(f"if(count(get(point, {j})) = count(*), {extreme}(get(point, {j})), NULL)" for j in range(width))
-
-    box = {"offered": "bit_or(pattern)", "low": bounds("min"), "high": bounds("max")}
-    return points.groupBy(*_TILE, "wave").agg(*named(box))
+def _earliest_of_equals(points: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """Ties go to the earlier donor, so later copies of a point can never be chosen. No cut could part them either."""
+    numbered = with_columns(points, {"nth": "row_number() OVER (PARTITION BY paciente, family, point ORDER BY row_id)"})
+    most = max(family.neighbours for family in families)
+    return settle(numbered.where(f"nth <= {most}").select(*SERIES, "row_id", "point"))
 
 
 def _unfinished(points: DataFrame, farthest: DataFrame | None, families: Sequence[Family], slack: Slack) -> DataFrame:
-    """The points that a donor could still improve, with the distance to beat per column in ``limit_0`` and so on.
+    """The points that a donor could still improve, with the distance to beat for each column in ``limits``.
 
     ``farthest`` holds the last-ranked donor of every cell that has its full number; None before the first wave.
     """
@@ -144,35 +130,19 @@ def _unfinished(points: DataFrame, farthest: DataFrame | None, families: Sequenc
         points = points.join(reached, ["row_id", "family"], "left")
         to_beat = {j: f"coalesce(limit_{j}, {to_beat[j]})" for j in columns}
 
-    is_gap = {j: f"{j} < size(point) AND bit_get(pattern, {j}) = 0" for j in columns}
-    limits = {f"limit_{j}": f"if({is_gap[j]}, {to_beat[j]}, {double(CLOSED)})" for j in columns}
-    limited = with_columns(points.drop("wave", "tile"), limits)
-    return settle(where_wide(limited, f"array_max({array(limits)}) > {double(slack.offset)}"))
-
-
-def _route(receivers: DataFrame, boxes: DataFrame, width: int, slack: Slack) -> DataFrame:
-    """Pair each receiver with the tiles that may hold a donor within its limits."""
-    limit = f"greatest(0D, {', '.join(f'if(offered & {1 << j}L = 0, 0D, limit_{j})' for j in range(width))})"
-    reach = f"({limit} - {double(slack.offset)}) / {double(slack.factor)}"
-    outside = (f"greatest(low[{j}] - get(point, {j}), get(point, {j}) - high[{j}], 0D)" for j in range(width))
-    least_squares = " + ".join(f"if(low[{j}] IS NULL, 0D, pow({gap}, 2))" for j, gap in enumerate(outside))
-    return attach(receivers, boxes, _SERIES, "inner").where(
-        f"pattern & offered != 0 AND sqrt(({least_squares}) / greatest(bit_count(pattern & offered), 1)) < {reach}"
-    )
+    limits = array(f"if(get(point, {j}) IS NULL, {to_beat[j]}, {double(CLOSED)})" for j in columns)
+    limited = points.selectExpr(*SERIES, "row_id", "point", f"slice({limits}, 1, size(point)) AS limits")
+    return settle(spread(where_wide(limited, f"array_max(limits) > {double(slack.offset)}"), "row_id"))
 
 
-def _search_wave(
-    receivers: DataFrame, donors: DataFrame, boxes: DataFrame, families: Sequence[Family], slack: Slack
-) -> DataFrame:
+def _search_wave(receivers: DataFrame, tiles: Tiles, families: Sequence[Family], slack: Slack) -> DataFrame:
     """Bring receivers and tiles together, and return the donors that beat the receivers' limits."""
-    spark, width = receivers.sparkSession, _width(families)
-    limits = [f"limit_{j}" for j in range(width)]
-    demand = _route(receivers, boxes, width, slack).groupBy(*_TILE).count()
-    copies = settle(demand.selectExpr(*_TILE, f"ceil(count / {SEARCH_ROWS.of(spark)}) AS copies"))
-    visitors = _route(receivers, boxes.join(copies, list(_TILE)), width, slack).selectExpr(
-        *_TILE, "pmod(xxhash64('copy', row_id), copies) AS copy", "row_id", "point", *limits
+    spark, visits = receivers.sparkSession, tiles.visits(receivers, slack)
+    copies = settle(visits.groupBy(*_TILE).agg(F.ceil(F.count("*") / SEARCH_ROWS.of(spark)).alias("copies")))
+    visitors = attach(visits, copies, _TILE, "inner").selectExpr(
+        *_TILE, "pmod(xxhash64('copy', row_id), copies) AS copy", "row_id", "point", "limits"
     )
-    hosts = attach(donors, copies, _TILE, "inner").selectExpr(
+    hosts = attach(tiles.donors, copies, _TILE, "inner").selectExpr(
         *(f"{key} AS host_{key}" for key in _TILE),
         "explode(sequence(0L, copies - 1)) AS host_copy",
         "row_id AS donor_row_id",
@@ -185,7 +155,7 @@ def _search_wave(
         family = visiting["family"][0].as_py()
         hosting = hosting.sort_by("donor_row_id")
         values, points = lists_to_matrix(hosting["donor_point"]), lists_to_matrix(visiting["point"])
-        to_beat = to_matrix(visiting, limits[: points.shape[1]])
+        to_beat = lists_to_matrix(visiting["limits"])
         nearest = nearest_donors(points, to_beat, values, families[family].neighbours, slack)
         return donor_table(
             visiting, first_measures(families)[family], nearest, hosting["donor_row_id"].to_numpy(), values
