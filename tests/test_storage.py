@@ -1,5 +1,10 @@
 """Stored tables, CSV files and the jobs that write them."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -10,6 +15,8 @@ from wardlight.plans.imputations import FILLED_COLUMNS, fill_collections, serve,
 from wardlight.plans.intake import validate
 from wardlight.plans.results import Results, Run
 from wardlight.schema import CHART_COLUMNS, CHART_TYPES
+from wardlight.sources import store
+from wardlight.sources.buckets import BucketedTable
 from wardlight.sources.csv import read_hours_csv, write_hours_csv
 from wardlight.sources.store import KeyedTable, Table, folder_name, folder_name_sql
 from wardlight.sources.tables import data_version, read_hours, read_table
@@ -34,12 +41,58 @@ def test_replace_leaves_nothing_and_append_merges_nothing(spark, tmp_path, file_
     assert len(list((tmp_path / "my table").iterdir())) == 2
 
 
-def test_replace_deletes_nothing_that_another_run_wrote(spark, tmp_path):
+def test_a_replace_through_another_object_leaves_nothing_either(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(5).selectExpr("id", "'x' AS old"))
+    Table(spark, tmp_path).replace(spark.range(3))
+    plain = spark.read.option("mergeSchema", True).parquet(str(tmp_path))
+    assert plain.count() == 3 and "old" not in plain.columns
+
+
+def test_replace_deletes_nothing_that_another_run_wrote_but_lists_it(spark, tmp_path, monkeypatch):
     Table(spark, tmp_path).replace(spark.range(3))
-    before = set(tmp_path.rglob("*"))
+    before, (old,) = set(tmp_path.rglob("*")), Table(spark, tmp_path).commits()
+    monkeypatch.setattr(store, "_own_commits", {})
     Table(spark, tmp_path).replace(spark.range(1))
     assert before < set(tmp_path.rglob("*"))
-    assert _ids(Table(spark, tmp_path)) == [0]
+    assert _ids(Table(spark, tmp_path)) == [0] and Table(spark, tmp_path).superseded() == [old.path]
+
+
+def test_a_frame_stays_readable_across_a_rewrite_and_older_ones_are_cleared_away(splitting_spark, tmp_path):
+    plain = KeyedTable(splitting_spark, tmp_path / "plain", ["id"])
+    for table in (plain, BucketedTable(splitting_spark, tmp_path / "bucketed", ["id"], "0")):
+        frames = []
+        for step in range(6):
+            table.merge(splitting_spark.range(step, step + 1))
+            frames.append(table.read())
+            assert [frame.count() for frame in frames[-3:]] == list(range(1, step + 2))[-3:]
+    assert [len(list(tmp_path.glob(f"{name}/commit=*"))) for name in ("plain", "bucketed/buckets")] == [4, 4]
+
+
+def test_a_merge_reads_and_compacts_only_its_own_buckets(splitting_spark, tmp_path):
+    table = BucketedTable(splitting_spark, tmp_path / "my table", ["id"], "id DIV 10")
+    table.merge(splitting_spark.range(50).selectExpr("id", "0 AS step"))
+    for step in (1, 2, 3):
+        table.merge(splitting_spark.range(20, 20 + step).selectExpr("id", f"{step} AS step"))
+    assert dict(table.read().collect()) == dict.fromkeys(range(50), 0) | {20: 3, 21: 3, 22: 3}
+    assert [path.name for path in tmp_path.glob("*/buckets/commit=000000000[2-9]*/bucket=*")] == ["bucket=2"] * 3
+    assert len(table.read([2]).inputFiles()) == 2 and table.read([]).count() == 0
+
+
+def test_a_second_application_finds_what_the_first_one_kept(tmp_path):
+    job = """
+import sys
+from wardlight.runtime import build_session, lasting_folder
+from wardlight.sources.store import Table
+spark = build_session(settings={"spark.master": "local[1]"})
+spark.sparkContext.setCheckpointDir(sys.argv[1])
+print(Table(spark, lasting_folder(spark, "job")).read_or_compute(lambda: spark.range(int(sys.argv[2]))).count())
+"""
+    without_defaults = os.environ | {"SPARK_CONF_DIR": str(tmp_path)}
+    for rows in ("3", "99"):
+        command = [sys.executable, "-c", job, str(tmp_path), rows]
+        said = subprocess.run(command, env=without_defaults, cwd=Path(__file__).parents[1], capture_output=True)
+        assert said.stdout.split()[-1:] == [b"3"], said.stderr
+    assert (tmp_path / "wardlight/jobs/job").is_dir()
 
 
 def test_a_half_written_result_is_not_taken_for_a_finished_one(spark, tmp_path):
@@ -79,11 +132,11 @@ def test_folder_names_agree_in_python_and_sql(spark):
 
 
 def test_a_collection_is_computed_only_once(spark, tmp_path):
-    store, hours = fill_collections(spark, tmp_path), series(spark, hr=[1, 2]).select(*FILLED_COLUMNS)
-    first = serve(store, ["mine", "unknown"], {"mine": lambda: hours})
+    stored, hours = fill_collections(spark, tmp_path), series(spark, hr=[1, 2]).select(*FILLED_COLUMNS)
+    first = serve(stored, ["mine", "unknown"], {"mine": lambda: hours})
     assert column(first, "from_store") == [False, False]
-    assert column(serve(store, ["mine"], {"mine": _never}), "from_store") == [True, True]
-    assert "Mine" not in store
+    assert column(serve(stored, ["mine"], {"mine": _never}), "from_store") == [True, True]
+    assert "Mine" not in stored
 
 
 def test_a_stored_imputation_is_reused_only_for_the_same_version_and_settings(spark, tmp_path):
@@ -117,7 +170,18 @@ def test_recording_a_run_again_replaces_only_that_run(spark, tmp_path):
 
 def test_csv_round_trip(spark, awkward_dir, tmp_path):
     write_hours_csv(read_table(spark, awkward_dir, "icu_hours").repartition(3), tmp_path / "csv")
-    assert_same_rows(read_hours_csv(spark, tmp_path / "csv"), read_hours(spark, awkward_dir).select(*CHART_COLUMNS))
+    expected = read_hours(spark, awkward_dir).selectExpr(*CHART_COLUMNS, "string(hospital_id)")
+    assert_same_rows(read_hours_csv(spark, tmp_path / "csv").drop("charted_at", "received_at"), expected)
+
+
+def test_derived_row_ids_follow_file_and_line_however_the_files_are_split(spark, tiny_dir, tmp_path):
+    hours = read_table(spark, tiny_dir, "icu_hours").withColumnRenamed("row_id", "place")
+    write_hours_csv(hours.repartitionByRange(3, "place").sortWithinPartitions("place"), tmp_path / "csv")
+    expected = list(enumerate(str(place) for (place,) in sorted(hours.select("place").collect())))
+    for split_bytes in (7_000, 1 << 27):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert sorted(read_hours_csv(session, tmp_path / "csv").select("row_id", "place").collect()) == expected
 
 
 def _write_csv(path, **fields):
@@ -128,12 +192,13 @@ def _write_csv(path, **fields):
 
 
 def test_csv_with_other_column_names_and_no_row_id(spark, tmp_path):
-    renamed = {"temp_c": None, "temp": "37.5", "map_bp": None, "map": "NA", "icu_day": None, "note": "x"}
+    renamed = {"temp_c": None, "temp": "37.5", "map_bp": None, "map": "NA", "icu_day": None}
+    renamed |= {"note": "x", "a.b": "-9999"}
     path = _write_csv(tmp_path / "a.csv", iculos="25", gender="1.0", hr="", ph="nan", sepsislabel="-9999.0", **renamed)
     rows = read_hours_csv(spark, path).select(
-        "row_id", "icu_day", "temp_c", "map_bp", "hr", "ph", "gender", "sepsislabel"
+        "row_id", "icu_day", "temp_c", "map_bp", "hr", "ph", "gender", "sepsislabel", "note", "`a.b`"
     )
-    assert list(map(tuple, rows.collect())) == [(n, 2, 37.5, None, None, None, 1, None) for n in range(2)]
+    assert list(map(tuple, rows.collect())) == [(n, 2, 37.5, None, None, None, 1, None, "x", None) for n in range(2)]
 
 
 def test_csv_that_does_not_fit_the_schema_fails(spark, tmp_path):

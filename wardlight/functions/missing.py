@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.sql import with_columns
+from wardlight.functions.sql import quoted, with_columns
 from wardlight.schema import OPTIONAL_COLUMNS, SENTINEL
 
 
@@ -13,10 +13,15 @@ def observed(column: str) -> str:
     return f"if({column} = {SENTINEL} OR isnan({column}), NULL, {column})"
 
 
+def observed_text(text: str) -> str:
+    """SQL for a field of a text file, or null where it spells a missing value."""
+    return f"if({text} IN ('', 'NA', 'NaN') OR try_cast({text} AS double) <=> {SENTINEL}, NULL, {text})"
+
+
 def markers_to_null(frame: DataFrame, columns: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
     """Turn NaN and the sentinel into null in those of ``columns`` that ``frame`` has.
 
     This comes before anything else, because Spark sorts NaN above every number: ``NaN > 38`` is true.
     """
     present = set(frame.columns)
-    return with_columns(frame, {column: observed(column) for column in columns if column in present})
+    return with_columns(frame, {column: observed(quoted(column)) for column in columns if column in present})

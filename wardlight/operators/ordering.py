@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.sql import array, named, with_columns
 from wardlight.limits import BLOCK_ROWS
-from wardlight.operators.joins import join_on
+from wardlight.operators.joins import attach, join_on
+from wardlight.runtime import settle
 
 POSITION = "_position"
 
@@ -135,6 +136,17 @@ def with_rank(frame: DataFrame, group: Sequence[str], order: Sequence[str], name
     return scan(frame, group, order, {}, numbered=True).withColumnRenamed(POSITION, name)
 
 
+def with_row_ids(frame: DataFrame, parts: Sequence[str], position: str) -> DataFrame:
+    """Add a ``row_id`` that ascends with the columns ``parts``, such as a file, and then with the ``position`` there.
+
+    Only one row per part is sorted. Ids start at 0 and have holes only where positions do.
+    """
+    span = {"_last": f"max({position})", "_ids": f"1L + max({position}) - min({position})"}
+    ends = scan(settle(frame.groupBy(*parts).agg(*named(span))), [], parts, {"_end": running_sum("_ids")})
+    placed = attach(frame, settle(ends.selectExpr(*parts, "_end - 1 - _last AS _offset")), parts, spread_by=[position])
+    return with_columns(placed, {"row_id": f"{position} + _offset"}).drop("_offset")
+
+
 def _windows(group: Sequence[str], order: Sequence[str]) -> dict[str, str]:
     """The window clauses that scans refer to.
 
