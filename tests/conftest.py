@@ -22,7 +22,7 @@ _TINY_LIMITS = {
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": os.environ.get("TEST_MASTER", "local[*]"),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from wardlight import __version__
 from wardlight.operators.imputation.strategies import impute, strategy_name
 from wardlight.operators.reshape import stack
-from wardlight.schema import HOUR_TYPES, MEASURES, ROW_KEYS, ddl
+from wardlight.schema import HOUR_TYPES, LABS, MEASURES, ROW_KEYS, VITALS, ddl
 from wardlight.sources.store import Collections, Table, folder_name
 
 FILLED_COLUMNS = (*ROW_KEYS, *MEASURES)
 
 
 def stored_imputation(
-    hours: DataFrame, strategy: str, folder: str, data_version: str, fill_value: float | None = None
+    hours: DataFrame,
+    strategy: str,
+    folder: str,
+    data_version: str,
+    fill_value: float | None = None,
+    vitals: Sequence[str] = VITALS,
+    labs: Sequence[str] = LABS,
 ) -> DataFrame:
     """``hours`` filled by ``strategy``: read from ``folder`` if a run has finished it, else computed and stored.
 
@@ -23,9 +29,10 @@ def stored_imputation(
     input's columns and the library's version, so a stale one is never served.
     """
     strategy = strategy_name(strategy)
-    identity = folder_name(f"{data_version} {fill_value} {__version__} {hours.schema.simpleString()}")
+    settings = f"{fill_value} {list(vitals)} {list(labs)}"
+    identity = folder_name(f"{data_version} {settings} {__version__} {hours.schema.simpleString()}")
     table = Table(hours.sparkSession, f"{folder}/{strategy}/{identity}")
-    return table.read_or_compute(lambda: impute(hours, strategy, fill_value))
+    return table.read_or_compute(lambda: impute(hours, strategy, fill_value, vitals, labs))
 
 
 def fill_collections(spark: SparkSession, folder: str) -> Collections:

@@ -45,6 +45,15 @@ JUDGED_LINES_SQL = f"""(
     FROM present
 )"""
 
+# The accepted lines as observations, with two of the columns that the standard schema lacks.
+DELIVERED_HOURS_SQL = f"""(
+    SELECT row_number() OVER (ORDER BY file_id, line_no) AS row_id, file_id, line_no,
+           {", ".join(f"try_cast({c} AS {kind}) AS {c}" for c, kind in CHART_TYPES.items())},
+           nullif(if(regexp_full_match(etco2, {_DECIMAL}), try_cast(etco2 AS DOUBLE), NULL), -9999) AS etco2,
+           if({_IS_MARKER.format(c="remark")}, NULL, remark) AS remark
+    FROM (SELECT *, {each(_FIELD + " AS {c}", ["etco2", "remark"])} FROM {JUDGED_LINES_SQL} WHERE reason IS NULL)
+)"""
+
 SENTINEL_TO_NULL_SQL = f"SELECT {CHART} FROM {HOURS}"
 
 

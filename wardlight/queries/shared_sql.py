@@ -60,21 +60,22 @@ UPDATED_HOURS = """(
 )"""
 
 
-def series_filled(table: str) -> str:
+def series_filled(table: str, vitals: Sequence[str] = VITALS, labs: Sequence[str] = LABS) -> str:
     """``table`` with vitals interpolated and labs carried."""
     before, after = f"last_value({{c}} IGNORE NULLS) {UP_TO_HERE}", f"first_value({{c}} IGNORE NULLS) {FROM_HERE}"
     start, end = f"max(if({{c}} IS NULL, NULL, nth)) {UP_TO_HERE}", f"min(if({{c}} IS NULL, NULL, nth)) {FROM_HERE}"
     line = f"{before} + ({after} - {before}) * (nth - {start}) / ({end} - {start})"
-    vitals = each(f"coalesce({{c}}, {line}, {before}, {after}) AS {{c}}", VITALS)
+    interpolated = each(f"coalesce({{c}}, {line}, {before}, {after}) AS {{c}}", vitals)
     earlier, later = f"last_value({{c}} IGNORE NULLS) {LAST_12}", f"first_value({{c}} IGNORE NULLS) {NEXT_12}"
-    labs = each(f"coalesce({earlier}, {later}) AS {{c}}", LABS)
+    carried = each(f"coalesce({earlier}, {later}) AS {{c}}", labs)
     numbered = f"(SELECT *, row_number() OVER ({SERIES}) AS nth FROM {table})"
-    return f"(SELECT * EXCLUDE (nth) REPLACE ({vitals}, {labs}) FROM {numbered})"
+    return f"(SELECT * EXCLUDE (nth) REPLACE ({interpolated}, {carried}) FROM {numbered})"
 
 
-def mean_filled(table: str) -> str:
+def mean_filled(table: str, vitals: Sequence[str] = VITALS, labs: Sequence[str] = LABS) -> str:
     """``table`` after the mean strategy."""
-    return f"(SELECT * REPLACE ({each('coalesce({c}, avg({c}) OVER ()) AS {c}')}) FROM {series_filled(table)})"
+    with_means = each("coalesce({c}, avg({c}) OVER ()) AS {c}", (*vitals, *labs))
+    return f"(SELECT * REPLACE ({with_means}) FROM {series_filled(table, vitals, labs)})"
 
 
 def day_filled(table: str) -> str:

@@ -4,7 +4,7 @@ A row describes one hour of one patient. ``row_id`` identifies the row, ``pacien
 ``iculos`` the hour since admission. A patient's *series* is its rows ordered by hour, then row id.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 # The value that hospital feeds write in place of a missing one.
 SENTINEL = -9999
@@ -38,8 +38,14 @@ PATIENT_FACTS = ("age", "gender", LABEL)
 # Columns in which null, NaN and the sentinel all mean "missing".
 OPTIONAL_COLUMNS = ("icu_day", *MEASURES, *PATIENT_FACTS)
 
-# The 27 model inputs.
-FEATURES = (*LABS, *VITALS, "age", "iculos", "gender", "qsofa_score_partial", "sirs_score")
+
+def features_of(vitals: Sequence[str], labs: Sequence[str]) -> tuple[str, ...]:
+    """The model inputs of a table with these measures."""
+    return (*labs, *vitals, "age", "iculos", "gender", "qsofa_score_partial", "sirs_score")
+
+
+# The usual 27 model inputs.
+FEATURES = features_of(VITALS, LABS)
 
 # What a hospital charts for one hour; these are the columns of its CSV exports.
 CHART_TYPES = {
