@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from wardlight import limits
 from wardlight.operators.passes import Passes, to_blocks
+from wardlight.plans import prepare
 from wardlight.queries import cohort, evaluation, fills, profiles, splits
+from wardlight.sources.tables import read_table
 
 
 def _plan(frame, capsys) -> str:
@@ -40,6 +43,17 @@ def test_scans_read_only_the_columns_they_need(spark, tiny_dir, capsys):
     assert "In(true_label, [0,1])" in plan
 
 
+def test_the_wide_table_is_joined_once_and_each_side_reads_only_its_own_files(spark, tiny_dir, monkeypatch, capsys):
+    session, joins, attach = spark.newSession(), [], prepare.attach
+    session.conf.set(limits.BROADCAST_BYTES.setting, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(prepare, "attach", lambda *given: joins.append(given) or attach(*given))
+    dataset = prepare.prepare(session, read_table(session, tiny_dir, "icu_hours"))
+    plans = "".join(_plan(frame, capsys) for frame in (dataset.rows, dataset.training, dataset.test))
+    assert len(joins) == 1 and "Join" not in plans and "Exchange" not in plans
+    assert plans.count("PartitionFilters: [isnotnull(side") == 2
+
+
 def test_passes_survive_the_loss_of_their_cache(spark):
     numbers = to_blocks(spark.range(0, 1000, 1, 4), lambda table: table["id"].to_numpy())
     with Passes(numbers) as passes:
