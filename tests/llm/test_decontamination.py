@@ -7,9 +7,9 @@ import pyarrow as pa
 
 from tests.llm.made_up import bag, documents, odd_documents, prose, table, with_clashing_columns
 from tests.llm.plain import digest, lowered, windows_of
-from wardlight.llm import decontamination, queries
+from wardlight.llm import queries
 from wardlight.llm.decontamination import BenchmarkIndex, decontaminate, find_contamination
-from wardlight.llm.words import window_hashes
+from wardlight.llm.words import Words
 from wardlight.sources.tables import read_table
 
 QUESTION = prose(1, 40)
@@ -68,12 +68,19 @@ def test_hits_equal_those_of_a_plain_search(any_spark):
 
 
 def test_equal_hashes_are_no_hit_without_equal_words(monkeypatch):
-    monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, width: window_hashes(hashes, width) % 2)
+    hashes = Words.hashes
+    monkeypatch.setattr(Words, "hashes", lambda words, seed=0: hashes(words, seed) * seed)
     index = BenchmarkIndex(pa.table({"item_id": ["1"], "text": ["a b c d"]}), width=3)
     scans = index.scan(pa.array(["a b x c b a", "x b c d", "a b", "c"])).to_pylist()
     assert [scan["spans"] for scan in scans] == [[], [{"first_word": 1, "words": 3}], [], []]
 
 
+def test_a_repetitive_item_in_a_repetitive_text_is_verified_once_per_position():
+    index = BenchmarkIndex(pa.table({"item_id": ["1", "2"], "text": ["la " * 50_000, "la " * 13]}), width=13)
+    (scan,) = index.scan(pa.array(["La, " * 100_000])).to_pylist()
+    assert scan == {"n_words": 100_000, "spans": [{"first_word": 0, "words": 100_000}], "item_ids": ["1", "2"]}
+
+
 def test_contaminated_documents_go_and_passages_are_cut_from_the_others(spark):
     before, after = prose(6, 900), prose(7, 20)
     clean = [row for row in odd_documents() if "again" not in (row[1] or "")]
@@ -93,9 +100,10 @@ def test_empty_tables(spark):
 
 def test_the_report_on_the_sample_equals_a_plain_search(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    items = read_table(spark, small_dir, "benchmark").collect()
     expected = [
         (doc_id, n_words, n_hit, len(re.findall("[^,]+", met)), digest(met), verdict)
-        for doc_id, n_words, n_hit, met, verdict in brute_force(rows, read_table(spark, small_dir, "benchmark").collect())
+        for doc_id, n_words, n_hit, met, verdict in brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
     assert sorted(map(tuple, queries.contamination_report(spark, small_dir).collect())) == sorted(expected)

@@ -47,7 +47,7 @@ def brute_force(rows, learnt, order):
 
 
 def assert_same_scores(found, expected):
-    found, expected = (sorted(map(tuple, rows), key=lambda row: (null_last(row[0]), row[2])) for rows in (found, expected))
+    found, expected = (sorted(rows, key=lambda row: (null_last(row[0]), row[2])) for rows in (found, expected))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     np.testing.assert_allclose([row[5:] for row in found], [row[5:] for row in expected], rtol=1e-9, atol=1e-9)
 

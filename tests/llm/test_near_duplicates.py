@@ -58,6 +58,8 @@ def corpus():
     # A crowd of exact and near copies, with a fringe that is too far off.
     popular = prose(300, 200)
     texts += [popular] * 40 + [edited(popular, seed, 1 + seed % 7) for seed in range(120)]
+    # Fringe members that are linked only to one other member of the crowd.
+    texts += [edited(edited(popular, seed, 1 + seed % 7), 1_000 + seed, 4) for seed in range(0, 120, 3)]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), *odd_documents()]
 
@@ -76,9 +78,14 @@ def test_the_report_on_the_sample_equals_that_of_all_pairs(spark, small_dir):
     assert bag(queries.near_duplicate_groups(spark, small_dir), *COLUMNS) == brute_force(rows, 4)
 
 
-def test_one_row_of_each_group_stays_and_a_crowd_costs_one_comparison_each(spark, monkeypatch):
-    compared, confirm = [], search.confirm_links
-    monkeypatch.setattr(search, "confirm_links", lambda *given: compared.append(given[0].count()) or confirm(*given))
+def test_one_row_of_each_group_stays_and_each_set_of_a_crowd_goes_to_one_task(spark, monkeypatch):
+    compared, connect = [], search.connect_within_cells
+
+    def counting(members, *rest):
+        compared.append(members.count())
+        return connect(members, *rest)
+
+    monkeypatch.setattr(search, "connect_within_cells", counting)
     crowd = [(seed, edited(prose(1, 300), seed, 1)) for seed in range(2_000)]
     odd = odd_documents()
     left = drop_near_duplicates(documents(spark, crowd + odd))

@@ -33,7 +33,7 @@ def test_estimates_are_unbiased_and_their_bounds_hold():
     vectors, asked = draw.normal(3, 1, (2_000, 100)), draw.normal(3, 1, (50, 100))
     quantizer = Quantizer.around(vectors.mean(axis=0), seed=1)
     codes = pa.table(quantizer.encode(vectors))
-    estimates, lower_bounds = Estimator(quantizer, codes, sigmas=2.5).distances(asked)
+    estimates, lower_bounds = np.stack(list(map(Estimator(quantizer, codes, sigmas=2.5).distances, asked)), axis=1)
     exact = np.square(asked[:, None] - vectors).sum(axis=2)
     assert len(codes["code"][0].as_py()) == 128 // 8
     assert abs(np.mean(estimates - exact)) < 0.002 * exact.mean()

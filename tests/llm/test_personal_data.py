@@ -41,7 +41,8 @@ def by_patterns(text):
     return sorted(found, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"@..-- +()aZ_é😀٣0189", "255", "256", "0007", "1.2.3", "4111", "1111 1111", "00000000", "a@b", ".com", "+1 "]
+FRAGMENTS = [*"@..-- +()aZ_é😀٣0189", "255", "256", "0007", "1.2.3"]
+FRAGMENTS += ["4111", "1111 1111", "00000000", "a@b", ".com", "+1 "]
 
 
 @settings(max_examples=1500, deadline=None)

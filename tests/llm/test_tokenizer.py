@@ -51,7 +51,8 @@ def test_the_tree_always_takes_the_leftmost_merge_of_the_lowest_rank(words, draw
     assert [symbols[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(merged, words))
 
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "  ", "\r\n", "\x1c", "\x85", "ΟΣ", "İ", "é"]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS += ["'s", "'LL", "  ", "\r\n", "\x1c", "\x85", "ΟΣ", "İ", "é"]
 
 
 @each_file
@@ -64,7 +65,7 @@ def test_any_text_is_encoded_and_decoded_like_the_library(name, texts):
 @each_file
 def test_every_common_character_is_split_like_the_library(name):
     letters = map(chr, [*range(0x2100), 0xA7CB, 0x1F600, 0x11F04, 0x323B0])
-    assert_like_the_library(name, [f"a{c}b {c}! E{c}̣ 1{c}{c}" for c in letters])
+    assert_like_the_library(name, [f"a{c}b {c}! E{c}\u0323 1{c}{c}" for c in letters])
 
 
 @each_file
@@ -84,7 +85,7 @@ def test_odd_rows_make_an_exact_round_trip(spark):
     rows = tokenizer.decode(tokenizer.encode(documents(spark, odd_documents()), vocabulary), vocabulary).collect()
     assert len(rows) == len(odd_documents())
     assert all(row.decoded == (row.text or "") and all(row[name] == name for name in CLASHING) for row in rows)
-    assert tokenizer.encode(documents(spark, []), vocabulary).collect() == []
+    assert tokenizer.round_trip(documents(spark, []), vocabulary).collect() == []
 
 
 def test_the_report_on_the_sample_is_that_of_the_library(spark, tiny_dir):

@@ -96,7 +96,7 @@ def test_records_find_their_capture_in_either_direction_and_across_files(any_spa
 
     captures = resolve_revisits(assemble_captures(with_clashing_columns(read_warc(any_spark, str(tmp_path))))).collect()
     members = {
-        capture.capture_id: [[member.record_id[-6:] for member in kind] for kind in (capture.requests, capture.metadata)]
+        capture.capture_id: [[each.record_id[-6:] for each in kind] for kind in (capture.requests, capture.metadata)]
         for capture in captures
     }
     assert members == {

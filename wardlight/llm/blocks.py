@@ -41,7 +41,7 @@ def word_blocks(docs: DataFrame, carried: list[Column], lower: bool) -> DataFram
     """One row per few megabytes of ``docs.text``, made without a shuffle. Write it before relying on ``block``.
 
     ``docs`` lists the ``carried`` columns of the block's documents and ``lengths`` their numbers of words.
-    ``vocabulary`` holds the hashes of its distinct words, the most frequent first, and ``words`` their positions there.
+    ``vocabulary`` holds its distinct words, the most frequent first, and ``words`` their positions there.
     """
     block_bytes = BLOCK_BYTES.of(docs.sparkSession)
     texts = docs.select("text", F.struct(*carried).alias("doc"))
@@ -49,15 +49,17 @@ def word_blocks(docs: DataFrame, carried: list[Column], lower: bool) -> DataFram
     def encode(batches: Batches) -> Batches:
         for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], block_bytes)):
             words = Words.split(rows["text"], lower=lower)
-            numbers, vocabulary = pd.factorize(words.hashes())
-            by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
+            numbers, _ = pd.factorize(words.hashes())
+            firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+            entries = {"rarity": -np.bincount(numbers), "word": words.spellings(firsts), "number": numbers[firsts]}
+            vocabulary = pa.table(entries).sort_by([("rarity", "ascending"), ("word", "ascending")])
             yield pa.record_batch(
                 {
                     "docs": pa.ListArray.from_arrays([0, len(rows)], rows["doc"]),
                     "lengths": pa.ListArray.from_arrays([0, len(rows)], words.counts),
                     "n_words": [len(numbers)],
-                    "vocabulary": [pack(vocabulary[by_frequency])],
-                    "words": [pack(np.argsort(by_frequency)[numbers])],
+                    "vocabulary": [zstandard.compress(b" ".join(vocabulary["word"].to_numpy()), 1)],
+                    "words": [pack(np.argsort(vocabulary["number"].to_numpy())[numbers])],
                 }
             )
 
@@ -91,9 +93,9 @@ class Block:
         """The position of each document's first word, and the number of words at the end."""
         return bounds_of(self._row["lengths"].values.to_numpy())
 
-    def vocabulary(self) -> np.ndarray:
-        """The hash of each distinct word."""
-        return unpack(self._row["vocabulary"].as_py())
+    def vocabulary(self) -> Words:
+        """The distinct words."""
+        return Words.split(pa.array([zstandard.decompress(self._row["vocabulary"].as_py())]))
 
     def words(self) -> np.ndarray:
         """All words in order, as positions in the vocabulary."""

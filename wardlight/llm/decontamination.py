@@ -5,7 +5,6 @@ documents, and compares the words themselves wherever a hash is in the set. The
 """
 
 import math
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.frames import Workspace, piecewise, unused_name
 from wardlight.llm.limits import BENCHMARK_BYTES
-from wardlight.llm.words import ALPHANUMERIC, Words, bounds_of, ranges, window_hashes
+from wardlight.llm.words import ALPHANUMERIC, Words, bounds_of, ranges, sorted_set, window_hashes
 
 _SPAN = pa.struct({"first_word": pa.int64(), "words": pa.int64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())})
@@ -28,53 +27,58 @@ def _normalised(texts: pa.Array) -> Words:
 
 
 class _WindowSet:
-    """The benchmark's windows of one ``width``: a hash set, and behind each hash the places where it starts."""
-
-    def __init__(self, hashes: np.ndarray, starts: np.ndarray, width: int):
-        windows = window_hashes(hashes, width)[starts]
-        self.width, self._starts = width, starts[np.argsort(windows)]
-        self._distinct, self._counts = np.unique(windows, return_counts=True)
-        self._bounds = bounds_of(self._counts)
-
-    @cached_property
-    def _members(self) -> pd.Index:
-        return pd.Index(self._distinct)
-
-    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a position among ``hashes`` and one in the benchmark, from which the windows hash alike."""
-        entries = self._members.get_indexer(window_hashes(hashes, self.width))
+    """The benchmark's distinct windows of one ``width``: a hash set, and for each window a place and its items."""
+
+    def __init__(self, words: Words, starts: np.ndarray, width: int):
+        # A second hash keeps windows apart that agree in the first.
+        hashes = {seed: window_hashes(words.hashes(seed), width)[starts] for seed in range(2)}
+        places = pd.DataFrame(hashes | {"item": words.texts_of(starts), "start": starts})
+        places = places.drop_duplicates([*hashes, "item"]).sort_values(list(hashes))
+        firsts = np.flatnonzero(~places.duplicated(list(hashes)))
+        distinct, self._windows_per_hash = np.unique(places[0].to_numpy()[firsts], return_counts=True)
+        self.width, self._words, self._starts = width, words, places["start"].to_numpy()[firsts]
+        self._hashes, self._first_window = pd.Index(distinct), bounds_of(self._windows_per_hash)
+        self._items, self._first_item = places["item"].to_numpy(), np.append(firsts, len(places))
+
+    def occurrences(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions among ``words`` from which a window follows, word for word, and which window that is."""
+        entries = self._hashes.get_indexer(window_hashes(hashes, self.width))
         positions = np.flatnonzero(entries >= 0)
-        counts = self._counts[entries[positions]]
-        return np.repeat(positions, counts), self._starts[ranges(self._bounds[entries[positions]], counts)]
+        counts = self._windows_per_hash[entries[positions]]
+        here, windows = np.repeat(positions, counts), ranges(self._first_window[entries[positions]], counts)
+        there, same = self._starts[windows], here + self.width <= words.bounds[words.texts_of(here) + 1]
+        for offset in range(self.width if len(here) else 0):
+            same &= pc.equal(words.spellings(here + offset), self._words.spellings(there + offset)).to_numpy(False)
+        return here[same], windows[same]
+
+    def items_met(self, texts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From pairs of a text and a window in it, pairs of a text and an item that has such a window."""
+        texts, windows = np.divmod(sorted_set(texts * len(self._starts) + windows), len(self._starts))
+        counts = self._first_item[windows + 1] - self._first_item[windows]
+        return np.repeat(texts, counts), self._items[ranges(self._first_item[windows], counts)]
 
 
 class BenchmarkIndex:
     """The words and windows of some benchmark items."""
 
     def __init__(self, items: pa.Table, width: int):
-        self._ids, self._words = items["item_id"].combine_chunks(), _normalised(items["text"].combine_chunks())
-        hashes, counts, firsts = self._words.hashes(), self._words.counts, self._words.bounds[:-1]
-        widths = np.minimum(counts, width)
+        words = _normalised(items["text"].combine_chunks())
+        counts, firsts, widths = words.counts, words.bounds[:-1], np.minimum(words.counts, width)
+        self._ids = items["item_id"].combine_chunks()
         self._sets = [
-            _WindowSet(hashes, ranges(firsts[widths == each], counts[widths == each] - each + 1), each)
+            _WindowSet(words, ranges(firsts[widths == each], counts[widths == each] - each + 1), each)
             for each in np.unique(widths[widths > 0]).tolist()
         ]
 
-    def _verified(self, words: Words, hashes: np.ndarray, windows: _WindowSet) -> tuple[np.ndarray, np.ndarray]:
-        here, there = windows.matches(hashes)
-        same = here + windows.width <= words.bounds[words.texts_of(here) + 1]
-        for offset in range(windows.width if len(here) else 0):
-            same &= pc.equal(words.spellings(here + offset), self._words.spellings(there + offset)).to_numpy(False)
-        return here[same], there[same]
-
     def scan(self, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
         """The items that occur in each text, and the runs of words that they or the ``earlier`` spans cover."""
         words = _normalised(texts)
         hashes, hit, pairs = words.hashes(), np.zeros(len(words.starts), np.bool_), [np.empty(0, np.int64)]
-        for windows in self._sets:
-            here, there = self._verified(words, hashes, windows)
-            hit[np.unique(here)[:, None] + np.arange(windows.width)] = True
-            pairs.append(words.texts_of(here) * len(self._ids) + self._words.texts_of(there))
+        for known in self._sets:
+            here, windows = known.occurrences(words, hashes)
+            hit[here[:, None] + np.arange(known.width)] = True
+            holders, items = known.items_met(words.texts_of(here), windows)
+            pairs.append(holders * len(self._ids) + items)
         if earlier is not None:
             hit[ranges(*_word_ranges(words, earlier))] = True
 
@@ -83,7 +87,7 @@ class BenchmarkIndex:
         heads = np.flatnonzero(np.diff(positions + owners, prepend=-2) > 1)
         runs = [positions[heads] - words.bounds[owners[heads]], np.diff(heads, append=len(positions))]
         spans = pa.StructArray.from_arrays(runs, fields=list(_SPAN))
-        holders, items = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self._ids)))
+        holders, items = np.divmod(sorted_set(np.concatenate(pairs)), max(1, len(self._ids)))
         columns = [
             pa.array(words.counts),
             pa.ListArray.from_arrays(np.searchsorted(owners[heads], every_text), spans),

@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share: intermediate tables, lookups and functions of text batches."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from typing import Self
 
@@ -97,8 +97,9 @@ def piecewise(spark: SparkSession, compute: Callable[..., pa.Array], kind: pa.Da
     """
     ship_package(spark)
 
-    def in_pieces(*columns: pa.Array) -> pa.Array:
-        parts = [compute(*(column[piece] for column in columns)).cast(kind) for piece in pieces(columns[0])]
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+    def in_pieces(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in (batch if isinstance(batch, tuple) else (batch,) for batch in batches):
+            for piece in pieces(columns[0]):
+                yield compute(*(column[piece] for column in columns)).cast(kind)
 
     return F.arrow_udf(in_pieces, from_arrow_type(kind)).asNondeterministic()

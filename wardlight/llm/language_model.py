@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arrow import Batches
 from wardlight.llm.automaton import END, BackoffAutomaton, Smoothing, grams_of
 from wardlight.llm.blocks import ANSWER, MESSAGE, Block, Inbox, Shards, count_words, totals_of, word_blocks
-from wardlight.llm.frames import Workspace
+from wardlight.llm.frames import Workspace, union_of
 from wardlight.llm.words import chain
 
 # Words keep their whole hash. About one longer n-gram in a hundred million shares its count with another.
@@ -45,8 +45,9 @@ def score_documents(
         blocks = work.result(word_blocks(docs, carried, lower=True))
         words = count_words(blocks)
         shards = [Shards.holding(spark, words, _GRAM_KEY_BITS if n else _WORD_KEY_BITS) for n in range(order)]
-        counts = work.result(_corpus_counts(blocks, shards))
-    by_shard = counts.where("length = 1").select("shard", "tokens", "types").distinct()
+        # One length at a time, so that only one of the large shuffles is on disk at once.
+        counts = [work.result(_corpus_counts(blocks, shards[:length])) for length in range(1, order + 1)]
+    by_shard = counts[0].select("shard", "tokens", "types").distinct()
     tokens, types = (total or 0 for total in by_shard.agg(F.sum("tokens"), F.sum("types")).first())
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -72,7 +73,7 @@ def score_documents(
             }
         )
 
-    answers = counts.drop("tokens", "types")
+    answers = union_of(counts).drop("tokens", "types")
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, perplexity double"
@@ -88,21 +89,20 @@ class _BlockGrams:
         self.lengths = np.diff(bounds) + 1
         self.tokens = np.insert(block.words() + 1, bounds[1:], END)
         self.levels, self.ending = grams_of(self.tokens, len(shards))
-        hashes = [np.insert(block.vocabulary(), END, _END_HASH)]
+        hashes = [np.insert(block.vocabulary().hashes(), END, _END_HASH)]
         for level in self.levels[1:]:
             hashes.append(chain(hashes[-1][level.history], hashes[0][level.label]))
-        self._sent = [np.argsort(of_length) for of_length in hashes]
-        self.keys = [part.keys(of_length[sent]) for part, of_length, sent in zip(shards, hashes, self._sent)]
+        self.keys = [part.keys(of_length) for part, of_length in zip(shards, hashes)]
 
-    def counts(self, depth: int, counted: np.ndarray) -> np.ndarray:
-        """How often each key's n-gram occurs in the documents that are ``counted``."""
-        ending = self.ending[depth][np.repeat(counted, self.lengths)]
-        return np.bincount(ending[ending >= 0], minlength=len(self.keys[depth]))[self._sent[depth]]
+    def longest_counts(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys of the longest n-grams, and how often each occurs in the ``counted`` documents."""
+        ending, by_key = self.ending[-1][np.repeat(counted, self.lengths)], np.argsort(self.keys[-1])
+        return self.keys[-1][by_key], np.bincount(ending[ending >= 0], minlength=len(by_key))[by_key]
 
     def in_gram_order(self, depth: int, by_key: np.ndarray) -> np.ndarray:
-        """Values that follow the keys, rearranged to follow the n-grams."""
+        """Values that follow the ascending keys, rearranged to follow the n-grams."""
         by_gram = np.empty_like(by_key)
-        by_gram[self._sent[depth]] = by_key
+        by_gram[np.argsort(self.keys[depth])] = by_key
         return by_gram
 
     def per_document(self, by_token: np.ndarray) -> np.ndarray:
@@ -111,14 +111,13 @@ class _BlockGrams:
 
 
 def _corpus_counts(blocks: DataFrame, shards: list[Shards]) -> DataFrame:
-    """For every block, the training count of each of its n-grams; each answer also has its shard's totals."""
+    """For every block, the training counts of its longest n-grams; each answer also has its shard's totals."""
 
     def count(batches: Batches) -> Batches:
         for block in Block.each(batches):
             text = _BlockGrams(block, shards)
             learnt = ~block.carried("held_out").to_numpy(zero_copy_only=False)
-            for depth, part in enumerate(shards):
-                yield part.messages(text.keys[depth], text.counts(depth, learnt), block=block.number, length=depth + 1)
+            yield shards[-1].messages(*text.longest_counts(learnt), block=block.number, length=len(shards))
 
     def add_up(messages: pa.Table) -> pa.Table:
         inbox = Inbox(messages)

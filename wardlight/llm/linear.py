@@ -9,11 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wardlight.llm.words import pieces, sorted_set
+
+Sets = pa.Array | pa.ChunkedArray
+
 # The value that a G-test with one degree of freedom exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
 _MOST_FEATURES = 50_000
 _NEWTON_STEPS = 12
 _INNER_STEPS = 8
+_MEMBERS_AT_ONCE = 500_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -26,19 +31,35 @@ def prior_log_odds(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
-def _entries(sets: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _entries(sets: Sets, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row, and the position among ``features``, of every member of ``sets`` that is one of them."""
-    columns = pd.Index(features).get_indexer(sets.flatten().to_numpy())
-    rows = np.repeat(np.arange(len(sets), dtype=np.int32), pc.list_value_length(sets).to_numpy())
-    return rows[columns >= 0].astype(np.int64), columns[columns >= 0]
-
-
-def _telling_features(sets: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    known, found = pd.Index(features), [np.empty((2, 0), np.intp)]
+    for piece in pieces(sets, _MEMBERS_AT_ONCE):
+        columns = known.get_indexer(pc.list_flatten(sets[piece]).to_numpy())
+        rows = np.arange(piece.start, piece.stop).repeat(pc.list_value_length(sets[piece]).to_numpy())
+        found.append([rows[columns >= 0], columns[columns >= 0]])
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _holders(sets: Sets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All features, and for each of the two classes how many of its sets hold them."""
+    features, present = np.empty(0, np.int32), np.empty((2, 0), np.int32)
+    for piece in pieces(sets, _MEMBERS_AT_ONCE):
+        members = pc.list_flatten(sets[piece]).to_numpy()
+        classes = labels[piece].astype(np.intp).repeat(pc.list_value_length(sets[piece]).to_numpy())
+        earlier, features = features, sorted_set(np.concatenate([features, members]))
+        counted, present = present, np.zeros((2, len(features)), np.int32)
+        present[:, np.searchsorted(features, earlier)] = counted
+        for label, counts in enumerate(present):
+            np.add.at(counts, np.searchsorted(features, np.sort(members[classes == label])), np.int32(1))
+    return features, present
+
+
+def _telling_features(sets: Sets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features whose presence depends on the label, with the log-ratio of their rates in the two classes."""
-    features, holders = np.unique(sets.flatten().to_numpy(), return_counts=True)
-    features, holders = features[holders > 1], holders[holders > 1]
-    positives = np.bincount(_entries(sets.filter(labels), features)[1], minlength=len(features))
-    present, sizes = np.array([holders - positives, positives]), np.array([[np.sum(~labels)], [np.sum(labels)]])
+    features, present = _holders(sets, labels)
+    repeated, sizes = present.sum(axis=0) > 1, np.array([[np.sum(~labels)], [np.sum(labels)]])
+    features, present = features[repeated], present[:, repeated]
     observed = np.array([present, sizes - present])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(1, len(labels))
     g = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
@@ -83,7 +104,7 @@ class SetClassifier:
     bias: float
 
     @classmethod
-    def fit(cls, sets: pa.Array, labels: np.ndarray) -> Self:
+    def fit(cls, sets: Sets, labels: np.ndarray) -> Self:
         """Logistic regression on features scaled by their naive Bayes ratios (Wang and Manning, 2012)."""
         features, ratios = _telling_features(sets, labels)
         rows, columns = _entries(sets, features)
@@ -97,12 +118,12 @@ class SetClassifier:
         weights = _fit(forward, backward, labels, np.append(np.zeros(len(features)), prior_log_odds(labels)))
         return cls(features, weights[:-1] * ratios, weights[-1])
 
-    def log_odds(self, sets: pa.Array) -> np.ndarray:
+    def log_odds(self, sets: Sets) -> np.ndarray:
         """Of a positive label, for each set."""
         rows, columns = _entries(sets, self.features)
         return np.bincount(rows, self.weights[columns], len(sets)) + self.bias
 
-    def calibrated(self, sets: pa.Array, labels: np.ndarray) -> Self:
+    def calibrated(self, sets: Sets, labels: np.ndarray) -> Self:
         """Rescaled to fit labels that were not trained on (Platt, 1999). Few labels change it little."""
         design = np.column_stack([self.log_odds(sets), np.ones(len(labels))])
         targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / (np.sum(~labels) + 2))

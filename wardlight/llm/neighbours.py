@@ -18,8 +18,8 @@ from wardlight.functions.arrow import Batches
 from wardlight.llm.frames import Workspace
 from wardlight.llm.limits import VECTOR_BYTES
 
-_ESTIMATES_AT_ONCE = 1 << 20
-_ROUNDING = 1e-5
+_QUERY_BITS = 4
+_ROUNDING = 1e-9
 
 _NEIGHBOUR = "query_id long, query_hash long, vec_id long, score double, measured long"
 
@@ -58,22 +58,31 @@ class Quantizer:
 
 
 class Estimator:
-    """Squared distances from queries to encoded vectors, from the codes alone."""
+    """Squared distances from a query to encoded vectors, from their packed codes and scalars alone."""
 
     def __init__(self, quantizer: Quantizer, codes: pa.Table, sigmas: float):
-        packed = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8).reshape(len(codes), -1)
-        signs = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
-        alignment, width = codes["alignment"].to_numpy(), signs.shape[1]
-        self._quantizer, self._radii = quantizer, codes["radius"].to_numpy()
-        self._corrected = signs / (alignment[:, None] * math.sqrt(width)).astype(np.float32)
-        self._error = sigmas * np.sqrt((1 - alignment**2) / (width - 1)) / alignment
+        self._quantizer, self._sigmas, self._radii = quantizer, sigmas, codes["radius"].to_numpy()
+        self._words = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint64).reshape(len(codes), -1).T.copy()
+        alignment, width = codes["alignment"].to_numpy(), 64 * len(self._words)
+        self._sign_sums = 2.0 * np.bitwise_count(self._words).sum(axis=0) - width
+        self._correction = 1 / (alignment * math.sqrt(width))
+        self._variance = (1 - alignment**2) * width / (width - 1)
 
-    def distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query and vector, the estimate and a lower bound that fails only beyond ``sigmas`` deviations."""
-        radii, directions = self._quantizer.directions(queries)
-        squares, products = radii[:, None] ** 2 + self._radii**2, 2 * radii[:, None] * self._radii
-        estimates = squares - products * (directions.astype(np.float32) @ self._corrected.T)
-        return estimates, estimates - products * self._error - _ROUNDING * squares
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, the estimate and a lower bound that fails only beyond ``sigmas`` deviations.
+
+        The query is rounded to a few bits per component, so its product with a code is a few population counts.
+        """
+        (radius,), (direction,) = self._quantizer.directions(query[None])
+        least, step = direction.min(), np.ptp(direction) / (2**_QUERY_BITS - 1) or 1.0
+        levels, selected = np.rint((direction - least) / step).astype(np.uint8), np.zeros(len(self._radii), np.int32)
+        for bit in range(_QUERY_BITS):
+            plane = np.packbits(levels >> bit & 1).view(np.uint64)
+            selected += np.bitwise_count(self._words & plane[:, None]).sum(axis=0, dtype=np.int32) << bit
+        signed = step * (2 * selected - int(levels.sum())) + least * self._sign_sums
+        error = self._sigmas * np.sqrt(self._variance + len(direction) * step**2 / 12)
+        squares, scale = radius**2 + self._radii**2, 2 * radius * self._radii * self._correction
+        return squares - scale * signed, squares * (1 - _ROUNDING) - scale * (signed + error)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -167,16 +176,16 @@ def _nearest_in_tile(asked: pa.Table, tile: pa.Table, quantizer: Quantizer, k: i
         estimator = Estimator(quantizer, tile, sigmas)
         own_ids, ids = (side["vec_id"].to_numpy() for side in (asked, tile))
         queries, vectors = (_matrix(side["embedding"].combine_chunks()) for side in (asked, tile))
-        for rows in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(tile) / _ESTIMATES_AT_ONCE)):
-            for row, estimates, lower_bounds in zip(rows, *estimator.distances(queries[rows])):
-                others = np.flatnonzero(ids != own_ids[row])
-                if len(others) > 4 * k:
-                    likely = others[np.argpartition(estimates[others], 4 * k)[: 4 * k]]
-                    to_beat = np.partition(np.square(vectors[likely] - queries[row]).sum(axis=1), k - 1)[k - 1]
-                    others = np.union1d(likely, others[lower_bounds[others] <= to_beat])
-                scores = np.sqrt(np.square(vectors[others] - queries[row]).sum(axis=1))
-                best = np.lexsort((ids[others], scores))[:k]
-                found.append(np.broadcast_arrays(row, ids[others[best]], scores[best], len(others)))
+        for row, query in enumerate(queries):
+            (estimates, lower_bounds), others = estimator.distances(query), np.flatnonzero(ids != own_ids[row])
+            if len(others) > 4 * k:
+                likely = others[np.argpartition(estimates[others], 4 * k)[: 4 * k]]
+                to_beat = np.partition(np.square(vectors[likely] - query).sum(axis=1), k - 1)[k - 1]
+                lower_bounds[likely] = to_beat
+                others = others[lower_bounds[others] <= to_beat]
+            scores = np.sqrt(np.square(vectors[others] - query).sum(axis=1))
+            best = np.lexsort((ids[others], scores))[:k]
+            found.append(np.broadcast_arrays(row, ids[others[best]], scores[best], len(others)))
     rows, *neighbours = map(np.concatenate, zip(*found))
     columns = [asked["vec_id"].take(rows), asked["query_hash"].take(rows), *neighbours]
     return pa.table(columns, ["query_id", "query_hash", "vec_id", "score", "measured"])

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches
@@ -112,11 +112,12 @@ def co_train(
     with Workspace(docs.sparkSession, "quality") as work:
         rows = _features_and_labels(docs, labels, list(wanted), settings.metadata, work)
         labelled = rows.where(F.coalesce(*(F.col("labels")[label] for label in wanted)).isNotNull())
-        sample = _draw(rows, labelled.withColumn("quota", F.lit(settings.most_labelled)), ["quota"], settings.seed)
+        offers = labelled.withColumn("quota", F.lit(settings.most_labelled))
+        sample = _draw(rows, offers, ["quota"], settings.seed, work)
         heads = {label: _fit_head(sample, label) for label in wanted}
         for exchange in range(1, settings.exchanges + 1):
             offers = work.table(_confident_labels(rows, heads, settings.confidence, exchange * settings.pseudo_labels))
-            taught = _draw(rows, offers, ["column", "teacher", "label", "quota"], settings.seed)
+            taught = _draw(rows, offers, ["column", "teacher", "label", "quota"], settings.seed, work)
             heads = {label: _fit_head(sample, label, taught.filter(pc.field("column") == label)) for label in wanted}
     return QualityModel(heads, wanted, settings.metadata)
 
@@ -135,19 +136,19 @@ def _features_and_labels(
     return work.table(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _draw(rows: DataFrame, offers: DataFrame, groups: list[str], seed: int) -> pa.Table:
+def _draw(rows: DataFrame, offers: DataFrame, groups: list[str], seed: int, work: Workspace) -> pa.Table:
     """The features of up to ``quota`` offered rows with distinct texts from each group, chosen by a hash of the text.
 
-    There are a few groups per label column. Their sizes tell which lots are small enough to be worth ranking.
+    The sizes of the few groups tell which lots are small enough to have a chance; only those are fetched and ranked.
     """
     texts = offers.groupBy(*groups, "text_hash").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
-    lots = texts.withColumn("lot", F.pmod(F.xxhash64("text_hash", F.lit(seed)), F.lit(_LOTS)))
-    sized = lots.join(F.broadcast(texts.groupBy(*groups).count()), groups)
-    likely = sized.where(F.col("lot") / _LOTS * F.col("count") <= 1.2 * F.col("quota") + 100)
-    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy("lot")))
-    chosen = ranked.where("rank <= quota").select(*groups, "row", "lot")
-    drawn = rows.select("row", "labels", *VIEWS).join(F.broadcast(chosen), "row").toArrow()
-    return drawn.sort_by([(name, "ascending") for name in (*groups, "lot")])
+    lots = work.table(texts.withColumn("lot", F.pmod(F.xxhash64("text_hash", F.lit(seed)), F.lit(_LOTS))))
+    sized = lots.join(F.broadcast(lots.groupBy(*groups).count()), groups)
+    likely = sized.where(f"lot / {_LOTS} * count <= 1.2 * quota + 100").select(*groups, "row", "lot")
+    ranked = likely.toArrow().sort_by("lot")
+    chosen = ranked.filter(ranked.to_pandas().groupby(groups).cumcount().to_numpy() < ranked["quota"].to_numpy())
+    chosen = rows.sparkSession.createDataFrame(chosen, likely.schema)
+    return rows.select("row", "labels", *VIEWS).join(F.broadcast(chosen), "row").toArrow()
 
 
 def _fit_head(sample: pa.Table, column: str, taught: pa.Table | None = None) -> Head:
@@ -161,8 +162,8 @@ def _fit_head(sample: pa.Table, column: str, taught: pa.Table | None = None) ->
         lessons = pa.table({view: sample[view].filter(fitting), "label": labels[fitting]})
         if taught is not None:
             lessons = pa.concat_tables([lessons, taught.filter(pc.field("teacher") != view).select([view, "label"])])
-        classifier = SetClassifier.fit(lessons[view].combine_chunks(), lessons["label"].to_numpy().astype(np.bool_))
-        views[view] = classifier.calibrated(sample[view].filter(checking).combine_chunks(), labels[checking])
+        classifier = SetClassifier.fit(lessons[view], lessons["label"].to_numpy().astype(np.bool_))
+        views[view] = classifier.calibrated(sample[view].filter(checking), labels[checking])
         counts[view] = len(lessons) - int(fitting.sum())
     return Head(views, prior_log_odds(labels[known]), counts)
 

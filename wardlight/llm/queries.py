@@ -109,8 +109,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text decoded from them."""
     vocabulary = tokenizer.Vocabulary.load(VOCABULARY_FILE, tokenizer_dir)
-    encoded = tokenizer.encode(_documents(spark, data_dir), vocabulary).select("doc_id", "ids")
-    return tokenizer.decode(encoded, vocabulary).select(
+    return tokenizer.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arrow import Batches
 from wardlight.llm.blocks import ANSWER, MESSAGE, Block, Inbox, Shards, count_words, totals_of, word_blocks
 from wardlight.llm.frames import Workspace, look_up, named, piecewise, row_keys, unused_name
-from wardlight.llm.words import Words, chain, mix, window_hashes, window_starts
+from wardlight.llm.words import Words, chain, window_hashes, window_starts
 
 _KEY_BITS = 32
 _SKETCH_DEPTH = 4
@@ -73,7 +72,8 @@ def estimate_window_counts(blocks: DataFrame, shards: Shards, width: int) -> Dat
 
     def sketch(batches: Batches) -> Batches:
         for block in Block.each(batches):
-            hashes = window_hashes(block.vocabulary()[block.words()], width)[window_starts(block.bounds(), width)]
+            words = block.vocabulary().hashes()[block.words()]
+            hashes = window_hashes(words, width)[window_starts(block.bounds(), width)]
             keys, counts = np.unique(shards.keys(hashes), return_counts=True)
             yield shards.messages(keys, np.minimum(counts, 2), block=block.number)
 
@@ -95,9 +95,9 @@ def _claims(blocks: DataFrame, estimates: DataFrame, shards: Shards, width: int)
 
     def claim(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)
-        bounds, words = block.bounds(), block.vocabulary()[block.words()]
+        bounds, vocabulary, words = block.bounds(), block.vocabulary(), block.words()
         positions = window_starts(bounds, width)
-        high = window_hashes(words, width)
+        high, low = (window_hashes(vocabulary.hashes(seed)[words], width) for seed in range(2))
         _, entries = np.unique(shards.keys(high[positions]), return_inverse=True)
         positions = positions[totals_of(answers)[entries] >= 2]
 
@@ -106,7 +106,7 @@ def _claims(blocks: DataFrame, estimates: DataFrame, shards: Shards, width: int)
         windows = pa.table(
             {
                 "high": high[positions].view(np.int64),
-                "low": window_hashes(mix(words), width)[positions].view(np.int64),
+                "low": low[positions].view(np.int64),
                 "doc_id": block.carried("doc_id").take(texts),
                 "text_hash": block.carried("text_hash").take(texts),
                 "stretch": stretch,
@@ -115,9 +115,9 @@ def _claims(blocks: DataFrame, estimates: DataFrame, shards: Shards, width: int)
         ).to_pandas()
         windows = windows.drop_duplicates(["doc_id", "text_hash", "stretch", "starts"])
         windows = windows.assign(beaten=windows.doc_id > windows.groupby(["high", "low"]).doc_id.transform("min"))
-        beaten = windows[windows.beaten].groupby(["doc_id", "text_hash", "stretch"], as_index=False).starts.sum()
-        beaten = beaten.assign(high=beaten.doc_id, low=beaten.stretch, beaten=True)
-        return pa.Table.from_pandas(pd.concat([windows[~windows.beaten], beaten]), preserve_index=False)
+        windows.loc[windows.beaten, ["high", "low"]] = windows.loc[windows.beaten, ["doc_id", "stretch"]].to_numpy()
+        merged = windows.groupby(list(windows.columns.drop("starts")), as_index=False, sort=False).starts.sum()
+        return pa.Table.from_pandas(merged, preserve_index=False)
 
     return blocks.groupBy("block").cogroup(estimates.groupBy("block")).applyInArrow(claim, _CLAIM)
 

@@ -1,25 +1,17 @@
-"""Sets of word shingles, and the exact comparison of candidate pairs.
+"""Sets of word shingles, and the exact comparison of the sets in a *cell*, a group that fits into one task."""
 
-Sets are large and may be in many pairs, so they do not travel with each pair. Related sets are put on the same
-*shelf* of bounded size, and the pairs between two shelves are checked in one task that receives each set once.
-"""
-
-import math
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.frames import named, piecewise, row_keys
-from wardlight.llm.limits import SHELF_BYTES
-from wardlight.llm.words import Words, chain, sorted_set, window_hashes
+from wardlight.llm.words import Words, bounds_of, chain, ranges, sorted_set, window_hashes
 from wardlight.operators.joins import attach
 
-# Even the smallest set takes this much of a shelf, which bounds the number of pairs between two shelves.
-_LEAST_SET_BYTES = 4096
-
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles. Fewer than ``width`` words form a single one."""
@@ -35,16 +27,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return list(map(set_of, words.bounds[:-1].tolist(), words.bounds[1:].tolist()))
 
 
-def shelve(sets: DataFrame) -> DataFrame:
-    """Add a ``shelf`` to sets with an ``id``, a ``size`` and a ``leader``. A large following takes several."""
-    spark = sets.sparkSession
-    capacity, room = SHELF_BYTES.of(spark), F.sum(F.greatest(F.col("size") * 8, F.lit(_LEAST_SET_BYTES)))
-    shelves = max(spark.sparkContext.defaultParallelism, math.ceil((sets.agg(room).first()[0] or 0) / capacity))
-    crowds = sets.groupBy("leader").agg(F.ceil(room / capacity).alias("parts")).where("parts > 1")
-    shelf = f"pmod(xxhash64(leader, pmod(xxhash64(id), coalesce(parts, 1))), {shelves})"
-    return attach(sets, crowds, ["leader"], spread_by=["id"]).withColumn("shelf", F.expr(shelf)).drop("parts")
-
-
 def stored_sets(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """``id`` and ``shingles`` of the ``sets``, each from the text of its ``first`` document."""
 
@@ -58,40 +40,52 @@ def stored_sets(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return texts.select("id", piecewise(docs.sparkSession, encode, pa.binary())("text").alias("shingles"))
 
 
-def _reaches(left: np.ndarray, right: np.ndarray, similarity: Fraction) -> bool:
-    merged = np.sort(np.concatenate([left, right]), kind="stable")
-    shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-    return shared * similarity.denominator >= (len(merged) - shared) * similarity.numerator
-
+class Differences:
+    """The exact number of shingles in which sets differ.
 
-def confirm_links(pairs: DataFrame, shingles: DataFrame, similarity: Fraction) -> DataFrame:
-    """``left_label`` and ``right_label`` of the ``pairs`` whose full sets reach the Jaccard ``similarity``.
+    Each set is reduced to its deviation from what most of them hold. Two sets differ just where their deviations
+    do, and near copies have few deviations in common, so an inverted index compares one with all in a few steps each.
+    """
 
-    Each side of a pair has an id, a label and a shelf. A pair is skipped if its task has connected the two labels
-    already, so the links connect exactly what all similar pairs would, without being quadratic in a group.
+    def __init__(self, sets: list[np.ndarray]):
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        core = shingles[2 * holders > len(sets)]
+        deviations = [np.setxor1d(own, core, assume_unique=True) for own in sets] if len(core) else sets
+        self._lengths = np.array(list(map(len, deviations)))
+        self._numbers, _ = pd.factorize(np.concatenate(deviations))
+        self._holders = np.repeat(np.arange(len(sets)), self._lengths)[np.argsort(self._numbers)]
+        self._counts = np.bincount(self._numbers)
+        self._set_bounds, self._holder_bounds = bounds_of(self._lengths), bounds_of(self._counts)
+
+    def to_all(self, one: int) -> np.ndarray:
+        """The size of the symmetric difference between set ``one`` and each set."""
+        own = self._numbers[self._set_bounds[one] : self._set_bounds[one + 1]]
+        sharers = self._holders[ranges(self._holder_bounds[own], self._counts[own])]
+        return self._lengths[one] + self._lengths - 2 * np.bincount(sharers, minlength=len(self._lengths))
+
+
+def connect_within_cells(members: DataFrame, shingles: DataFrame, similarity: Fraction) -> DataFrame:
+    """Compare all full sets in each cell, and return what their links connect rather than the links.
+
+    ``members`` has ``cell``, ``id``, a ``label`` that is equal for sets known to be connected, and ``anchor``. Each
+    ``label`` that is no root comes back with the ``root`` of its component in the cell: that of an anchor if the
+    component has one, and otherwise its smallest label.
     """
 
-    def confirm(candidates: pa.Table, sets: pa.Table) -> pa.Table:
-        of = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["id"].to_pylist(), sets["shingles"])}
-        parents: dict[int, int] = {}
-
-        def root(label: int) -> int:
-            while (parent := parents.get(label, label)) != label:
-                parents[label] = parents.get(parent, parent)
-                label = parents[label]
-            return label
-
-        links = []
-        columns = (candidates[name].to_numpy() for name in ("left_id", "right_id", "left_label", "right_label"))
-        for row, (left, right, left_label, right_label) in enumerate(zip(*columns)):
-            one, other = root(left_label), root(right_label)
-            if one != other and _reaches(of[left], of[right], similarity):
-                parents[one] = other
-                links.append(row)
-        return candidates.select(["left_label", "right_label"]).take(pa.array(links, pa.int64()))
-
-    shelves = F.xxhash64(F.least("left_shelf", "right_shelf"), F.greatest("left_shelf", "right_shelf"))
-    needed = pairs.select(shelves.alias("shelves"), F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
-    delivered = needed.join(shingles, "id").groupBy("shelves")
-    candidates = pairs.withColumn("shelves", shelves).drop("left_shelf", "right_shelf").groupBy("shelves")
-    return candidates.cogroup(delivered).applyInArrow(confirm, "left_label long, right_label long")
+    def connect(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("anchor", "descending"), ("label", "ascending")])
+        sets = [np.frombuffer(stored.as_buffer(), np.uint64) for stored in cell["shingles"]]
+        differences, sizes = Differences(sets), np.array(list(map(len, sets)))
+        label_of, labels = pd.factorize(cell["label"].to_numpy())
+        roots = np.arange(len(labels))
+        for one in np.flatnonzero(label_of != np.bincount(label_of).argmax()):
+            apart, together = differences.to_all(one), sizes + sizes[one]
+            linked = (together - apart) * similarity.denominator >= (together + apart) * similarity.numerator
+            reached = np.zeros(len(labels), np.bool_)
+            reached[roots[label_of[linked]]] = True
+            roots[reached[roots]] = reached.argmax()
+        moved = roots != np.arange(len(labels))
+        return pa.table({"label": labels[moved], "root": labels[roots[moved]]})
+
+    delivered = members.select("cell", "id", "label", "anchor").join(shingles, "id")
+    return delivered.groupBy("cell").applyInArrow(connect, "label long, root long")

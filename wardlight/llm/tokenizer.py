@@ -9,7 +9,6 @@ import os
 import unicodedata
 from collections.abc import Callable
 from functools import cached_property, partial
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -21,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.frames import piecewise
+from wardlight.llm.frames import piecewise, unused_name
 from wardlight.llm.merge_tree import MergeTable
 from wardlight.llm.words import bounds_of, ranges
 
@@ -33,7 +32,7 @@ _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # Outside these Latin, Cyrillic and punctuation blocks, Unicode versions disagree on case, class or composition.
-_VERSION_DEPENDENT = regex.compile(r"[^\x00-ͯЀ-ӿḀ-ỿ -⁯€]")
+_VERSION_DEPENDENT = regex.compile(r"[^\x00-\u036f\u0400-\u04ff\u1e00-\u1eff\u2000-\u206f\u20ac]")
 
 
 def _byte_letters() -> list[str]:
@@ -142,7 +141,7 @@ class Vocabulary:
         numbers = encoded.indices.to_numpy()
         starts, lengths = bounds[numbers], np.diff(bounds)[numbers]
         starts[list(specials)], lengths[list(specials)] = len(ids) + np.arange(len(specials)), 1
-        ids = np.fromiter(chain(ids, specials.values()), np.int32) if specials else ids.astype(np.int32)
+        ids = np.append(ids, list(specials.values())).astype(np.int32)
         return pa.LargeListArray.from_arrays(bounds_of(lengths)[ends], ids[ranges(starts, lengths)])
 
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -183,3 +182,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     text = piecewise(encoded.sparkSession, lambda ids: shared.value.decode(ids), pa.string())
     return encoded.withColumn("decoded", text(F.col("ids")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two."""
+    shared, both = docs.sparkSession.sparkContext.broadcast(vocabulary), unused_name(docs, "both")
+    kind = pa.struct({"ids": _IDS, "decoded": pa.string()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], kind.names)
+
+    coded = docs.withColumn(both, piecewise(docs.sparkSession, there_and_back, kind)("text"))
+    return coded.withColumns({name: F.col(both)[name] for name in kind.names}).drop(both)

@@ -175,7 +175,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     The payload is the block, less ``http_head`` if it is an HTTP message. Its size and digest are always computed
     from the bytes read, but the bytes themselves are returned only if ``payloads`` is set. ``fields`` holds a block
     of named fields, with the values of a repeated name on lines of their own. Compressed files are streamed, so they
-    may be of any size; an uncompressed one is read whole. A damaged file is an error, never a shorter result.
+    may be of any size; an uncompressed one is read whole. A cut or malformed record is an error.
     """
     ship_package(spark)
 

@@ -113,7 +113,7 @@ class Words:
         """The text in which each of these words stands."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each whole word, summed from its chunks of eight bytes."""
         lengths = self.ends - self.starts
         chunks = (lengths + 7) >> 3
@@ -122,7 +122,7 @@ class Words:
         values = eight_from[np.repeat(self.starts, chunks) + offsets]
         left = (np.repeat(lengths, chunks) - offsets).view(np.uint64)
         values <<= (8 - np.minimum(left, 8)) << 3
-        return np.add.reduceat(mix(mix(values) + left), bounds_of(chunks)[:-1])
+        return np.add.reduceat(mix(mix(values) + left + (seed << 32)), bounds_of(chunks)[:-1])
 
     def spellings(self, positions: np.ndarray) -> pa.Array:
         """The bytes of the words at ``positions``."""

@@ -124,8 +124,7 @@ def scan(
         frame = _with_blocks(frame, group, order, cuts)
     rank = f"struct({', '.join(order)})"
     if numbered:
-        frame = _apply(frame, group, order, rank, {POSITION: running_sum("1L")})
-        rank = POSITION
+        frame, rank = _with_positions(frame, group, order), POSITION
     if scans:
         frame = _apply(frame, group, order, rank, scans)
     return frame.drop(_BLOCK)
@@ -165,6 +164,18 @@ def _windows(group: Sequence[str], order: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _with_positions(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows. The rows before each block are counted ahead from the keys, which keeps later plans small."""
+    if _BLOCK not in frame.columns:
+        return with_columns(frame, {POSITION: f"count(*) {_windows(group, order)['up_to_here']}"})
+    block = [*group, _BLOCK]
+    sizes = frame.where(f"{_BLOCK} IS NOT NULL").groupBy(*block).count()
+    earlier = settle(sizes.selectExpr(*block, f"sum(count) {_windows(group, [_BLOCK])['before']} AS _earlier"))
+    placed = join_on(frame, F.broadcast(earlier), block, "left")
+    position = f"coalesce(_earlier, 0) + count(*) {_windows(block, order)['up_to_here']}"
+    return with_columns(placed, {POSITION: position}).drop("_earlier")
+
+
 def _apply(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], rank: str, scans: Mapping[str, Scan]
 ) -> DataFrame:
