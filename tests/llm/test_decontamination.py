@@ -93,6 +93,19 @@ def test_contaminated_documents_go_and_passages_are_cut_from_the_others(spark):
     assert bag(decontaminate(docs, items, least_percent=101), "doc_id", "text") == Counter([(1, ""), cut, *clean])
 
 
+def test_the_passages_of_all_slices_of_a_large_benchmark_are_cut(piecemeal_spark):
+    items = [(seed, prose(seed, 15)) for seed in range(20, 26)]
+    docs = documents(piecemeal_spark, [(1, " stays ".join(text for _, text in items)), (2, None)])
+    cleaned = decontaminate(docs, benchmark(piecemeal_spark, items), least_percent=101)
+    assert bag(cleaned, "doc_id", "text", passes_through=True) == Counter([(1, "stays " * 5), (2, None)])
+
+
+def test_texts_reach_python_once_and_are_not_shuffled(spark, tiny_dir):
+    cleaned = decontaminate(*(read_table(spark, tiny_dir, name) for name in ("documents", "benchmark")))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert decontaminate(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1

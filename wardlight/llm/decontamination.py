@@ -5,12 +5,14 @@ documents, and compares the words themselves wherever a hash is in the set. The
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.frames import Workspace, piecewise, unused_name
@@ -19,7 +21,7 @@ from wardlight.llm.words import ALPHANUMERIC, Words, bounds_of, ranges, sorted_s
 
 _SPAN = pa.struct({"first_word": pa.int64(), "words": pa.int64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())})
-_RESULTS = ("n_words", "n_hit", "spans", "item_ids", "contaminated")
+_SCAN_AND_REST = pa.struct([*_SCAN, pa.field("rest", pa.string())])
 
 
 def _normalised(texts: pa.Array) -> Words:
@@ -117,7 +119,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, l
     The benchmark is measured first. One that is too large to broadcast is dealt into slices, each of which costs a
     pass over the documents.
     """
-    spark, found = docs.sparkSession, unused_name(docs, "found")
+    found = unused_name(docs, "found")
+    scanned = _scanned(docs, benchmark, width, found, cut_spans=False)
+    return scanned.withColumns(_findings(F.col(found), least_percent)).drop(found)
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, least_percent: float = 5, cut_spans: bool = True
+) -> DataFrame:
+    """``docs``, with exactly its own columns, less the documents that ``find_contamination`` calls contaminated.
+
+    With ``cut_spans``, the hits in the remaining documents are cut from their texts, each up to the next word. A
+    ``least_percent`` over 100 thus keeps every document and only cuts. Texts without hits, null too, are unchanged.
+    """
+    found = unused_name(docs, "found")
+    scanned = _scanned(docs, benchmark, width, found, cut_spans)
+    kept = scanned.where(~_findings(F.col(found), least_percent)["contaminated"])
+    return kept.withColumn("text", F.coalesce(F.col(found)["rest"], "text")).drop(found)
+
+
+def _scanned(docs: DataFrame, benchmark: DataFrame, width: int, found: str, cut_spans: bool) -> DataFrame:
+    """Add the struct ``found``: the scan of each text against all slices of the benchmark."""
+    spark = docs.sparkSession
     with Workspace(spark, "decontamination") as work:
         items = work.table(benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct())
         size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
@@ -125,7 +148,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, l
         for number in range(slices):
             part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow()
             index = spark.sparkContext.broadcast(BenchmarkIndex(part, width))
-            scan = piecewise(spark, lambda *columns, index=index: index.value.scan(*columns), _SCAN)
+            scan = piecewise(spark, partial(_scan_and_cut, index, cut_spans and number == slices - 1), _SCAN_AND_REST)
             if number == 0:
                 docs = docs.withColumn(found, scan("text"))
             else:
@@ -133,31 +156,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, l
                 old, new = F.col(found)["old"], F.col(found)["new"]
                 merged = new.withField("item_ids", F.concat(old["item_ids"], new["item_ids"]))
                 docs = work.result(docs).withColumn(found, both).withColumn(found, merged)
+    return docs
 
-    n_words, spans = F.col(found)["n_words"], F.col(found)["spans"]
-    n_hit = F.aggregate(spans["words"], F.lit(0).cast("long"), lambda total, words: total + words)
-    item_ids = F.array_sort(F.array_distinct(F.array_compact(F.col(found)["item_ids"])))
-    contaminated = (n_hit > 0) & (n_hit * 100 >= n_words * least_percent)
-    return docs.withColumns(dict(zip(_RESULTS, (n_words, n_hit, spans, item_ids, contaminated)))).drop(found)
 
+def _findings(scan: Column, least_percent: float) -> dict[str, Column]:
+    n_hit = F.aggregate(scan["spans"]["words"], F.lit(0).cast("long"), lambda total, words: total + words)
+    return {
+        "n_words": scan["n_words"],
+        "n_hit": n_hit,
+        "spans": scan["spans"],
+        "item_ids": F.array_sort(F.array_distinct(F.array_compact(scan["item_ids"]))),
+        "contaminated": (n_hit > 0) & (n_hit * 100 >= scan["n_words"] * least_percent),
+    }
 
-def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, width: int = 13, least_percent: float = 5, cut_spans: bool = True
-) -> DataFrame:
-    """``docs``, with exactly its own columns, less the documents that ``find_contamination`` calls contaminated.
 
-    With ``cut_spans``, the hits in the remaining documents are cut from their texts, each up to the next word. A
-    ``least_percent`` over 100 thus keeps every document and only cuts. Texts without hits, null too, are unchanged.
-    """
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    kept = find_contamination(rows, benchmark, width, least_percent).where(~F.col("contaminated"))
-    if cut_spans:
-        text = piecewise(docs.sparkSession, _cut, pa.string())(F.when(F.col("n_hit") > 0, F.col("text")), "spans")
-        kept = kept.withColumn("cut", text).withColumn("row", F.col("row").withField("text", F.coalesce("cut", "text")))
-    return kept.select("row.*")
+def _scan_and_cut(index: Broadcast, cut_spans: bool, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
+    """Both steps share a function, because a second one would start a second Python worker in every task."""
+    scan = index.value.scan(texts, earlier)
+    rest = _cut(texts, scan.field("spans")) if cut_spans else pa.nulls(len(texts), pa.string())
+    return pa.StructArray.from_arrays([*scan.flatten(), rest], fields=list(_SCAN_AND_REST))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What is left of each text without its spans. Texts that have none give null, so they are not sent back."""
+    texts = pc.if_else(pc.greater(pc.list_value_length(spans), 0), texts, None)
     words = Words.split(texts, ALPHANUMERIC)
     firsts, lengths = _word_ranges(words, spans)
     text_ends = words.origins[words.texts_of(firsts) + 1] - 1
