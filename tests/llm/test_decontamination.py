@@ -100,6 +100,12 @@ def test_the_passages_of_all_slices_of_a_large_benchmark_are_cut(piecemeal_spark
     assert bag(cleaned, "doc_id", "text", passes_through=True) == Counter([(1, "stays " * 5), (2, None)])
 
 
+def test_passages_are_cut_from_every_piece_of_a_large_batch(spark):
+    rows = [(number, f"{'filler ' * 10_000}{number} {QUESTION if number % 3 else ''}") for number in range(60)]
+    cleaned = decontaminate(documents(spark, rows).coalesce(1), benchmark(spark, ITEMS))
+    assert bag(cleaned, "doc_id", "text") == Counter((doc_id, text.removesuffix(QUESTION)) for doc_id, text in rows)
+
+
 def test_texts_reach_python_once_and_are_not_shuffled(spark, tiny_dir):
     cleaned = decontaminate(*(read_table(spark, tiny_dir, name) for name in ("documents", "benchmark")))
     plan = cleaned._jdf.queryExecution().executedPlan().toString()

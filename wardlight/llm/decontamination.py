@@ -179,7 +179,7 @@ def _scan_and_cut(index: Broadcast, cut_spans: bool, texts: pa.Array, earlier: p
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """What is left of each text without its spans. Texts that have none give null, so they are not sent back."""
-    texts = pc.if_else(pc.greater(pc.list_value_length(spans), 0), texts, None)
+    texts = texts.take(pa.array(np.arange(len(texts)), mask=pc.list_value_length(spans).to_numpy() == 0))
     words = Words.split(texts, ALPHANUMERIC)
     firsts, lengths = _word_ranges(words, spans)
     text_ends = words.origins[words.texts_of(firsts) + 1] - 1
