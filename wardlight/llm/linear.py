@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlight.llm.words import pieces, sorted_set
+from wardlight.llm.words import bounds_of, pieces, sorted_set
 
 Sets = pa.Array | pa.ChunkedArray
 
@@ -18,7 +18,7 @@ _SIGNIFICANT = 10.83
 _MOST_FEATURES = 50_000
 _NEWTON_STEPS = 12
 _INNER_STEPS = 8
-_MEMBERS_AT_ONCE = 500_000
+_MEMBERS_AT_ONCE = 250_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -31,14 +31,29 @@ def prior_log_odds(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
-def _entries(sets: Sets, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row, and the position among ``features``, of every member of ``sets`` that is one of them."""
-    known, found = pd.Index(features), [np.empty((2, 0), np.intp)]
-    for piece in pieces(sets, _MEMBERS_AT_ONCE):
-        columns = known.get_indexer(pc.list_flatten(sets[piece]).to_numpy())
-        rows = np.arange(piece.start, piece.stop).repeat(pc.list_value_length(sets[piece]).to_numpy())
-        found.append([rows[columns >= 0], columns[columns >= 0]])
-    return tuple(map(np.concatenate, zip(*found)))
+class _Holdings:
+    """Which of ``features`` each set holds: a sparse matrix of ones, in pieces that take two bytes per entry."""
+
+    def __init__(self, sets: Sets, features: np.ndarray):
+        known, self._sets, self._features, self._pieces = pd.Index(features), len(sets), len(features), []
+        for piece in pieces(sets, _MEMBERS_AT_ONCE):
+            columns = known.get_indexer(pc.list_flatten(sets[piece]).to_numpy())
+            counts = np.diff(bounds_of(columns >= 0)[bounds_of(pc.list_value_length(sets[piece]).to_numpy())])
+            self._pieces.append((piece, counts, columns[columns >= 0].astype(np.min_scalar_type(len(features)))))
+
+    def sum_by_set(self, of_features: np.ndarray) -> np.ndarray:
+        """For each set, the total over the features that it holds."""
+        sums = np.zeros(self._sets)
+        for piece, counts, columns in self._pieces:
+            sums[piece][counts > 0] = np.add.reduceat(of_features.take(columns), bounds_of(counts[counts > 0])[:-1])
+        return sums
+
+    def sum_by_feature(self, of_sets: np.ndarray) -> np.ndarray:
+        """For each feature, the total over the sets that hold it."""
+        sums = np.zeros(self._features)
+        for piece, counts, columns in self._pieces:
+            sums += np.bincount(columns, of_sets[piece].repeat(counts), self._features)
+        return sums
 
 
 def _holders(sets: Sets, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +75,11 @@ def _telling_features(sets: Sets, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     features, present = _holders(sets, labels)
     repeated, sizes = present.sum(axis=0) > 1, np.array([[np.sum(~labels)], [np.sum(labels)]])
     features, present = features[repeated], present[:, repeated]
-    observed = np.array([present, sizes - present])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / max(1, len(labels))
-    g = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    g = np.zeros(len(features))
+    for cells in (present, sizes - present):
+        share = cells.sum(axis=0) / max(1, len(labels))
+        for observed, size in zip(cells, sizes):
+            g += 2 * observed * np.log(np.maximum(observed, 1) / np.maximum(share * size, 1e-9))
     best = np.argsort(-g, kind="stable")[: min(_MOST_FEATURES, np.count_nonzero(g > _SIGNIFICANT))]
     rates = (present[:, best] + (sizes + 1) / (len(labels) + 2)) / (sizes + 1)
     return features[best], np.log(rates[1] / rates[0])
@@ -107,21 +124,20 @@ class SetClassifier:
     def fit(cls, sets: Sets, labels: np.ndarray) -> Self:
         """Logistic regression on features scaled by their naive Bayes ratios (Wang and Manning, 2012)."""
         features, ratios = _telling_features(sets, labels)
-        rows, columns = _entries(sets, features)
+        held = _Holdings(sets, features)
 
         def forward(weights: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, (weights[:-1] * ratios)[columns], len(labels)) + weights[-1]
+            return held.sum_by_set(weights[:-1] * ratios) + weights[-1]
 
         def backward(errors: np.ndarray) -> np.ndarray:
-            return np.append(np.bincount(columns, errors[rows], len(features)) * ratios, errors.sum())
+            return np.append(held.sum_by_feature(errors) * ratios, errors.sum())
 
         weights = _fit(forward, backward, labels, np.append(np.zeros(len(features)), prior_log_odds(labels)))
         return cls(features, weights[:-1] * ratios, weights[-1])
 
     def log_odds(self, sets: Sets) -> np.ndarray:
         """Of a positive label, for each set."""
-        rows, columns = _entries(sets, self.features)
-        return np.bincount(rows, self.weights[columns], len(sets)) + self.bias
+        return _Holdings(sets, self.features).sum_by_set(self.weights) + self.bias
 
     def calibrated(self, sets: Sets, labels: np.ndarray) -> Self:
         """Rescaled to fit labels that were not trained on (Platt, 1999). Few labels change it little."""

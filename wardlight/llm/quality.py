@@ -118,7 +118,7 @@ def co_train(
         for exchange in range(1, settings.exchanges + 1):
             offers = work.table(_confident_labels(rows, heads, settings.confidence, exchange * settings.pseudo_labels))
             taught = _draw(rows, offers, ["column", "teacher", "label", "quota"], settings.seed, work)
-            heads = {label: _fit_head(sample, label, taught.filter(pc.field("column") == label)) for label in wanted}
+            heads = {label: _fit_head(sample, label, taught) for label in wanted}
     return QualityModel(heads, wanted, settings.metadata)
 
 
@@ -161,7 +161,8 @@ def _fit_head(sample: pa.Table, column: str, taught: pa.Table | None = None) ->
     for view in VIEWS:
         lessons = pa.table({view: sample[view].filter(fitting), "label": labels[fitting]})
         if taught is not None:
-            lessons = pa.concat_tables([lessons, taught.filter(pc.field("teacher") != view).select([view, "label"])])
+            by_the_other = pc.and_(pc.equal(taught["column"], column), pc.not_equal(taught["teacher"], view))
+            lessons = pa.concat_tables([lessons, taught.select([view, "label"]).filter(by_the_other)])
         classifier = SetClassifier.fit(lessons[view], lessons["label"].to_numpy().astype(np.bool_))
         views[view] = classifier.calibrated(sample[view].filter(checking), labels[checking])
         counts[view] = len(lessons) - int(fitting.sum())
