@@ -25,6 +25,7 @@ def spark():
         "spark.master": os.environ.get("TEST_MASTER", "local[*]"),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.log.level": "ERROR",
     }
     return build_session("wardlight tests", settings)

@@ -5,9 +5,11 @@ and converting rows for each pass would cost more than the pass, so the rows are
 once and stay cached, partitioned, as an RDD.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable
+from functools import cache, partial
 from typing import Any, Self, TypeVar
 
 import pyarrow as pa
@@ -58,6 +60,21 @@ def from_blocks(spark: SparkSession, batches: RDD, schema: str) -> DataFrame:
     return blocks.mapInArrow(unpack, schema)
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """Exempt what this worker has loaded so far from cycle collection. Reference counts still free it.
+
+    A worker collects after every task, and walking the objects of NumPy, pandas and Arrow outlasts a short pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
+def _condensed(condense: Callable[[Any], T], block: Any) -> T:
+    _freeze_loaded_modules()
+    return condense(block)
+
+
 class Passes:
     """Blocks that stay cached for the length of a ``with`` statement.
 
@@ -88,7 +105,7 @@ class Passes:
 
     def total(self, condense: Callable[[Any], T], merge: Callable[[T, T], T]) -> T:
         """One pass: ``condense`` each block and ``merge`` the results, within tasks first and then as a tree."""
-        return self.blocks.map(condense).treeReduce(merge, self._merge_levels)
+        return self.blocks.map(partial(_condensed, condense)).treeReduce(merge, self._merge_levels)
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
