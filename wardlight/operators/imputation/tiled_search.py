@@ -138,7 +138,10 @@ def _unfinished(points: DataFrame, farthest: DataFrame | None, families: Sequenc
 def _search_wave(receivers: DataFrame, tiles: Tiles, families: Sequence[Family], slack: Slack) -> DataFrame:
     """Bring receivers and tiles together, and return the donors that beat the receivers' limits."""
     spark, visits = receivers.sparkSession, tiles.visits(receivers, slack)
-    copies = settle(visits.groupBy(*_TILE).agg(F.ceil(F.count("*") / SEARCH_ROWS.of(spark)).alias("copies")))
+    visited = visits.groupBy(*_TILE).agg(F.ceil(F.count("*") / SEARCH_ROWS.of(spark)).alias("copies"))
+    # A series whose donors ran out in an earlier wave has no tile in this one, so its rows need not travel.
+    stocked = tiles.donors.select(*_TILE).distinct()
+    copies = settle(visited.join(stocked, [visited[key].eqNullSafe(stocked[key]) for key in _TILE], "left_semi"))
     visitors = attach(visits, copies, _TILE, "inner").selectExpr(
         *_TILE, "pmod(xxhash64('copy', row_id), copies) AS copy", "row_id", "point", "limits"
     )
