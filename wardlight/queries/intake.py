@@ -46,7 +46,7 @@ JUDGED_LINES_SQL = f"""(
 )"""
 
 # The accepted lines as observations, with two of the columns that the standard schema lacks.
-DELIVERED_HOURS_SQL = f"""(
+EXPORTED_HOURS_SQL = f"""(
     SELECT row_number() OVER (ORDER BY file_id, line_no) AS row_id, file_id, line_no,
            {", ".join(f"try_cast({c} AS {kind}) AS {c}" for c, kind in CHART_TYPES.items())},
            nullif(if(regexp_full_match(etco2, {_DECIMAL}), try_cast(etco2 AS DOUBLE), NULL), -9999) AS etco2,
