@@ -1,5 +1,6 @@
 """Boosted trees against a brute-force learner, and on held-out patients."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from wardlight.models.boosting import fit_ensembles, fit_folds
 from wardlight.models.classifier import BoostedTrees, BoostedTreesModel, NotFittedError
 from wardlight.models.search import cross_validate, grid_search
 from wardlight.models.settings import GRIDS, TreeSettings
-from wardlight.models.trees import encode
+from wardlight.models.trees import Histograms, encode, histogram
 from wardlight.queries import models as queries
 from wardlight.queries.shared_sql import HELD_OUT
 from wardlight.queries.streams import stream_model_scoring
@@ -129,6 +130,19 @@ def test_trees_keep_their_limits(spark, planted):
         assert len(sizes) <= _SHORT.max_leaves and sizes.min() >= _SHORT.min_leaf_rows
 
 
+@pytest.mark.parametrize("rows", [0, 50, 600_000])
+def test_histograms_travel_without_their_empty_cells_and_lose_nothing(rows):
+    random = np.random.default_rng(rows)
+    codes, slope, curvature = random.integers(0, 4, (6, rows), np.uint8), random.normal(size=rows), random.random(rows)
+    plain = [histogram(codes[:n], np.arange(rows) % 2, nodes, slope, curvature) for n, nodes in ((6, 8), (3, 2))]
+    sent = pickle.dumps(Histograms(plain))
+    total = pickle.loads(sent)
+    total += Histograms(plain)
+    for merged, sums in zip(total, plain, strict=True):
+        np.testing.assert_array_equal(merged, 2 * sums)
+    assert len(sent) < sum(sums.nbytes for sums in plain) / 10
+
+
 def test_grids_and_settings():
     assert {name: len(set(grid)) for name, grid in GRIDS.items()} == {"gbdt": 8, "lgbm": 32}
     with pytest.raises(ValueError, match="row_share"):

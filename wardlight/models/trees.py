@@ -3,8 +3,10 @@
 Rows reach a tree as ``codes``, a features-by-rows matrix of bin numbers in which 0 means missing.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 
@@ -41,6 +43,35 @@ def histogram(codes: np.ndarray, node: np.ndarray, nodes: int, slope: np.ndarray
     return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(codes), nodes, SLOTS)
 
 
+class Histograms:
+    """Several histograms that are added up together. Most cells hold no row, and only the others are serialised."""
+
+    def __init__(self, histograms: Sequence[np.ndarray]):
+        self._shapes = [sums.shape[1:] for sums in histograms]
+        self._cells = np.concatenate([sums.reshape(3, -1) for sums in histograms], axis=1)
+
+    def __iadd__(self, other: Self) -> Self:
+        self._cells += other._cells
+        return self
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        parts = np.split(self._cells, np.cumsum(list(map(math.prod, self._shapes))), axis=1)
+        return (part.reshape(3, *shape) for part, shape in zip(parts, self._shapes))
+
+    def __getstate__(self) -> tuple:
+        filled = self._cells[2] > 0
+        slope, curvature, count = self._cells.compress(filled, axis=1)
+        count = count.astype(np.min_scalar_type(int(count.max(initial=0))))
+        return self._shapes, np.packbits(filled), (slope, curvature, count)
+
+    def __setstate__(self, state: tuple) -> None:
+        self._shapes, filled, sums = state
+        self._cells = np.zeros((3, sum(map(math.prod, self._shapes))))
+        places = np.flatnonzero(np.unpackbits(filled).view(bool))
+        for cells, values in zip(self._cells, sums):
+            cells[places] = values
+
+
 @dataclass
 class Tree:
     """A complete binary tree in which node ``i`` has the children ``2i`` and ``2i + 1`` and the root is 1.
