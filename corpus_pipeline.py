@@ -17,7 +17,7 @@ from wardlight.llm.decontamination import decontaminate
 from wardlight.llm.near_duplicates import drop_near_duplicates
 from wardlight.llm.quality import co_train
 from wardlight.llm.queries import VOCABULARY_FILE
-from wardlight.llm.tokenizer import Vocabulary, encode
+from wardlight.llm.tokenizer import Vocabulary, round_trip
 from wardlight.runtime import build_session, scratch_folder, spread
 from wardlight.sources import files
 from wardlight.sources.tables import read_table
@@ -50,9 +50,13 @@ def drop_benchmark_material(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the BPE ``ids`` of the text and their number."""
-    encoded = encode(docs, Vocabulary.load(VOCABULARY_FILE))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """``doc_id``, ``lang``, ``source``, the BPE ``ids`` of the text, their number and a digest of their decoding.
+
+    By ``decoded_sha256`` a training job can confirm that it reads the ids with the vocabulary that wrote them.
+    """
+    return round_trip(docs, Vocabulary.load(VOCABULARY_FILE)).selectExpr(
+        "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
