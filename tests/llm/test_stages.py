@@ -1,6 +1,7 @@
 """The five stages from raw documents to tokens."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -50,9 +51,11 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_resumes(spark, tmp_p
     assert {row.doc_id: row.text for row in kept[-1] if row.doc_id in clean} == clean
     assert all(row.n_words == "mine" and all(row[name] == name for name in CLASHING) for row in kept[-1])
     assert all(row.n_chars == len(row.text) for row in kept[-1] if row.text is not None)
-    ids = Vocabulary.load(VOCABULARY_FILE).encode(pa.array([row.text for row in kept[-1]])).to_pylist()
-    expected = Counter((row.doc_id, *of_row) for row, of_row in zip(kept[-1], ids))
-    assert Counter((row.doc_id, *row.ids) for row in tokens) == expected
+    vocabulary = Vocabulary.load(VOCABULARY_FILE)
+    ids = vocabulary.encode(pa.array([row.text for row in kept[-1]]))
+    digests = [sha256(text.encode()).hexdigest() for text in vocabulary.decode(ids).to_pylist()]
+    expected = Counter((row.doc_id, digest, *of_row) for row, digest, of_row in zip(kept[-1], digests, ids.to_pylist()))
+    assert Counter((row.doc_id, row.decoded_sha256, *row.ids) for row in tokens) == expected
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
