@@ -13,7 +13,7 @@ from tests.llm.made_up import bag, prose, table, with_clashing_columns
 from tests.llm.plain import null_last
 from wardlight.llm import queries
 from wardlight.llm.captures import assemble_captures, resolve_revisits
-from wardlight.llm.warc import read_warc, write_warc
+from wardlight.llm.warc import DAMAGED, read_warc, write_warc
 
 # Made up for the test, including a page that imitates a record and an address that tries to add a header.
 PAGES = [
@@ -126,6 +126,25 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_lenient_reading_reports_each_damaged_stretch_and_keeps_all_whole_records(spark, tmp_path):
+    # Deliberately damaged: stray bytes, a cut block, a cut head, a block that runs on, and one that outruns the file.
+    damaged = [
+        b"stray\r\n\r\nbytes",
+        record("response", "cut", block=b"x" * 500)[:-150],
+        record("response", "headless")[:-10],
+        record("response", "long", block=b"x")[:-4] + b"more\r\n\r\nand more\r\n\r\n",
+        record("response", "endless", block=b"x" * 9000)[:200],
+    ]
+    whole = [record("response", f"r{number}", block=b"a\r\n\r\nb") for number in range(len(damaged))]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(map(bytes.__add__, damaged, whole))))
+
+    records = read_warc(spark, str(tmp_path), strict=False)
+    rows = records.orderBy("position").collect()
+    assert [row.type for row in rows] == [DAMAGED, "response"] * len(damaged)
+    assert "<cut>" in rows[2].fields["error"] and all(row.payload == b"a\r\n\r\nb" for row in rows[1::2])
+    assert sorted(row.capture_id for row in assemble_captures(records).collect()) == [f"<r{n}>" for n in range(5)]
+
+
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     pages_table(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archive_round_trip(spark, str(tmp_path)).collect() == []

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
@@ -42,7 +42,11 @@ RECORD = pa.schema(
     }
 )
 
+# The ``type`` of a row that stands for an unreadable stretch of a file.
+DAMAGED = "damaged"
+
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 _UNKNOWN_URI = "about:blank"
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _URI_PARTS = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
@@ -169,13 +173,16 @@ def _members(records: list[bytes], level: int) -> bytes:
     return b"".join(zlib.compress(record, level, _GZIP) for record in records)[:-1]
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True, strict: bool = True) -> DataFrame:
     """One row per record of the ``.warc.gz`` and ``.warc`` files below ``path``, with the columns of ``RECORD``.
 
     The payload is the block, less ``http_head`` if it is an HTTP message. Its size and digest are always computed
     from the bytes read, but the bytes themselves are returned only if ``payloads`` is set. ``fields`` holds a block
     of named fields, with the values of a repeated name on lines of their own. Compressed files are streamed, so they
-    may be of any size; an uncompressed one is read whole. A cut or malformed record is an error.
+    may be of any size; an uncompressed one is read whole.
+
+    A cut or malformed record is an error. Without ``strict`` it becomes a row of type ``DAMAGED`` with the reason in
+    ``fields['error']``, and the records after it are read as usual. Broken compression is always an error.
     """
     ship_package(spark)
 
@@ -188,7 +195,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         rows = (row for part in parts for row in zip(*(column.to_numpy(False) for column in part.columns)))
         held, size = [], 0
         for file, of_file in groupby(rows, itemgetter(0)):
-            for position, (headers, block) in enumerate(_records(map(itemgetter(1), of_file), file)):
+            for position, (headers, block) in enumerate(_records(map(itemgetter(1), of_file), file, strict)):
                 held.append({"file": file, "position": position} | _describe(headers, block, payloads))
                 size += len(block) + 1000
                 if size >= _BATCH_BYTES:
@@ -211,22 +218,50 @@ def _named_fields(block: bytes) -> dict[str, str]:
     return fields
 
 
-def _records(chunks: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and the block of each record. A block ends where its length says, whatever it contains."""
-    parts = (part for chunk in chunks for part in chunk.split(_BLANK_LINE))
-    for head in filter(None, (part.lstrip(b"\r\n") for part in parts)):
-        headers = _named_fields(head)
-        if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
-            raise ValueError(f"{file} holds something that is no WARC record: {head[:60]!r}")
-        length, block = int(headers["content-length"]), bytearray()
-        # The blank line after a block may overlap line breaks at its end; what is left of it precedes the next head.
-        while len(block) <= length:
-            if (part := next(parts, None)) is None:
-                raise ValueError(f"{file} ends inside record {headers.get('warc-record-id')}")
-            block += part + _BLANK_LINE
-        if block[length:].strip(b"\r\n"):
-            raise ValueError(f"record {headers.get('warc-record-id')} of {file} is longer than it says")
-        yield headers, bytes(block[:length])
+def _records(chunks: Iterable[bytes], file: str, strict: bool) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers and the block of each record. After a fault, reading resumes at the next version line."""
+    unread, put_back, in_step = (part for chunk in chunks for part in chunk.split(_BLANK_LINE)), [], True
+
+    def next_part() -> bytes | None:
+        return put_back.pop() if put_back else next(unread, None)
+
+    for head in filter(None, (part.lstrip(b"\r\n") for part in iter(next_part, None))):
+        try:
+            yield _record(head, next_part)
+            in_step = True
+        except _Damage as damage:
+            if strict:
+                raise ValueError(f"{file}: {damage}") from None
+            if in_step or head.startswith(b"WARC/"):
+                yield {"warc-type": DAMAGED, "content-type": "application/warc-fields"}, f"error: {damage}".encode()
+            in_step = False
+            if version_line := _VERSION_LINE.search(damage.taken):
+                rest = damage.taken[version_line.start() :].removesuffix(_BLANK_LINE)
+                put_back.extend(reversed(rest.split(_BLANK_LINE)))
+
+
+class _Damage(Exception):
+    """What is wrong with a record, and the bytes ``taken`` for it among which the next one may begin."""
+
+    def __init__(self, fault: str, taken: bytes):
+        super().__init__(fault)
+        self.taken = taken
+
+
+def _record(head: bytes, next_part: Callable[[], bytes | None]) -> tuple[dict[str, str], bytes]:
+    """The record that begins with ``head``. Its block ends where its length says, whatever it contains."""
+    headers = _named_fields(head)
+    if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
+        raise _Damage(f"no WARC record begins with {head[:60]!r}", head[1:])
+    length, block = int(headers["content-length"]), bytearray()
+    # The blank line after a block may overlap line breaks at its end; what is left of it precedes the next head.
+    while len(block) <= length:
+        if (part := next_part()) is None:
+            raise _Damage(f"the file ends inside record {headers.get('warc-record-id')}", bytes(block))
+        block += part + _BLANK_LINE
+    if block[length:].strip(b"\r\n"):
+        raise _Damage(f"record {headers.get('warc-record-id')} does not end where it says", bytes(block))
+    return headers, bytes(block[:length])
 
 
 def _describe(headers: dict[str, str], block: bytes, payloads: bool) -> dict:
