@@ -51,6 +51,16 @@ def test_recall_is_high_although_few_vectors_are_measured(spark):
     assert np.mean([row.measured for row in found]) < 0.15 * len(rows) / spark.sparkContext.defaultParallelism
 
 
+def test_longer_codes_leave_fewer_short_vectors_to_measure_at_the_same_recall(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(16_000, 32)).tolist()))
+    vectors, measured = vectors_table(spark, rows), []
+    for index in (BitIndex.build(vectors, least_bits=64), BitIndex.build(vectors)):
+        found = index.search(vectors.where("vec_id % 1000 = 0")).collect()
+        assert recall_of(found, rows, range(0, 16_000, 1000)) >= 0.97
+        measured.append(np.mean([row.measured for row in found]))
+    assert measured[1] < measured[0] / 2
+
+
 def test_recall_on_the_sample(spark, small_dir):
     rows = read_table(spark, small_dir, "embeddings").select("vec_id", "embedding").collect()
     asked = [vec_id for vec_id, _ in rows if vec_id % 100 == 0]

@@ -36,9 +36,9 @@ class Quantizer:
     rotation: np.ndarray
 
     @classmethod
-    def around(cls, centre: np.ndarray, seed: int) -> Self:
+    def around(cls, centre: np.ndarray, seed: int, least_bits: int = 64) -> Self:
         """Codes fill whole 64-bit words; the spare dimensions only make the estimates better."""
-        bits = 64 * max(1, math.ceil(len(centre) / 64))
+        bits = 64 * math.ceil(max(1, least_bits, len(centre)) / 64)
         basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre))))
         return cls(centre, (basis * np.sign(np.diag(triangle))).T)
 
@@ -99,9 +99,12 @@ class BitIndex:
     rows: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, seed: int = 0) -> Self:
+    def build(cls, vectors: DataFrame, seed: int = 0, least_bits: int = 256) -> Self:
         """Index all rows of ``vectors`` (``vec_id``, ``embedding``) around their mean. Other columns are ignored.
 
+        A code has one bit per dimension. Error bounds shrink with the square root of its length, so short vectors are
+        rotated into ``least_bits`` dimensions, which leaves far fewer of them to be measured.
+
         Rows with a null id take no part, nor do vectors that are null, empty, zero, hold a null or non-finite
         component, or differ in length from most others.
         """
@@ -120,7 +123,7 @@ class BitIndex:
             axes = work.table(partial.groupBy("width", "axis").sum("total", "rows").toDF(*partial.columns))
             width = axes.agg(F.max(F.struct("rows", "width"))["width"]).first()[0] or 0
             means = axes.where(F.col("width") == width).select("axis", F.col("total") / F.col("rows")).collect()
-            quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)]), seed)
+            quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)]), seed, least_bits)
 
             def encode(batches: Batches) -> Batches:
                 for batch in filter(len, batches):
