@@ -31,8 +31,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive the pages in the new ``folder``, read the archives back, and report each assembled capture."""
-    folder = folder or f"{scratch_folder(spark, 'archives')}/pages"
+    """Archive the pages in the new ``folder/pages``, read the archives back, and report each assembled capture."""
+    folder = f"{folder or scratch_folder(spark, 'archives')}/pages"
     write_warc(read_table(spark, data_dir, "pages"), folder)
     return resolve_revisits(assemble_captures(read_warc(spark, folder, payloads=False))).selectExpr(
         "bigint(metadata[0].fields['page-id']) AS page_id",
