@@ -2,8 +2,11 @@
 
 import math
 import re
+from fractions import Fraction
 from hashlib import sha256
 
+import numpy as np
+
 
 def lowered(text: str | None) -> str:
     """Only A-Z change."""
@@ -28,3 +31,33 @@ def null_last(number: int | None) -> float:
 def digest(text: str) -> str:
     """SHA-256 in lower-case hex."""
     return sha256(text.encode()).hexdigest()
+
+
+def alphanumeric_words_of(text: str | None) -> list[str]:
+    """Runs of digits, ASCII letters and non-ASCII characters, with A-Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
+def periodic_runs(words: list, least_words: int = 6, least_turns: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by comparing the words with themselves at every shift."""
+    numbers, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // least_turns + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long_enough = lengths >= max(least_words, least_turns * period)
+        for stretch in zip(starts[long_enough].tolist(), lengths[long_enough].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def run_summary(words: list[str]) -> tuple:
+    """The number of runs, the one with most turns, its turns in thousandths, and digests of runs and words left."""
+    runs = periodic_runs(words)
+    dropped = {position for start, length, period in runs for position in range(start + period, start + length)}
+    top = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    return (
+        len(runs),
+        *((*top, 1000 * top[1] // top[2]) if top else [None] * 4),
+        digest("".join(f"{start},{length},{period}\n" for start, length, period in runs)),
+        digest(" ".join(word for position, word in enumerate(words) if position not in dropped)),
+    )

@@ -4,6 +4,8 @@ Each query reports on a whole table in a few columns, with digests in place of t
 a DuckDB statement stands beside it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,15 @@ from wardlight.llm.boilerplate import remove_boilerplate
 from wardlight.llm.captures import assemble_captures, resolve_revisits
 from wardlight.llm.decontamination import find_contamination
 from wardlight.llm.language_model import score_documents
+from wardlight.llm.licence_templates import NAMES
+from wardlight.llm.licences import scan_licences
 from wardlight.llm.near_duplicates import Likeness, near_duplicates
 from wardlight.llm.neighbours import BitIndex
+from wardlight.llm.periodic_runs import collapse_runs
 from wardlight.llm.personal_data import find_personal_data
 from wardlight.llm.quality import co_train
 from wardlight.llm.repeated_passages import remove_repeated_passages
+from wardlight.llm.resampling import Resampling, importance_scores
 from wardlight.llm.warc import read_warc, write_warc
 from wardlight.runtime import scratch_folder, spread
 from wardlight.sources.tables import read_table
@@ -30,6 +36,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of ``text``, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the pages in the new ``folder/pages``, read the archives back, and report each assembled capture."""
     folder = f"{folder or scratch_folder(spark, 'archives')}/pages"
@@ -101,9 +112,8 @@ GROUP BY row, texts.doc_id
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, with a digest of the words left."""
-    words_left = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     shortened = remove_repeated_passages(_documents(spark, data_dir), width=50)
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(words_left, 256).alias("kept_sha256"))
+    return shortened.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -162,3 +172,104 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     scored = co_train(docs, read_table(spark, data_dir, "labels")).score(docs)
     return scored.select("doc_id", "quality_score", "toxic_score", "keep")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repetitive one, and digests of all runs and the words left.
+
+    That is the run with the most turns, and of several such the first. It is null in a document without runs.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    judged = collapse_runs(docs.select("doc_id", "text"))
+    return judged.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+_ALPHANUMERIC_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+IMPORTANCE_SAMPLE_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, wanted, {_ALPHANUMERIC_WORDS_SQL} AS words
+    FROM (SELECT doc_id, text, false AS wanted FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)
+), words AS MATERIALIZED (
+    SELECT row, wanted, unnest(words) AS word FROM texts
+), bits AS (
+    SELECT word, encode(word)::BIT AS bits FROM words GROUP BY word
+), buckets AS MATERIALIZED (
+    -- CRC-32, bit by bit, with its reflected polynomial.
+    SELECT word, xor(4294967295, list_reduce(
+        [get_bit(bits, xor(i, 7)::INT)::BIGINT FOR i IN range(bit_length(bits))],
+        lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384), 4294967295
+    )) % 10000 AS bucket FROM bits
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 1e4) / ((s + 1) * (sum(t) OVER () + 1e4)))) AS gain
+    FROM (SELECT bucket, count_if(wanted) AS t, count_if(NOT wanted) AS s FROM words NATURAL JOIN buckets GROUP BY ALL)
+), weights AS (
+    SELECT row, floor(sum(gain) / count(*))::BIGINT AS mean_gain FROM words NATURAL JOIN buckets NATURAL JOIN gains
+    GROUP BY row
+), scores AS (
+    SELECT doc_id, len(words) AS n_features, coalesce(mean_gain, 0) AS weight, n_features >= 20 AS eligible,
+        (('0x' || sha256(concat('2024:', doc_id))[:8])::BIGINT + 0.5e0) / 4294967296 AS uniform,
+        weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (row) WHERE NOT wanted
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND 10 * place <= peers THEN place END AS rank
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+        count(*) OVER (PARTITION BY eligible) AS peers
+    FROM scores
+)
+"""
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, with ranks for the tenth that is drawn by that weight."""
+    target = read_table(spark, data_dir, "benchmark")
+    return importance_scores(_documents(spark, data_dir), target, Resampling(longest_gram=1))
+
+
+LICENCE_MENTIONS_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, {_ALPHANUMERIC_WORDS_SQL} AS words FROM documents
+), phrases AS (
+    SELECT row, position, string_agg(word || ' ', '') OVER ahead AS phrase
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS position FROM texts)
+    WINDOW ahead AS (PARTITION BY row ORDER BY position ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+), names(name, label) AS (
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'), ('cc by', 'cc-by'),
+        ('mit license', 'mit')
+), mentions AS (
+    SELECT row, position, label FROM phrases JOIN names ON starts_with(phrase, name || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(position) AS first_word, max(position) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN mentions USING (row)
+GROUP BY row, doc_id, len(words)
+"""
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of four common licences, all labels that it earns, and its best match's score."""
+    scanned = scan_licences(_documents(spark, data_dir).select("doc_id", "text"))
+    return scanned.withColumn("names", F.filter("matches", lambda match: match["template"] < len(NAMES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.start) AS first_word",
+        "array_max(names.start) AS last_word",
+        "array_join(sort_array(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(licences, ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
