@@ -15,6 +15,8 @@ _TINY_LIMITS = {
     limits.BROADCAST_BYTES: 0,
     limits.SEARCH_ROWS: 25,
     limits.TRAINING_ROWS: 100,
+    limits.LEVELS_PER_STAGE: 23,
+    limits.COMMITS_PER_COMPACTION: 2,
     limits.MERGES_PER_REWRITE: 1,
 }
 

@@ -14,9 +14,10 @@ from tests.expected import roc_area
 from tests.made_up import column
 from wardlight.models.boosting import fit_ensembles, fit_folds
 from wardlight.models.classifier import BoostedTrees, BoostedTreesModel, NotFittedError
+from wardlight.models.growth import draw_for_tree
 from wardlight.models.search import cross_validate, grid_search
 from wardlight.models.settings import GRIDS, TreeSettings
-from wardlight.models.trees import Histograms, encode, histogram
+from wardlight.models.trees import SLOTS, Histograms, encode, histogram
 from wardlight.queries import models as queries
 from wardlight.queries.shared_sql import HELD_OUT
 from wardlight.queries.streams import stream_model_scoring
@@ -53,23 +54,25 @@ def _best_split(values, rows, slope, curvature, min_leaf_rows):
 
 
 def _brute_force_margins(values, label, weight, settings):
-    """Plain best-leaf-first boosting that tries every split on the raw values."""
-    share = np.average(label, weights=weight)
+    """Plain best-leaf-first boosting that tries every split on the raw values of the features drawn for a node."""
+    share, random = np.average(label, weights=weight), np.random.default_rng(settings.seed)
     margin = np.full(len(label), np.log(share / (1 - share)))
     for _ in range(settings.trees):
         probability = 1 / (1 + np.exp(-margin))
         slope, curvature = weight * (probability - label), weight * probability * (1 - probability)
-        leaves = [(np.ones(len(label), bool), 0)]
+        leaves, inner = [(np.ones(len(label), bool), 1)], 2**settings.max_depth
+        drawn, _ = draw_for_tree(random, settings, values.shape[1])
+        tried = [values[:, drawn[:, node % drawn.shape[1]]] for node in range(2 * inner)]
         while len(leaves) < settings.leaves:
             splits = [
-                _best_split(values, rows & (depth < settings.max_depth), slope, curvature, settings.min_leaf_rows)
-                for rows, depth in leaves
+                _best_split(tried[node], rows & (node < inner), slope, curvature, settings.min_leaf_rows)
+                for rows, node in leaves
             ]
             best = int(np.argmax([gain for gain, _ in splits]))
             if splits[best][0] <= 0:
                 break
-            (rows, depth), left = leaves.pop(best), splits[best][1]
-            leaves += [(left, depth + 1), (rows & ~left, depth + 1)]
+            (rows, node), left = leaves.pop(best), splits[best][1]
+            leaves += [(left, 2 * node), (rows & ~left, 2 * node + 1)]
         for rows, _ in leaves:
             margin[rows] -= settings.learning_rate * slope[rows].sum() / (curvature[rows].sum() + 1)
     return margin
@@ -90,6 +93,13 @@ def test_boosting_equals_a_brute_force_learner_on_one_partition_and_on_several(e
     _assert_brute_force(*_fit(either_spark, planted, settings), planted, settings)
 
 
+def test_every_node_draws_its_own_features_as_in_the_brute_force_learner(either_spark, planted):
+    settings = replace(_SHORT, trees=9, max_depth=3, max_leaves=None, feature_share="sqrt")
+    (ensemble,) = _fit(either_spark, planted, settings)
+    _assert_brute_force(ensemble, planted, settings)
+    assert sum(len(set(tree.feature[4:8])) > 1 for tree in ensemble.trees) > 6
+
+
 def test_folds_that_share_passes_equal_a_brute_force_learner_on_the_other_rows(splitting_spark, planted):
     rows, candidates = splitting_spark.createDataFrame(planted), [_SHORT, replace(_SHORT, max_depth=2)]
     for fold, ensembles in enumerate(fit_folds(rows, _FEATURES, "sepsislabel", "w", candidates, "fold_no", range(3))):
@@ -143,6 +153,17 @@ def test_histograms_travel_without_their_empty_cells_and_lose_nothing(rows):
     assert len(sent) < sum(sums.nbytes for sums in plain) / 10
 
 
+@pytest.mark.parametrize(("rows", "features", "nodes"), [(0, 2, 1), (300, 3, 4), (9_000, 5, 2), (70_000, 2, 64)])
+def test_histograms_of_single_and_paired_features_are_exact(rows, features, nodes):
+    random = np.random.default_rng(rows)
+    codes, node = random.integers(0, SLOTS, (features, rows), np.uint8), random.integers(0, nodes + 1, rows, np.uint8)
+    terms = random.integers(-(2**19), 2**19, rows) / 2**19, random.integers(0, 2**17, rows) / 2**19, np.ones(rows)
+    expected = np.zeros((3, features, nodes + 1, SLOTS))
+    for sums, term in zip(expected, terms):
+        np.add.at(sums, (np.arange(features)[:, None], node, codes), term)
+    np.testing.assert_array_equal(histogram(codes, node, nodes, *terms[:2]), expected[:, :, :nodes])
+
+
 def test_grids_and_settings():
     assert {name: len(set(grid)) for name, grid in GRIDS.items()} == {"gbdt": 8, "lgbm": 32}
     with pytest.raises(ValueError, match="row_share"):

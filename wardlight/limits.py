@@ -32,5 +32,18 @@ SEARCH_ROWS = Limit("spark.wardlight.searchRows", 20_000)
 # Training rows get a partition for every so many, until each core has one.
 TRAINING_ROWS = Limit("spark.wardlight.trainingRows", 20_000)
 
+# The most training rows that a task keeps in memory from level to level, at about 400 bytes each. 0 keeps none.
+RESIDENT_ROWS = Limit("spark.wardlight.residentRows", 2_000_000)
+
+# The tree levels that such tasks grow before they hand in their trees, and thus the most that a lost task undoes.
+LEVELS_PER_STAGE = Limit("spark.wardlight.levelsPerStage", 500)
+
+# Spark ML classifiers that are fitted side by side on each fold.
+FITS_AT_ONCE = Limit("spark.wardlight.fitsAtOnce", 4)
+
+# So many appends are compacted into one commit, and so many of those in turn, unless they have more than these bytes.
+COMMITS_PER_COMPACTION = Limit("spark.wardlight.commitsPerCompaction", 16)
+COMPACTION_BYTES = Limit("spark.wardlight.compactionBytes", 4 << 30)
+
 # A stored table with a key takes so many merges as small additions before it is written whole again.
 MERGES_PER_REWRITE = Limit("spark.wardlight.mergesPerRewrite", 16)

@@ -10,7 +10,7 @@ class TreeSettings:
     """How one ensemble is grown.
 
     ``row_share`` of the rows and ``feature_share`` of the features are drawn for each tree. The few features of
-    ``"sqrt"`` are drawn anew for each level, as are those of a forest.
+    ``"sqrt"`` are drawn anew for each node. A forest draws its features for each level.
     """
 
     trees: int = 200
@@ -41,7 +41,7 @@ class TreeSettings:
         return min(self.max_leaves or math.inf, 2**self.max_depth)
 
     def features_drawn(self, available: int) -> int:
-        """How many of the ``available`` features one level may split on."""
+        """How many of the ``available`` features one node may split on."""
         return max(1, math.isqrt(available) if self.feature_share == "sqrt" else round(self.feature_share * available))
 
     def per_tree(self) -> "TreeSettings":

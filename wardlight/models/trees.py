@@ -14,6 +14,7 @@ BINS = 32
 SLOTS = BINS + 1
 
 _NO_SPLIT = 255
+_ROWS_FOR_PAIRS = 1_000
 
 # Added to a leaf's curvature, so that a few badly fitted rows cannot cause a huge step.
 _LEAF_PENALTY = 1.0
@@ -30,17 +31,30 @@ def encode(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def histogram(codes: np.ndarray, node: np.ndarray, nodes: int, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """Sums of slope, curvature and count over rows, indexed by those three, feature, the rows' ``node`` and code."""
-    # One complex addition makes all three sums. The imaginary part counts rows in its whole number
-    # and holds the curvature, scaled to stay below one half in total, in its fraction.
-    scale = 2 * curvature.sum() + 1
-    packed = np.empty(len(slope), complex)
-    packed.real, packed.imag = slope, 1 + curvature / scale
-    offsets, sums = node * SLOTS, np.zeros((len(codes), nodes * SLOTS), complex)
-    for target, code in zip(sums, codes):
-        np.add.at(target, offsets + code, packed)
-    count = np.floor(sums.imag)
-    return np.array([sums.real, (sums.imag - count) * scale, count]).reshape(3, len(codes), nodes, SLOTS)
+    """Sums of slope, curvature and count over rows, indexed by those three, feature, the rows' ``node`` and code.
+
+    Rows whose ``node`` equals ``nodes`` are left out.
+    """
+    # One sum counts rows in its whole number and holds the curvature, scaled to below one half, in its fraction.
+    scale = 2.0 ** math.frexp(2 * curvature.sum())[1]
+    terms, sums = (slope, 1 + curvature / scale), np.empty((3, len(codes), nodes, SLOTS))
+
+    # With many rows to a node, it is quicker to sum two features jointly and take the margins of their table.
+    paired = len(codes) // 2 * 2 if len(slope) > _ROWS_FOR_PAIRS * nodes else 0
+    offsets = node.astype(np.min_scalar_type((nodes + 1) * SLOTS**2)) * SLOTS
+    if paired:
+        joint = _added_up((offsets + codes[:paired:2]) * SLOTS + codes[1:paired:2], terms, (nodes, SLOTS, SLOTS))
+        sums[:2, :paired:2], sums[:2, 1:paired:2] = joint @ np.ones(SLOTS), np.ones(SLOTS) @ joint
+    sums[:2, paired:] = _added_up(offsets + codes[paired:], terms, (nodes, SLOTS))
+    sums[2] = np.floor(sums[1])
+    sums[1] = (sums[1] - sums[2]) * scale
+    return sums
+
+
+def _added_up(cells: np.ndarray, terms: Sequence[np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    size = math.prod(shape)
+    tables = [np.bincount(row, term, size)[:size] for row in map(np.intp, cells) for term in terms]
+    return np.reshape(tables, (len(cells), len(terms), *shape)).swapaxes(0, 1)
 
 
 class Histograms:
@@ -48,27 +62,27 @@ class Histograms:
 
     def __init__(self, histograms: Sequence[np.ndarray]):
         self._shapes = [sums.shape[1:] for sums in histograms]
-        self._cells = np.concatenate([sums.reshape(3, -1) for sums in histograms], axis=1)
+        self.cells = np.concatenate([sums.reshape(3, -1) for sums in histograms], axis=1)
 
     def __iadd__(self, other: Self) -> Self:
-        self._cells += other._cells
+        self.cells += other.cells
         return self
 
     def __iter__(self) -> Iterator[np.ndarray]:
-        parts = np.split(self._cells, np.cumsum(list(map(math.prod, self._shapes))), axis=1)
+        parts = np.split(self.cells, np.cumsum(list(map(math.prod, self._shapes))), axis=1)
         return (part.reshape(3, *shape) for part, shape in zip(parts, self._shapes))
 
     def __getstate__(self) -> tuple:
-        filled = self._cells[2] > 0
-        slope, curvature, count = self._cells.compress(filled, axis=1)
+        filled = self.cells[2] > 0
+        slope, curvature, count = self.cells.compress(filled, axis=1)
         count = count.astype(np.min_scalar_type(int(count.max(initial=0))))
         return self._shapes, np.packbits(filled), (slope, curvature, count)
 
     def __setstate__(self, state: tuple) -> None:
         self._shapes, filled, sums = state
-        self._cells = np.zeros((3, sum(map(math.prod, self._shapes))))
+        self.cells = np.zeros((3, sum(map(math.prod, self._shapes))))
         places = np.flatnonzero(np.unpackbits(filled).view(bool))
-        for cells, values in zip(self._cells, sums):
+        for cells, values in zip(self.cells, sums):
             cells[places] = values
 
 
@@ -102,21 +116,33 @@ class Tree:
         Every node's test is made for every row, and the outcomes are folded from the leaves up. On bytes
         that is several times faster than following each row's own path.
         """
-        # Subtracting one turns the code of a missing value into the highest of all.
-        shift = self.missing_right.view(np.uint8)[:, None]
-        goes_right = (codes[self.feature] - shift > self.cut[:, None] - shift).view(np.uint8)
+        goes_right = self._goes_right(codes, slice(None)).view(np.uint8)
         place = np.arange(self.width, dtype=np.uint8)[:, None]
         while nodes := len(place) // 2:
             left, right = place[0::2], place[1::2]
             place = left + goes_right[nodes : 2 * nodes] * (right - left)
         return np.full(codes.shape[1], place[0], np.intp)
 
+    def step_down(self, codes: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+        """Move rows from their ``places`` on the level at ``depth`` to those on the next, as bytes."""
+        level = slice(1 << depth, 2 << depth)
+        inside = places == np.arange(1 << depth, dtype=np.uint8)[:, None]
+        return places + places + (self._goes_right(codes, level) & inside).any(axis=0)
+
+    def _goes_right(self, codes: np.ndarray, nodes: slice) -> np.ndarray:
+        # Subtracting one turns the code of a missing value into the highest of all.
+        shift = self.missing_right.view(np.uint8)[nodes, None]
+        return codes[self.feature[nodes]] - shift > self.cut[nodes, None] - shift
+
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """What this tree adds to each row's log-odds."""
         return self.value.take(self.route(codes))
 
-    def split(self, sums: np.ndarray, features: np.ndarray, min_leaf_rows: int) -> np.ndarray:
-        """Add a level, giving each deepest node the split that lowers the loss most. Returns the new nodes' sums."""
+    def split(self, sums: np.ndarray, features: np.ndarray, min_leaf_rows: int | np.ndarray) -> np.ndarray:
+        """Add a level, giving each deepest node the split that lowers the loss most. Returns the new nodes' sums.
+
+        ``features`` names those of ``sums``. It may have a column for each node, and ``min_leaf_rows`` a row.
+        """
         below = sums.cumsum(axis=-1)
         total = below[:, :1, :, -1:]
         # Missing values go left; features that have any are tried a second time with them on the right.
@@ -134,7 +160,8 @@ class Tree:
         saw_missing = sums[2, tried[trial], nodes, 0] > 0
         majority_right = right[2, trial, nodes, cut] > left[2, trial, nodes, cut]
         missing_right = np.where(saw_missing, trial >= len(features), majority_right)
-        self.feature = np.append(self.feature, features[tried[trial]])
+        by_node = np.broadcast_to(features.reshape(len(features), -1), sums.shape[1:3])
+        self.feature = np.append(self.feature, by_node[tried[trial], nodes])
         self.cut = np.append(self.cut, np.where(useful, cut, _NO_SPLIT).astype(np.uint8))
         self.missing_right = np.append(self.missing_right, missing_right & useful)
         self.gain = np.append(self.gain, np.where(useful, gain, 0))

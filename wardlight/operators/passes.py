@@ -38,13 +38,13 @@ def partitions_for(frame: DataFrame, rows: int, models: int = 1) -> int:
     return max(1, busy, math.ceil(load / _MOST_PARTITION_ROWS))
 
 
-def to_blocks(frame: DataFrame, convert: Callable[[pa.Table], Any]) -> RDD:
-    """``convert`` applied to each run of some ten thousand rows of ``frame``."""
+def to_blocks(frame: DataFrame, convert: Callable[[pa.Table], Any], rows: int = _BLOCK_ROWS) -> RDD:
+    """``convert`` applied to each run of about so many ``rows`` of ``frame``."""
     ship_package(frame.sparkSession)
     shared_folder(frame.sparkSession)
 
     def pack(batches: Batches) -> Batches:
-        for table in in_tables_of(batches, _BLOCK_ROWS):
+        for table in in_tables_of(batches, rows):
             yield pa.record_batch({"block": [pickle.dumps(convert(table))]})
 
     return frame.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))

@@ -97,10 +97,10 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], types
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark actions side by side, all or so many ``at_once``, and return their results in order."""
     steps = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(steps))) as pool:
         return [future.result() for future in [pool.submit(step) for step in steps]]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,12 +15,40 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, sorted."""
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def paths_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths in a folder that may be absent. They are fetched at once, and no entry is opened."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short tag that changes whenever a file at or below ``path`` is added, removed or rewritten.
 
