@@ -9,7 +9,8 @@ from wardlight import __version__
 from wardlight.operators.imputation.strategies import impute, strategy_name
 from wardlight.operators.reshape import stack
 from wardlight.schema import HOUR_TYPES, LABS, MEASURES, ROW_KEYS, VITALS, ddl
-from wardlight.sources.store import Collections, Table, folder_name
+from wardlight.sources.named import Collections
+from wardlight.sources.store import Table, folder_name
 
 FILLED_COLUMNS = (*ROW_KEYS, *MEASURES)
 

@@ -1,4 +1,4 @@
-"""Stored tables: appending, serving by name, and following corrections."""
+"""Stored tables: appending, serving and dropping by name, and following corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from wardlight.functions.missing import markers_to_null
 from wardlight.operators.imputation.means import impute_patient_day
 from wardlight.operators.joins import attach
 from wardlight.plans.corrections import FilledSeriesTable, ObservationTable, winning_updates
-from wardlight.plans.imputations import fill_collections, serve
+from wardlight.plans.imputations import FILLED_COLUMNS, fill_collections, serve
 from wardlight.queries.shared_sql import (
     CHART,
     HOURS,
@@ -19,6 +19,7 @@ from wardlight.queries.shared_sql import (
 )
 from wardlight.runtime import scratch_folder, settle
 from wardlight.schema import CHART_COLUMNS
+from wardlight.sources.named import Collections
 from wardlight.sources.store import Table
 from wardlight.sources.tables import read_hours, read_table
 
@@ -58,6 +59,22 @@ def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve(store, ["hot-deck", "custom-mean"], recipes)
 
 
+DROP_COLLECTION_SQL = f"""
+    SELECT doc_id, fill_method, {KEYS_AND_MEASURES} FROM stored_fills
+    WHERE fill_method NOT IN ('Hot-Deck', 'never-stored')
+"""
+
+
+def drop_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the imputations, open the store anew, drop a broken-off load and an unknown name, and read what is left."""
+    location = scratch_folder(spark, "collections")
+    Collections(spark, location).load(read_table(spark, data_dir, "stored_fills"), "fill_method")
+    store = Collections(spark, location)
+    for name in ("Hot-Deck", "never-stored"):
+        store.drop(name)
+    return store.read_all("fill_method").select("doc_id", "fill_method", *FILLED_COLUMNS)
+
+
 UPSERT_HOUR_UPDATES_SQL = f"SELECT {CHART}, hospital_id, update_id FROM {UPDATED_HOURS}"
 
 

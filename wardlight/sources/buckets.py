@@ -37,7 +37,7 @@ class BucketedTable:
 
     def version(self) -> int:
         """The number of merges that have finished."""
-        return max((commit.number for commit in self._rows.commits()), default=0)
+        return self._rows.version()
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The buckets in which these keys lie."""
@@ -62,7 +62,7 @@ class BucketedTable:
         if due:
             frame = without_keys(self.read(due), frame, self._key).unionByName(frame)
         placed = frame.withColumns({"bucket": self._bucket, "whole": self._bucket.isin(due)})
-        self._rows.append(placed.hint("rebalance", "bucket"))
+        self._rows.append(placed.hint("rebalance", "bucket"), compact=False)
         for parts in self._parts(due).values():
             for part in (part for generation in generations(parts)[:-2] for part in generation):
                 is_last = len(files.matching(self._spark, part.commit, "bucket=*")) == 1

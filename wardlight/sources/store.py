@@ -3,27 +3,34 @@
 Every write is an ordinary Spark write into a new numbered sub-folder, a *commit*, which counts only once
 Spark has left its ``_SUCCESS`` marker there. So readers never see half a result, a table can be rewritten
 from its own content, and a write that carries a ``tag`` can be repeated without doubling rows.
+Small appended commits are compacted in tiers, so a table that has taken n of them is read from about log n folders.
 A table expects one writer at a time. Only commits that the running application wrote are ever deleted.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.limits import MERGES_PER_REWRITE
+from wardlight.limits import COMMITS_PER_COMPACTION, COMPACTION_BYTES, MERGES_PER_REWRITE
 from wardlight.runtime import concurrently, settle
 from wardlight.sources import files
+from wardlight.sources.tags import Tags, parse_tag
 
 COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"(.*/{COMMIT}=(\d+)_(whole|added)_([\w-]*)_[0-9a-f]+)/_SUCCESS")
+_COMMIT_FOLDER = re.compile(rf".*/{COMMIT}=(\d+)_(whole|added|from\d+)_([\w-]*)_[0-9a-f]+")
+_TAGS_FILE = "_tags"
 _UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9]+"
 
+# The formats whose files state their own types, and can thus be rewritten without any loss.
+_TYPED_FORMATS = ("parquet", "orc")
+
 # The commits that this run wrote, through whichever table object, by their unique folder names.
 _own_commits: dict[str, files.OwnFolder] = {}
 
@@ -43,13 +50,18 @@ def folder_name_sql(column: str) -> str:
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``whole`` commit stands for the entire table and supersedes all before it."""
+    """A folder that stands for the writes from number ``first`` to its own. One from 0 is the entire table."""
 
     path: str
+    first: int
     number: int
-    whole: bool
     tag: str
 
+    def tier(self, fan_in: int) -> int:
+        """How many times so many commits must be compacted to stand for as many writes as this one."""
+        writes = self.number - self.first + 1
+        return next(tier for tier in range(writes) if writes < fan_in ** (tier + 1))
+
 
 def generations(writes: Sequence[Write]) -> list[list[Write]]:
     """Cut writes, oldest first, before each ``whole`` one. The last run is what counts now."""
@@ -97,26 +109,36 @@ class Table:
         self._schema = schema
         self._format = file_format
 
-    def _generations(self) -> list[list[Commit]]:
-        markers = files.matching(self.spark, self.path, f"{COMMIT}=*/_SUCCESS")
-        named = (_COMMIT_FOLDER.fullmatch(marker).groups() for marker in markers)
-        return generations([Commit(path, int(number), kind == "whole", tag) for path, number, kind, tag in named])
-
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        return self._generations()[-1]
+        return list(self._current(self._listed()))[::-1]
+
+    def version(self) -> int:
+        """The number of the last write that finished, or 0."""
+        return next((commit.number for commit in self._current(self._listed())), 0)
 
     def superseded(self, spared: int = 0) -> list[str]:
-        """The folders of commits that are no longer read, except those of the last ``spared`` generations."""
-        return [commit.path for generation in self._generations()[: -1 - spared] for commit in generation]
+        """The folders that are no longer read, except those that were until the last ``spared`` replacements."""
+        listed = self._listed()
+        needed = list(self._current(listed))
+        if not needed:
+            return []
+        for _ in range(spared):
+            needed += self._current(listed[listed.index(needed[-1]) + 1 :])
+        # What precedes the newest finished commit in the listing may be a write that is still under way.
+        return sorted(commit.path for commit in set(listed[listed.index(needed[0]) :]) - set(needed))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self.version() > 0
 
     def holds(self, tag: str) -> bool:
         """Whether the write with this tag is part of the table."""
-        return bool(tag) and any(commit.tag == tag for commit in self.commits())
+        return bool(tag) and tag in self._latest()[1]
+
+    def folders(self, commits: Sequence[Commit]) -> list[str]:
+        """Where the rows of these commits lie."""
+        return [commit.path for commit in commits]
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -128,14 +150,31 @@ class Table:
         What this run wrote before is deleted, except the last ``spared`` generations, which open readers may still
         need. What earlier runs wrote is never read again; :meth:`superseded` lists it for its owner to expire.
         """
-        self._write(frame, "whole", tag)
-        for path in self.superseded(spared):
-            remove_own(path)
+        self._write(frame, self.version() + 1, "whole", tag, Tags())
+        self._clear_away(spared)
+
+    def append(self, frame: DataFrame, tag: str = "", *, compact: bool = True) -> None:
+        """Add ``frame`` without changing stored rows. A ``tag`` that was already written adds nothing.
+
+        The newest commit records all tags so far, so older ones are not opened however long the history is.
+        """
+        version, tags = self._latest()
+        if tag not in tags:
+            self._write(frame, version + 1, "added", tag, tags)
+        if compact:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the newest commits as one with few files, for as long as enough small ones of a tier have gathered.
 
-    def append(self, frame: DataFrame, tag: str = "") -> None:
-        """Add ``frame`` without touching stored rows. A ``tag`` that was already written adds nothing."""
-        if not self.holds(tag):
-            self._write(frame, "added", tag)
+        Their folders stay until the next compaction, so that frames which were read before remain valid till then.
+        """
+        if due := self._due():
+            self._clear_away()
+        while due:
+            rows = self._as_written(due).hint("rebalance", *self._partition_by)
+            self._write(rows, due[0].number, f"from{due[-1].first}", "", self._latest()[1])
+            due = self._due()
 
     def read_or_compute(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; ``compute`` is called, and its result stored, only if no write has finished."""
@@ -143,15 +182,71 @@ class Table:
             self.replace(compute())
         return self.read()
 
-    def _write(self, frame: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        number = max((commit.number for commit in self.commits()), default=0) + 1
+    def _listed(self) -> list[Commit]:
+        """All commits, finished or not, by their names alone: the newest first, and a compaction before its parts."""
+        listed = []
+        for path in filter(None, map(_COMMIT_FOLDER.fullmatch, files.paths_in(self.spark, self.path))):
+            number, kind, tag = path.groups()
+            first = {"whole": "0", "added": number}.get(kind, kind.removeprefix("from"))
+            listed.append(Commit(path[0], int(first), int(number), tag))
+        return sorted(listed, key=lambda commit: (-commit.number, commit.first))
+
+    def _current(self, listed: Sequence[Commit]) -> Iterator[Commit]:
+        """The finished commits for which no newer one stands, newest first. Only those asked for are opened."""
+        covered = None
+        for commit in listed:
+            if (covered is None or commit.number < covered) and files.exists(self.spark, f"{commit.path}/_SUCCESS"):
+                covered = commit.first
+                yield commit
+
+    def _latest(self) -> tuple[int, Tags]:
+        """The version, and all tags: that in the newest commit's name, and the earlier ones that it has on file."""
+        walked, tags = [], Tags()
+        for commit in self._current(self._listed()):
+            walked.append(commit)
+            if files.exists(self.spark, f"{commit.path}/{_TAGS_FILE}"):
+                tags = Tags(files.read_bytes(self.spark, f"{commit.path}/{_TAGS_FILE}"))
+                break
+        for commit in walked:
+            tags.add(commit.tag)
+        return walked[0].number if walked else 0, tags
+
+    def _due(self) -> list[Commit]:
+        """The newest commits, if they are to be compacted now."""
+        fan_in, listed = max(2, COMMITS_PER_COMPACTION.of(self.spark)), self._listed()
+        if self._format not in _TYPED_FORMATS or len(listed) < fan_in:
+            return []
+        due = []
+        for commit in islice(self._current(listed), fan_in):
+            if not commit.first or (due and commit.tier(fan_in) > due[0].tier(fan_in)):
+                return []
+            due.append(commit)
+        sizes = (files.bytes_in(self.spark, commit.path) for commit in due)
+        return due if len(due) == fan_in and sum(sizes) <= COMPACTION_BYTES.of(self.spark) else []
+
+    def _as_written(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of ``commits`` with every column that any of their files has, and partition values as plain text."""
+        filled = (folder for folder in self.folders(commits) if files.matching(self.spark, folder, "[!_.]*"))
+        paths, reader = list(map(files.escape_glob, filled)), self.spark.read.format(self._format)
+        if not paths:
+            return self.spark.range(0).toDF("_none").withColumns(dict.fromkeys(self._partition_by, F.lit("")))
+        schema = reader.load(paths, mergeSchema=True, recursiveFileLookup=True).schema
+        for name in (COMMIT, *self._partition_by):
+            schema.add(name, "string")
+        return reader.load(paths, schema=schema, basePath=self.path, recursiveFileLookup=False).drop(COMMIT)
+
+    def _clear_away(self, spared: int = 0) -> None:
+        for path in self.superseded(spared):
+            remove_own(path)
+
+    def _write(self, frame: DataFrame, number: int, kind: str, tag: str, earlier: Tags) -> None:
+        parse_tag(tag)
         name = f"{COMMIT}={number:010d}_{kind}_{tag}_{uuid.uuid4().hex[:12]}"
-        folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
+        _own_commits[name] = folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
+        if kind != "whole":
+            files.write_bytes(self.spark, f"{folder.path}/{_TAGS_FILE}", bytes(earlier))
         writer = frame.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).save(folder.path)
-        _own_commits[name] = folder
+        writer.partitionBy(*self._partition_by).mode("append").save(folder.path)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self._format)
@@ -161,7 +256,7 @@ class Table:
             reader = reader.option("basePath", self.path)
         elif not self._schema:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return reader.load([files.escape_glob(commit.path) for commit in commits])
+        return reader.load(list(map(files.escape_glob, self.folders(commits))))
 
 
 def replace_tables(spark: SparkSession, folder: str, frames: Mapping[str, DataFrame]) -> None:
@@ -192,32 +287,7 @@ class KeyedTable(Table):
     def merge(self, frame: DataFrame, tag: str = "") -> None:
         """Insert or replace the keys of ``frame``. A ``tag`` that was just written changes nothing."""
         if len(self.commits()) <= MERGES_PER_REWRITE.of(self.spark):
-            self.append(frame, tag)
+            self.append(frame, tag, compact=False)
         elif not self.holds(tag):
             new = settle(frame)
             self.replace(without_keys(self.read(), new, self._key).unionByName(new), tag, spared=1)
-
-
-class Collections:
-    """Named collections of rows with one schema. Names are free text and are compared exactly."""
-
-    _NAME = "collection"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = Table(spark, path, partition_by=[self._NAME], schema=f"{schema}, {self._NAME} string")
-
-    def load(self, frame: DataFrame, name_column: str) -> None:
-        """Add each row to the collection that ``name_column`` names, in one pass."""
-        self._table.append(frame.withColumn(self._NAME, F.expr(folder_name_sql(name_column))).drop(name_column))
-
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to one collection, leaving the others untouched."""
-        self._table.append(frame.withColumn(self._NAME, F.lit(folder_name(name))))
-
-    def __contains__(self, name: str) -> bool:
-        folder = f"{self._NAME}={folder_name(name)}"
-        return any(files.matching(self._table.spark, commit.path, folder) for commit in self._table.commits())
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of a collection, none for an unknown name. Only its own files are scanned."""
-        return self._table.read().where(F.col(self._NAME) == folder_name(name)).drop(self._NAME)
