@@ -91,5 +91,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    tokens = run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
+    tokens = run(build_session("corpus preparation"), arguments.data_dir, arguments.output_dir)
     tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
