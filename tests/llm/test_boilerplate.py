@@ -1,5 +1,6 @@
 """Dropping the lines that many of a site's pages share."""
 
+import random
 from collections import Counter
 
 from tests.compare import assert_same_rows, run_sql
@@ -24,10 +25,26 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(any_spark):
         (8, None, "twice", ""),
         (8, None, "twice", ""),
     ]
-    cleaned = remove_boilerplate(pages_table(any_spark, rows), host_of("source"), ratio=0.5, least_pages=2)
+    cleaned = remove_boilerplate(pages_table(any_spark, rows), host_of("source"), ratio=0.5)
     assert bag(cleaned, "doc_id", "text", passes_through=True) == Counter((row[0], row[3]) for row in rows)
 
 
+def test_hosts_of_any_size_lose_the_lines_that_a_plain_count_finds(any_spark):
+    draw, sizes, rows = random.Random(0), {"small": 10, "middling": 50, "large": 1_000}, []
+    for host, size in sizes.items():
+        pages = [[prose(len(rows) + page, 4)] for page in range(size)]
+        for holders in (count for count in (1, 2, 3, 4, 5, 19, 20, 21, size) if count <= size):
+            for page in draw.sample(pages, holders):
+                page.insert(draw.randint(0, len(page)), f"{draw.choice(['', ' '])}held by {holders}")
+        rows += [(doc_id, host, "\n".join(page)) for doc_id, page in enumerate(pages, len(rows))]
+    counts = Counter((host, line) for _, host, text in rows for line in set(map(str.strip, text.split("\n"))))
+    dropped = {key for key, count in counts.items() if count > 1 and 50 * count > sizes[key[0]]}
+    assert Counter(host for host, _ in dropped) == {"small": 5, "middling": 8, "large": 2}
+    kept = ((n, [line for line in text.split("\n") if (host, line.strip()) not in dropped]) for n, host, text in rows)
+    cleaned = remove_boilerplate(pages_table(any_spark, rows))
+    assert bag(cleaned, "doc_id", "text") == Counter((doc_id, "\n".join(lines)) for doc_id, lines in kept)
+
+
 def test_the_query_matches_its_sql_with_a_hot_site_and_odd_rows(any_spark, small_dir, tmp_path):
     rows = [(i, None if i % 9 == 0 else f"s{i % 3 // 2}", f"top {i % 4}\n{prose(i, 5)}\n{i % 70}") for i in range(600)]
     rows += [(doc_id, "s0", text) for doc_id, text in odd_documents()]

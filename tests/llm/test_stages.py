@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.made_up import CLASHING, edited, odd_documents, prose, table, with_clashing_columns
+from tests.llm.made_up import CLASHING, bag, edited, odd_documents, prose, table, with_clashing_columns
 from wardlight.llm.queries import VOCABULARY_FILE
 from wardlight.llm.tokenizer import Vocabulary
 
@@ -58,6 +58,30 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_resumes(spark, tmp_p
     assert Counter((row.doc_id, row.decoded_sha256, *row.ids) for row in tokens) == expected
 
 
+def test_each_stage_keeps_exactly_the_odd_rows_that_it_should(spark, tmp_path):
+    odd, others = odd_documents(), [(i, prose(i, 40)) for i in range(80)]
+    # The insult is made up for the test.
+    toxic = [(i, f"{prose(i, 39)} blorf") for i in range(80, 160)]
+    insults, leaks = [(None, "blorf"), (9020, "blorf"), (9020, "blorf")], [(None, QUESTION), (9008, QUESTION)]
+    rows = [*others, *toxic, *odd, *insults, *leaks]
+    write_tables(spark, tmp_path, rows, [(i, None, int(i >= 80)) for i in range(160)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    few, given = docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 159"), Counter(odd + insults + leaks)
+
+    def after(stage, frame):
+        return bag(stage(spark, frame, str(tmp_path)), "doc_id", "text", passes_through=True)
+
+    assert after(corpus_pipeline.keep_good_documents, docs) == Counter(rows) - Counter(toxic + insults)
+    emptied = given - Counter(insults[1:]) + Counter({(9020, ""): 2})
+    emptied += Counter({(9008, ""): 2})
+    assert after(corpus_pipeline.drop_boilerplate_lines, few) == emptied - Counter(odd[7:9])
+    copies = [*(odd[position] for position in (6, 8, 10, 11, 16, 19)), *insults[:2], leaks[0]]
+    assert after(corpus_pipeline.keep_one_of_each_group, few) == given - Counter(copies)
+    assert after(corpus_pipeline.drop_benchmark_material, few) == given - Counter(leaks)
+    tokens = corpus_pipeline.encode_tokens(spark, few, str(tmp_path)).selectExpr("doc_id", "n_tokens > 0 AS worded")
+    assert bag(tokens, "doc_id", "worded") == Counter((n, bool((text or "").strip())) for n, text in given.elements())
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

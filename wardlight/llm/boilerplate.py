@@ -27,7 +27,7 @@ def _bucket(key: Column) -> Column:
     return F.pmod(key, F.lit(_BUCKETS))
 
 
-def boilerplate_lines(docs: DataFrame, site: Column, ratio: float, least_pages: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: Column, ratio: float) -> DataFrame:
     """``site``, ``line`` (a 64-bit hash), ``pages`` that hold it and ``site_pages``, for every boilerplate line.
 
     One scan counts both: each page also holds the blank line, whose count is thus the site's number of pages. Counts
@@ -37,17 +37,15 @@ def boilerplate_lines(docs: DataFrame, site: Column, ratio: float, least_pages:
     keys = F.array_union(F.coalesce(F.transform(_lines(), _key), F.array()), F.array(blank))
     counts = docs.select(site.alias("site"), F.explode(keys).alias("line")).groupBy("site", "line").count()
     with Workspace(docs.sparkSession, "boilerplate") as work:
-        frequent = work.table(counts.where(F.col("count") >= least_pages).withColumnRenamed("count", "pages"))
+        frequent = work.table(counts.where("count > 1").withColumnRenamed("count", "pages"))
         sites = frequent.where(F.col("line") == blank).select("site", F.col("pages").alias("site_pages"))
         lines = look_up(frequent.where(F.col("line") != blank), sites, {"site": F.col("site")}, "of", F.col("line"))
         shares = lines.select("site", "line", "pages", "of.site_pages")
         return work.result(shares.where(F.col("pages") / F.col("site_pages") > ratio))
 
 
-def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", ratio: float = 0.02, least_pages: int = 5
-) -> DataFrame:
-    """Drop from ``text`` the lines that more than ``ratio`` of a site's pages hold, and at least ``least_pages``.
+def remove_boilerplate(docs: DataFrame, site: Column | str = "source", ratio: float = 0.02) -> DataFrame:
+    """Drop from ``text`` the lines that more than ``ratio`` of a site's pages share. A line of one page alone stays.
 
     ``site`` is a column or an expression such as ``host_of("url")``. Lines end at line feeds and are compared without
     surrounding white space; blank lines always stay. Every row comes back with its other columns and with
@@ -60,7 +58,7 @@ def remove_boilerplate(
     its list thus fits into one row, and the texts are shuffled only if all lists together are too large to broadcast.
     """
     site = F.col(site) if isinstance(site, str) else site
-    lines = boilerplate_lines(docs, site, ratio, least_pages)
+    lines = boilerplate_lines(docs, site, ratio)
     buckets = lines.groupBy("site", _bucket(F.col("line")).alias("bucket")).agg(F.collect_list("line").alias("lines"))
     lists = buckets.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))).alias("lines"))
 

@@ -1,4 +1,4 @@
-"""The names and the standard notices of common licences. Square brackets mark the key phrases that a match must have."""
+"""Names and standard notices of common licences. Square brackets mark the key phrases that a match must have."""
 
 from typing import NamedTuple
 

@@ -140,7 +140,7 @@ WITH pages AS MATERIALIZED (
 ), cleaned AS (
     SELECT row, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '') AS text
-    FROM (SELECT *, bare <> '' AND holders >= 5 AND holders / site_pages > 0.02 AS dropped FROM counted)
+    FROM (SELECT *, bare <> '' AND holders > 1 AND holders / site_pages > 0.02 AS dropped FROM counted)
     GROUP BY row
 )
 SELECT doc_id, source, coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped, 0) AS n_dropped, cleaned.text
@@ -149,7 +149,7 @@ FROM pages LEFT JOIN cleaned USING (row)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that more than 2% of its source's documents hold."""
+    """Each document without the repeated lines that more than 2% of its source's documents hold."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"), site="source")
     return cleaned.select("doc_id", "source", "n_lines", "n_dropped", "text")
 
@@ -235,7 +235,7 @@ FROM (
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document's words resemble the benchmark's, with ranks for the tenth that is drawn by that weight."""
+    """How much each document's words resemble the benchmark's, with ranks for the tenth drawn by that weight."""
     target = read_table(spark, data_dir, "benchmark")
     return importance_scores(_documents(spark, data_dir), target, Resampling(longest_gram=1))
 

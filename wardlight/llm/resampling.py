@@ -33,7 +33,7 @@ _MOST_BUCKETS = 1 << 22
 
 @dataclass(frozen=True)
 class Resampling:
-    """Runs of up to ``longest_gram`` words fall into ``buckets``, and ``share`` of the long enough documents is drawn."""
+    """Runs of up to ``longest_gram`` words fall into ``buckets``, and ``share`` of the long enough texts is drawn."""
 
     longest_gram: int = 2
     buckets: int = 10_000
