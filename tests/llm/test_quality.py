@@ -1,5 +1,6 @@
 """The co-trained classifier, judged on labels that it has not seen."""
 
+import math
 import random
 from collections import Counter
 
@@ -8,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import bag, odd_documents, prose, table, with_clashing_columns
-from wardlight.llm import queries
+from wardlight.llm import quality, queries
 from wardlight.llm.linear import SetClassifier, sigmoid
 from wardlight.llm.quality import CoTraining, co_train
+from wardlight.llm.views import VIEWS, features_of, metadata_features
 from wardlight.sources.tables import read_table
 
 
@@ -57,6 +59,97 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert accuracy(exchanges=1) > 0.97
 
 
+def dense_regression(design, targets, start):
+    """Logistic regression with a unit normal prior around ``start``, by damped Newton steps on the full Hessian."""
+    weights = start
+    for _ in range(100):
+        chances = sigmoid(design @ weights)
+        hessian = design.T * chances * (1 - chances) @ design + np.eye(len(start))
+        weights = weights + 0.3 * np.linalg.solve(hessian, design.T @ (targets - chances) + start - weights)
+    return weights
+
+
+def smoothed_log_odds(labels):
+    return math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))
+
+
+def dense_view(holds, lessons, checks):
+    """The calibrated log-odds of every row of a 0/1 matrix, from labels by row number."""
+    rows, labels = holds[list(lessons)], np.array(list(lessons.values()))
+    cells = np.array([[(rows[labels == label] == held).sum(axis=0) for held in (0, 1)] for label in (0, 1)])
+    by_chance = cells.sum(axis=0, keepdims=True) * cells.sum(axis=1, keepdims=True) / len(labels)
+    g = 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(by_chance, 1e-9))).sum(axis=(0, 1))
+    rates = cells[:, 1] / (cells.sum(axis=1) + 1) + 1 / (len(labels) + 2)
+    design = np.c_[(holds * np.log(rates[1] / rates[0]))[:, (g > 10.83) & (rows.sum(axis=0) > 1)], np.ones(len(holds))]
+    start = np.append(np.zeros(design.shape[1] - 1), smoothed_log_odds(labels))
+    raw = np.c_[design @ dense_regression(design[list(lessons)], labels, start), np.ones(len(holds))]
+    truth = np.array(list(checks.values()))
+    targets = np.where(truth, (truth.sum() + 1) / (truth.sum() + 2), 1 / (np.sum(~truth) + 2))
+    return raw @ dense_regression(raw[list(checks)], targets, np.array([1.0, 0.0]))
+
+
+def dense_co_training(holdings, lots, truth, settings):
+    """The scores of all rows, and each exchange's pseudo-labels as (teacher, row, label)."""
+    checks = {row: label for row, label in truth.items() if lots[row] % 4 == 0}
+    known, prior = {row: truth[row] for row in truth.keys() - checks}, smoothed_log_odds(truth.values())
+    unlabelled = sorted(set(range(len(lots))) - set(truth), key=lots.__getitem__)
+    log_odds, exchanges = {view: dense_view(holdings[view], known, checks) for view in VIEWS}, []
+    for exchange in range(1, settings.exchanges + 1):
+        taught = set()
+        for teacher in VIEWS:
+            for sign in (1, -1):
+                sure = sigmoid(sign * log_odds[teacher]) >= settings.confidence
+                offered = [n for n in unlabelled if sure[n] and sign * (log_odds[teacher][n] - prior) >= math.log(2)]
+                quota = math.ceil(exchange * settings.pseudo_labels * sigmoid(sign * prior))
+                taught |= {(teacher, row, sign > 0) for row in offered[:quota]}
+        lessons = {view: {row: label for teacher, row, label in taught if teacher != view} for view in VIEWS}
+        log_odds = {view: dense_view(holdings[view], known | lessons[view], checks) for view in VIEWS}
+        exchanges.append(taught)
+    return sigmoid(sum(log_odds.values()) - prior), exchanges
+
+
+def noted_draws(monkeypatch):
+    draws, draw = [], quality._draw
+    monkeypatch.setattr(quality, "_draw", lambda *given: draws.append(draw(*given)) or draws[-1])
+    return draws
+
+
+def test_pseudo_labels_and_scores_equal_those_of_a_plain_dense_co_training(spark, monkeypatch):
+    draw, rows, settings = random.Random(1), [], CoTraining(pseudo_labels=45, confidence=0.8)
+    for doc_id in range(700):
+        leaning = 1 if doc_id % 3 else -1
+        words = draw.choices([f"w{letter}" for letter in "abcdefgh"], [9, 7, 5, 4, 4, 2, 1, 1][::leaning], k=6)
+        rows.append((doc_id, f"{' '.join(words)} {doc_id:03}", *draw.choices("abc", [7, 2, 1][::leaning]), "en"))
+    docs, truth, draws = docs_table(spark, rows), {row: row % 3 > 0 for row in range(300)}, noted_draws(monkeypatch)
+    labels = labels_table(spark, [(row, int(good), None) for row, good in truth.items()])
+    scored = co_train(docs, labels, settings, {"quality": True}).score(docs).toPandas().sort_values("doc_id")
+
+    drawn = docs.selectExpr("*", f"pmod(xxhash64(xxhash64(text), 0), {1 << 52}) AS lot").orderBy("doc_id")
+    texts, metadata, lots = drawn.select("text", metadata_features(drawn, settings.metadata), "lot").toArrow().columns
+    features, holdings = features_of(texts.combine_chunks(), metadata.combine_chunks()), {}
+    for view in VIEWS:
+        every = np.unique(features.field(view).flatten())
+        holdings[view] = np.array([np.isin(every, own) for own in features.field(view).to_pylist()], float)
+    scores, exchanges = dense_co_training(holdings, lots.to_pylist(), truth, settings)
+
+    row_of_lot = {lot: row for row, lot in enumerate(lots.to_pylist())}
+    taught = [{(t["teacher"], row_of_lot[t["lot"]], t["label"]) for t in table.to_pylist()} for table in draws[1:]]
+    assert taught == exchanges and {teacher for teacher, _, _ in taught[0]} == set(VIEWS)
+    np.testing.assert_allclose(scored.quality_score, scores, atol=1e-3)
+
+
+def test_the_sample_is_bounded_in_bytes(spark, monkeypatch):
+    docs, draws = docs_table(spark, [(i, prose(i, 500), "a", "en") for i in range(60)]), noted_draws(monkeypatch)
+    co_train(docs, labels_table(spark, [(i, i % 2, 0) for i in range(60)]), CoTraining(most_bytes=20_000, exchanges=0))
+    assert 20_000 <= sum(draws[0][view].combine_chunks().flatten().nbytes for view in VIEWS) < 23_000
+
+
+def test_every_telling_feature_is_used_however_many_there_are():
+    labels = np.arange(16) % 2 == 1
+    sets = pa.array([np.arange(int(label), 60_000, 2, np.int32) for label in labels])
+    assert len(SetClassifier.fit(sets, labels).features) == 60_000
+
+
 def test_calibrated_scores_are_probabilities():
     draw = np.random.default_rng(0)
     holds = draw.random((12_000, 6)) < 0.5

@@ -15,7 +15,6 @@ Sets = pa.Array | pa.ChunkedArray
 
 # The value that a G-test with one degree of freedom exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
-_MOST_FEATURES = 50_000
 _NEWTON_STEPS = 12
 _INNER_STEPS = 8
 _MEMBERS_AT_ONCE = 250_000
@@ -80,9 +79,9 @@ def _telling_features(sets: Sets, labels: np.ndarray) -> tuple[np.ndarray, np.nd
         share = cells.sum(axis=0) / max(1, len(labels))
         for observed, size in zip(cells, sizes):
             g += 2 * observed * np.log(np.maximum(observed, 1) / np.maximum(share * size, 1e-9))
-    best = np.argsort(-g, kind="stable")[: min(_MOST_FEATURES, np.count_nonzero(g > _SIGNIFICANT))]
-    rates = (present[:, best] + (sizes + 1) / (len(labels) + 2)) / (sizes + 1)
-    return features[best], np.log(rates[1] / rates[0])
+    telling = g > _SIGNIFICANT
+    rates = (present[:, telling] + (sizes + 1) / (len(labels) + 2)) / (sizes + 1)
+    return features[telling], np.log(rates[1] / rates[0])
 
 
 def _fit(forward: Callable, backward: Callable, targets: np.ndarray, start: np.ndarray) -> np.ndarray:

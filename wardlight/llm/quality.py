@@ -21,7 +21,7 @@ from wardlight.functions.arrow import Batches
 from wardlight.llm.frames import Workspace, named, piecewise, row_keys, unused_name
 from wardlight.llm.linear import SetClassifier, prior_log_odds, sigmoid
 from wardlight.llm.views import FEATURES, VIEWS, features_of, metadata_features
-from wardlight.llm.words import pieces
+from wardlight.llm.words import bounds_of, pieces
 from wardlight.operators.joins import attach
 
 # The label columns, each with the value that a document worth keeping has.
@@ -38,10 +38,13 @@ class CoTraining:
     At most ``most_labelled`` labelled documents with distinct texts are drawn for fitting and calibration. Each of
     the ``exchanges`` hands either view ``pseudo_labels`` more than the last, in the proportions of the true labels.
     They are drawn from all documents of which the other view is at least ``confidence`` sure.
+
+    Either draw ends early once its documents' features take ``most_bytes``, at four bytes per distinct word.
     """
 
     metadata: Sequence[str] = ("source", "lang")
     most_labelled: int = 20_000
+    most_bytes: int = 64 << 20
     exchanges: int = 2
     pseudo_labels: int = 1_000
     confidence: float = 0.95
@@ -113,11 +116,11 @@ def co_train(
         rows = _features_and_labels(docs, labels, list(wanted), settings.metadata, work)
         labelled = rows.where(F.coalesce(*(F.col("labels")[label] for label in wanted)).isNotNull())
         offers = labelled.withColumn("quota", F.lit(settings.most_labelled))
-        sample = _draw(rows, offers, ["quota"], settings.seed, work)
+        sample = _draw(rows, offers, ["quota"], settings, work)
         heads = {label: _fit_head(sample, label) for label in wanted}
         for exchange in range(1, settings.exchanges + 1):
             offers = work.table(_confident_labels(rows, heads, settings.confidence, exchange * settings.pseudo_labels))
-            taught = _draw(rows, offers, ["column", "teacher", "label", "quota"], settings.seed, work)
+            taught = _draw(rows, offers, ["column", "teacher", "label", "quota"], settings, work)
             heads = {label: _fit_head(sample, label, taught) for label in wanted}
     return QualityModel(heads, wanted, settings.metadata)
 
@@ -133,20 +136,22 @@ def _features_and_labels(
     features = piecewise(docs.sparkSession, features_of, FEATURES)("text", metadata_features(docs, metadata))
     rows = docs.select(*named(row_keys()), features.alias("features")).select(*row_keys(), "features.*")
     rows = attach(rows, work.table(known.where("doc_id IS NOT NULL")), ["doc_id"], spread_by=["text_hash"])
-    return work.table(rows.withColumn("row", F.monotonically_increasing_id()))
+    return work.table(rows.withColumns({"row": F.monotonically_increasing_id(), "bytes": 4 * sum(map(F.size, VIEWS))}))
 
 
-def _draw(rows: DataFrame, offers: DataFrame, groups: list[str], seed: int, work: Workspace) -> pa.Table:
+def _draw(rows: DataFrame, offers: DataFrame, groups: list[str], settings: CoTraining, work: Workspace) -> pa.Table:
     """The features of up to ``quota`` offered rows with distinct texts from each group, chosen by a hash of the text.
 
     The sizes of the few groups tell which lots are small enough to have a chance; only those are fetched and ranked.
     """
-    texts = offers.groupBy(*groups, "text_hash").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
-    lots = work.table(texts.withColumn("lot", F.pmod(F.xxhash64("text_hash", F.lit(seed)), F.lit(_LOTS))))
+    texts = offers.groupBy(*groups, "text_hash", "bytes").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    lots = work.table(texts.withColumn("lot", F.pmod(F.xxhash64("text_hash", F.lit(settings.seed)), F.lit(_LOTS))))
     sized = lots.join(F.broadcast(lots.groupBy(*groups).count()), groups)
-    likely = sized.where(f"lot / {_LOTS} * count <= 1.2 * quota + 100").select(*groups, "row", "lot")
+    likely = sized.where(f"lot / {_LOTS} * count <= 1.2 * quota + 100").select(*groups, "row", "lot", "bytes")
     ranked = likely.toArrow().sort_by("lot")
-    chosen = ranked.filter(ranked.to_pandas().groupby(groups).cumcount().to_numpy() < ranked["quota"].to_numpy())
+    progress = ranked.to_pandas().groupby(groups).cumcount().to_numpy() / ranked["quota"].to_numpy()
+    in_turn = ranked.take(np.argsort(progress, kind="stable")[: np.count_nonzero(progress < 1)])
+    chosen = in_turn.filter(bounds_of(in_turn["bytes"].to_numpy())[:-1] < settings.most_bytes)
     chosen = rows.sparkSession.createDataFrame(chosen, likely.schema)
     return rows.select("row", "labels", *VIEWS).join(F.broadcast(chosen), "row").toArrow()
 
@@ -181,7 +186,7 @@ def _confident_labels(rows: DataFrame, heads: Mapping[str, Head], confidence: fl
         for view, classifier in head.views.items():
             log_odds = classifier.log_odds(unlabelled[view])
             for label, sign in ((True, 1), (False, -1)):
-                chosen = unlabelled.select(["row", "doc_id", "text_hash"])
+                chosen = unlabelled.select(["row", "doc_id", "text_hash", "bytes"])
                 chosen = chosen.filter(sign * log_odds >= max(sure, sign * head.prior + math.log(2)))
                 share = math.ceil(quota * sigmoid(sign * head.prior))
                 for name, value in {"column": column, "teacher": view, "label": label, "quota": share}.items():
@@ -193,5 +198,5 @@ def _confident_labels(rows: DataFrame, heads: Mapping[str, Head], confidence: fl
             for column, head in heads.items():
                 yield from offers(part, column, head)
 
-    schema = "row long, doc_id long, text_hash long, column string, teacher string, label boolean, quota long"
-    return rows.mapInArrow(label_all, schema)
+    offer = "column string, teacher string, label boolean, quota long"
+    return rows.mapInArrow(label_all, f"row long, doc_id long, text_hash long, bytes int, {offer}")
