@@ -1,9 +1,12 @@
 """DataFrame steps that the corpus operators share: intermediate tables, lookups and functions of text batches."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from typing import Self
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,21 +19,32 @@ from wardlight.runtime import scratch_folder, shared_folder, ship_package
 from wardlight.sources.files import OwnFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 # Rows may be megabytes long, so row groups are small and their size is checked after every row.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Writes may overlap, so the first one changes the session's setting and the last one puts it back."""
+    with _lock:
+        waiting = _settings_before.setdefault(spark, [])
+        waiting.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_RELEASE_SHUFFLES, waiting.pop())
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Nothing will read the shuffles behind a written table again, so their files are released with the write."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with _releasing_shuffles(frame.sparkSession):
         frame.write.options(**_TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 class Workspace:
