@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from functools import cache
 from pathlib import Path
 
@@ -35,8 +36,10 @@ def assert_like_the_library(name, texts):
     assert ours.decode(ids).to_pylist() == theirs.decode_batch(expected, skip_special_tokens=False)
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), max_size=8), st.randoms())
 def test_the_tree_always_takes_the_leftmost_merge_of_the_lowest_rank(words, draw):
+    words = [word for word in words for _ in range(draw.choice([1, 20]))]
     pairs = draw.sample([(left, right) for left in range(6) for right in range(6)], 20)
     results = [draw.randrange(6) for _ in pairs]
 
@@ -73,6 +76,14 @@ def test_long_words_are_merged_whole(name):
     assert_like_the_library(name, ["a" * 5_001, "".join(random.Random(0).choices("theinor", k=4_000)), "漢字" * 300])
 
 
+def test_a_word_of_a_hundred_thousand_letters_takes_under_two_seconds():
+    (ours, theirs), word = both(queries.VOCABULARY_FILE), "".join(random.Random(1).choices("etaoinshrdlu", k=100_000))
+    started = time.process_time()
+    ids = ours.encode(pa.array([word]))
+    assert time.process_time() - started < 2
+    assert ids.to_pylist() == [theirs.encode(word, add_special_tokens=False).ids]
+
+
 def test_null_and_unknown_ids_are_skipped_and_broken_bytes_replaced():
     ours, theirs = both("byte_bpe_50k.json")
     half_a_letter = theirs.encode("😀").ids[:1]

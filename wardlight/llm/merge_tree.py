@@ -2,10 +2,12 @@
 
 A word has a leaf for each symbol, holding the rank of its pair with the next symbol and then its position. Inner
 nodes hold the minimum, so the root is the leftmost merge of the lowest rank. A merge changes three leaves and their
-paths to the root, which makes a word of n bytes cost n log n. Words with trees of one size advance side by side.
+paths to the root, which makes a word of n bytes cost n log n. Words with trees of one size advance side by side,
+and once only a few are left, these go on alone.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,9 @@ _ROOT = 1
 _POSITION_BITS = 40
 _NO_MERGE = np.iinfo(np.int64).max
 
+# With fewer busy words than this, array operations cost more than they save.
+_FEW_WORDS = 16
+
 # Stands where a symbol was merged away, and after the end of every word.
 _NOTHING = (1 << 31) - 1
 
@@ -29,6 +34,11 @@ class MergeTable:
         in_force = ~pairs.duplicated(keep="last")
         self._pairs, self.results = pairs[in_force], results[in_force]
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The ranks, for looking pairs up one at a time."""
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 if it does not merge."""
         return self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
@@ -66,6 +76,23 @@ class _Chains:
         self._previous[after] = left
         return np.array([np.where(before < 0, left, before), left, right])
 
+    def finish(self, tree: list[int], start: int) -> None:
+        """Carry out all remaining merges of the word at ``start``. Updates climb only while they change nodes."""
+        symbols, following, preceding = map(memoryview, (self.symbols, self._next, self._previous))
+        rank_of, results, to_leaf = self._table.rank_of, memoryview(self._table.results), len(tree) // 2 - start
+        while tree[_ROOT] < _NO_MERGE:
+            rank, left = divmod(tree[_ROOT], 1 << _POSITION_BITS)
+            right, before = following[left], preceding[left]
+            symbols[left], symbols[right] = results[rank], _NOTHING
+            following[left] = after = following[right]
+            preceding[after] = left
+            for position in (right, left) if before < 0 else (right, before, left):
+                rank = rank_of.get(symbols[position] << 32 | symbols[following[position]])
+                node, least = to_leaf + position, _NO_MERGE if rank is None else rank << _POSITION_BITS | position
+                while node and tree[node] != least:
+                    tree[node], sibling = least, tree[node ^ 1]
+                    node, least = node >> 1, sibling if sibling < least else least
+
 
 def _merge_all(chains: _Chains, starts: np.ndarray, lengths: np.ndarray, height: int) -> None:
     width = 1 << height
@@ -76,7 +103,7 @@ def _merge_all(chains: _Chains, starts: np.ndarray, lengths: np.ndarray, height:
         trees[:, level : 2 * level] = np.minimum(below[:, ::2], below[:, 1::2])
 
     nodes, origins = trees.ravel(), np.arange(len(starts)) * 2 * width
-    while (busy := nodes[origins + _ROOT] < _NO_MERGE).any():
+    while np.count_nonzero(busy := nodes[origins + _ROOT] < _NO_MERGE) >= _FEW_WORDS:
         origins, starts = origins[busy], starts[busy]
         changed = chains.merge(nodes[origins + _ROOT])
         at = origins + width + changed - starts
@@ -85,3 +112,5 @@ def _merge_all(chains: _Chains, starts: np.ndarray, lengths: np.ndarray, height:
             values = np.minimum(values, nodes[at ^ 1])
             at = (at + origins) >> 1
             nodes[at] = values
+    for origin, start in zip(origins[busy].tolist(), starts[busy].tolist()):
+        chains.finish(nodes[origin : origin + 2 * width].tolist(), start)
