@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from tests.llm.made_up import bag, prose, table, with_clashing_columns
 from tests.llm.plain import null_last
 from wardlight.llm import queries
 from wardlight.llm.captures import assemble_captures, resolve_revisits
+from wardlight.llm.raw_files import raw_chunks
 from wardlight.llm.warc import DAMAGED, read_warc, write_warc
 
 # Made up for the test, including a page that imitates a record and an address that tries to add a header.
@@ -145,6 +147,36 @@ def test_lenient_reading_reports_each_damaged_stretch_and_keeps_all_whole_record
     assert sorted(row.capture_id for row in assemble_captures(records).collect()) == [f"<r{n}>" for n in range(5)]
 
 
+def test_a_download_cut_anywhere_gives_its_whole_records_and_one_damaged_row(spark, tmp_path):
+    blocks = [random.Random(seed).randbytes(size) + b"\r\n" for seed, size in enumerate((200_000, 10, 300))]
+    members = [gzip.compress(record("resource", f"r{number}", block=block)) for number, block in enumerate(blocks)]
+    # Deliberately cut in the last member's header, in its content, and just before the end of its block.
+    cuts = (1, 9, 30, 250, len(members[2]) - 14)
+    for cut in cuts:
+        (tmp_path / f"{cut}.warc.gz").write_bytes(b"".join([*members[:2], members[2][:cut]]))
+    rows = read_warc(spark, str(tmp_path), strict=False).orderBy("file", "position").collect()
+    assert [row.payload if row.type == "resource" else row.type for row in rows] == [*blocks[:2], DAMAGED] * len(cuts)
+    with pytest.raises(PythonException, match="warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_reading_goes_on_after_a_member_with_a_wrong_checksum(spark, tmp_path):
+    members = [gzip.compress(record("resource", f"r{number}", block=b"right"), 0) for number in range(3)]
+    # Deliberately corrupted.
+    (tmp_path / "a.warc.gz").write_bytes(members[0] + members[1].replace(b"right", b"wrong") + members[2])
+    rows = read_warc(spark, str(tmp_path), strict=False).collect()
+    assert [row.record_id or row.type for row in rows] == ["<r0>", DAMAGED, "<r2>"]
+
+
+def test_an_uncompressed_archive_is_streamed_in_small_rows_and_never_split(spark, tmp_path):
+    session, block = spark.newSession(), b"line\r\n\r\n" * 20
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    (tmp_path / "a.warc").write_bytes(b"".join(record("resource", f"r{number}", block=block) for number in range(300)))
+    assert max(len(row.chunk) for row in raw_chunks(session, str(tmp_path), ".warc", "\r\n\r\n").collect()) < 200
+    rows = read_warc(session, str(tmp_path)).collect()
+    assert [(row.position, row.record_id, row.payload) for row in rows] == [(n, f"<r{n}>", block) for n in range(300)]
+
+
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     pages_table(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archive_round_trip(spark, str(tmp_path)).collect() == []

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -18,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardlight.functions.arrow import Batches
 from wardlight.limits import BLOCK_ROWS
 from wardlight.llm.frames import Workspace
+from wardlight.llm.raw_files import GZIP, inflate, raw_chunks, split_after, up_to
 from wardlight.llm.words import pieces
 from wardlight.operators.joins import attach
-from wardlight.runtime import ship_package, shuffle_partitions
+from wardlight.runtime import concurrently, ship_package, shuffle_partitions
 from wardlight.sources import files
 
 RECORD = pa.schema(
@@ -44,6 +46,7 @@ RECORD = pa.schema(
 
 # The ``type`` of a row that stands for an unreadable stretch of a file.
 DAMAGED = "damaged"
+_DAMAGED_HEADERS = {"warc-type": DAMAGED, "content-type": "application/warc-fields"}
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
@@ -52,8 +55,8 @@ _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _URI_PARTS = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FOLD = re.compile(r"\r\n[ \t]+")
-_GZIP = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 4 << 20
+_RENAMES_AT_ONCE = 32
 
 
 def payload_digest(payload: bytes) -> str:
@@ -86,8 +89,9 @@ def write_warc(
         captures = _with_record_ids(pages, least_revisit_bytes, work).mapInArrow(encode, "members binary")
         # The text writer copies bytes unchanged and ends each row with the byte that ``_members`` left off.
         captures.select(F.col("members").cast("string")).write.text(path, compression="none", lineSep="\0")
-    for part in files.matching(spark, path, "part-*.txt"):
-        files.rename(spark, part, part.removesuffix(".txt") + ".warc.gz")
+    parts = files.matching(spark, path, "part-*.txt")
+    renames = [partial(files.rename, spark, part, part.removesuffix(".txt") + ".warc.gz") for part in parts]
+    concurrently(spark, renames, _RENAMES_AT_ONCE)
 
 
 def _with_record_ids(pages: DataFrame, least_revisit_bytes: int, work: Workspace) -> DataFrame:
@@ -170,7 +174,7 @@ def _capture(page: dict, date: str) -> list[bytes]:
 
 def _members(records: list[bytes], level: int) -> bytes:
     """The records as gzip members, less the last byte: the top of the small metadata record's length, a zero."""
-    return b"".join(zlib.compress(record, level, _GZIP) for record in records)[:-1]
+    return b"".join(zlib.compress(record, level, GZIP) for record in records)[:-1]
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True, strict: bool = True) -> DataFrame:
@@ -178,24 +182,23 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, strict: boo
 
     The payload is the block, less ``http_head`` if it is an HTTP message. Its size and digest are always computed
     from the bytes read, but the bytes themselves are returned only if ``payloads`` is set. ``fields`` holds a block
-    of named fields, with the values of a repeated name on lines of their own. Compressed files are streamed, so they
-    may be of any size; an uncompressed one is read whole.
+    of named fields, with the values of a repeated name on lines of their own. Files are streamed, so they may be of
+    any size.
 
-    A cut or malformed record is an error. Without ``strict`` it becomes a row of type ``DAMAGED`` with the reason in
-    ``fields['error']``, and the records after it are read as usual. Broken compression is always an error.
+    A cut or malformed record or gzip member is an error. Without ``strict`` it becomes one row of type ``DAMAGED`` with
+    the reason in ``fields['error']``, and the whole records before and after it are read as usual.
     """
     ship_package(spark)
 
-    def chunks(pattern: str, **options: str | bool) -> DataFrame:
-        text = spark.read.text(files.escape_glob(path), pathGlobFilter=pattern, recursiveFileLookup=True, **options)
-        return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
-
     def parse(batches: Batches) -> Batches:
-        parts = (batch[piece] for batch in batches for piece in pieces(batch["value"]))
+        parts = (batch[piece] for batch in batches for piece in pieces(batch["chunk"]))
         rows = (row for part in parts for row in zip(*(column.to_numpy(False) for column in part.columns)))
         held, size = [], 0
-        for file, of_file in groupby(rows, itemgetter(0)):
-            for position, (headers, block) in enumerate(_records(map(itemgetter(1), of_file), file, strict)):
+        for (file, file_size), of_file in groupby(rows, itemgetter(0, 1)):
+            stored = up_to(file_size, map(itemgetter(2), of_file))
+            for position, (headers, block) in enumerate(_records(inflate(stored) if file.endswith(".gz") else stored)):
+                if strict and headers == _DAMAGED_HEADERS:
+                    raise ValueError(f"{file}: {block.decode()}")
                 held.append({"file": file, "position": position} | _describe(headers, block, payloads))
                 size += len(block) + 1000
                 if size >= _BATCH_BYTES:
@@ -203,8 +206,8 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, strict: boo
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, RECORD)
 
-    # Neither kind of file is ever split, so the chunks of one arrive in order and in one task.
-    both = chunks("*.warc.gz", lineSep=_BLANK_LINE.decode()).union(chunks("*.warc", wholetext=True))
+    # Any two bytes turn up every 64 KiB or so in compressed data.
+    both = raw_chunks(spark, path, ".warc.gz", "\r\n").union(raw_chunks(spark, path, ".warc", _BLANK_LINE.decode()))
     return both.mapInArrow(parse, from_arrow_schema(RECORD))
 
 
@@ -218,9 +221,21 @@ def _named_fields(block: bytes) -> dict[str, str]:
     return fields
 
 
-def _records(chunks: Iterable[bytes], file: str, strict: bool) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and the block of each record. After a fault, reading resumes at the next version line."""
-    unread, put_back, in_step = (part for chunk in chunks for part in chunk.split(_BLANK_LINE)), [], True
+def _records(content: Iterable[bytes | str]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers and the block of each record. A fault of the compression is reported unless a record just did so."""
+    reported = False
+    for kind, stretch in groupby(filter(None, content), type):
+        if kind is bytes:
+            for headers, block in _records_in(stretch):
+                reported = headers == _DAMAGED_HEADERS
+                yield headers, block
+        elif not reported:
+            yield _DAMAGED_HEADERS, f"error: {next(stretch)}".encode()
+
+
+def _records_in(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The records of an unbroken stretch of bytes. After a fault, reading resumes at the next version line."""
+    unread, put_back, in_step = split_after(_BLANK_LINE, chunks), [], True
 
     def next_part() -> bytes | None:
         return put_back.pop() if put_back else next(unread, None)
@@ -230,14 +245,11 @@ def _records(chunks: Iterable[bytes], file: str, strict: bool) -> Iterator[tuple
             yield _record(head, next_part)
             in_step = True
         except _Damage as damage:
-            if strict:
-                raise ValueError(f"{file}: {damage}") from None
             if in_step or head.startswith(b"WARC/"):
-                yield {"warc-type": DAMAGED, "content-type": "application/warc-fields"}, f"error: {damage}".encode()
+                yield _DAMAGED_HEADERS, f"error: {damage}".encode()
             in_step = False
             if version_line := _VERSION_LINE.search(damage.taken):
-                rest = damage.taken[version_line.start() :].removesuffix(_BLANK_LINE)
-                put_back.extend(reversed(rest.split(_BLANK_LINE)))
+                put_back.extend(reversed([*split_after(_BLANK_LINE, [damage.taken[version_line.start() :]])]))
 
 
 class _Damage(Exception):
@@ -255,10 +267,10 @@ def _record(head: bytes, next_part: Callable[[], bytes | None]) -> tuple[dict[st
         raise _Damage(f"no WARC record begins with {head[:60]!r}", head[1:])
     length, block = int(headers["content-length"]), bytearray()
     # The blank line after a block may overlap line breaks at its end; what is left of it precedes the next head.
-    while len(block) <= length:
-        if (part := next_part()) is None:
-            raise _Damage(f"the file ends inside record {headers.get('warc-record-id')}", bytes(block))
-        block += part + _BLANK_LINE
+    while len(block) <= length and (part := next_part()):
+        block += part
+    if len(block) < length:
+        raise _Damage(f"the data ends inside record {headers.get('warc-record-id')}", bytes(block))
     if block[length:].strip(b"\r\n"):
         raise _Damage(f"record {headers.get('warc-record-id')} does not end where it says", bytes(block))
     return headers, bytes(block[:length])
