@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tests.llm.made_up import bag, documents, odd_documents, prose, table, with_clashing_columns
 from tests.llm.plain import digest, lowered, windows_of
-from wardlight.llm import queries
+from wardlight.llm import frames, queries
 from wardlight.llm.decontamination import BenchmarkIndex, decontaminate, find_contamination
 from wardlight.llm.words import Words
 from wardlight.sources.tables import read_table
@@ -93,11 +93,14 @@ def test_contaminated_documents_go_and_passages_are_cut_from_the_others(spark):
     assert bag(decontaminate(docs, items, least_percent=101), "doc_id", "text") == Counter([(1, ""), cut, *clean])
 
 
-def test_the_passages_of_all_slices_of_a_large_benchmark_are_cut(piecemeal_spark):
+def test_the_passages_of_all_slices_of_a_large_benchmark_are_cut_and_no_text_is_copied(piecemeal_spark, monkeypatch):
+    written, write = [], frames._write_and_read
+    monkeypatch.setattr(frames, "_write_and_read", lambda rows, path: written.append(rows.columns) or write(rows, path))
     items = [(seed, prose(seed, 15)) for seed in range(20, 26)]
     docs = documents(piecemeal_spark, [(1, " stays ".join(text for _, text in items)), (2, None)])
     cleaned = decontaminate(docs, benchmark(piecemeal_spark, items), least_percent=101)
     assert bag(cleaned, "doc_id", "text", passes_through=True) == Counter([(1, "stays " * 5), (2, None)])
+    assert written == [["item_id", "text"], *[["doc_id", "text_hash", "spans", "item_ids"]] * 3]
 
 
 def test_passages_are_cut_from_every_piece_of_a_large_batch(spark):

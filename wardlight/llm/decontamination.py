@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.frames import Workspace, piecewise, unused_name
+from wardlight.llm.frames import Workspace, look_up, named, piecewise, row_keys, union_of, unused_name
 from wardlight.llm.limits import BENCHMARK_BYTES
 from wardlight.llm.words import ALPHANUMERIC, Words, bounds_of, ranges, sorted_set, window_hashes
 
@@ -117,7 +117,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, l
     id are listed once, and an item with a null id makes hits but is not listed. An empty benchmark hits nothing.
 
     The benchmark is measured first. One that is too large to broadcast is dealt into slices, each of which costs a
-    pass over the documents.
+    pass over the documents and stores only the places that it hits.
     """
     found = unused_name(docs, "found")
     scanned = _scanned(docs, benchmark, width, found, cut_spans=False)
@@ -145,18 +145,32 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, width: int, found: str, cut_
         items = work.table(benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct())
         size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
         slices = math.ceil(size / BENCHMARK_BYTES.of(spark))
-        for number in range(slices):
-            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow()
-            index = spark.sparkContext.broadcast(BenchmarkIndex(part, width))
-            scan = piecewise(spark, partial(_scan_and_cut, index, cut_spans and number == slices - 1), _SCAN_AND_REST)
-            if number == 0:
-                docs = docs.withColumn(found, scan("text"))
-            else:
-                both = F.struct(F.col(found).alias("old"), scan("text", F.col(found)["spans"]).alias("new"))
-                old, new = F.col(found)["old"], F.col(found)["new"]
-                merged = new.withField("item_ids", F.concat(old["item_ids"], new["item_ids"]))
-                docs = work.result(docs).withColumn(found, both).withColumn(found, merged)
-    return docs
+
+        def index_of(number: int) -> Broadcast:
+            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
+            return spark.sparkContext.broadcast(BenchmarkIndex(part.toArrow(), width))
+
+        hits = [_hits(docs, index_of(number), work) for number in range(1, slices)]
+        scan = piecewise(spark, partial(_scan_and_cut, index_of(0), cut_spans), _SCAN_AND_REST)
+        if not hits:
+            return docs.withColumn(found, scan("text"))
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+        earlier = work.result(union_of(hits).groupBy(*row_keys()).agg(*gathered))
+
+    marked = look_up(docs, earlier, row_keys(), found, spread_by=F.spark_partition_id())
+    spans, item_ids = (F.coalesce(F.col(found)[name], F.array()) for name in ("spans", "item_ids"))
+    both = marked.withColumn(found, F.struct(item_ids.alias("met"), scan("text", spans).alias("scan")))
+    last = F.col(found)["scan"]
+    return both.withColumn(found, last.withField("item_ids", F.concat(F.col(found)["met"], last["item_ids"])))
+
+
+def _hits(docs: DataFrame, index: Broadcast, work: Workspace) -> DataFrame:
+    """The keys, spans and items of the documents that one slice hits. The slice is released afterwards."""
+    scan = piecewise(docs.sparkSession, lambda texts: index.value.scan(texts), _SCAN)("text")
+    scanned = docs.select(*named(row_keys()), scan.alias("scan")).select(*row_keys(), "scan.spans", "scan.item_ids")
+    hits = work.table(scanned.where("size(spans) > 0").distinct())
+    index.destroy()
+    return hits
 
 
 def _findings(scan: Column, least_percent: float) -> dict[str, Column]:
