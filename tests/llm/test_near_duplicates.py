@@ -6,16 +6,19 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import bag, documents, edited, odd_documents, prose, table
 from tests.llm.plain import lowered, null_last, windows_of, words_of
-from wardlight.llm import near_duplicates as search
-from wardlight.llm import queries
-from wardlight.llm.chosen_path import Forest, MinwiseTokens
+from wardlight.llm import crowds, queries
+from wardlight.llm.candidates import STRIDE, spanning_roots
+from wardlight.llm.chosen_path import Forest, MinwiseTokens, sketches_of
 from wardlight.llm.components import connected_components
 from wardlight.llm.frames import Workspace
+from wardlight.llm.limits import SHELF_BYTES
 from wardlight.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicates
+from wardlight.llm.shingles import shingle_sets
 from wardlight.sources.tables import read_table
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -79,13 +82,13 @@ def test_the_report_on_the_sample_equals_that_of_all_pairs(spark, small_dir):
 
 
 def test_one_row_of_each_group_stays_and_each_set_of_a_crowd_goes_to_one_task(spark, monkeypatch):
-    compared, connect = [], search.connect_within_cells
+    compared, connect = [], crowds.connect_within_cells
 
     def counting(members, *rest):
         compared.append(members.count())
         return connect(members, *rest)
 
-    monkeypatch.setattr(search, "connect_within_cells", counting)
+    monkeypatch.setattr(crowds, "connect_within_cells", counting)
     crowd = [(seed, edited(prose(1, 300), seed, 1)) for seed in range(2_000)]
     odd = odd_documents()
     left = drop_near_duplicates(documents(spark, crowd + odd))
@@ -94,6 +97,95 @@ def test_one_row_of_each_group_stays_and_each_set_of_a_crowd_goes_to_one_task(sp
     assert sum(compared) < 1.1 * len(crowd)
 
 
+def variants(words, edits, count):
+    """A crowd of texts that all resemble each other, although few pairs reach the threshold."""
+    template = prose(words, words)
+    return [edited(template, seed, edits) for seed in range(count)]
+
+
+def components_of_all_pairs(texts):
+    """The first text that links reach from each, with all intersections taken from one matrix product."""
+    sets = [set(windows_of(text.split(), 5)) for text in texts]
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    columns = {shingle: number for number, shingle in enumerate(s for s, count in holders.items() if count > 1)}
+    held, sizes = np.zeros((len(sets), len(columns)), np.float32), np.array(list(map(len, sets)), np.float32)
+    for row, shingles in zip(held, sets):
+        row[[columns[shingle] for shingle in shingles if shingle in columns]] = 1
+    firsts = np.arange(len(sets))
+    for one, common in enumerate(held @ held.T):
+        reached = np.append(firsts[100 * common >= 80 * (sizes + sizes[one] - common)], firsts[one])
+        firsts[np.isin(firsts, reached)] = reached.min()
+    return dict(enumerate(firsts.tolist()))
+
+
+def components_found(spark, texts):
+    return dict(near_duplicates(documents(spark, enumerate(texts))).select("doc_id", "component_id").collect())
+
+
+@pytest.mark.parametrize(("words", "edits"), [(40, 1), (200, 5)])
+def test_four_times_the_crowd_costs_under_six_times_the_rows_and_comparisons(spark, monkeypatch, words, edits):
+    write, connect, costs = Workspace.table, crowds.connect_within_cells, []
+
+    def counting_rows(work, frame):
+        written = write(work, frame)
+        costs[-1]["rows"] += written.count()
+        return written
+
+    def counting_cells(members, price):
+        sizes = [size for _, size in members.groupBy("cell").count().collect()]
+        costs[-1].update(sets=sum(sizes), pairs=sum(size**2 for size in sizes))
+        return connect(members, price)
+
+    monkeypatch.setattr(Workspace, "table", counting_rows)
+    monkeypatch.setattr(crowds, "connect_within_cells", counting_cells)
+    for texts in (variants(words, edits, 2_000), variants(words, edits, 8_000)):
+        costs.append(Counter())
+        assert components_found(spark, texts) == components_of_all_pairs(texts)
+    assert all(costs[1][kind] < 6 * costs[0][kind] for kind in ("rows", "sets", "pairs")), costs
+
+
+@pytest.mark.parametrize(("words", "edits"), [(40, 1), (200, 5)])
+def test_four_times_the_crowd_costs_under_six_times_the_comparisons_of_sketches(words, edits):
+    def comparisons(count):
+        sets, forest, asked = shingle_sets(pa.array(variants(words, edits, count)), 5), Likeness().forest(count), []
+        tokens, sizes = np.stack(list(map(MinwiseTokens(0).of, sets))), np.array(list(map(len, sets)))
+        at_roots = np.arange(count).repeat(forest.trees), np.tile(forest.roots(), count)
+        (rows, nodes), sketches = forest.descend(tokens, *at_roots, STRIDE), sketches_of(tokens)
+        _, members = np.unique(nodes, return_counts=True)
+        small = np.argsort(nodes)[np.repeat(members <= Likeness().leaf_size, members)]
+
+        def close(one, other):
+            asked.append(len(one))
+            return forest.may_link(sizes, sketches, rows[small[one]], rows[small[other]])
+
+        spanning_roots(nodes[small], close)
+        return sum(asked)
+
+    assert comparisons(8_000) < 6 * comparisons(2_000)
+
+
+def test_spanning_roots_connect_what_all_close_pairs_of_a_node_connect():
+    draw = np.random.default_rng(0)
+    nodes, places = np.sort(draw.geometric(0.08, 600)), draw.random(600)
+
+    def close(one, other):
+        return abs(places[one] - places[other]) < 0.04
+
+    pairs = ((a, b) for a, b in combinations(range(600), 2) if nodes[a] == nodes[b] and close(a, b))
+    expected = [min(component) for component in closed(range(600), pairs).values()]
+    assert spanning_roots(nodes, close).tolist() == expected
+
+
+def test_a_crowd_that_branches_again_and_again_loses_no_link(spark, monkeypatch):
+    session, levels, branch = spark.newSession(), [], crowds._branch
+    session.conf.set(SHELF_BYTES.setting, 3 * 4096)
+    monkeypatch.setattr(crowds, "_branch", lambda *given: levels.append(given) or branch(*given))
+    texts = variants(100, 3, 600)
+    texts += [edited(text, 5_000 + seed, 1 + seed % 3) for seed, text in enumerate(texts[:150] * 3)]
+    assert components_found(session, texts) == components_of_all_pairs(texts)
+    assert len(levels) > 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

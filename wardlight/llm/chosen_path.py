@@ -80,6 +80,14 @@ class Forest:
             trees += 1
         return trees
 
+    def may_link(self, sizes: np.ndarray, sketches: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether the sizes and the sketches of the sets ``one[i]`` and ``other[i]`` allow a link."""
+        smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
+        planes = (sketches[one] ^ sketches[other]).view(np.uint64).reshape(-1, SKETCH_BITS, TOKENS // 64)
+        disagreements = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
+        comparable = smaller * self.similarity.denominator >= larger * self.similarity.numerator
+        return comparable & (disagreements <= self.most_disagreements)
+
     def roots(self) -> np.ndarray:
         """The node at the top of each tree."""
         return np.random.SeedSequence(self.seed).generate_state(self.trees, np.uint64)

@@ -1,11 +1,16 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrow import Batches, in_tables_of
 from wardlight.llm.frames import Workspace
 from wardlight.operators.joins import attach
 
+_EDGES_AT_ONCE = 1_000_000
+
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``vertex`` and ``root``, the smallest vertex that it can reach, for every linked vertex that is no root.
@@ -15,12 +20,31 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    edges = work.table(edges.distinct())
+    edges = work.table(_shortened(edges.distinct()))
     while not _only_stars(edges):
-        edges = work.table(_small_star(work.table(_large_star(edges))))
+        edges = work.table(_shortened(_small_star(work.table(_large_star(edges)))))
     return edges.toDF("vertex", "root")
 
 
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Every task turns the edges that it happens to hold into stars, which saves steps."""
+
+    def to_stars(batches: Batches) -> Batches:
+        for held in in_tables_of(batches, _EDGES_AT_ONCE):
+            vertices, ends = np.unique(np.concatenate(held.columns), return_inverse=True)
+            ends, roots = ends.reshape(2, -1), np.arange(len(vertices))
+            while ends.size:
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            moved = vertices != vertices[roots]
+            yield pa.record_batch({"high": vertices[moved], "low": vertices[roots[moved]]})
+
+    return edges.mapInArrow(to_stars, "high long, low long").distinct()
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 

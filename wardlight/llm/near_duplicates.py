@@ -1,47 +1,34 @@
 """Near-duplicate detection by a chosen-path similarity join on the sets of word shingles.
 
 1. Documents with equal sets are merged, so that any number of copies costs as much as one.
-2. Sets descend the trees of ``chosen_path``. Most are soon alone in all their nodes and are finished.
-3. Branching would hardly part sets that resemble the most central one in their nodes. They form its *family*, which is
-   compared within itself once instead of in every tree. A linked member of a large family meets one shelf of others;
-   only the unlinked fringe meets all.
-4. Between families, small nodes are compared exhaustively, large ones branch further, and what is still large at full
-   depth is compared tile by tile. Sketches screen these pairs.
-5. Every link is found on the full sets, inside a task, and the links are closed into connected components.
+2. Sets descend the trees of ``chosen_path``, whose small nodes are compared exhaustively. Those that come close to each
+   other there form groups (see ``candidates``).
+3. Within each group every link is confirmed on the full sets, and links are closed into components (see ``crowds``).
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import Batches
-from wardlight.llm.chosen_path import SKETCH_BITS, TOKENS, Forest, MinwiseTokens, sketches_of
-from wardlight.llm.components import connected_components
-from wardlight.llm.frames import Workspace, look_up, named, piecewise, row_keys, union_of, unused_name
-from wardlight.llm.limits import SHELF_BYTES
-from wardlight.llm.shingles import connect_within_cells, shingle_sets, stored_sets
+from wardlight.llm.candidates import STRIDE, candidate_groups
+from wardlight.llm.chosen_path import Forest, MinwiseTokens, sketches_of
+from wardlight.llm.crowds import linked_components
+from wardlight.llm.frames import Workspace, look_up, named, piecewise, row_keys, unused_name
+from wardlight.llm.shingles import shingle_sets, stored_sets
 from wardlight.operators.joins import attach
 
-# The levels that sets descend between two shuffles.
-_STRIDE = 4
-
 # Trees are deep enough to part sets that share this much, through boilerplate, with the whole corpus.
 _BACKGROUND_SIMILARITY = 0.4
 
 _EMBEDDING = pa.struct(
     {"digest": pa.binary(), "size": pa.int64(), "tokens": pa.binary(), "sketch": pa.list_(pa.int64())}
 )
-_SKETCH_WORDS = TOKENS // 64
-
-# The bytes that a set takes of a shelf. The least amount bounds the number of sets that one task compares.
-_ROOM = "greatest(8 * size, 4096)"
 
 
 @dataclass(frozen=True)
@@ -71,7 +58,7 @@ class Likeness:
     def forest(self, sets: int) -> Forest:
         """The trees for so many distinct sets: deeper for more sets, and then more of them for the same recall."""
         levels = math.log(max(1, sets / self.leaf_size), 1 / _BACKGROUND_SIMILARITY)
-        return Forest(self.threshold, _STRIDE * max(1, math.ceil(levels / _STRIDE)), self.recall, self.seed)
+        return Forest(self.threshold, STRIDE * max(1, math.ceil(levels / STRIDE)), self.recall, self.seed)
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -153,141 +140,8 @@ def _embed(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _roots(docs: DataFrame, sets: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    """``id`` and ``root``, which is equal within a component, for every set that shares a node with another."""
-    forest = likeness.forest(sets.count())
-    placed = _descend(sets.select("id", "tokens"), forest)
-    shared = work.table(placed.groupBy("node").count().where("count > 1"))
-    met = attach(placed, shared, ["node"], "inner", spread_by=["id"])
-    met = work.table(met.groupBy("id").agg(F.sum("count").alias("company"), F.collect_list("node").alias("nodes")))
-    members = met.select("id", "company", F.explode("nodes").alias("node"))
-
-    shelved = work.table(_shelve(work.table(_families(sets, members, forest, work))))
-    shingles = work.table(stored_sets(docs, shelved, likeness.shingle_words))
-    labelled = work.table(_label_by_shelf(shelved, shingles, forest.similarity))
-
-    pairs = _search(members.select("node", "id"), labelled, forest, likeness.leaf_size, work)
-    cells = work.table(pairs.union(_fringe_cells(labelled)).withColumn("anchor", F.lit(False)))
-    merged = connected_components(connect_within_cells(cells, shingles, forest.similarity), work)
-    rooted = attach(labelled.select("id", "label"), merged.toDF("label", "root"), ["label"], spread_by=["id"])
-    return rooted.select("id", F.coalesce("root", "label").alias("root"))
-
-
-def _descend(members: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes one stride below each member's ``node``, or below the roots if there is no such column."""
-    roots = None if "node" in members.columns else forest.roots()
-
-    def descend(batches: Batches) -> Batches:
-        for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), "<u2").reshape(-1, TOKENS)
-            if roots is None:
-                rows, nodes = np.arange(len(batch)), batch["node"].to_numpy().view(np.uint64)
-            else:
-                rows, nodes = np.repeat(np.arange(len(batch)), len(roots)), np.tile(roots, len(batch))
-            rows, nodes = forest.descend(tokens, rows, nodes, _STRIDE)
-            yield pa.record_batch({"node": nodes.view(np.int64), "id": batch["id"].take(rows)})
-
-    return members.mapInArrow(descend, "node long, id long")
-
-
-def _disagreements(left: Column, right: Column) -> Column:
-    """The number of minwise tokens in which two sketches differ."""
-
-    def in_word(word: int) -> Column:
-        bits = range(word, SKETCH_BITS * _SKETCH_WORDS, _SKETCH_WORDS)
-        return F.bit_count(reduce(Column.bitwiseOR, (left[bit].bitwiseXOR(right[bit]) for bit in bits)))
-
-    return sum(map(in_word, range(_SKETCH_WORDS)))
-
-
-def _families(sets: DataFrame, members: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
-    """Give each set a ``family``: the set with most company in any of its nodes if the two are akin, or else itself."""
-    central = members.groupBy("node").agg(F.max(F.struct("company", "id")).alias("central"))
-    seen = attach(members, work.table(central), ["node"], spread_by=["id"])
-    leaders = seen.groupBy("id", "company").agg(F.max("central")["id"].alias("leader"))
-    led = work.table(sets.drop("digest", "copies").join(leaders, "id"))
-    led = attach(led, led.selectExpr("id AS leader", "sketch AS leading"), ["leader"], spread_by=["id"])
-    # Sets that are less alike than this rarely pass the screen with any member of the family.
-    akin = _disagreements(F.col("sketch"), F.col("leading")) <= float(TOKENS * (1 - forest.similarity**3))
-    return led.withColumn("family", F.when(akin, F.col("leader")).otherwise(F.col("id"))).drop("leader", "leading")
-
-
-def _shelve(sets: DataFrame) -> DataFrame:
-    """Add a ``shelf`` of bounded size. Small families share one; a larger one has ``parts`` and an ``anchor``."""
-    spark = sets.sparkSession
-    needed = F.expr(f"ceil(sum({_ROOM}) / {SHELF_BYTES.of(spark)})")
-    shared = max(spark.sparkContext.defaultParallelism, sets.agg(needed).first()[0] or 0)
-    crowds = sets.groupBy("family").agg(needed.alias("parts"), F.max(F.struct("company", "id"))["id"].alias("anchor"))
-    shelf = f"nvl2(parts, xxhash64(family, pmod(xxhash64(id), parts)), pmod(xxhash64(family), {shared}))"
-    return attach(sets, crowds.where("parts > 1"), ["family"], spread_by=["id"]).withColumn("shelf", F.expr(shelf))
-
-
-def _label_by_shelf(sets: DataFrame, shingles: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add a ``label`` that is equal for sets connected on their shelf. An anchor is on all shelves of its family."""
-    shelves = "if(id = anchor, transform(sequence(0, parts - 1), part -> xxhash64(family, part)), array(shelf))"
-    members = sets.selectExpr(f"explode({shelves}) AS cell", "id", "id AS label", "id <=> anchor AS anchor")
-    linked = connect_within_cells(members, shingles, similarity).toDF("id", "label")
-    return sets.drop("first", "company").join(linked, "id", "left").withColumn("label", F.coalesce("label", "id"))
-
-
-def _fringe_cells(sets: DataFrame) -> DataFrame:
-    """Cells in which the members of a large family that did not reach its anchor meet all the others.
-
-    The fringe fills a family's first tiles and the rest the others; a cell is a tile of the fringe and any second one.
-    """
-    crowded = sets.where("parts IS NOT NULL").selectExpr("family", "id", "label", "size", "label != anchor AS outside")
-    capacity = SHELF_BYTES.of(sets.sparkSession)
-    tiles = crowded.groupBy("family").agg(
-        F.expr(f"ceil(sum(if(outside, {_ROOM}, 0)) / {capacity}) AS fringe"),
-        F.expr(f"ceil(sum(if(outside, 0, {_ROOM})) / {capacity}) AS rest"),
-    )
-    tiled = attach(crowded, tiles.where("fringe > 0"), ["family"], "inner", spread_by=["id"]).selectExpr(
-        "*",
-        "if(outside, pmod(xxhash64(id), fringe), fringe + pmod(xxhash64(id), rest)) AS tile",
-        "explode(sequence(0, fringe + if(outside, rest, 0) - 1)) AS other",
-    )
-    return tiled.selectExpr("xxhash64(family, least(tile, other), greatest(tile, other)) AS cell", "id", "label")
-
-
-def _search(members: DataFrame, sets: DataFrame, forest: Forest, leaf_size: int, work: Workspace) -> DataFrame:
-    """Cells that bring together the sets of different families that share a finished node and pass the screen.
-
-    The members outside a node's largest family are its strangers. A node is finished when it has at most
-    ``leaf_size`` of them or lies at full depth. Its strangers are then screened against all members, tile by tile.
-    """
-    described, found = F.struct("id", "family", "label", "shelf", "size", "sketch"), []
-    for depth in range(_STRIDE, forest.depth + 1, _STRIDE):
-        present = attach(members, sets, ["id"], "inner", spread_by=["node"])
-        families = present.groupBy("node", "family").count().groupBy("node")
-        nodes = families.agg(F.sum("count").alias("members"), F.max(F.struct("count", "family")).alias("main"))
-        nodes = nodes.where("members > main.count").select(
-            "node",
-            F.col("main.family").alias("main"),
-            F.ceil(F.col("members") / leaf_size).alias("tiles"),
-            F.expr(f"members - main.count <= {leaf_size} OR {depth == forest.depth}").alias("finished"),
-        )
-        nodes = work.table(nodes)
-        present = attach(present, nodes, ["node"], "inner", spread_by=["id"])
-
-        finished = present.where("finished")
-        own_tile, every_tile = F.expr("pmod(xxhash64(id), tiles)"), F.expr("explode(sequence(0, tiles - 1))")
-        everyone = finished.select("node", "main", own_tile.alias("tile"), described.alias("right"))
-        strangers = finished.where("family != main").select("node", every_tile.alias("tile"), described.alias("left"))
-        pairs = strangers.join(everyone, ["node", "tile"]).where("right.family = main OR left.family < right.family")
-        found.append(_screened(pairs, forest))
-        if not nodes.where("NOT finished").count():
-            break
-        members = work.table(_descend(present.where("NOT finished").select("id", "tokens", "node"), forest))
-    return union_of(found).distinct()
-
-
-def _screened(pairs: DataFrame, forest: Forest) -> DataFrame:
-    """Both sets of each pair whose sizes and sketches allow a link, in the cell of their two shelves."""
-    sizes = F.col("left.size"), F.col("right.size")
-    possible = pairs.where(
-        (F.least(*sizes) * forest.similarity.denominator >= F.greatest(*sizes) * forest.similarity.numerator)
-        & (_disagreements(F.col("left.sketch"), F.col("right.sketch")) <= forest.most_disagreements)
-    )
-    return possible.selectExpr(
-        "xxhash64(least(left.shelf, right.shelf), greatest(left.shelf, right.shelf)) AS cell",
-        "stack(2, left.id, left.label, right.id, right.label) AS (id, label)",
-    )
+    """``id`` and ``root``, which is equal within a component, for every set that comes close to another."""
+    groups = candidate_groups(sets, likeness.forest(sets.count()), likeness.leaf_size, work)
+    members = work.table(groups.join(sets.select("id", "size", "first"), "id"))
+    shingles = work.table(stored_sets(docs, members, likeness.shingle_words))
+    return linked_components(members.drop("first"), shingles, likeness.threshold, work)

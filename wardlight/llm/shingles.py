@@ -31,13 +31,14 @@ def stored_sets(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """``id`` and ``shingles`` of the ``sets``, each from the text of its ``first`` document."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, width)])
+        sets = shingle_sets(texts, width)
+        return pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
 
     keys = row_keys()
     texts = docs.select(*named(keys), "text", F.spark_partition_id().alias("part"))
     wanted = sets.select("id", *(f"first.{key}" for key in keys))
     texts = attach(texts, wanted, list(keys), "inner", spread_by=["part"]).select("id", "text").distinct()
-    return texts.select("id", piecewise(docs.sparkSession, encode, pa.binary())("text").alias("shingles"))
+    return texts.select("id", piecewise(docs.sparkSession, encode, pa.list_(pa.int64()))("text").alias("shingles"))
 
 
 class Differences:
@@ -64,28 +65,39 @@ class Differences:
         return self._lengths[one] + self._lengths - 2 * np.bincount(sharers, minlength=len(self._lengths))
 
 
-def connect_within_cells(members: DataFrame, shingles: DataFrame, similarity: Fraction) -> DataFrame:
-    """Compare all full sets in each cell, and return what their links connect rather than the links.
+def tariff(similarity: Fraction) -> tuple[int, int]:
+    """What each shingle adds to its set's *allowance*, and the *price* of one that only one of two sets has.
 
-    ``members`` has ``cell``, ``id``, a ``label`` that is equal for sets known to be connected, and ``anchor``. Each
-    ``label`` that is no root comes back with the ``root`` of its component in the cell: that of an anchor if the
-    component has one, and otherwise its smallest label.
+    Two sets reach the Jaccard similarity exactly if their allowances together pay for all their differences. Once a
+    shingle is known to differ, it can thus be charged to the allowance and forgotten.
+    """
+    return similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+
+
+def connect_within_cells(members: DataFrame, price: int) -> DataFrame:
+    """Compare the sets in each cell, and return what their links connect rather than the links.
+
+    ``members`` has ``cell``, ``shingles``, ``allowance``, a ``label`` that is equal for sets known to be connected, and
+    ``leads``. Each ``label`` that is no root comes back with the ``root`` of its component in the cell: the label that
+    leads if the component has one, and otherwise its smallest.
     """
 
     def connect(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("anchor", "descending"), ("label", "ascending")])
-        sets = [np.frombuffer(stored.as_buffer(), np.uint64) for stored in cell["shingles"]]
-        differences, sizes = Differences(sets), np.array(list(map(len, sets)))
-        label_of, labels = pd.factorize(cell["label"].to_numpy())
+        cell = cell.sort_by([("leads", "descending"), ("label", "ascending")])
+        differences = Differences([shingles.values.to_numpy() for shingles in cell["shingles"]])
+        (label_of, labels), allowances = pd.factorize(cell["label"].to_numpy()), cell["allowance"].to_numpy()
         roots = np.arange(len(labels))
-        for one in np.flatnonzero(label_of != np.bincount(label_of).argmax()):
-            apart, together = differences.to_all(one), sizes + sizes[one]
-            linked = (together - apart) * similarity.denominator >= (together + apart) * similarity.numerator
+        # A new link has an end of either kind, so it is enough to ask from the rarer.
+        for one in np.flatnonzero(min(label_of != np.bincount(label_of).argmax(), allowances >= 0, key=np.sum)):
+            linked = price * differences.to_all(one) <= allowances + allowances[one]
+            linked[one] = True
             reached = np.zeros(len(labels), np.bool_)
             reached[roots[label_of[linked]]] = True
             roots[reached[roots]] = reached.argmax()
+            if not roots.any():
+                break
         moved = roots != np.arange(len(labels))
         return pa.table({"label": labels[moved], "root": labels[roots[moved]]})
 
-    delivered = members.select("cell", "id", "label", "anchor").join(shingles, "id")
-    return delivered.groupBy("cell").applyInArrow(connect, "label long, root long")
+    cells = members.select("cell", "label", "leads", "allowance", "shingles").groupBy("cell")
+    return cells.applyInArrow(connect, "label long, root long")
