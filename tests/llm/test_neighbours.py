@@ -1,6 +1,7 @@
 """The one-bit index against exact search."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from tests.llm.made_up import table, with_clashing_columns
 from wardlight.llm import queries
+from wardlight.llm.frames import Workspace
 from wardlight.llm.neighbours import BitIndex, Estimator, Quantizer
 from wardlight.sources.tables import read_table
 
@@ -74,9 +76,28 @@ def test_ties_go_to_the_smaller_id_across_all_tiles(any_spark):
     assert recall_of(BitIndex.build(vectors).search(vectors.where("vec_id < 40")).collect(), rows, range(40)) == 1
 
 
+def test_every_length_is_searched_among_its_like(spark):
+    draw = np.random.default_rng(4)
+    short, long = ([(i, draw.normal(size=n).tolist()) for i in ids] for n, ids in ((3, range(60)), (4, range(60, 110))))
+    vectors = vectors_table(spark, short + long)
+    found = BitIndex.build(vectors).search(vectors_table(spark, [short[0], long[40], (200, [1.0])])).collect()
+    assert recall_of(found, short, [0]) == recall_of(found, long, [100]) == 1 and len(found) == 20
+
+
+def test_the_index_is_never_shuffled_however_many_batches_of_queries_come(piecemeal_spark, monkeypatch, capsys):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(1_500, 16)).tolist()))
+    index, result = BitIndex.build(vectors_table(piecemeal_spark, rows)), Workspace.result
+    monkeypatch.setattr(Workspace, "result", lambda work, frame: frame.explain("formatted") or result(work, frame))
+    found = index.search(vectors_table(piecemeal_spark, rows[::100])).collect()
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out)
+    assert len(shuffled) == 5 and not any("embedding" in columns or "code" in columns for columns in shuffled)
+    assert recall_of(found, rows, range(0, 1_500, 100)) >= 0.97
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (10, [3.0, 4.0]), (11, [6.0, 8.0]), (11, [6.0, 8.0])]
+    rows.append((12, [1.0, 2.0, 3.0]))
     vectors = vectors_table(spark, rows)
     found = BitIndex.build(vectors).search(vectors).drop("measured").collect()
     assert sorted(map(tuple, found)) == [(10, 1, 11, 5.0), (10, 2, 11, 5.0), (11, 1, 10, 5.0)]

@@ -6,22 +6,27 @@ error bound. Only vectors whose bound leaves them a chance against the nearest f
 """
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import Batches
-from wardlight.llm.frames import Workspace
+from wardlight.functions.arrow import Batches, in_tables_of
+from wardlight.llm.frames import Workspace, union_of
 from wardlight.llm.limits import VECTOR_BYTES
+from wardlight.runtime import small_frame, spread
 
 _QUERY_BITS = 4
 _ROUNDING = 1e-9
 
 _NEIGHBOUR = "query_id long, query_hash long, vec_id long, score double, measured long"
+_RESULT = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double", "measured": "long"}
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -87,15 +92,34 @@ class Estimator:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.array_size("embedding").alias("width"))
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """The centre of the vectors of each length, from which their quantizer follows."""
+
+    centres: Mapping[int, np.ndarray]
+    seed: int
+    least_bits: int
+
+    def quantizer(self, width: int) -> Quantizer:
+        """For the vectors with so many components."""
+        return Quantizer.around(self.centres[width], self.seed, self.least_bits)
+
+
+def _by_width(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for width in batch["width"].unique().to_pylist():
+            yield width, batch.filter(batch["width"].to_numpy() == width)
+
+
 @dataclass(frozen=True)
 class BitIndex:
-    """Every usable row of a table of vectors, with its ``code``, ``radius``, ``alignment`` and a unique ``place``."""
+    """Every usable row of a table of vectors, with its ``width``, ``code``, ``radius`` and ``alignment``."""
 
-    quantizer: Quantizer
+    codebook: Codebook
     rows: DataFrame
 
     @classmethod
@@ -105,90 +129,98 @@ class BitIndex:
         A code has one bit per dimension. Error bounds shrink with the square root of its length, so short vectors are
         rotated into ``least_bits`` dimensions, which leaves far fewer of them to be measured.
 
-        Rows with a null id take no part, nor do vectors that are null, empty, zero, hold a null or non-finite
-        component, or differ in length from most others.
+        Rows with a null id take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite
+        component. Vectors of different lengths have no distance, so each length is indexed and searched on its own.
         """
         usable = _usable(vectors)
 
         def sums(batches: Batches) -> Batches:
-            for batch in batches:
-                for width in batch["width"].unique().to_pylist():
-                    matrix = _matrix(batch["embedding"].filter(batch["width"].to_numpy() == width))
-                    totals = {"width": [width] * width, "axis": np.arange(width), "total": matrix.sum(axis=0)}
-                    yield pa.record_batch(totals | {"rows": [len(matrix)] * width})
-
+            for width, rows in _by_width(batches):
+                totals = {"axis": np.arange(width), "total": _matrix(rows["embedding"]).sum(axis=0)}
+                yield pa.record_batch({"width": [width] * width} | totals | {"rows": [len(rows)] * width})
+
+        partial = usable.drop("vec_id").mapInArrow(sums, "width long, axis long, total double, rows long")
+        means = partial.groupBy("width", "axis").agg(F.expr("sum(total) / sum(rows) AS centre")).toArrow().to_pandas()
+        centres = {width: axes.sort_values("axis").centre.to_numpy() for width, axes in means.groupby("width")}
+        codebook = Codebook(centres, seed, least_bits)
+
+        def encode(batches: Batches) -> Batches:
+            quantizer = lru_cache(4)(codebook.quantizer)
+            for width, rows in _by_width(batches):
+                columns = {name: rows[name] for name in rows.column_names}
+                yield pa.record_batch(columns | quantizer(width).encode(_matrix(rows["embedding"])))
+
+        kind = usable.schema["embedding"].dataType.simpleString()
+        schema = f"vec_id long, embedding {kind}, width int, code binary, radius double, alignment double"
         with Workspace(vectors.sparkSession, "bit-index") as work:
-            partial = usable.select("embedding", F.size("embedding").alias("width"))
-            partial = partial.mapInArrow(sums, "width long, axis long, total double, rows long")
-            axes = work.table(partial.groupBy("width", "axis").sum("total", "rows").toDF(*partial.columns))
-            width = axes.agg(F.max(F.struct("rows", "width"))["width"]).first()[0] or 0
-            means = axes.where(F.col("width") == width).select("axis", F.col("total") / F.col("rows")).collect()
-            quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)]), seed, least_bits)
-
-            def encode(batches: Batches) -> Batches:
-                for batch in filter(len, batches):
-                    columns = {name: batch[name] for name in batch.column_names}
-                    yield pa.record_batch(columns | quantizer.encode(_matrix(batch["embedding"])))
-
-            kind = usable.schema["embedding"].dataType.simpleString()
-            schema = f"vec_id long, embedding {kind}, code binary, radius double, alignment double"
-            encoded = usable.where(F.size("embedding") == width).mapInArrow(encode, schema)
-            return cls(quantizer, work.result(encoded.withColumn("place", F.monotonically_increasing_id())))
+            return cls(codebook, work.result(spread(usable, "vec_id").mapInArrow(encode, schema)))
 
     def search(self, queries: DataFrame, k: int = 10, sigmas: float = 2.5) -> DataFrame:
         """The ``k`` nearest rows to each query by Euclidean distance, leaving out those with the query's own id.
 
         Returns ``query_id``, ``rank``, ``vec_id``, ``score`` (the exact distance) and ``measured``, the number of
-        vectors that the error bounds sent to exact reranking in that neighbour's tile. Ties go to the smaller
+        vectors that the error bounds sent to exact reranking in that neighbour's task. Ties go to the smaller
         ``vec_id``. A true neighbour is missed only if its estimate is more than ``sigmas`` deviations too large.
 
         Queries that could not be indexed take no part, and a repeated query is answered once. Repeated rows of the
-        index are separate neighbours. Both sides are cut into tiles, so neither has to fit on one machine.
+        index are separate neighbours. The index stays where it is and is never shuffled. The queries are counted, and
+        brought to it in batches of a bounded size, so neither side has to fit on one machine.
         """
-        spark, quantizer, width = self.rows.sparkSession, self.quantizer, len(self.quantizer.centre)
-        queries = _usable(queries).where(F.size("embedding") == width).distinct()
-        queries = queries.withColumn("query_hash", F.xxhash64("vec_id", "embedding"))
-        tile_rows = max(1, VECTOR_BYTES.of(spark) // (8 * quantizer.rotation.shape[1]))
-        query_tiles = max(1, math.ceil(queries.count() / tile_rows))
-        busy = math.ceil(spark.sparkContext.defaultParallelism / query_tiles)
-        index_tiles = max(busy, math.ceil(self.rows.count() / tile_rows))
-
-        def rerank(asked: pa.Table, tile: pa.Table) -> pa.Table:
-            return _nearest_in_tile(asked, tile, quantizer, k, sigmas)
-
-        asked = queries.withColumns({"asking": _one_of(query_tiles, "query_hash"), "tile": _each_of(index_tiles)})
-        tiles = self.rows.withColumns({"asking": _each_of(query_tiles), "tile": _one_of(index_tiles, "place")})
-        found = asked.groupBy("asking", "tile").cogroup(tiles.groupBy("asking", "tile"))
-        found = found.applyInArrow(rerank, _NEIGHBOUR)
-        rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "measured").where(F.col("rank") <= k)
-
-
-def _one_of(tiles: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(tiles)).cast("int")
-
-
-def _each_of(tiles: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-
-
-def _nearest_in_tile(asked: pa.Table, tile: pa.Table, quantizer: Quantizer, k: int, sigmas: float) -> pa.Table:
-    """Measure the best estimates, and then every vector whose lower bound does not exceed the k-th of those."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
-    if len(asked) and len(tile):
-        estimator = Estimator(quantizer, tile, sigmas)
-        own_ids, ids = (side["vec_id"].to_numpy() for side in (asked, tile))
-        queries, vectors = (_matrix(side["embedding"].combine_chunks()) for side in (asked, tile))
-        for row, query in enumerate(queries):
-            (estimates, lower_bounds), others = estimator.distances(query), np.flatnonzero(ids != own_ids[row])
-            if len(others) > 4 * k:
-                likely = others[np.argpartition(estimates[others], 4 * k)[: 4 * k]]
-                to_beat = np.partition(np.square(vectors[likely] - query).sum(axis=1), k - 1)[k - 1]
-                lower_bounds[likely] = to_beat
-                others = others[lower_bounds[others] <= to_beat]
-            scores = np.sqrt(np.square(vectors[others] - query).sum(axis=1))
-            best = np.lexsort((ids[others], scores))[:k]
-            found.append(np.broadcast_arrays(row, ids[others[best]], scores[best], len(others)))
-    rows, *neighbours = map(np.concatenate, zip(*found))
-    columns = [asked["vec_id"].take(rows), asked["query_hash"].take(rows), *neighbours]
-    return pa.table(columns, ["query_id", "query_hash", "vec_id", "score", "measured"])
+        spark, found = self.rows.sparkSession, []
+        with Workspace(spark, "neighbours") as work:
+            queries = work.table(_usable(queries).distinct().selectExpr("*", "xxhash64(*) AS query_hash"))
+            counts = dict(queries.groupBy("width").count().collect())
+            for width in counts.keys() & self.codebook.centres.keys():
+                quantizer, alike = self.codebook.quantizer(width), F.col("width") == width
+                at_once = max(1, VECTOR_BYTES.of(spark) // (8 * (quantizer.rotation.shape[1] + 2 * k)))
+                batches = math.ceil(counts[width] / at_once)
+                for batch in range(batches):
+                    asked = queries.where(alike & (F.pmod("query_hash", F.lit(batches)) == batch))
+                    asked = spark.sparkContext.broadcast(_Search(asked.toArrow(), quantizer, k, sigmas, at_once))
+                    found.append(work.result(_ranked(self.rows.where(alike), asked, k)))
+                    asked.destroy()
+        return union_of(found) if found else small_frame(spark, [], _RESULT)
+
+
+def _ranked(rows: DataFrame, search: Broadcast, k: int) -> DataFrame:
+    nearest = rows.mapInArrow(lambda batches: search.value.nearest_in(batches), _NEIGHBOUR)
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
+    return nearest.withColumn("rank", rank).where(F.col("rank") <= k).select(*_RESULT)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A batch of queries, as every task of the index gets it."""
+
+    asked: pa.Table
+    quantizer: Quantizer
+    k: int
+    sigmas: float
+    tile_rows: int
+
+    def nearest_in(self, batches: Batches) -> Batches:
+        """Each query's nearest rows in a partition. What one tile has found raises the bar for the next."""
+        own_ids, k = self.asked["vec_id"].to_numpy(), self.k
+        if not len(own_ids):
+            return
+        queries, measured = _matrix(self.asked["embedding"].combine_chunks()), np.zeros(len(own_ids), np.int64)
+        nearest, scores = [np.empty(0, np.int64)] * len(queries), [np.empty(0)] * len(queries)
+        for tile in in_tables_of(filter(len, batches), self.tile_rows):
+            estimator = Estimator(self.quantizer, tile, self.sigmas)
+            ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["embedding"].combine_chunks())
+            for row, query in enumerate(queries):
+                (estimates, lower_bounds), others = estimator.distances(query), np.flatnonzero(ids != own_ids[row])
+                to_beat = scores[row][-1] ** 2 if len(scores[row]) == k else np.inf
+                if to_beat == np.inf and len(others) > 4 * k:
+                    likely = others[np.argpartition(estimates[others], 4 * k)[: 4 * k]]
+                    to_beat = np.partition(np.square(vectors[likely] - query).sum(axis=1), k - 1)[k - 1]
+                    lower_bounds[likely] = to_beat
+                others = others[~(lower_bounds[others] > to_beat)]
+                distances = np.append(scores[row], np.sqrt(np.square(vectors[others] - query).sum(axis=1)))
+                candidates = np.append(nearest[row], ids[others])
+                best = np.lexsort((candidates, distances))[:k]
+                nearest[row], scores[row] = candidates[best], distances[best]
+                measured[row] += len(others)
+        rows = np.repeat(np.arange(len(queries)), list(map(len, nearest)))
+        columns = [own_ids[rows], self.asked["query_hash"].to_numpy()[rows], *map(np.concatenate, (nearest, scores))]
+        yield pa.record_batch([*columns, measured[rows]], ["query_id", "query_hash", "vec_id", "score", "measured"])
