@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.made_up import bag, documents, edited, odd_documents, prose, table
 from tests.llm.plain import lowered, null_last, windows_of, words_of
-from wardlight.llm import crowds, queries
+from wardlight.llm import candidates, crowds, queries
 from wardlight.llm.candidates import STRIDE, spanning_roots
 from wardlight.llm.chosen_path import Forest, MinwiseTokens, sketches_of
 from wardlight.llm.components import connected_components
@@ -164,6 +164,20 @@ def test_four_times_the_crowd_costs_under_six_times_the_comparisons_of_sketches(
     assert comparisons(8_000) < 6 * comparisons(2_000)
 
 
+def test_near_copies_stop_branching_while_texts_that_only_share_a_passage_go_on(spark, monkeypatch):
+    descended, descend = [], candidates._descend
+
+    def counting(members, forest):
+        descended.append(members.count())
+        return descend(members, forest)
+
+    monkeypatch.setattr(candidates, "_descend", counting)
+    texts = variants(200, 1, 600) + [f"{prose(7, 24)} {prose(1_000 + seed, 40)}" for seed in range(900)]
+    found = near_duplicates(documents(spark, enumerate(texts)), Likeness(leaf_size=16))
+    assert dict(found.select("doc_id", "component_id").collect()) == components_of_all_pairs(texts)
+    assert descended[0] == len(texts) and 0 < descended[1] < len(texts)
+
+
 def test_spanning_roots_connect_what_all_close_pairs_of_a_node_connect():
     draw = np.random.default_rng(0)
     nodes, places = np.sort(draw.geometric(0.08, 600)), draw.random(600)

@@ -2,15 +2,16 @@
 
 Sets descend all trees. Most are soon alone in their nodes and are finished. A small node is compared exhaustively by
 sketches, inside one task, and a large one branches further. No pair ever becomes a row: a node reports one tie per
-member, enough to connect what its close pairs connect. The members of a node that is still large at full depth are
-tied together as they are. Ties are closed into groups, so every set belongs to one group however often it met others.
+member, enough to connect what its close pairs connect. The members of a large node that branching cannot part, or that
+lies at full depth, are tied together as they are. Ties are closed into groups, so every set belongs to one group
+however often it met others.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches, whole_groups
@@ -28,24 +29,37 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int, work: Work
 
     ``company`` counts a set's meetings with others, and is greatest near the centre of a group.
     """
-    members, levels = sets.select("id", "tokens"), []
-    for _ in range(0, forest.depth, STRIDE):
+    members, levels, crowds = sets.select("id", "tokens"), [], []
+    for depth in range(STRIDE, forest.depth + 1, STRIDE):
         placed = _descend(members, forest)
         shared = work.table(placed.groupBy("node").count().where("count > 1"))
         levels.append(work.table(attach(placed, shared, ["node"], "inner", spread_by=["id"])))
-        crowded = levels[-1].where(F.col("count") > leaf_size).select("id", "node")
-        if not crowded.count():
+        large = levels[-1].where(F.col("count") > leaf_size).select("id", "node")
+        if depth == forest.depth or not large.count():
+            crowds.append(large)
             break
-        members = crowded.join(sets.select("id", "tokens"), "id")
+        tight = work.table(_tight_nodes(large, forest))
+        crowds.append(attach(large, tight, ["node"], "left_semi", spread_by=["id"]))
+        members = attach(large, tight, ["node"], "left_anti", spread_by=["id"]).join(sets.select("id", "tokens"), "id")
 
     leaves = union_of(levels).where(F.col("count") <= leaf_size).join(sets.select("id", "size", "sketch"), "id")
     # A large node takes part as a vertex of its own, with a negative number.
-    ties = _ties_within(leaves, forest).union(crowded.selectExpr("id", "~shiftrightunsigned(node, 1)"))
+    ties = _ties_within(leaves, forest).union(union_of(crowds).selectExpr("id", "~shiftrightunsigned(node, 1)"))
     led = connected_components(ties, work).toDF("id", "group")
     grouped = led.union(led.selectExpr("group AS id", "group").distinct())
     return grouped.join(levels[0].groupBy("id").agg(F.sum("count").alias("company")), "id")
 
 
+def _tight_nodes(large: DataFrame, forest: Forest) -> DataFrame:
+    """The large nodes whose members resemble each other so much that branching would copy rather than part them.
+
+    Every set began in one large node per tree. Such members are on average still in at least half as many.
+    """
+    counted = large.withColumn("nodes", F.count("*").over(Window.partitionBy("id")))
+    means = counted.groupBy("node").agg(F.avg("nodes").alias("nodes"))
+    return means.where(2 * F.col("nodes") >= forest.trees).select("node")
+
+
 def _descend(members: DataFrame, forest: Forest) -> DataFrame:
     """The nodes one stride below each member's ``node``, or below the roots if there is no such column."""
     roots = None if "node" in members.columns else forest.roots()
