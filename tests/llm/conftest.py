@@ -10,6 +10,7 @@ _TINY_LIMITS = {
     general.BROADCAST_BYTES: 0,
     limits.BLOCK_BYTES: 3_000,
     limits.SHARD_ENTRIES: 4_000,
+    limits.FAN_OUT: 5,
     limits.SHELF_BYTES: 60_000,
     limits.VECTOR_BYTES: 8_000,
     limits.BENCHMARK_BYTES: 300,

@@ -1,24 +1,17 @@
-"""A corpus as blocks of word numbers, for operators that need a corpus-wide count at every word.
+"""A corpus as blocks of word numbers, for operators that need a corpus-wide count at every word (see ``shards``)."""
 
-Such counts grow with the corpus, so they cannot be broadcast, and a row per word would shuffle many times the
-input. Instead each block sends one packed message to each shard of the hash range, the shard adds up what all
-blocks sent, and it answers every message entry for entry. A frequent word or passage is one entry per block.
-"""
-
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches
-from wardlight.llm.limits import BLOCK_BYTES, SHARD_ENTRIES
+from wardlight.llm.limits import BLOCK_BYTES
 from wardlight.llm.words import Words, bounds_of, pieces
 
 
@@ -100,61 +93,3 @@ class Block:
     def words(self) -> np.ndarray:
         """All words in order, as positions in the vocabulary."""
         return unpack(self._row["words"].as_py()).view(np.int64)
-
-
-@dataclass(frozen=True)
-class Shards:
-    """The range of 64-bit hashes in ``count`` even parts, within which ``key_bits`` bits tell hashes apart."""
-
-    count: int
-    key_bits: int
-
-    @classmethod
-    def holding(cls, spark: SparkSession, entries: int, key_bits: int) -> Self:
-        """Enough shards for every core, and for each to fit into a task."""
-        return cls(max(spark.sparkContext.defaultParallelism, math.ceil(entries / SHARD_ENTRIES.of(spark))), key_bits)
-
-    @property
-    def _bits(self) -> int:
-        return min(63, self.key_bits + (self.count - 1).bit_length())
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The leading bits of ``hashes``. More shards keep more bits, so collisions stay as rare in any corpus."""
-        return hashes >> (64 - self._bits)
-
-    def messages(self, keys: np.ndarray, counts: np.ndarray, **sender: int) -> pa.RecordBatch:
-        """Ascending ``keys`` and their ``counts`` as one row per shard, after the columns of ``sender``."""
-        shards = (keys // -(-(1 << self._bits) // self.count)).view(np.int64)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        parts = list(map(slice, starts, [*starts[1:], len(keys)]))
-        columns = {
-            "shard": shards[starts],
-            "keys": pa.array([pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
-            "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
-        }
-        return pa.record_batch({name: np.full(len(parts), value) for name, value in sender.items()} | columns)
-
-
-MESSAGE = "shard long, keys binary, counts binary"
-ANSWER = "shard long, totals binary"
-
-
-class Inbox:
-    """The messages that all blocks sent to one shard, as one run of ``keys`` and ``counts``."""
-
-    def __init__(self, messages: pa.Table):
-        keys = [np.cumsum(unpack(gaps.as_py())) for gaps in messages["keys"]]
-        self._senders = messages.drop_columns(["keys", "counts"])
-        self._cuts = bounds_of([len(part) for part in keys])[1:-1]
-        self.keys = np.concatenate(keys)
-        self.counts = np.concatenate([unpack(counts.as_py()).astype(np.uint32) for counts in messages["counts"]])
-
-    def answers(self, totals: np.ndarray) -> pa.Table:
-        """Hand each sender the ``totals`` of its own entries."""
-        return self._senders.append_column("totals", pa.array(map(pack, np.split(totals, self._cuts)), pa.binary()))
-
-
-def totals_of(answers: pa.Table) -> np.ndarray:
-    """The answers to one block's messages, in the order of the keys that it sent."""
-    parts = [unpack(totals.as_py()) for totals in answers.sort_by("shard")["totals"]]
-    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches
 from wardlight.llm.automaton import END, BackoffAutomaton, Smoothing, grams_of
-from wardlight.llm.blocks import ANSWER, MESSAGE, Block, Inbox, Shards, count_words, totals_of, word_blocks
+from wardlight.llm.blocks import Block, count_words, word_blocks
 from wardlight.llm.frames import Workspace, union_of
+from wardlight.llm.shards import MESSAGE, Shards, totals_of
 from wardlight.llm.words import chain
 
 # Words keep their whole hash. About one longer n-gram in a hundred million shares its count with another.
@@ -47,8 +48,7 @@ def score_documents(
         shards = [Shards.holding(spark, words, _GRAM_KEY_BITS if n else _WORD_KEY_BITS) for n in range(order)]
         # One length at a time, so that only one of the large shuffles is on disk at once.
         counts = [work.result(_corpus_counts(blocks, shards[:length])) for length in range(1, order + 1)]
-    by_shard = counts[0].select("shard", "tokens", "types").distinct()
-    tokens, types = (total or 0 for total in by_shard.agg(F.sum("tokens"), F.sum("types")).first())
+    tokens, types = (total or 0 for total in counts[0].selectExpr("sum(tally[0])", "sum(tally[1])").first())
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)
@@ -73,12 +73,12 @@ def score_documents(
             }
         )
 
-    answers = union_of(counts).drop("tokens", "types")
+    texts, answers = (shards[0].grouped(side, "block") for side in (blocks, union_of(counts).drop("tally")))
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, perplexity double"
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return texts.cogroup(answers).applyInArrow(score, schema)
 
 
 class _BlockGrams:
@@ -111,23 +111,17 @@ class _BlockGrams:
 
 
 def _corpus_counts(blocks: DataFrame, shards: list[Shards]) -> DataFrame:
-    """For every block, the training counts of its longest n-grams; each answer also has its shard's totals."""
+    """For every block, the training counts of its longest n-grams. The tallies are of all and distinct ones."""
 
     def count(batches: Batches) -> Batches:
         for block in Block.each(batches):
             text = _BlockGrams(block, shards)
             learnt = ~block.carried("held_out").to_numpy(zero_copy_only=False)
-            yield shards[-1].messages(*text.longest_counts(learnt), block=block.number, length=len(shards))
-
-    def add_up(messages: pa.Table) -> pa.Table:
-        inbox = Inbox(messages)
-        grams, _ = pd.factorize(inbox.keys)
-        totals = np.bincount(grams, inbox.counts).astype(np.int64)
-        answers = inbox.answers(totals[grams])
-        for name, total in (("tokens", totals.sum()), ("types", np.count_nonzero(totals))):
-            answers = answers.append_column(name, pa.repeat(int(total), len(answers)))
-        return answers
-
-    messages = blocks.mapInArrow(count, f"block long, length long, {MESSAGE}")
-    schema = f"block long, length long, {ANSWER}, tokens long, types long"
-    return messages.groupBy("length", "shard").applyInArrow(add_up, schema)
+            yield shards[-1].messages(*text.longest_counts(learnt), block.number)
+
+    def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        grams, _ = pd.factorize(keys)
+        totals = np.bincount(grams, counts).astype(np.int64)
+        return totals[grams], [totals.sum(), np.count_nonzero(totals)]
+
+    return shards[-1].answers(blocks.mapInArrow(count, MESSAGE), add_up).withColumn("length", F.lit(len(shards)))

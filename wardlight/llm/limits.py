@@ -8,14 +8,16 @@ from wardlight.limits import Limit
 # The bytes of text that form one block of words.
 BLOCK_BYTES = Limit("spark.wardlight.llm.blockBytes", 4 << 20)
 
-# The n-gram or window entries that one task adds up. Every block writes a message to every shard, so raise both
-# sizes with the square root of the corpus, as far as memory allows, to keep the messages long.
+# The n-gram or window entries that one task adds up.
 SHARD_ENTRIES = Limit("spark.wardlight.llm.shardEntries", 2_000_000)
 
+# The most messages that a block sends to such tasks. More shards are reached through relays, at a shuffle per hop.
+FAN_OUT = Limit("spark.wardlight.llm.fanOut", 1024)
+
 # The bytes of shingle sets that one task compares with as many others.
 SHELF_BYTES = Limit("spark.wardlight.llm.shelfBytes", 4 << 20)
 
-# The bytes of vectors, as doubles, in one tile of an index or of its queries.
+# The bytes of vectors, as doubles, in a tile of an index that a task searches, and in a batch of queries.
 VECTOR_BYTES = Limit("spark.wardlight.llm.vectorBytes", 32 << 20)
 
 # The bytes of benchmark text whose windows are broadcast at once. Their index takes about twelve times as much.

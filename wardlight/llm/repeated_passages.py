@@ -7,7 +7,7 @@
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches
-from wardlight.llm.blocks import ANSWER, MESSAGE, Block, Inbox, Shards, count_words, totals_of, word_blocks
+from wardlight.llm.blocks import Block, count_words, word_blocks
 from wardlight.llm.frames import Workspace, look_up, named, piecewise, row_keys, unused_name
+from wardlight.llm.shards import MESSAGE, Shards, totals_of
 from wardlight.llm.words import Words, chain, window_hashes, window_starts
 
 _KEY_BITS = 32
@@ -46,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         blocks = work.table(word_blocks(docs, named(keys), lower=False))
         shards = Shards.holding(spark, count_words(blocks), _KEY_BITS)
         estimates = work.table(estimate_window_counts(blocks, shards, width))
-        repeats = work.result(_repeats_by_document(_claims(blocks, estimates, shards, width)))
+        repeats = work.result(_repeats_by_document(_claims(blocks, estimates, shards, width), shards))
 
     found = unused_name(docs, "repeats")
     marked = look_up(docs, repeats, keys, found, spread_by=F.spark_partition_id())
@@ -75,14 +76,12 @@ def estimate_window_counts(blocks: DataFrame, shards: Shards, width: int) -> Dat
             words = block.vocabulary().hashes()[block.words()]
             hashes = window_hashes(words, width)[window_starts(block.bounds(), width)]
             keys, counts = np.unique(shards.keys(hashes), return_counts=True)
-            yield shards.messages(keys, np.minimum(counts, 2), block=block.number)
+            yield shards.messages(keys, np.minimum(counts, 2), block.number)
 
-    def merge(messages: pa.Table) -> pa.Table:
-        inbox = Inbox(messages)
-        return inbox.answers(np.minimum(count_min(inbox.keys, inbox.counts), 2))
+    def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        return np.minimum(count_min(keys, np.minimum(counts, 2).astype(np.uint32)), 2), []
 
-    sketches = blocks.drop("docs").mapInArrow(sketch, f"block long, {MESSAGE}")
-    return sketches.groupBy("shard").applyInArrow(merge, f"block long, {ANSWER}")
+    return shards.answers(blocks.drop("docs").mapInArrow(sketch, MESSAGE), merge).drop("tally")
 
 
 def _claims(blocks: DataFrame, estimates: DataFrame, shards: Shards, width: int) -> DataFrame:
@@ -119,13 +118,26 @@ def _claims(blocks: DataFrame, estimates: DataFrame, shards: Shards, width: int)
         merged = windows.groupby(list(windows.columns.drop("starts")), as_index=False, sort=False).starts.sum()
         return pa.Table.from_pandas(merged, preserve_index=False)
 
-    return blocks.groupBy("block").cogroup(estimates.groupBy("block")).applyInArrow(claim, _CLAIM)
+    return shards.grouped(blocks, "block").cogroup(shards.grouped(estimates, "block")).applyInArrow(claim, _CLAIM)
 
 
-def _repeats_by_document(claims: DataFrame) -> DataFrame:
-    """The starts of the windows that each document loses to an earlier one."""
-    earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
-    lost = claims.withColumn("earliest", earliest).where("beaten OR doc_id > earliest")
+def contest(claims: DataFrame, heats: int) -> DataFrame:
+    """Deal each window's claims over so many ``heats``, in each of which the earliest document beats the others.
+
+    A beaten claim gives up its fingerprint, so it no longer meets the other claims to that window.
+    """
+    heat = [F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(heats))] if heats > 1 else []
+    earliest = F.min("doc_id").over(Window.partitionBy("high", "low", *heat))
+    judged = claims.withColumn("beaten", F.col("beaten") | (F.col("doc_id") > earliest))
+    return judged.withColumns({"high": F.expr("if(beaten, doc_id, high)"), "low": F.expr("if(beaten, stretch, low)")})
+
+
+def _repeats_by_document(claims: DataFrame, shards: Shards) -> DataFrame:
+    """The starts of the windows that each document loses to an earlier one.
+
+    A large corpus holds several contests with ever fewer heats, so a passage in every block spreads over many tasks.
+    """
+    lost = reduce(contest, shards.spans, claims).where("beaten")
     stretches = lost.groupBy("doc_id", "text_hash", "stretch").agg(F.bit_or("starts").alias("starts"))
     return stretches.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("stretch", "starts")).alias("windows"))
 
