@@ -12,6 +12,7 @@ _TINY_LIMITS = {
     limits.SHARD_ENTRIES: 4_000,
     limits.FAN_OUT: 5,
     limits.SHELF_BYTES: 60_000,
+    limits.TASK_EDGES: 100,
     limits.VECTOR_BYTES: 8_000,
     limits.BENCHMARK_BYTES: 300,
 }

@@ -219,12 +219,12 @@ def test_the_forest_reaches_its_recall_at_the_threshold_and_parts_dissimilar_set
     assert np.mean([meet(20, seed) for seed in range(100)]) <= 0.02
 
 
-def test_components_of_paths_stars_and_random_links(spark):
+def test_components_of_paths_stars_and_random_links(any_spark):
     draw = random.Random(1)
     path = draw.sample(range(60), 60)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 150)), (7, 7)]
     links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(120)]
     roots = {vertex: min(component) for vertex, component in closed(range(400), links).items()}
-    with Workspace(spark, "test") as work:
-        found = connected_components(table(spark, links, one="long", other="long"), work).collect()
+    with Workspace(any_spark, "test") as work:
+        found = connected_components(table(any_spark, links, one="long", other="long"), work).collect()
     assert sorted(map(tuple, found)) == [(vertex, root) for vertex, root in roots.items() if vertex != root]

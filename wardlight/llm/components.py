@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,30 +9,33 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import Batches, in_tables_of
 from wardlight.llm.frames import Workspace
+from wardlight.llm.limits import TASK_EDGES
 from wardlight.operators.joins import attach
 
-_EDGES_AT_ONCE = 1_000_000
-
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``vertex`` and ``root``, the smallest vertex that it can reach, for every linked vertex that is no root.
 
     ``links`` has two non-null integer columns. The steps needed grow with the logarithm of a component's size.
-    A hub's neighbours are only ever aggregated or joined, never gathered.
+    Before each, the edges are counted and every task contracts a bounded share of them, which finishes the work as
+    soon as one share holds all that are left. Beyond that a hub's neighbours are only ever aggregated or joined.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    edges = work.table(_shortened(edges.distinct()))
-    while not _only_stars(edges):
-        edges = work.table(_shortened(_small_star(work.table(_large_star(edges)))))
-    return edges.toDF("vertex", "root")
+    edges, at_once = work.table(edges.distinct()), TASK_EDGES.of(links.sparkSession)
+    while (tasks := math.ceil(edges.count() / at_once)) > 1:
+        edges = work.table(_shortened(edges.coalesce(tasks), at_once).distinct())
+        if _only_stars(edges):
+            return edges.toDF("vertex", "root")
+        edges = work.table(_small_star(work.table(_large_star(edges))))
+    return work.table(_shortened(edges.coalesce(1), at_once)).toDF("vertex", "root")
 
 
-def _shortened(edges: DataFrame) -> DataFrame:
-    """Every task turns the edges that it happens to hold into stars, which saves steps."""
+def _shortened(edges: DataFrame, at_once: int) -> DataFrame:
+    """Turn each run of so many edges into stars, inside its task."""
 
     def to_stars(batches: Batches) -> Batches:
-        for held in in_tables_of(batches, _EDGES_AT_ONCE):
+        for held in in_tables_of(batches, at_once):
             vertices, ends = np.unique(np.concatenate(held.columns), return_inverse=True)
             ends, roots = ends.reshape(2, -1), np.arange(len(vertices))
             while ends.size:
@@ -42,7 +47,7 @@ def _shortened(edges: DataFrame) -> DataFrame:
             moved = vertices != vertices[roots]
             yield pa.record_batch({"high": vertices[moved], "low": vertices[roots[moved]]})
 
-    return edges.mapInArrow(to_stars, "high long, low long").distinct()
+    return edges.mapInArrow(to_stars, "high long, low long")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

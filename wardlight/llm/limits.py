@@ -17,6 +17,9 @@ FAN_OUT = Limit("spark.wardlight.llm.fanOut", 1024)
 # The bytes of shingle sets that one task compares with as many others.
 SHELF_BYTES = Limit("spark.wardlight.llm.shelfBytes", 4 << 20)
 
+# The links that one task contracts at once on the way to connected components.
+TASK_EDGES = Limit("spark.wardlight.llm.taskEdges", 1_000_000)
+
 # The bytes of vectors, as doubles, in a tile of an index that a task searches, and in a batch of queries.
 VECTOR_BYTES = Limit("spark.wardlight.llm.vectorBytes", 32 << 20)
 
