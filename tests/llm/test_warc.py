@@ -120,6 +120,18 @@ def test_a_crowded_capture_is_split_into_parts_and_loses_nothing(spark, tmp_path
     assert [part.part for part in parts if part.response] == [0]
 
 
+def test_links_that_crowd_around_a_response_and_its_request_all_arrive(any_spark, tmp_path):
+    hubs = [record("response", "r"), record("request", "q", "r"), record("response", "apart")]
+    notes = [record("metadata", f"m{number}", "rq"[number % 2]) for number in range(200)]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join([*hubs, *notes])))
+    captures = assemble_captures(read_warc(any_spark, str(tmp_path)))
+    members = captures.selectExpr("capture_id", "requests.record_id AS requests", "metadata.record_id AS notes")
+    assert sorted(map(tuple, members.collect())) == [
+        ("<apart>", [], []),
+        ("<r>", ["<q>"], [f"<m{number}>" for number in range(200)]),
+    ]
+
+
 # Deliberately damaged files.
 @pytest.mark.parametrize("content", [b"not an archive", record("response", "r", block=b"x" * 50)[:-20]])
 def test_a_damaged_file_is_an_error(spark, tmp_path, content):

@@ -58,13 +58,21 @@ def _by_place(one: Column, other: Column) -> Column:
 
 
 def _owners(records: DataFrame, work: Workspace) -> DataFrame:
-    """``record_id`` and ``capture_id`` of the request and metadata records that reach a response, hop by hop."""
+    """``record_id`` and ``capture_id`` of the request and metadata records that reach a response, hop by hop.
+
+    A great many records may name the same one, so its links are dealt over many tasks by their other end.
+    """
+
+    def unreached(links: DataFrame, reached: DataFrame) -> DataFrame:
+        return work.table(attach(links, reached.select("record_id"), ["record_id"], "anti", spread_by=["neighbour"]))
+
     mentions = records.select("record_id", F.explode("concurrent_to").alias("other"))
     open_links = mentions.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, neighbour)")
     reached = records.where(_IS_MAIN).select("record_id", F.col("record_id").alias("capture_id"))
     owners = reached.limit(0)
-    while (open_links := work.table(open_links.join(reached, "record_id", "anti"))).count():
-        offers = open_links.join(reached.withColumnRenamed("record_id", "neighbour"), "neighbour")
+    while (open_links := unreached(open_links, reached)).count():
+        neighbours = reached.withColumnRenamed("record_id", "neighbour")
+        offers = attach(open_links, neighbours, ["neighbour"], "inner", spread_by=["record_id"])
         reached = work.table(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
         if not reached.count():
             break
