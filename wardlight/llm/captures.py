@@ -1,13 +1,21 @@
 """Assembling the records of web archives into transactions, one nested row per capture."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlight.functions.arrow import Batches
 from wardlight.llm.frames import Workspace, look_up
 from wardlight.llm.warc import RECORD
 from wardlight.operators.joins import attach
 
-_IS_MAIN = "type IN ('response', 'revisit', 'resource')"
+_MAIN_TYPES = ("response", "revisit", "resource")
+_KEYS = {"capture_id": pa.string(), "part": pa.int64()}
+_MEMBER = pa.struct(RECORD)
+_CAPTURE = pa.schema(_KEYS | {"response": _MEMBER, "requests": pa.list_(_MEMBER), "metadata": pa.list_(_MEMBER)})
 
 
 def assemble_captures(records: DataFrame, most_records: int = 10_000) -> DataFrame:
@@ -25,7 +33,7 @@ def assemble_captures(records: DataFrame, most_records: int = 10_000) -> DataFra
     """
     with Workspace(records.sparkSession, "captures") as work:
         identity = F.coalesce("record_id", F.concat_ws("#", "file", "position"))
-        wanted = records.select(*RECORD.names).where(f"{_IS_MAIN} OR type IN ('request', 'metadata')")
+        wanted = records.select(*RECORD.names).where(F.col("type").isin(*_MAIN_TYPES, "request", "metadata"))
         records = work.table(wanted.withColumn("record_id", identity))
         owners = _owners(records, work)
         parts = F.ceil(F.count("*") / most_records).alias("parts")
@@ -39,22 +47,32 @@ def assemble_captures(records: DataFrame, most_records: int = 10_000) -> DataFra
             F.coalesce(F.pmod(F.xxhash64("record_id"), "parts"), F.lit(0)).alias("part"),
             F.struct(*RECORD.names).alias("record"),
         )
-        in_file_order = F.array_sort(F.collect_list("record"), _by_place)
-        gathered = placed.groupBy("capture_id", "part").agg(in_file_order.alias("records"))
-        return work.result(
-            gathered.selectExpr(
-                "capture_id",
-                "part",
-                f"get(filter(records, r -> r.{_IS_MAIN}), 0) AS response",
-                "filter(records, r -> r.type = 'request') AS requests",
-                "filter(records, r -> r.type = 'metadata') AS metadata",
-            )
-        )
+        together = placed.repartition(*_KEYS).sortWithinPartitions(*_KEYS, "record.file", "record.position")
+        return work.result(together.mapInArrow(_nest, from_arrow_schema(_CAPTURE)))
+
+
+def _nest(batches: Batches) -> Batches:
+    """Turn sorted records into captures. The last capture of a batch may go on in the next, so it waits for that."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        changes = pc.or_(*(pc.not_equal(rows[key][1:], rows[key][:-1]) for key in _KEYS))
+        bounds = np.append(0, np.flatnonzero(changes) + 1)
+        yield _captures_between(bounds, rows)
+        waiting = [rows[bounds[-1] :]]
+    yield from (_captures_between(np.array([0, len(rows)]), rows) for rows in waiting)
+
 
+def _captures_between(bounds: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+    def members(*types: str) -> pa.ListArray:
+        chosen = np.flatnonzero(pc.is_in(rows["record"].field("type"), pa.array(types)))
+        return pa.ListArray.from_arrays(np.searchsorted(chosen, bounds), rows["record"].take(chosen))
 
-def _by_place(one: Column, other: Column) -> Column:
-    here, there = (F.struct(record["file"], record["position"]) for record in (one, other))
-    return F.when(here < there, -1).when(here > there, 1).otherwise(0)
+    main = members(*_MAIN_TYPES)
+    offsets = main.offsets.to_numpy()
+    response = main.values.take(pa.array(offsets[:-1], mask=np.diff(offsets) == 0))
+    keys = (rows[key].take(bounds[:-1]) for key in _KEYS)
+    return pa.record_batch([*keys, response, members("request"), members("metadata")], _CAPTURE.names)
 
 
 def _owners(records: DataFrame, work: Workspace) -> DataFrame:
@@ -68,7 +86,7 @@ def _owners(records: DataFrame, work: Workspace) -> DataFrame:
 
     mentions = records.select("record_id", F.explode("concurrent_to").alias("other"))
     open_links = mentions.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, neighbour)")
-    reached = records.where(_IS_MAIN).select("record_id", F.col("record_id").alias("capture_id"))
+    reached = records.where(F.col("type").isin(*_MAIN_TYPES)).selectExpr("record_id", "record_id AS capture_id")
     owners = reached.limit(0)
     while (open_links := unreached(open_links, reached)).count():
         neighbours = reached.withColumnRenamed("record_id", "neighbour")
