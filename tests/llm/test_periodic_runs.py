@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import bag, documents, odd_documents, prose
 from tests.llm.plain import periodic_runs, run_summary, words_of
+from wardlight.llm import maximal_pairs
 from wardlight.llm.maximal_pairs import sorted_suffixes
 from wardlight.llm.periodic_runs import Repetition, collapse_runs, runs_of
 from wardlight.llm.queries import summarise_runs
@@ -49,6 +50,22 @@ def test_nested_and_overlapping_runs_equal_those_of_every_shift(texts, least_wor
     assert runs_by_text(texts, Repetition(least_words, least_turns)) == expected
 
 
+@settings(deadline=None, max_examples=150)
+@given(_LETTERS, st.integers(1, 4))
+def test_the_size_of_the_pages_changes_no_run(text, page_positions):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(maximal_pairs, "_PAGE_POSITIONS", page_positions)
+        assert runs_by_text([text], Repetition(2, 2)) == [periodic_runs(list(text), 2, 2)]
+
+
+def test_long_loops_of_one_word_never_file_a_position_in_a_long_list(monkeypatch):
+    lengths, insort = set(), maximal_pairs.insort
+    monkeypatch.setattr(maximal_pairs, "insort", lambda page, moved: lengths.add(len(page)) or insort(page, moved))
+    text = "".join("a" * 5_000 + end for end in "wxyz")
+    assert runs_by_text([text]) == [[(5_001 * loop, 5_000, 1) for loop in range(4)]]
+    assert max(lengths) <= 512
+
+
 def test_a_fibonacci_word_has_its_known_number_of_runs():
     shorter, word = "a", "ab"
     while len(word) < 4_000:

@@ -8,11 +8,16 @@ symbol, so pairs drawn from different children and different lists are maximal a
 
 from bisect import bisect, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
-# For each preceding symbol, the ascending positions of a node's suffixes.
-_Classes = dict[int, list[int]]
+# Ascending positions, cut into pages so that one can be filed among a million others without moving them all.
+_Pages = list[list[int]]
+_PAGE_POSITIONS = 512
+
+# For each preceding symbol, the positions of a node's suffixes.
+_Classes = dict[int, _Pages]
 
 # Where the first occurrence starts, how much later the second one does, and their length.
 Pair = tuple[int, int, int]
@@ -57,29 +62,44 @@ def overlapping_pairs(symbols: np.ndarray, least: int, overlap: int) -> Iterator
     before = np.roll(symbols, 1).tolist()
     open_nodes: list[tuple[int, int, _Classes]] = []
     for position, next_depth in zip(order[in_tree].tolist(), shared[in_tree].tolist()):
-        size, classes = 1, {before[position]: [position]}
+        size, classes = 1, {before[position]: [[position]]}
         while open_nodes and open_nodes[-1][0] >= next_depth:
             depth, earlier_size, earlier = open_nodes.pop()
             # Always moving the smaller side keeps the work at n log n.
             fewer, classes = (classes, earlier) if size <= earlier_size else (earlier, classes)
             yield from _pairs_between(fewer, classes, before, depth, depth // overlap)
-            for symbol, positions in fewer.items():
-                if (joined := classes.setdefault(symbol, positions)) is not positions:
-                    for moved in positions:
-                        insort(joined, moved)
+            for symbol, pages in fewer.items():
+                if (joined := classes.setdefault(symbol, pages)) is not pages:
+                    _merge_into(joined, pages)
             size += earlier_size
         if next_depth:
             open_nodes.append((next_depth, size, classes))
 
 
+def _merge_into(pages: _Pages, others: _Pages) -> None:
+    for position in chain.from_iterable(others):
+        number = bisect(pages, [position], 1) - 1
+        insort(page := pages[number], position)
+        if len(page) > _PAGE_POSITIONS:
+            pages[number : number + 1] = page[: len(page) // 2], page[len(page) // 2 :]
+
+
+def _neighbours(pages: _Pages, position: int) -> list[int]:
+    """The nearest position on either side of one that the pages do not hold."""
+    following = bisect(pages, [position], 1)
+    after = bisect(page := pages[following - 1], position)
+    if after == len(page) and following < len(pages):
+        return [page[-1], pages[following][0]]
+    return page[max(0, after - 1) : after + 1]
+
+
 def _pairs_between(fewer: _Classes, more: _Classes, before: list[int], depth: int, reach: int) -> Iterator[Pair]:
-    for symbol, positions in fewer.items():
-        for position in positions:
+    for symbol, pages in fewer.items():
+        for position in chain.from_iterable(pages):
             # A stock phrase follows countless different symbols, but only those within reach can matter.
             crowded = len(more) > 2 * reach + 1
             for other in more.keys() & before[max(0, position - reach) : position + reach + 1] if crowded else more:
                 if other != symbol:
-                    after = bisect(more[other], position)
-                    for partner in more[other][max(0, after - 1) : after + 1]:
+                    for partner in _neighbours(more[other], position):
                         if abs(partner - position) <= reach:
                             yield min(partner, position), abs(partner - position), depth

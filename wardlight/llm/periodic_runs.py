@@ -47,7 +47,7 @@ def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> Dat
     listed by start, then period. A dropped word takes the white space before it along; all other characters stay.
 
     Null and empty texts stay as they are and have no runs. Each row stands alone, so repeated rows get equal results.
-    A text of any length is searched whole, which takes about 200 bytes of memory per word.
+    A text of any length is searched whole, which takes a few hundred bytes of memory per word.
     """
     found = unused_name(docs, "collapsed")
     collapse = piecewise(docs.sparkSession, partial(_collapse, repetition=repetition), _COLLAPSED)
