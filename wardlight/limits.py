@@ -36,6 +36,7 @@ TRAINING_ROWS = Limit("spark.wardlight.trainingRows", 20_000)
 RESIDENT_ROWS = Limit("spark.wardlight.residentRows", 2_000_000)
 
 # The tree levels that such tasks grow before they hand in their trees, and thus the most that a lost task undoes.
+# A fit that saves its progress does so this often, under either plan.
 LEVELS_PER_STAGE = Limit("spark.wardlight.levelsPerStage", 500)
 
 # Spark ML classifiers that are fitted side by side on each fold.
