@@ -5,12 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import column, series
 from wardlight import limits
-from wardlight.functions import nearest
+from wardlight.functions import nearest, sieve
 from wardlight.functions.arrow import to_matrix
-from wardlight.functions.nearest import CLOSED, NO_DONOR, nearest_donors
+from wardlight.functions.nearest import CLOSED, NO_DONOR, nearest_donors, sift_donors
 from wardlight.operators.imputation.knn import NEARLY, Family, impute_knn, knn_donors
 from wardlight.queries.imputation import impute_knn_approx
 from wardlight.queries.shared_sql import HOURS
@@ -117,3 +117,37 @@ def test_approximate_fills_keep_their_bound(either_spark, awkward_dir):
                 weights = None if family is VITALS else distances == 0 if distances[0] == 0 else 1 / distances
                 assert cell.fill_value == pytest.approx(np.average(values[listed, gap], weights=weights))
     assert not cells
+
+
+@pytest.mark.parametrize("own_sets", [False, True])
+@pytest.mark.parametrize(("levels", "missing", "offset"), [(1, 0.4, 0), (5, 0.8, 0), (4000, 0.05, 0), (4000, 0.4, 1e9)])
+def test_sifting_finds_exactly_the_nearest_donors(monkeypatch, own_sets, levels, missing, offset):
+    if own_sets:
+        monkeypatch.setattr(sieve, "_OWN_SETS_PAIRS", 0)
+        monkeypatch.setattr(sieve, "_ROWS_AT_ONCE", 100)
+    values = _random_rows(7, 1_200, levels, missing, offset)
+    open_cells = np.where(np.isnan(values), np.inf, CLOSED)
+    _, exact = sift_donors(values, open_cells, values, 3)
+    nearly, _ = sift_donors(values, open_cells, values, 3, NEARLY)
+    for cell, donors in _all_donors(values).items():
+        assert [row for row in exact[cell] if row != NO_DONOR] == [row for _, row in donors[:3]]
+        for got, (true, _) in list(zip(nearly[cell], donors))[-1:]:
+            assert got <= 0.1 + 1.5 * true
+
+
+def test_sifting_measures_few_pairs_even_if_values_drift(monkeypatch):
+    values = _random_rows(0, 16_000, 40, 0.25) + np.arange(16_000)[:, None]
+    open_cells, measured, distances = np.where(np.isnan(values[::8]), np.inf, CLOSED), [], nearest._distances
+    by_trees = nearest_donors(values[::8], open_cells, values, 3)
+    monkeypatch.setattr(nearest, "_distances", lambda *rows: measured.append(distances(*rows)) or measured[-1])
+    np.testing.assert_array_equal(sift_donors(values[::8], open_cells, values, 3), by_trees)
+    assert sum(lot.size for lot in measured) < 2_000 * 16_000 / 20
+
+
+@pytest.mark.parametrize(("operator", "rows"), [(knn_donors, 99), (impute_knn, 450)])
+def test_a_long_series_gets_the_donors_and_fills_of_a_search_in_one_task(spark, operator, rows):
+    session = spark.newSession()
+    session.conf.set(limits.SEARCH_ROWS.setting, 20)
+    values = np.hstack([_random_rows(2, rows, 400, 0.2), _random_rows(3, rows, 30, 0.5)])
+    columns = {c: [None if np.isnan(v) else v for v in cells] for c, cells in zip(VITALS[:4] + LABS[:4], values.T)}
+    assert_same_rows(operator(series(session, **columns)), operator(series(spark, **columns)))
