@@ -151,3 +151,35 @@ def test_a_long_series_gets_the_donors_and_fills_of_a_search_in_one_task(spark,
     values = np.hstack([_random_rows(2, rows, 400, 0.2), _random_rows(3, rows, 30, 0.5)])
     columns = {c: [None if np.isnan(v) else v for v in cells] for c, cells in zip(VITALS[:4] + LABS[:4], values.T)}
     assert_same_rows(operator(series(session, **columns)), operator(series(spark, **columns)))
+
+
+@pytest.mark.parametrize("most_followed", [5, 1_500])
+@pytest.mark.parametrize("limit", [np.inf, 0.25])
+@pytest.mark.parametrize(
+    ("levels", "missing", "offset", "scale"),
+    [(1, 0.4, 0, 1), (5, 0.8, 0, 1), (40, 0.3, -5, 0.4), (40, 0.3, 0, 1e-6), (4000, 0.05, 0, 1), (4000, 0.4, 1e9, 1)],
+)
+def test_looking_up_finds_exactly_the_nearest_donors(monkeypatch, most_followed, limit, levels, missing, offset, scale):
+    monkeypatch.setattr(nearest, "_MOST_FOLLOWED", most_followed)
+    values = _random_rows(7, 900, levels, missing, offset) * scale
+    open_cells = np.where(np.isnan(values), limit, CLOSED)
+    distance, exact = nearest.look_up_donors(values, open_cells, values, 3)
+    nearly, _ = nearest.look_up_donors(values, open_cells, values, 3, NEARLY)
+    all_pairs = nearest._distances(values.T[:, :, None], values.T[:, None, :])
+    for row, gap in zip(*np.nonzero(np.isnan(values))):
+        usable = np.flatnonzero((all_pairs[row] < limit) & ~np.isnan(values[:, gap]))
+        donors = usable[all_pairs[row, usable].argsort(kind="stable")[:3]].tolist()
+        assert exact[row, gap].tolist() == (donors + [NO_DONOR] * 3)[:3]
+        assert distance[row, gap, : len(donors)].tolist() == all_pairs[row, donors].tolist()
+    assert (exact[~np.isnan(values)] == NO_DONOR).all() and (nearly <= 0.1 + 1.5 * distance + 1e-6).all()
+
+
+def test_looking_up_costs_a_row_no_more_among_many_more_donors(monkeypatch):
+    values, measured, distances = _random_rows(0, 160_000, 40, 0.25), [], nearest._distances
+    receivers = np.where([True, False, False, False], np.nan, _random_rows(1, 2_000, 40, 0))
+    monkeypatch.setattr(nearest, "_distances", lambda *rows: measured.append(distances(*rows)) or measured[-1])
+    monkeypatch.setattr(nearest, "Sieve", None)
+    for donors in (10_000, 160_000):
+        measured.clear()
+        nearest.look_up_donors(receivers, np.where(np.isnan(receivers), np.inf, CLOSED), values[:donors], 3)
+        assert sum(lot.size for lot in measured) < 16 * len(receivers)
