@@ -11,6 +11,7 @@ from wardlight import limits
 from wardlight.functions import nearest, sieve
 from wardlight.functions.arrow import to_matrix
 from wardlight.functions.nearest import CLOSED, NO_DONOR, nearest_donors, sift_donors
+from wardlight.operators.imputation import tiled_search
 from wardlight.operators.imputation.knn import NEARLY, Family, impute_knn, knn_donors
 from wardlight.queries.imputation import impute_knn_approx
 from wardlight.queries.shared_sql import HOURS
@@ -183,3 +184,23 @@ def test_looking_up_costs_a_row_no_more_among_many_more_donors(monkeypatch):
         measured.clear()
         nearest.look_up_donors(receivers, np.where(np.isnan(receivers), np.inf, CLOSED), values[:donors], 3)
         assert sum(lot.size for lot in measured) < 16 * len(receivers)
+
+
+def test_rows_that_observe_the_same_columns_visit_the_same_copy_of_a_tile(spark, monkeypatch):
+    session, kinds, look_up = spark.newSession(), spark.sparkContext.accumulator(0), nearest.look_up_donors
+    session.conf.set(limits.SEARCH_ROWS.setting, 20)
+
+    def counting(receivers, *others):
+        kinds.add(len(np.unique(np.isnan(receivers), axis=0)))
+        return look_up(receivers, *others)
+
+    monkeypatch.setattr(tiled_search, "look_up_donors", counting)
+    values = np.where(np.arange(360)[:, None] % 3 == np.arange(4), np.nan, _random_rows(4, 360, 12, 0))
+    columns = {c: [None if np.isnan(v) else v for v in cells] for c, cells in zip(VITALS, values.T)}
+    found = knn_donors(series(session, **columns), [Family(VITALS[:4], 3, False)]).collect()
+    assert {(row.row_id - 1, row.donor_rank, row.donor_row_id - 1) for row in found} == {
+        (row, rank, donor)
+        for (row, _), donors in _all_donors(values).items()
+        for rank, (_, donor) in enumerate(donors[:3], 1)
+    }
+    assert kinds.value == 6
