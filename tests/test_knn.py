@@ -11,7 +11,7 @@ from wardlight import limits
 from wardlight.functions import nearest, sieve
 from wardlight.functions.arrow import to_matrix
 from wardlight.functions.nearest import CLOSED, NO_DONOR, nearest_donors, sift_donors
-from wardlight.operators.imputation import tiled_search
+from wardlight.operators.imputation import knn, tiled_search
 from wardlight.operators.imputation.knn import NEARLY, Family, impute_knn, knn_donors
 from wardlight.queries.imputation import impute_knn_approx
 from wardlight.queries.shared_sql import HOURS
@@ -204,3 +204,16 @@ def test_rows_that_observe_the_same_columns_visit_the_same_copy_of_a_tile(spark,
         for rank, (_, donor) in enumerate(donors[:3], 1)
     }
     assert kinds.value == 6
+
+
+def test_short_series_are_measured_together_and_keep_to_their_own_donors(monkeypatch):
+    bounds = np.cumsum([0, 300, *[1, 2, 7, 12, 30] * 60, 700]).tolist()
+    values, patients = _random_rows(5, bounds[-1], 30, 0.4), list(map(slice, bounds, bounds[1:]))
+    steps, distances = [], nearest._distances
+    monkeypatch.setattr(nearest, "_distances", lambda *rows: steps.append(1) or distances(*rows))
+    _, found = knn._search_batch(values, patients, 3, nearest.EXACT)
+    for patient in patients:
+        for cell, donors in _all_donors(values[patient]).items():
+            listed = [row - patient.start for row in found[patient][cell] if row != NO_DONOR]
+            assert listed == [row for _, row in donors[:3]]
+    assert len(steps) < len(patients) / 5
