@@ -217,3 +217,14 @@ def test_short_series_are_measured_together_and_keep_to_their_own_donors(monkeyp
             listed = [row - patient.start for row in found[patient][cell] if row != NO_DONOR]
             assert listed == [row for _, row in donors[:3]]
     assert len(steps) < len(patients) / 5
+
+
+def test_the_donors_of_an_ordinary_series_are_blended_in_the_task_that_finds_them(spark, capsys):
+    a, b = [1, 2, 3, 5, 9, None], [None, 10, 20, 40, 80, None]
+    fills = knn.knn_cell_fills(series(spark, hr=a, sbp=b, ph=a, bun=b))
+    fills.explain()
+    assert "donor_value" not in capsys.readouterr().out
+    assert {(row.row_id, row.measure): row[3:] for row in fills.collect()} == {
+        (1, "sbp"): (3, [2, 3, 4], pytest.approx(70 / 3)),
+        (1, "bun"): (4, [2, 3, 4, 5], pytest.approx(64 / 3)),
+    }
