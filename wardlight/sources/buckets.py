@@ -3,17 +3,20 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.limits import MERGES_PER_REWRITE
-from wardlight.runtime import settle
+from wardlight.operators.joins import join_on
+from wardlight.runtime import settle, small_frame, tasks_to_hold
 from wardlight.sources import files
 from wardlight.sources.store import COMMIT, Table, generations, newest_rows, remove_own, without_keys
 
 _PART_FOLDER = re.compile(r"(.*)/(bucket=(\d+))/whole=(true|false)")
+_SPAN = {"bucket": "int", "_bucket_rows": "bigint", "_rows_before": "bigint"}
 
 
 class _Part(NamedTuple):
@@ -53,21 +56,38 @@ class BucketedTable:
 
     def merge(self, frame: DataFrame) -> None:
         """Insert or replace the keys of ``frame`` in one commit, which also compacts its buckets that are due."""
-        due = []
         if not self.version():
             self._columns.replace(frame.limit(0))
         else:
-            frame, most = settle(frame), MERGES_PER_REWRITE.of(self._spark)
-            due = [n for n, parts in self._parts(self.buckets_of(frame)).items() if len(generations(parts)[-1]) > most]
-        if due:
+            frame = settle(frame)
+        sizes, most = self._sizes(frame), MERGES_PER_REWRITE.of(self._spark)
+        stored = self._parts(sizes) if self.version() else {}
+        if due := [number for number, parts in stored.items() if len(generations(parts)[-1]) > most]:
             frame = without_keys(self.read(due), frame, self._key).unionByName(frame)
+            sizes = self._sizes(frame)
         placed = frame.withColumns({"bucket": self._bucket, "whole": self._bucket.isin(due)})
-        self._rows.append(placed.hint("rebalance", "bucket"), compact=False)
+        self._rows.append(self._dealt(placed, sizes), compact=False)
         for parts in self._parts(due).values():
             for part in (part for generation in generations(parts)[:-2] for part in generation):
                 is_last = len(files.matching(self._spark, part.commit, "bucket=*")) == 1
                 remove_own(part.commit, None if is_last else part.folder)
 
+    def _sizes(self, frame: DataFrame) -> dict[int, int]:
+        """How many rows of ``frame`` go to each bucket."""
+        return dict(frame.groupBy(self._bucket).count().collect())
+
+    def _dealt(self, placed: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """``placed`` shuffled for the write, which sorts each task's rows. Buckets are lined up and cut evenly."""
+        rows = sum(sizes.values())
+        tasks = tasks_to_hold(self._spark, rows * len(placed.columns))
+        if not tasks:
+            return placed.hint("rebalance", "bucket")
+        spans = [dict(zip(_SPAN, span)) for span in zip(sizes, sizes.values(), accumulate(sizes.values(), initial=0))]
+        lined_up = join_on(placed, F.broadcast(small_frame(self._spark, spans, _SPAN)), ["bucket"], "left")
+        place = f"_rows_before + pmod(xxhash64({', '.join(self._key)}), _bucket_rows)"
+        task = F.expr(f"int(({place}) * {tasks} DIV {rows})")
+        return lined_up.repartitionById(tasks, task).drop("_bucket_rows", "_rows_before")
+
     def _parts(self, buckets: Iterable[int] | None) -> dict[int, list[_Part]]:
         """The finished parts of each of ``buckets`` that has any, oldest first."""
         finished, parts = {commit.path for commit in self._rows.commits()}, defaultdict(list)
