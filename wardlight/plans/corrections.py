@@ -11,7 +11,7 @@ from wardlight.operators import ordering
 from wardlight.operators.imputation.means import column_means, fill_constants
 from wardlight.operators.joins import attach
 from wardlight.operators.series import CARRY_LIMIT, fill_series
-from wardlight.runtime import settle
+from wardlight.runtime import settle, tasks_to_hold
 from wardlight.schema import MEASURES, ROW_KEYS, VITALS
 from wardlight.sources.buckets import BucketedTable
 from wardlight.sources.store import Table
@@ -86,13 +86,16 @@ class FilledSeriesTable:
         changes = changes.selectExpr(*ROW_KEYS, self._stretch, *MEASURES, f"{observed} AS observed", "withdrawn")
         arriving = changes.where("NOT withdrawn")
         if not self._rows.version():
-            self._segments.merge(_segments_of(arriving))
+            # Nearly every row is a segment of its own, so a task that groups rows holds them all.
+            tasks = tasks_to_hold(arriving.sparkSession, arriving.count() * len(arriving.columns))
+            self._segments.merge(_segments_of(arriving.repartition(tasks, *_SEGMENT) if tasks else arriving))
             self._rows.merge(fill_series(arriving))
             return arriving.select("paciente").distinct()
 
         beside = self._stored_near(changes)
         touched = settle(_segments_of(beside.join(changes, "row_id", "left_semi").unionByName(arriving)))
-        afterwards = _segments_of(beside.join(changes, "row_id", "left_anti").unionByName(arriving))
+        inside = beside.join(touched, _SEGMENT, "left_semi")
+        afterwards = _segments_of(inside.join(changes, "row_id", "left_anti").unionByName(arriving))
         self._segments.merge(touched.select(_SEGMENT).join(afterwards, _SEGMENT, "left").fillna(0))
 
         patients = touched.select("paciente").distinct()
